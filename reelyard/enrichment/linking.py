@@ -12,7 +12,7 @@ from reelyard.enrichment.dump import IS_ARTICLE, NAMESAKE_KINDS, resolve_redirec
 from reelyard.enrichment.pages import DISAMBIGUATION, latest_pages
 from reelyard.functions.lists import members
 from reelyard.functions.literals import quoted
-from reelyard.functions.text import ARTICLE_PATH, SITE, folded, words
+from reelyard.functions.text import ARTICLE_PATH, SITE, folded
 from reelyard.operators.frames import labelled_union
 from reelyard.operators.joins import lookup_join
 from reelyard.operators.ranking import latest
@@ -24,6 +24,9 @@ MIN_SCORE = 3
 _FILM_QUALIFIER = quoted(r"(?i) \((?:(\d{1,4}) )?film\)\z")
 _YEAR = quoted(r"\b(?:18|19|20)\d\d\b")
 
+# Leaving out the short words leaves out most that carry no meaning.
+_PLOT_WORDS = r"array_distinct(regexp_extract_all(plot, r'\p{L}{5,}', 0))"
+
 # What an article is about is the first of these nouns after its opening "is a".
 _FILM_NOUNS = ("film", "movie", "picture", "feature")
 _OTHER_NOUNS = (*NAMESAKE_KINDS, "book", "soundtrack", "stage", "town")
@@ -36,7 +39,7 @@ EVIDENCE = {
     "about_a_film": (1, f"subject IN {_FILM_NOUNS}"),
     "same_year": (3, "name_year = year OR array_contains(years, year)"),
     "same_company": (3, "exists(company_names, company -> company <> '' AND contains(text, company))"),
-    "same_plot": (3, "size(array_intersect(plot_words, text_words)) >= greatest(2, least(4, size(plot_words) * 0.6))"),
+    "same_plot": (3, "size(filter(plot_words, word -> contains(text, word))) >= 3"),
     "other_year": (-5, "size(years) > 0 AND NOT exists(years, mentioned -> abs(mentioned - year) <= 1)"),
     "about_a_namesake": (-10, f"subject IN {_OTHER_NOUNS}"),
 }
@@ -73,7 +76,6 @@ def link_articles(movies: DataFrame, articles: DataFrame, min_score: int = MIN_S
             "name_year": F.expr(f"coalesce(try_cast(regexp_extract(name, {_FILM_QUALIFIER}) AS int), -1)"),
             "years": F.expr(f"cast(array_distinct(regexp_extract_all(replace(text, bare_name), {_YEAR}, 0)) AS array<int>)"),
             "subject": F.expr(f"lower(regexp_extract(text, {_SUBJECT}))"),
-            "text_words": _telling_words("text"),
         }
     ).where("folded_title <> ''")
     probes = movies.select(
@@ -85,18 +87,13 @@ def link_articles(movies: DataFrame, articles: DataFrame, min_score: int = MIN_S
         folded("title").alias("folded_title"),
         F.expr("explode(array_compact(array(year, -1))) AS name_year"),
     )
-    pairs = lookup_join(probes, materialize(candidates), ["folded_title", "name_year"], "inner").withColumns(
-        {"company_names": members(COMPANIES)["name"], "plot_words": _telling_words("plot")}
-    )
-    score = " + ".join(f"if({condition}, {points}, 0)" for points, condition in EVIDENCE.values())
-    evidence = ", ".join(f"if({condition}, '{name}', NULL)" for name, (_, condition) in EVIDENCE.items())
-    scored = pairs.selectExpr(
+    pairs = lookup_join(probes, materialize(candidates), ["folded_title", "name_year"], "inner")
+    described = pairs.withColumns({"company_names": members(COMPANIES)["name"], "plot_words": F.expr(_PLOT_WORDS)})
+    weighed = described.withColumns({name: F.expr(condition) for name, (_, condition) in EVIDENCE.items()})
+    score = " + ".join(f"if({name}, {points}, 0)" for name, (points, _) in EVIDENCE.items())
+    evidence = ", ".join(f"if({name}, '{name}', NULL)" for name in EVIDENCE)
+    scored = weighed.selectExpr(
         "movie_id", "source", "name AS article", "url", f"{score} AS score", f"array_compact(array({evidence})) AS evidence"
     )
     best = latest(scored, ["movie_id"], ["score", "source", "article", "url"]).where(f"score >= {min_score}")
     return movies.select("movie_id", "title", "year").join(best, "movie_id", "left")
-
-
-def _telling_words(text: str):
-    """The distinct words of five or more letters, which leaves out most function words."""
-    return F.filter(F.array_distinct(words(text)), lambda word: F.length(word) >= 5)

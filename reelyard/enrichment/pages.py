@@ -35,8 +35,8 @@ def latest_pages(fetches: DataFrame) -> DataFrame:
 def numbered_paragraphs(fetches: DataFrame) -> DataFrame:
     """Every paragraph of every successful fetch, in document order. A fetch that is logged twice counts once."""
     pages = spread(fetches.where("status < 400")).select("fetch_id", paragraphs("html").alias("texts")).distinct()
-    exploded = pages.selectExpr("fetch_id", "posexplode_outer(texts) AS (position, paragraph_text)")
-    return exploded.where("position IS NOT NULL").selectExpr("fetch_id", "position + 1 AS paragraph_no", "paragraph_text")
+    exploded = pages.selectExpr("fetch_id", "posexplode(texts) AS (position, paragraph_text)")
+    return exploded.selectExpr("fetch_id", "position + 1 AS paragraph_no", "paragraph_text")
 
 
 def with_findings(titled_pages: DataFrame) -> DataFrame:

@@ -14,12 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from reelyard.functions.literals import quoted
+from reelyard.functions.python import on_batches
 
 _ESCAPE = r"""\\(?:['"]|x\p{XDigit}{2})"""
 _ID = r"'id': ?(?:0|[1-9]\d{0,8})"
-_NAME = rf"""'name': ?(?:'(?:[^'\\\x00-\x1f]++|{_ESCAPE})*+'|"(?:[^"\\\x00-\x1f]++|{_ESCAPE})*+")"""
+# A plain name has no colon, so nothing in it can be mistaken for an id.
+_NAME = rf"""'name': ?(?:'(?:[^':\\\x00-\x1f]+|{_ESCAPE})*+'|"(?:[^":\\\x00-\x1f]+|{_ESCAPE})*+")"""
 _MEMBER = rf"\{{(?:{_ID}, ?{_NAME}|{_NAME}, ?{_ID})\}}"
 _PLAIN_LIST = quoted(rf"^\[(?:{_MEMBER}(?:, ?{_MEMBER})*+)?\]\z")
+_JSON_ID = quoted(r"""id['"]: ?(-?\d+)""")
+
+_NO_LIST = ""
 
 
 def _literal_list(text: str) -> list | None:
@@ -42,34 +47,33 @@ def _typed_member(element: dict) -> dict:
     }
 
 
-def _literal_as_json(text: str) -> str | None:
+def _literal_as_json(text: str) -> str:
     elements = _literal_list(text)
     if elements is None:
-        return None
+        return _NO_LIST
     return json.dumps([_typed_member(element) for element in elements if isinstance(element, dict)])
 
 
 def _literals_as_json(cells: pa.Array) -> pa.Array:
+    distinct = cells.dictionary_encode()
     with warnings.catch_warnings(action="ignore"):
-        return pa.array([cell and _literal_as_json(cell) for cell in cells.to_numpy(zero_copy_only=False)], pa.string())
+        return pa.array(map(_literal_as_json, distinct.dictionary.to_pylist()), pa.string()).take(distinct.indices)
 
 
 def _as_json(cell: str) -> Column:
-    """The cell's members as JSON text; null unless the whole cell is one list literal."""
-    plain = f"{cell} RLIKE {_PLAIN_LIST}"
-    unusual = F.expr(f"CASE WHEN NOT {plain} AND contains({cell}, '[') THEN {cell} END")
-    with_json_escapes = F.expr(rf"replace({cell}, r'\x', '\\' || 'u00')")
-    return F.when(F.expr(plain), with_json_escapes).otherwise(F.arrow_udf(_literals_as_json, StringType())(unusual))
+    """The cell's members as JSON in either kind of quotes, or empty text unless the whole cell is one list literal."""
+    unusual = on_batches(_literals_as_json, StringType(), F.expr(f"CASE WHEN {cell} NOT RLIKE {_PLAIN_LIST} THEN {cell} END"))
+    return F.coalesce(unusual, F.expr(rf"replace({cell}, '\\x', '\\u00')"), F.lit(_NO_LIST))
 
 
 def is_list(cell: str) -> Column:
     """Whether the whole cell is one list literal, with or without members."""
-    return _as_json(cell).isNotNull()
+    return _as_json(cell) != _NO_LIST
 
 
 def has_members(cell: str) -> Column:
-    """Whether the cell is a list with at least one member; null if it is no list."""
-    return _as_json(cell) != "[]"
+    """Whether the cell is a list with at least one member."""
+    return _as_json(cell).startswith("[{")
 
 
 def members(cell: str) -> Column:
@@ -82,7 +86,7 @@ def members(cell: str) -> Column:
 
 def listed_ids(cell: str) -> Column:
     """The member ids that are not null, in list order; empty if the cell has none."""
-    return F.coalesce(F.array_compact(members(cell)["id"]), F.expr("cast(array() AS array<int>)"))
+    return F.regexp_extract_all(_as_json(cell), F.expr(_JSON_ID)).cast("array<int>")
 
 
 def member_ids(cell: str) -> Column:

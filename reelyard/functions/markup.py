@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from reelyard.functions.literals import quoted
+from reelyard.functions.python import on_batches
 
 # Elements whose start or end tag closes an open paragraph.
 BLOCK_ELEMENTS = (
@@ -21,41 +22,50 @@ BLOCK_ELEMENTS = (
 )
 
 _NAME_END = r"(?=[\s/>])"
-_QUOTED_VALUE = r"""(?:"[^"]*+"|'[^']*+')"""
-_ATTRIBUTES = rf"(?:[^>=]++|=\s*+{_QUOTED_VALUE}?+)*+"
-_TAG_REST = rf"{_ATTRIBUTES}(?:>|\z)"
-_COMMENT = r"<!--.*?(?:-->|\z)"
+_QUOTED_VALUE = r"""(?:"[^"]*"|'[^']*')"""
+_ATTRIBUTES = rf"(?:[^>=]+|=\s*{_QUOTED_VALUE}?)*+"
+_TAG_REST = rf"(?:>|{_ATTRIBUTES}>?)"
+
+# What can follow a "<" that is not text. Whatever is left open runs to the end of the page.
+_COMMENT = r"!--(?:-?>|(?:[^-]+|-(?!->))*+(?:-->)?)"
 _CODE = "|".join(
-    rf"<{element}{_NAME_END}{_TAG_REST}.*?(?:</{element}{_NAME_END}{_TAG_REST}|\z)" for element in ("script", "style")
+    rf"{element}{_NAME_END}{_TAG_REST}(?:[^<]+|<(?!/{element}{_NAME_END}))*+(?:</{_TAG_REST})?"
+    for element in ("script", "style")
 )
-_MARKUP = rf"(?>{_COMMENT}|{_CODE}|</?[a-z]{_TAG_REST}|<[!?][^>]*+(?:>|\z))"
+_MARKUP = rf"(?>/[a-z]{_TAG_REST}|{_CODE}|[a-z]{_TAG_REST}|{_COMMENT}|[!?][^>]*>?)"
 
 
-def _up_to(stop: str) -> str:
-    """A pattern for all text and markup before the next tag that matches ``stop``."""
-    return rf"(?:[^<]++|(?!{stop})(?:{_MARKUP}|<))*+"
+def _up_to(names: str) -> str:
+    """A pattern for all text and markup before the next tag with one of these names."""
+    return rf"(?:[^<]+|<(?!{names}{_NAME_END}){_MARKUP}?)*+"
 
 
-_BLOCK_TAG = rf"</?(?:{'|'.join(BLOCK_ELEMENTS)}){_NAME_END}"
-_NEXT_PARAGRAPH = quoted(rf"(?is)\G{_up_to('<p' + _NAME_END)}<p{_ATTRIBUTES}>({_up_to(_BLOCK_TAG)})")
-_NEXT_ANCHOR = quoted(rf"(?is)\G{_up_to('<a' + _NAME_END)}<a({_ATTRIBUTES})>")
-_ANY_MARKUP = quoted(rf"(?is)(?=<){_MARKUP}")
+_BLOCK_NAMES = f"/?+(?:{'|'.join(BLOCK_ELEMENTS)})"
+_NEXT_PARAGRAPH = quoted(rf"(?i)\G{_up_to('p')}<p{_ATTRIBUTES}>({_up_to(_BLOCK_NAMES)})")
+_NEXT_ANCHOR = quoted(rf"(?i)\G{_up_to('a')}<a({_ATTRIBUTES})>")
+_ANY_MARKUP = quoted(f"(?i)<{_MARKUP}")
 
-_OTHER_ATTRIBUTE = rf"(?!href(?![^\s/=]))[^\s/][^\s/=]*+(?:\s*+=\s*+(?:{_QUOTED_VALUE}|\S*+))?+"
-_HREF = quoted(
-    rf"""(?i)^(?:[\s/]++|{_OTHER_ATTRIBUTE})*+href\s*+=\s*+["']?+((?<=")[^"]*+|(?<=')[^']*+|\S*+)"""
-)
+_OTHER_ATTRIBUTE = rf"(?!href(?![^\s/=]))[^\s/][^\s/=]*(?:\s*=\s*(?:{_QUOTED_VALUE}|\S*))?"
+_HREF = quoted(rf"""(?i)^(?:[\s/]+|{_OTHER_ATTRIBUTE})*+href\s*=\s*["']?((?<=")[^"]*|(?<=')[^']*|\S*)""")
+
+
+def _unescape(text: str) -> str:
+    try:
+        return html.unescape(text)
+    except ValueError:
+        # A numeric entity with thousands of digits is more than Python will convert.
+        return text
 
 
 def _decode_entities(lists: pa.Array) -> pa.Array:
     texts = lists.values
     encoded = pc.match_substring(texts, "&")
-    decoded = pa.array(map(html.unescape, texts.filter(encoded).to_pylist()), texts.type)
+    decoded = pa.array(map(_unescape, texts.filter(encoded).to_pylist()), texts.type)
     return pa.ListArray.from_arrays(lists.offsets, pc.replace_with_mask(texts, encoded, decoded))
 
 
 def _decoded(texts: str) -> Column:
-    return F.arrow_udf(_decode_entities, ArrayType(StringType()))(F.expr(f"coalesce({texts}, array())"))
+    return on_batches(_decode_entities, ArrayType(StringType()), F.expr(f"coalesce({texts}, array())"))
 
 
 def paragraphs(page: str) -> Column:
@@ -64,7 +74,8 @@ def paragraphs(page: str) -> Column:
     A paragraph runs from a ``p`` start tag to the next block tag or the end of the page.
     Comments, scripts and styles hold neither paragraphs nor text.
     """
-    return _decoded(f"transform(regexp_extract_all({page}, {_NEXT_PARAGRAPH}), p -> regexp_replace(p, {_ANY_MARKUP}, ''))")
+    text = f"if(contains(content, '<'), regexp_replace(content, {_ANY_MARKUP}, ''), content)"
+    return _decoded(f"transform(regexp_extract_all({page}, {_NEXT_PARAGRAPH}), content -> {text})")
 
 
 def links(page: str) -> Column:

@@ -1,21 +1,28 @@
 """Key constraints, as queries that return what breaks them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelyard.operators.frames import union_all
 from reelyard.operators.joins import lookup_join
 
 
-def key_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every key value with its ``row_count``."""
-    return df.groupBy(*keys).agg(F.expr("count(*) AS row_count"))
+@dataclass(frozen=True)
+class Key:
+    """The primary key of a table or, with a ``parent``, a foreign key to the same columns of that table."""
+
+    table: str
+    columns: Sequence[str]
+    parent: str | None = None
 
 
 def broken_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The key values that are held by several rows or have a null part, with their ``row_count``."""
-    return key_counts(df, keys).where(" OR ".join(["row_count > 1", *(f"{key} IS NULL" for key in keys)]))
+    counts = df.groupBy(*keys).agg(F.expr("count(*) AS row_count"))
+    return counts.where(" OR ".join(["row_count > 1", *(f"{key} IS NULL" for key in keys)]))
 
 
 def orphans(children: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -24,7 +31,25 @@ def orphans(children: DataFrame, parents: DataFrame, keys: Sequence[str]) -> Dat
     return lookup_join(referring, parents.select(*keys).distinct(), keys, "left_anti").select(*children.columns)
 
 
-def orphan_keys(children: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The key values of :func:`orphans` with their ``row_count``. Counting first keeps the join small and even."""
-    referring = children.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-    return key_counts(referring, keys).join(parents.select(*keys).distinct(), list(keys), "left_anti")
+def violations(tables: Mapping[str, DataFrame], keys: Sequence[Key]) -> DataFrame:
+    """What breaks any of the ``keys``, as ``table_name``, ``rule``, the array ``key_value`` and ``row_count``.
+
+    The rules are those of :func:`broken_keys` and :func:`orphans`. All are checked in one
+    aggregation and without a join: a parent row takes part as a child row that counts zero.
+    """
+
+    def values(key: Key, source: str, rows: int) -> DataFrame:
+        return tables[source].selectExpr(
+            f"'{key.table}' AS table_name",
+            f"'{'foreign_key' if key.parent else 'primary_key'}' AS rule",
+            f"array({', '.join(key.columns)}) AS key_value",
+            f"{rows} AS rows",
+        )
+
+    own_values = [values(key, key.table, 1) for key in keys]
+    parent_values = [values(key, key.parent, 0) for key in keys if key.parent]
+    grouped = union_all(own_values + parent_values).groupBy("table_name", "rule", "key_value")
+    counts = grouped.agg(F.expr("sum(rows) AS row_count"), F.expr("min(rows) = 0 AS has_parent"))
+    has_null = "exists(key_value, part -> part IS NULL)"
+    is_broken = f"if(rule = 'primary_key', row_count > 1 OR {has_null}, NOT has_parent AND NOT {has_null})"
+    return counts.where(is_broken).drop("has_parent")

@@ -1,18 +1,21 @@
 """Finding similar texts across two tables without comparing every text with every other.
 
-Texts meet only if they agree on one band of their MinHash signature (Broder, 1997). In a
-bucket that many texts fall into, they must also share one of their rarest tokens, which
-loses no similar pair (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006).
+Texts meet only if they agree on one band of their MinHash signature (Broder, 1997). Two more
+filters thin out the meetings and lose no similar pair. In a bucket that many texts fall into,
+they must also share one of their rarest tokens (Chaudhuri, Ganti and Kaushik, 2006). And their
+64-bit token bitmaps may differ in few places only (Sandes, Teodoro and Melo, 2020).
 """
 
+import math
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
+from reelyard.functions.python import on_batches
 from reelyard.operators.frames import labelled_union
 from reelyard.operators.joins import lookup_join
 from reelyard.scratch import materialize, materialize_counting
@@ -20,65 +23,82 @@ from reelyard.scratch import materialize, materialize_counting
 Tokenizer = Callable[[str], Column]
 
 HASHES_PER_BAND = 6
-MISS_RATE = 0.005
+MISS_RATE = 0.01
+
+_SIGNATURE = StructType().add("size", IntegerType()).add("bitmap", LongType()).add("buckets", ArrayType(LongType()))
+_SIGHTINGS_OF_A_CROWD = 20
 
 
 def similar_texts(
-    left: DataFrame, right: DataFrame, tokens: Tokenizer, threshold: float, crowded_above: int = 200
+    left: DataFrame, right: DataFrame, tokens: Tokenizer, threshold: float, crowded_above: int = 1000
 ) -> DataFrame:
     """Pairs of ``left_text`` and ``right_text`` whose token sets have a Jaccard ``similarity`` of ``threshold`` or more.
 
     Both sides have a column ``text``, and ``tokens`` gives its distinct tokens. Every pair is verified
-    exactly. Equal sets are always found, and a pair at the threshold is missed once in 200 times.
+    exactly. Equal sets are always found, and a pair right at the threshold 99 times in 100.
     """
-    bands = int(np.ceil(np.log(MISS_RATE) / np.log(max(1 - threshold**HASHES_PER_BAND, MISS_RATE))))
-    texts = labelled_union("side", {"left": left.select("text"), "right": right.select("text")}).distinct()
-    hashed = texts.withColumn("tokens", tokens("text")).selectExpr(
-        "side", "text", "size(tokens) AS size", "transform(coalesce(tokens, array()), token -> xxhash64(token)) AS hashes"
-    )
-    signature = F.arrow_udf(lambda hashes: _band_keys(hashes, bands), ArrayType(LongType()))
-    signed = materialize(hashed.select("side", "text", "size", signature("hashes").alias("buckets")))
-    entries = signed.selectExpr("side", "text", "size", "explode(buckets) AS bucket")
-
-    sizes = entries.groupBy("bucket").agg(F.expr("count(*) AS texts"))
-    crowded, crowded_count = materialize_counting(sizes.where(f"texts > {crowded_above}").select("bucket"))
-    roomy = lookup_join(entries, crowded, ["bucket"], "left_anti") if crowded_count else entries
-    candidates = _side(roomy, "left").join(_side(roomy, "right"), "bucket")
-    if crowded_count:
+    texts = labelled_union("side", {"left": left.select("text"), "right": right.select("text")})
+    signed = materialize(_signed(texts.where("text IS NOT NULL").distinct(), tokens, threshold))
+    entries = signed.selectExpr("* EXCEPT (buckets)", "explode(buckets) AS bucket")
+
+    # Which buckets count as crowded changes the work but not the result, so an estimate will do.
+    seen = signed.sample(min(1.0, _SIGHTINGS_OF_A_CROWD / crowded_above), seed=0).selectExpr("explode(buckets) AS bucket")
+    sightings = seen.groupBy("bucket").count().where(f"count > {min(_SIGHTINGS_OF_A_CROWD, crowded_above)}")
+    crowded, any_crowded = materialize_counting(sightings.select("bucket"))
+
+    roomy = lookup_join(entries, crowded, ["bucket"], "left_anti") if any_crowded else entries
+    meetings = _side(roomy, "left").join(_side(roomy, "right"), "bucket")
+    if any_crowded:
         split = _split_by_rare_tokens(lookup_join(entries, crowded, ["bucket"], "left_semi"), tokens, threshold)
-        candidates = candidates.unionByName(lookup_join(_side(split, "left"), _side(split, "right"), ["bucket"], "inner"))
+        meetings = meetings.unionByName(lookup_join(_side(split, "left"), _side(split, "right"), ["bucket"], "inner"))
+    return _verified(meetings, tokens, threshold)
 
-    plausible = candidates.where(f"least(left_size, right_size) >= {threshold} * greatest(left_size, right_size)")
-    shared = F.size(F.array_intersect(tokens("left_text"), tokens("right_text")))
-    verified = plausible.drop("bucket").distinct().select("*", F.explode(F.array(shared)).alias("shared"))
-    return verified.where(f"shared >= {threshold} * (left_size + right_size - shared)").selectExpr(
-        "left_text", "right_text", "shared / (left_size + right_size - shared) AS similarity"
-    )
+
+def _signed(texts: DataFrame, tokens: Tokenizer, threshold: float) -> DataFrame:
+    bands = math.ceil(math.log(MISS_RATE, max(1 - threshold**HASHES_PER_BAND, MISS_RATE)))
+    hashes = F.transform(tokens("text"), lambda token: F.xxhash64(token))
+    signature = on_batches(lambda batch: _signatures(batch, bands), _SIGNATURE, hashes)
+    return texts.withColumn("signature", signature).select(*texts.columns, "signature.*")
 
 
 def _side(entries: DataFrame, side: str) -> DataFrame:
-    return entries.where(f"side = '{side}'").selectExpr("bucket", f"text AS {side}_text", f"size AS {side}_size")
+    own = entries.where(f"side = '{side}'")
+    return own.selectExpr("bucket", *(f"{column} AS {side}_{column}" for column in ("text", "size", "bitmap")))
 
 
 def _split_by_rare_tokens(entries: DataFrame, tokens: Tokenizer, threshold: float) -> DataFrame:
-    """Move each entry into one finer bucket for each token that a similar text could be the first to share."""
+    """Move each entry into one finer bucket for each token that could be the rarest it shares with a similar text."""
     entries = materialize(entries)
     postings = materialize(entries.select("text").distinct().select("text", F.explode(tokens("text")).alias("token")))
     frequencies = postings.groupBy("token").agg(F.expr("count(*) AS frequency"))
-    prefix = f"slice(array_sort(collect_list(struct(frequency, token))), 1, int(count(*) - ceil({threshold} * count(*)) + 1))"
-    rarest = lookup_join(postings, frequencies, ["token"], "inner").groupBy("text").agg(F.expr(f"{prefix} AS rarest"))
-    finer = "explode(transform(rarest, rare -> xxhash64(bucket, rare.token))) AS bucket"
-    return materialize(entries.join(rarest, "text").selectExpr("side", "text", "size", finer))
+    by_rarity = lookup_join(postings, frequencies, ["token"], "inner").groupBy("text").agg(
+        F.expr("sort_array(collect_list(struct(frequency, token))).token AS by_rarity")
+    )
+    rarest = f"slice(by_rarity, 1, int(size - ceil({threshold} * size) + 1))"
+    finer = f"explode(transform({rarest}, token -> xxhash64(bucket, token))) AS bucket"
+    return materialize(entries.join(by_rarity, "text").selectExpr("* EXCEPT (bucket, by_rarity)", finer))
+
+
+def _verified(meetings: DataFrame, tokens: Tokenizer, threshold: float) -> DataFrame:
+    unshared_at_least = "greatest(bit_count(left_bitmap ^ right_bitmap), abs(left_size - right_size))"
+    plausible = meetings.where(f"(1 + {threshold}) * {unshared_at_least} <= (1 - {threshold}) * (left_size + right_size)")
+    shared = F.size(F.array_intersect(tokens("left_text"), tokens("right_text")))
+    counted = plausible.groupBy("left_text", "right_text", "left_size", "right_size").agg(F.max(shared).alias("shared"))
+    return counted.where(f"shared >= {threshold} * (left_size + right_size - shared)").selectExpr(
+        "left_text", "right_text", "shared / (left_size + right_size - shared) AS similarity"
+    )
 
 
-def _band_keys(hashes: pa.Array, bands: int) -> pa.Array:
-    """One key per band for each list of token hashes, and none for an empty list."""
+def _signatures(hashes: pa.Array, bands: int) -> pa.Array:
+    """For each list of token hashes, its bitmap and one bucket per band; an empty list is in no bucket."""
     lengths = hashes.value_lengths().to_numpy()
     filled = lengths > 0
     starts = (np.cumsum(lengths) - lengths)[filled]
     values = hashes.flatten().to_numpy().view(np.uint64)
+    bitmaps = np.zeros(len(lengths), np.uint64)
+    bitmaps[filled] = np.bitwise_or.reduceat(1 << (values % 64), starts)
     # Multiplying by an odd number permutes the 64-bit integers. The seed is the same in every task.
     multipliers = np.random.default_rng(0).integers(2**64, size=(bands, HASHES_PER_BAND), dtype=np.uint64) | 1
     keys = np.stack([sum(np.minimum.reduceat(values * odd, starts) for odd in band) for band in multipliers], axis=1)
-    offsets = np.concatenate([[0], np.cumsum(filled) * bands]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, keys.ravel().view(np.int64))
+    buckets = pa.ListArray.from_arrays(np.append(0, np.cumsum(filled) * bands), keys.ravel().view(np.int64))
+    return pa.StructArray.from_arrays([lengths, bitmaps.view(np.int64), buckets], _SIGNATURE.fieldNames())

@@ -25,10 +25,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Share out the rows of an input that is too small for its scan to keep every core busy.
+    """Share out the rows of an input whose scan would leave cores idle, ahead of costly work on each row.
 
-    Use it ahead of costly work on each row. An input with a full split per core is not shuffled.
+    An input with a file or a full split for every core is not shuffled.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     busy_bytes = cores * _settings(df.sparkSession).filesMaxPartitionBytes()
-    return df.repartition(cores) if _WORTH_SPREADING_BYTES < estimated_bytes(df) < busy_bytes else df
+    is_lumpy = _WORTH_SPREADING_BYTES < estimated_bytes(df) < busy_bytes and len(df.inputFiles()) < cores
+    return df.repartition(cores) if is_lumpy else df

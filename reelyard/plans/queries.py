@@ -1,16 +1,17 @@
 """The load and its stages as jobs on a data folder. Those that store tables use a new warehouse."""
 
-import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelyard.operators.frames import labelled_union, union_all
+from reelyard.operators.quantiles import even_bounds
 from reelyard.plans.drills import load_with_stops
 from reelyard.plans.ingest import delivered_records, extract_files, stage_documents
 from reelyard.plans.load import load_catalog, load_catalog_offline, load_export
 from reelyard.plans.model import publish_bridges, publish_dimensions, publish_ranking
-from reelyard.plans.staging import STAGING_TABLES, combined_export, copy_staging, list_members, stage_records
+from reelyard.plans.staging import STAGING_TABLES, combined_export, list_members, stage_records
 from reelyard.schemas import LIST_COLUMNS, TOP_TABLE
 from reelyard.sinks.database import SqlDatabase, embedded_database
 from reelyard.sinks.warehouse import Namespace, Warehouse, new_warehouse
@@ -80,12 +81,13 @@ def load_sql_database(spark: SparkSession, data_dir: str, database: SqlDatabase
 
     The reload shows that tables are replaced. Without a ``database``, an embedded one is used.
     """
-    database = database or embedded_database(spark, f"catalog_{hashlib.sha256(str(data_dir).encode()).hexdigest()[:16]}")
+    database = database or embedded_database(spark, uuid.uuid5(uuid.NAMESPACE_URL, str(data_dir)).hex)
     warehouse = new_warehouse(spark)
     stage_records(read_table(spark, data_dir, "movie_records"), warehouse)
-    copy_staging(warehouse, database)
-    copy_staging(warehouse, database)
-    return database.read_table("loading.movies", split_by="id")
+    database.copy_namespace(warehouse.loading)
+    database.copy_namespace(warehouse.loading)
+    bounds = even_bounds(warehouse.loading.read("movies"), "id", database.connections_per_table)
+    return database.read_table("loading.movies", "id", bounds)
 
 
 def build_member_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:

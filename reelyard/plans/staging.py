@@ -1,5 +1,7 @@
 """Second stage of the load: typed staging tables from raw records."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,37 +9,34 @@ from reelyard.functions.cells import leading_year, number, present, whole_number
 from reelyard.functions.lists import members
 from reelyard.operators.frames import union_all
 from reelyard.operators.sizing import spread
-from reelyard.schemas import COMPANIES, GENRES, LIST_COLUMNS, MONEY, RATING, RECORD_COLUMNS
+from reelyard.schemas import COMPANIES, GENRES, LIST_COLUMNS, MONEY, RATING, RECORD_COLUMNS, STAGED_COLUMNS
 from reelyard.scratch import materialize
-from reelyard.session import concurrently
-from reelyard.sinks.database import SqlDatabase
 from reelyard.sinks.warehouse import Warehouse
 
 STAGING_TABLES = ("movies", *LIST_COLUMNS, *(f"{name}_combinations" for name in LIST_COLUMNS))
 
+# How each cell of a raw record is read, in the order of the staged columns.
+CELL_READERS = {
+    "id": whole_number,
+    "title": present,
+    "budget": partial(number, decimal_type=MONEY),
+    "revenue": partial(number, decimal_type=MONEY),
+    "release_date": leading_year,
+    "vote_average": partial(number, decimal_type=RATING),
+    GENRES: present,
+    COMPANIES: present,
+}
+
 
 def combined_export(*deliveries: DataFrame) -> DataFrame:
     """The raw records of several deliveries as one export, with none replacing another."""
     return union_all(delivery.select(*RECORD_COLUMNS) for delivery in deliveries)
 
 
-def staged_values() -> dict[str, Column]:
-    """The rule for each column of a staged movie, over the cells of a raw record."""
-    return {
-        "id": whole_number("id"),
-        "title": present("title"),
-        "budget": number("budget", MONEY),
-        "revenue": number("revenue", MONEY),
-        "year": leading_year("release_date"),
-        "vote_average": number("vote_average", RATING),
-        GENRES: present(GENRES),
-        COMPANIES: present(COMPANIES),
-    }
-
-
 def clean_records(records: DataFrame, *keep: str | Column) -> DataFrame:
     """One typed row per raw record, after the ``keep`` columns. Repeats and records without an id stay."""
-    return records.select(*keep, *(value.alias(name) for name, value in staged_values().items()))
+    values = (read(cell).alias(name) for name, (cell, read) in zip(STAGED_COLUMNS, CELL_READERS.items(), strict=True))
+    return records.select(*keep, *values)
 
 
 def list_cells(records: DataFrame, *keep: str) -> DataFrame:
@@ -84,14 +83,3 @@ def stage_records(records: DataFrame, warehouse: Warehouse) -> None:
     split_tables = {name: dimension(member_rows, name) for name in LIST_COLUMNS}
     split_tables |= {f"{name}_combinations": text_bridge(member_rows, name) for name in LIST_COLUMNS}
     loading.commit({"movies": movies} | loading.draft_all(split_tables))
-
-
-def copy_staging(warehouse: Warehouse, database: SqlDatabase) -> None:
-    """Replace the five staging tables in the schema ``loading`` of an SQL database."""
-    versions = warehouse.loading.tables()
-    database.create_schema("loading")
-
-    def copy(table: str) -> None:
-        database.replace_table(f"loading.{table}", warehouse.scan(versions[table]), versions[table].rows)
-
-    concurrently(warehouse.spark, copy, STAGING_TABLES)

@@ -1,53 +1,66 @@
 """Cells whose content the load would silently turn into null."""
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.functions.cells import present
 from reelyard.functions.lists import is_list
 from reelyard.operators.sizing import spread
-from reelyard.plans.staging import staged_values
+from reelyard.plans.staging import CELL_READERS
 from reelyard.schemas import LIST_COLUMNS, RECORD_COLUMNS
 from reelyard.sinks.warehouse import Warehouse
 
 QUARANTINE_TABLE = "quarantined_records"
 
-_NUMBER_COLUMNS = ("id", "budget", "revenue", "vote_average")
-
-
-def _judged_cells() -> Column:
-    """A record's eight loaded cells, each with whether it is missing, is zero, or why it cannot be read."""
-    staged = staged_values()
-    flaws = {name: F.when(staged[name].isNull(), "bad_number") for name in _NUMBER_COLUMNS}
-    flaws |= {name: F.when(~is_list(name), "bad_list") for name in LIST_COLUMNS}
-    flaws["release_date"] = F.when(staged["year"].isNull(), "bad_year")
+_NUMBERS = ("id", "budget", "revenue", "vote_average")
+_NUMBERS_AND_YEAR = (*_NUMBERS, "release_date")
 
-    def judged(name: str) -> Column:
-        is_missing = present(name).isNull()
-        reason = F.when(is_missing, "no_id" if name == "id" else None).otherwise(flaws.get(name)).cast("string")
-        is_zero = staged[name] == 0 if name in _NUMBER_COLUMNS else F.lit(False)
-        return F.struct(F.lit(name), name, is_missing, is_zero, reason).cast(
-            "struct<column_name: string, raw_value: string, is_missing: boolean, is_zero: boolean, reason: string>"
-        )
 
-    return F.array(*map(judged, RECORD_COLUMNS))
+def _judged(cells: DataFrame) -> DataFrame:
+    """Add ``is_missing``, ``is_zero`` and, for a bad cell, the ``reason`` to rows of ``column_name`` and ``raw_value``."""
+    signs = (F.when(F.expr(f"column_name = '{name}'"), F.sign(CELL_READERS[name]("raw_value"))) for name in _NUMBERS_AND_YEAR)
+    read = cells.withColumns(
+        {
+            "is_missing": present("raw_value").isNull(),
+            "sign": F.coalesce(*signs),
+            "is_list": is_list(f"if(column_name IN {LIST_COLUMNS}, raw_value, NULL)"),
+        }
+    )
+    return read.selectExpr(
+        *cells.columns,
+        "is_missing",
+        f"column_name IN {_NUMBERS} AND sign = 0 AS is_zero",
+        f"""CASE WHEN is_missing THEN if(column_name = 'id', 'no_id', NULL)
+                 WHEN column_name IN {_NUMBERS} AND sign IS NULL THEN 'bad_number'
+                 WHEN column_name = 'release_date' AND sign IS NULL THEN 'bad_year'
+                 WHEN column_name IN {LIST_COLUMNS} AND NOT is_list THEN 'bad_list' END AS reason""",
+    )
 
 
 def quarantine(records: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store the records that have a bad cell, untouched, in ``audit.quarantined_records``, and list those cells."""
-    cells = _judged_cells()
-    warehouse.audit.replace({QUARANTINE_TABLE: spread(records).where(F.size(F.array_compact(cells["reason"])) > 0)})
-    listed = warehouse.audit.read(QUARANTINE_TABLE).select("record_no", F.inline(cells))
-    return listed.where("reason IS NOT NULL").select("record_no", "column_name", "raw_value", "reason")
+    unreadable = {name: CELL_READERS[name](name).isNull() for name in _NUMBERS_AND_YEAR}
+    unreadable |= {name: ~is_list(name) for name in LIST_COLUMNS}
+    is_bad = reduce(or_, (flag & present(name).isNotNull() for name, flag in unreadable.items()), present("id").isNull())
+    warehouse.audit.replace({QUARANTINE_TABLE: spread(records).where(is_bad)})
+    cells = warehouse.audit.read(QUARANTINE_TABLE).unpivot("record_no", list(RECORD_COLUMNS), "column_name", "raw_value")
+    return _judged(cells).where("reason IS NOT NULL").select(*cells.columns, "reason")
 
 
 def profile(records: DataFrame) -> DataFrame:
-    """For each loaded column, how many cells are missing, bad, good or zero, and how varied and long they are."""
-    cells = spread(records).select(F.inline(_judged_cells()))
-    texts = cells.groupBy(*cells.columns).agg(F.expr("count(*) AS cells"))
-    # Gives every column its row even if there are no records.
-    columns = records.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(RECORD_COLUMNS))).alias("column_name"))
-    return texts.unionByName(columns, allowMissingColumns=True).groupBy("column_name").agg(
+    """For each loaded column, how many cells are missing, bad, good or zero, and how varied and long they are.
+
+    Equal cells are counted first, so that each text is judged once.
+    """
+    # A blank record that counts for nothing gives every column its row, even if there are no others.
+    blank = records.sparkSession.sql("SELECT 0 AS weight")
+    weighted = records.selectExpr(*RECORD_COLUMNS, "1 AS weight").unionByName(blank, allowMissingColumns=True)
+    cells = weighted.unpivot("weight", list(RECORD_COLUMNS), "column_name", "raw_value")
+    texts = cells.groupBy("column_name", "raw_value").agg(F.expr("sum(weight) AS cells"))
+    return _judged(texts).groupBy("column_name").agg(
         F.expr("sum(if(is_missing, cells, 0)) AS missing_cells"),
         F.expr("sum(if(NOT is_missing AND reason IS NOT NULL, cells, 0)) AS bad_cells"),
         F.expr("sum(if(NOT is_missing AND reason IS NULL, cells, 0)) AS good_cells"),

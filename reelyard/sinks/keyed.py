@@ -2,11 +2,13 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from reelyard.operators.ranking import latest
-from reelyard.sinks.warehouse import Namespace
+from reelyard.sinks.warehouse import Namespace, TableVersion
 
 
 @dataclass(frozen=True)
@@ -35,6 +37,13 @@ class KeyedTable:
     def exists(self) -> bool:
         return self.name in self.namespace.tables()
 
+    def create(self, schema: StructType) -> Self:
+        """Create the table without rows if it is missing, so that it can be read before the first merge."""
+        if not self.exists():
+            empty = TableVersion([], schema.jsonValue(), 0)
+            self.namespace.commit({self.name: empty, self._changes: empty})
+        return self
+
     def read(self) -> DataFrame:
         """The current row of every key."""
         tables = self.namespace.tables()
@@ -45,7 +54,7 @@ class KeyedTable:
     def merge(self, rows: DataFrame) -> None:
         """Update known keys and insert new ones. The first merge creates the table."""
         tables = self.namespace.tables()
-        if self.name not in tables:
+        if self.name not in tables or not tables[self.name].rows:
             self._rewrite(rows)
             return
 

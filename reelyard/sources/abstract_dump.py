@@ -18,7 +18,7 @@ DUMP_NAME_ENDING = "abstract.xml"
 DOCUMENT_COLUMNS = ("title", "url", "abstract")
 
 
-def dump_documents(files: DataFrame) -> DataFrame:
+def dump_documents(files: DataFrame, title_prefix: str = DUMP_TITLE_PREFIX) -> DataFrame:
     """One row per ``doc`` element of every dump among the landing ``files``, with the notices of the scan.
 
     Texts are trimmed, empty ones are null, and titles lose the encyclopedia's prefix.
@@ -26,7 +26,7 @@ def dump_documents(files: DataFrame) -> DataFrame:
     fields = tuple((column, pa.string()) for column in DOCUMENT_COLUMNS)
     scanned = scan_archives(files, MemberFormat(_is_dump, _documents, fields))
     trimmed = {column: F.expr(rf"nullif(btrim({column}, ' \t\r\n'), '')") for column in DOCUMENT_COLUMNS}
-    return scanned.withColumns(trimmed).withColumn("title", without_prefix("title", DUMP_TITLE_PREFIX))
+    return scanned.withColumns(trimmed).withColumn("title", without_prefix("title", title_prefix))
 
 
 def _is_dump(name: str) -> bool:

@@ -10,7 +10,7 @@ from reelyard.operators.joins import lookup_join
 from reelyard.scratch import materialize
 from reelyard.sinks.keyed import KeyedTable
 from reelyard.sinks.warehouse import Warehouse
-from reelyard.streaming.runner import apply_updates
+from reelyard.streaming.runner import apply_updates, without_repeats
 
 OUTCOMES = {
     "succeeded": "status < 400",
@@ -33,12 +33,12 @@ def track_pages(
     The table has one row per title, so a page that a million movies share costs one row. No page is kept as state.
     """
     titles = materialize(movies.select("title").distinct().withColumn("url", article_url("title", site)))
-    table = _wiki_by_title(warehouse)
 
-    def apply(batch: DataFrame) -> None:
-        table.merge(with_findings(titles.join(latest_pages(batch), "url")))
+    def findings(batch: DataFrame) -> DataFrame:
+        return with_findings(titles.join(latest_pages(batch), "url"))
 
-    return apply_updates(fetches, apply, warehouse, table.name, every)
+    table = _wiki_by_title(warehouse).create(findings(warehouse.spark.createDataFrame([], fetches.schema)).schema)
+    return apply_updates(fetches, lambda batch: table.merge(findings(batch)), warehouse, table.name, every)
 
 
 def current_wiki(movies: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -54,10 +54,10 @@ def fetch_health(warehouse: Warehouse) -> KeyedTable:
 
 def track_fetch_health(fetches: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Upsert :func:`fetch_health`. Spark's state holds the fetch ids seen and one row per hour."""
-    once = fetches.select("fetch_id", "fetched_at", "status").dropDuplicates(["fetch_id"])
+    once = without_repeats(fetches.select("fetch_id", "fetched_at", "status"), "fetch_id")
     hours = once.groupBy(F.window("fetched_at", "1 hour")).agg(
         F.expr("count(*) AS fetches"), *(F.expr(f"count_if({rule}) AS {name}") for name, rule in OUTCOMES.items())
     )
-    table = fetch_health(warehouse)
     counts = hours.selectExpr("window.start AS hour_start", "fetches", *OUTCOMES)
+    table = fetch_health(warehouse).create(counts.schema)
     return apply_updates(counts, table.merge, warehouse, table.name, every)

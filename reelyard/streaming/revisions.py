@@ -11,7 +11,7 @@ from reelyard.revisions.states import revision_states
 from reelyard.schemas import STAGED_COLUMNS
 from reelyard.sinks.keyed import KeyedTable
 from reelyard.sinks.warehouse import Warehouse
-from reelyard.streaming.runner import apply_updates
+from reelyard.streaming.runner import apply_updates, without_repeats
 
 _MEMBER = ("list_name", "member_id", "member_name")
 
@@ -24,11 +24,12 @@ def revised_movies(warehouse: Warehouse) -> KeyedTable:
 def track_revised_movies(revisions: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Upsert :func:`revised_movies`. Spark's state holds the revision ids seen and one row per movie."""
     record = ", ".join([*STAGED_COLUMNS[1:], "revision_id", "revised_at"])
-    states = revision_states(revisions.dropDuplicates(["revision_id"])).groupBy("id").agg(
+    states = revision_states(without_repeats(revisions, "revision_id")).groupBy("id").agg(
         F.expr(f"max_by(struct({record}), struct(revised_at, revision_id)) AS newest"), F.expr("count(*) AS revisions")
     )
-    table = revised_movies(warehouse)
-    return apply_updates(states.select("id", "newest.*", "revisions"), table.merge, warehouse, table.name, every)
+    rows = states.select("id", "newest.*", "revisions")
+    table = revised_movies(warehouse).create(rows.schema)
+    return apply_updates(rows, table.merge, warehouse, table.name, every)
 
 
 def _members(warehouse: Warehouse) -> KeyedTable:

@@ -1,7 +1,9 @@
 """Starting streams whose progress is kept beside the tables that they write."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -14,6 +16,18 @@ def resumable(stream: DataFrame, warehouse: Warehouse, name: str, every: str | N
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
+def without_repeats(stream: DataFrame, key: str) -> DataFrame:
+    """Pass on each value of the integer ``key`` once, for rows that are copies if they share it.
+
+    Streaming deduplication shuffles every row, so tasks first thin out their own copies.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.take(np.unique(batch[key], return_index=True)[1]) for batch in batches)
+
+    return stream.mapInArrow(first_copies, stream.schema).dropDuplicates([key])
+
+
 def apply_updates(
     stream: DataFrame, apply: Callable[[DataFrame], None], warehouse: Warehouse, name: str, every: str | None
 ) -> StreamingQuery:
