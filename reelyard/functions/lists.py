@@ -51,7 +51,9 @@ def _literal_as_json(text: str) -> str:
     elements = _literal_list(text)
     if elements is None:
         return _NO_LIST
-    return json.dumps([_typed_member(element) for element in elements if isinstance(element, dict)])
+    typed = [_typed_member(element) for element in elements if isinstance(element, dict)]
+    # With both kinds of quote escaped, no name can be mistaken for an id.
+    return json.dumps(typed).replace("'", "\\u0027")
 
 
 def _literals_as_json(cells: pa.Array) -> pa.Array:

@@ -61,6 +61,8 @@ def _classify(examples: DataFrame, label: str, classes: list) -> DataFrame:
     """
     if len(classes) < 2:
         return examples.withColumn("prediction", F.lit(0.0))
+    # A term that every text has keeps the vocabulary from being empty.
+    examples = examples.withColumn("terms", F.array_append("terms", ""))
     index = F.array_position(F.lit(classes), F.col(label)) - 1.0
     stages = [CountVectorizer(inputCol="terms", outputCol="features", binary=True), NaiveBayes(smoothing=0.1)]
     return Pipeline(stages=stages).fit(examples.where("split = 'train'").withColumn("label", index)).transform(examples)

@@ -12,6 +12,9 @@ _SALT = "_salt"
 # At most this many keys are salted. Milder skew is left to adaptive execution.
 MAX_HOT_KEYS = 1000
 
+# Salts are hashed to partitions, and few salts would land unevenly.
+MIN_SALTS = 256
+
 
 def lookup_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", keys_from: DataFrame | None = None
@@ -31,11 +34,12 @@ def lookup_join(
         return rows.join(table, list(keys), how)
 
     partitions = shuffle_partitions(rows.sparkSession)
-    is_hot = _hot_key_condition(rows if keys_from is None else keys_from, keys, max(0.5 / partitions, 1 / MAX_HOT_KEYS))
+    salts, hot_share = max(partitions, MIN_SALTS), max(0.5 / partitions, 1 / MAX_HOT_KEYS)
+    is_hot = _hot_key_condition(rows if keys_from is None else keys_from, keys, hot_share)
     # The salt does not depend on row order, so a retried task sends every row to the same place.
     row_hash = f"xxhash64(spark_partition_id(), {', '.join(f'`{column}`' for column in rows.columns)})"
-    salted = rows.withColumn(_SALT, F.expr(f"if({is_hot}, int(pmod({row_hash}, {partitions})), 0)"))
-    copied = table.withColumn(_SALT, F.expr(f"explode(sequence(0, if({is_hot}, {partitions - 1}, 0)))"))
+    salted = rows.withColumn(_SALT, F.expr(f"if({is_hot}, int(pmod({row_hash}, {salts})), 0)"))
+    copied = table.withColumn(_SALT, F.expr(f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))"))
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 

@@ -1,7 +1,7 @@
 """Upserts into a stored table, at a cost that follows the changes and not the table."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -18,8 +18,8 @@ class KeyedTable:
     Because the winner depends on the rows alone, merging them twice, late or in other batches
     gives the same table. That also makes it safe for a stream to repeat a batch.
 
-    Merged rows are first added to the side table ``<name>_changes``, which reads take into account.
-    The table itself is rewritten only when the changes have grown to ``rewrite_share`` of its rows.
+    It is stored as ``<name>_base`` and ``<name>_changes``, which :meth:`read` combines. A merge adds
+    to the changes, and the base is rewritten only when they have grown to ``rewrite_share`` of its rows.
     """
 
     namespace: Namespace
@@ -27,50 +27,54 @@ class KeyedTable:
     keys: Sequence[str]
     order: Sequence[str]
     pick: Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame] = latest
-    rewrite_share: float = 0.1
+    rewrite_share: float = 0.25
     max_change_folders: int = 16
 
-    @property
-    def _changes(self) -> str:
-        return f"{self.name}_changes"
-
     def exists(self) -> bool:
-        return self.name in self.namespace.tables()
+        return self._base in self.namespace.tables()
 
     def create(self, schema: StructType) -> Self:
         """Create the table without rows if it is missing, so that it can be read before the first merge."""
         if not self.exists():
-            empty = TableVersion([], schema.jsonValue(), 0)
-            self.namespace.commit({self.name: empty, self._changes: empty})
+            self._commit_base(TableVersion([], schema.jsonValue(), 0))
         return self
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        tables = self.namespace.tables()
-        scan, changes = self.namespace.warehouse.scan, tables[self._changes]
-        stored = scan(tables[self.name])
-        return self._winners(stored.unionByName(scan(changes))) if changes.folders else stored
+        tables, scan = self.namespace.tables(), self.namespace.warehouse.scan
+        base, changes = tables[self._base], tables[self._changes]
+        return self._winners(scan(base.extended_by(changes))) if changes.rows else scan(base)
 
     def merge(self, rows: DataFrame) -> None:
         """Update known keys and insert new ones. The first merge creates the table."""
-        tables = self.namespace.tables()
-        if self.name not in tables or not tables[self.name].rows:
+        tables, scan = self.namespace.tables(), self.namespace.warehouse.scan
+        base = tables.get(self._base)
+        if base is None or not base.rows:
             self._rewrite(rows)
             return
 
-        scan = self.namespace.warehouse.scan
         added = self.namespace.draft(self._changes, self._winners(rows))
         changes = tables[self._changes].extended_by(added)
-        if changes.rows > self.rewrite_share * tables[self.name].rows:
-            self._rewrite(scan(tables[self.name]).unionByName(scan(changes)))
+        if changes.rows > self.rewrite_share * base.rows:
+            self._rewrite(scan(base.extended_by(changes)))
         elif len(changes.folders) > self.max_change_folders:
             self.namespace.replace({self._changes: self._winners(scan(changes))})
         elif added.rows:
             self.namespace.commit({self._changes: changes})
 
-    def _rewrite(self, rows: DataFrame) -> None:
-        stored = self.namespace.draft(self.name, self._winners(rows))
-        self.namespace.commit({self.name: stored, self._changes: replace(stored, folders=[], rows=0)})
+    @property
+    def _base(self) -> str:
+        return f"{self.name}_base"
+
+    @property
+    def _changes(self) -> str:
+        return f"{self.name}_changes"
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return self.pick(rows, self.keys, self.order)
+
+    def _rewrite(self, rows: DataFrame) -> None:
+        self._commit_base(self.namespace.draft(self._base, self._winners(rows)))
+
+    def _commit_base(self, base: TableVersion) -> None:
+        self.namespace.commit({self._base: base, self._changes: TableVersion([], base.schema, 0)})

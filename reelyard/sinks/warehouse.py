@@ -124,10 +124,12 @@ class Warehouse:
     def register_views(self) -> None:
         """Point views such as ``live.movies`` in Spark's catalog at the current versions, for use from SQL."""
         for namespace in (self.loading, self.live, self.refused, self.audit):
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace.name}")
             for table, version in namespace.tables().items():
-                files = f"{self.root}/{{{','.join(version.folders)}}}"
-                self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace.name}")
-                self.spark.sql(f"CREATE OR REPLACE VIEW {namespace.name}.{table} AS SELECT * FROM parquet.`{files}`")
+                parts = [f"SELECT * FROM parquet.`{self.root}/{folder}`" for folder in version.folders]
+                no_rows = f"SELECT inline(cast(NULL AS array<{StructType.fromJson(version.schema).simpleString()}>))"
+                query = " UNION ALL ".join(parts) or no_rows
+                self.spark.sql(f"CREATE OR REPLACE VIEW {namespace.name}.{table} AS {query}")
 
 
 def new_warehouse(spark: SparkSession, run_id: str | None = None) -> Warehouse:
