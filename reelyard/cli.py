@@ -71,6 +71,8 @@ def _load(options: argparse.Namespace) -> int:
     if model is warehouse.refused:
         warehouse.audit.read(VIOLATIONS_TABLE).show(truncate=False)
         return 1
+    if options.register_views:
+        warehouse.register_views()
     if options.jdbc_url:
         credentials = {key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
         for namespace in (warehouse.loading, warehouse.live):
@@ -96,6 +98,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("warehouse", help="the root folder of the stored tables")
     load.add_argument("--run-id", help="names this delivery; a load started again under it skips finished stages")
     load.add_argument("--jdbc-url", help="also copy the staging and live tables to this SQL database")
+    load.add_argument("--register-views", action="store_true", help="point views in Spark's catalog at the tables")
     source = load.add_mutually_exclusive_group()
     source.add_argument("--fetches", help="enrich from this Parquet log of fetches, not from the delivered dumps")
     source.add_argument("--crawl", type=float, metavar="RATE", help="enrich by crawling at RATE requests per second")

@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelyard.enrichment.dump import IS_ARTICLE
-from reelyard.enrichment.pages import enrich_titles
+from reelyard.enrichment.pages import FETCH_ORDER, enrich_titles
+from reelyard.functions.markup import paragraphs
 from reelyard.functions.text import SITE, article_url, tidy_prose
 from reelyard.operators.joins import lookup_join
+from reelyard.operators.ordering import OrderedRows
+from reelyard.operators.sizing import spread
 
 
 def coverage(movies: DataFrame, fetches: DataFrame, site: str = SITE) -> DataFrame:
@@ -59,3 +62,17 @@ def compare_sources(movies: DataFrame, fetches: DataFrame, entries: DataFrame, s
     return lookup_join(movies.select("movie_id", "title"), verdicts, ["title"]).selectExpr(
         "movie_id", "title", "coalesce(verdict, 'neither') AS verdict", "page_length", "dump_length"
     )
+
+
+def page_changes(fetches: DataFrame) -> DataFrame:
+    """For each address with several successful fetches, how often and when last its paragraphs changed."""
+    digest = F.sha2(F.to_json(paragraphs("html")), 256).alias("digest")
+    visits = spread(fetches.where("status < 400")).select("url", *FETCH_ORDER, digest).distinct()
+    compared = OrderedRows.of(visits, FETCH_ORDER, ["url"]).with_previous("digest_before", "digest").to_frame()
+    return compared.groupBy("url").agg(
+        F.expr("count(*) AS visits"),
+        F.expr("count_if(digest <> digest_before) AS changes"),
+        F.expr("min(fetched_at) AS first_fetched_at"),
+        F.expr("max(fetched_at) AS last_fetched_at"),
+        F.expr("max(fetched_at) FILTER (WHERE digest <> digest_before) AS last_changed_at"),
+    ).where("visits > 1")

@@ -21,6 +21,7 @@ from reelyard.scratch import materialize
 
 MIN_SCORE = 3
 
+_NO_YEAR = -1
 _FILM_QUALIFIER = quoted(r"(?i) \((?:(\d{1,4}) )?film\)\z")
 _YEAR = quoted(r"\b(?:18|19|20)\d\d\b")
 
@@ -69,15 +70,7 @@ def link_articles(movies: DataFrame, articles: DataFrame, min_score: int = MIN_S
 
     A movie without a convincing article keeps its row, with nulls.
     """
-    named = articles.withColumn("bare_name", F.expr(f"regexp_replace(name, {_FILM_QUALIFIER}, '')"))
-    candidates = named.withColumns(
-        {
-            "folded_title": folded("bare_name"),
-            "name_year": F.expr(f"coalesce(try_cast(regexp_extract(name, {_FILM_QUALIFIER}) AS int), -1)"),
-            "years": F.expr(f"cast(array_distinct(regexp_extract_all(replace(text, bare_name), {_YEAR}, 0)) AS array<int>)"),
-            "subject": F.expr(f"lower(regexp_extract(text, {_SUBJECT}))"),
-        }
-    ).where("folded_title <> ''")
+    # A movie meets only the articles that are named with its own year or with none.
     probes = movies.select(
         "movie_id",
         "title",
@@ -85,15 +78,37 @@ def link_articles(movies: DataFrame, articles: DataFrame, min_score: int = MIN_S
         "plot",
         COMPANIES,
         folded("title").alias("folded_title"),
-        F.expr("explode(array_compact(array(year, -1))) AS name_year"),
+        F.expr(f"explode(array_compact(array(year, {_NO_YEAR}))) AS name_year"),
     )
-    pairs = lookup_join(probes, materialize(candidates), ["folded_title", "name_year"], "inner")
+    pairs = lookup_join(probes, materialize(_described(articles)), ["folded_title", "name_year"], "inner")
+    best = latest(_scored(pairs), ["movie_id"], ["score", "source", "article", "url"]).where(f"score >= {min_score}")
+    return movies.select("movie_id", "title", "year").join(best, "movie_id", "left")
+
+
+def _described(articles: DataFrame) -> DataFrame:
+    """Add what an article tells by itself: its name's parts, the years that it mentions, and its subject."""
+    named = articles.withColumn("bare_name", F.expr(f"regexp_replace(name, {_FILM_QUALIFIER}, '')"))
+    mentioned = f"array_distinct(regexp_extract_all(replace(text, bare_name), {_YEAR}, 0))"
+    return named.withColumns(
+        {
+            "folded_title": folded("bare_name"),
+            "name_year": F.expr(f"coalesce(int(nullif(regexp_extract(name, {_FILM_QUALIFIER}), '')), {_NO_YEAR})"),
+            "years": F.expr(f"cast({mentioned} AS array<int>)"),
+            "subject": F.expr(f"lower(regexp_extract(text, {_SUBJECT}))"),
+        }
+    ).where("folded_title <> ''")
+
+
+def _scored(pairs: DataFrame) -> DataFrame:
     described = pairs.withColumns({"company_names": members(COMPANIES)["name"], "plot_words": F.expr(_PLOT_WORDS)})
     weighed = described.withColumns({name: F.expr(condition) for name, (_, condition) in EVIDENCE.items()})
     score = " + ".join(f"if({name}, {points}, 0)" for name, (points, _) in EVIDENCE.items())
-    evidence = ", ".join(f"if({name}, '{name}', NULL)" for name in EVIDENCE)
-    scored = weighed.selectExpr(
-        "movie_id", "source", "name AS article", "url", f"{score} AS score", f"array_compact(array({evidence})) AS evidence"
+    found = ", ".join(f"if({name}, '{name}', NULL)" for name in EVIDENCE)
+    return weighed.selectExpr(
+        "movie_id",
+        "source",
+        "name AS article",
+        "url",
+        f"{score} AS score",
+        f"array_compact(array({found})) AS evidence",
     )
-    best = latest(scored, ["movie_id"], ["score", "source", "article", "url"]).where(f"score >= {min_score}")
-    return movies.select("movie_id", "title", "year").join(best, "movie_id", "left")

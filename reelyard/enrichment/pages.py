@@ -8,18 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.functions.literals import quoted
-from reelyard.functions.markup import links, paragraphs
-from reelyard.functions.text import ARTICLE_PATH, SITE, article_url, escaped_article_url
+from reelyard.functions.markup import paragraphs
+from reelyard.functions.text import SITE, article_url
 from reelyard.operators.joins import lookup_join
-from reelyard.operators.ranking import earliest, latest
+from reelyard.operators.ranking import latest
 from reelyard.operators.sizing import fits_broadcast, spread
-from reelyard.scratch import materialize
 
 DISAMBIGUATION = quoted("may refer to:")
 FETCH_ORDER = ("fetched_at", "fetch_id")
 
 # The body of an error page is never read.
-_BODY = "CASE WHEN status < 400 THEN html END"
+BODY = "CASE WHEN status < 400 THEN html END"
 
 
 def latest_fetches(fetches: DataFrame) -> DataFrame:
@@ -29,7 +28,7 @@ def latest_fetches(fetches: DataFrame) -> DataFrame:
 
 def latest_pages(fetches: DataFrame) -> DataFrame:
     """The latest fetch of every address, with ``paragraphs`` for its markup, which is thus never shuffled by key."""
-    return latest_fetches(spread(fetches).select("url", *FETCH_ORDER, "status", paragraphs(_BODY).alias("paragraphs")))
+    return latest_fetches(spread(fetches).select("url", *FETCH_ORDER, "status", paragraphs(BODY).alias("paragraphs")))
 
 
 def numbered_paragraphs(fetches: DataFrame) -> DataFrame:
@@ -70,54 +69,3 @@ def enrich_from_pages(movies: DataFrame, fetches: DataFrame, site: str = SITE) -
     """
     enriched = lookup_join(movies.select("movie_id", "title"), enrich_titles(movies, fetches, site), ["title"])
     return enriched.selectExpr("movie_id", "title", "url", "url_valid IS TRUE AS url_valid", "abstract")
-
-
-def recover_by_escaping(movies: DataFrame, fetches: DataFrame, site: str = SITE) -> DataFrame:
-    """Try the escaped address for the stored ``movies`` whose plain address differs from it and is not valid."""
-    addressed = movies.select(
-        "movie_id", "title", article_url("title", site).alias("plain"), escaped_article_url("title", site).alias("escaped")
-    ).where("plain <> escaped")
-    findings = look_up_pages(addressed.selectExpr("title", "explode(array(plain, escaped)) AS url"), fetches)
-    is_plain = F.col("url") == article_url("title", site)
-    by_title = findings.groupBy("title").agg(
-        F.bool_or(is_plain & F.col("url_valid")).alias("plain_valid"),
-        F.min_by(F.struct("url_valid", "abstract"), is_plain).alias("retry"),
-    )
-    return lookup_join(addressed, by_title.where("NOT plain_valid"), ["title"], "inner").selectExpr(
-        "movie_id",
-        "title",
-        "escaped AS escaped_url",
-        "retry.url_valid AS recovered",
-        "CASE WHEN retry.url_valid THEN retry.abstract END AS abstract",
-    )
-
-
-def resolve_namesakes(movies: DataFrame, fetches: DataFrame, site: str = SITE) -> DataFrame:
-    """Give each of the stored ``movies`` the first valid page of ``Title (1994 film)``, ``Title (film)`` and ``Title``."""
-    dated = movies.select("movie_id", "title", "year", article_url("title || ' (' || year || ' film)'", site).alias("url"))
-    film_url, plain_url = article_url("title || ' (film)'", site), article_url("title", site)
-    wanted = dated.select("title", F.explode(F.array("url", film_url, plain_url)).alias("url"))
-    valid = materialize(look_up_pages(wanted, fetches).select("title", "url", "abstract", "url_valid")).where("url_valid")
-
-    match = "struct(matched_by, url, abstract)"
-    kind = F.when(F.col("url") == film_url, "film").when(F.col("url") == plain_url, "plain").otherwise("year")
-    kinds = valid.withColumn("matched_by", kind)
-    by_year = kinds.where("matched_by = 'year'").selectExpr("title", "url", f"{match} AS by_year")
-    undated = earliest(kinds.where("matched_by <> 'year'"), ["title"], ["matched_by = 'plain'"])
-    matched = lookup_join(dated, by_year, ["title", "url"])
-    matched = lookup_join(matched, undated.selectExpr("title", f"{match} AS undated"), ["title"], keys_from=dated)
-    return matched.withColumn("best", F.coalesce("by_year", "undated")).selectExpr(
-        "movie_id", "title", "year", "coalesce(best.matched_by, 'none') AS matched_by", "best.url", "best.abstract"
-    )
-
-
-def film_links(fetches: DataFrame, site: str = SITE) -> DataFrame:
-    """The film articles that each current disambiguation page links to, and whether they were ever ``fetched``."""
-    is_disambiguation = F.exists(paragraphs(_BODY), lambda text: F.contains(text, F.expr(DISAMBIGUATION)))
-    pages = spread(fetches).select("url", *FETCH_ORDER, F.when(is_disambiguation, F.col("html")).alias("html"))
-    hrefs = latest_fetches(pages).where("html IS NOT NULL").select("url", F.explode(links("html")).alias("href"))
-    paths = hrefs.selectExpr("url", "substring_index(href, '#', 1) AS path")
-    films = paths.where(f"startswith(path, {quoted(ARTICLE_PATH)}) AND endswith(path, 'film)')")
-    targets = materialize(films.selectExpr("url", f"{quoted(site)} || path AS target_url").distinct())
-    known = fetches.selectExpr("url AS target_url", "true AS fetched").distinct()
-    return lookup_join(targets, known, ["target_url"]).selectExpr("url", "target_url", "fetched IS NOT NULL AS fetched")

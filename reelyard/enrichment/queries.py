@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelyard.enrichment import audits, crawl, dump, linking, pages, wiki
+from reelyard.enrichment import addresses, audits, crawl, dump, linking, pages, wiki
 from reelyard.plans.model import publish_ranking
 from reelyard.plans.movies import distinct_movies, identified_movies, movies_with_plots
 from reelyard.schemas import TOP_TABLE
@@ -12,7 +12,8 @@ from reelyard.sources.tables import read_table
 
 
 def _stored_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(distinct_movies(read_table(spark, data_dir, "movie_records")).select("movie_id", "title", "year"))
+    movies = distinct_movies(read_table(spark, data_dir, "movie_records"))
+    return materialize(movies.select("movie_id", "title", "year"))
 
 
 def _identified_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +28,10 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return dump.named_documents(read_table(spark, data_dir, "abstract_docs"))
 
 
+def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dump.dump_entries(_documents(spark, data_dir))
+
+
 def _enriched_ranking(spark: SparkSession, data_dir: str) -> Namespace:
     warehouse = new_warehouse(spark)
     publish_ranking(read_table(spark, data_dir, "movie_records"), warehouse)
@@ -69,7 +74,7 @@ def enrich_from_dump(spark: SparkSession, data_dir: str) -> DataFrame:
 def overwrite_abstracts_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the movies enriched from the dump, then overwrite those that have a valid fetched page."""
     live = new_warehouse(spark).live
-    from_dump = dump.enrich_from_entries(_stored_movies(spark, data_dir), dump.dump_entries(_documents(spark, data_dir)))
+    from_dump = dump.enrich_from_entries(_stored_movies(spark, data_dir), _entries(spark, data_dir))
     live.replace({"movie_abstracts": from_dump.drop("url_valid")})
     wiki.refresh_from_pages(live, "movie_abstracts", _fetches(spark, data_dir))
     return live.read("movie_abstracts")
@@ -87,23 +92,23 @@ def shared_url_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_abstract_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each movie's abstract from its page with that from the dump, to judge which to trust."""
-    entries = dump.dump_entries(_documents(spark, data_dir))
+    entries = _entries(spark, data_dir)
     return audits.compare_sources(_stored_movies(spark, data_dir), _fetches(spark, data_dir), entries)
 
 
 def recover_escaped_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover abstracts for movies whose punctuation broke the plain address, from the escaped address."""
-    return pages.recover_by_escaping(_stored_movies(spark, data_dir), _fetches(spark, data_dir))
+    return addresses.recover_by_escaping(_stored_movies(spark, data_dir), _fetches(spark, data_dir))
 
 
 def resolve_ambiguous_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Get past namesakes by preferring the article titled with the movie's year, or with ``film``."""
-    return pages.resolve_namesakes(_stored_movies(spark, data_dir), _fetches(spark, data_dir))
+    return addresses.resolve_namesakes(_stored_movies(spark, data_dir), _fetches(spark, data_dir))
 
 
 def disambiguation_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect the film articles that disambiguation pages link to, as the next addresses to crawl."""
-    return pages.film_links(_fetches(spark, data_dir))
+    return addresses.film_links(_fetches(spark, data_dir))
 
 
 def refetch_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,9 +116,14 @@ def refetch_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl.worklist(_identified_movies(spark, data_dir), _fetches(spark, data_dir))
 
 
+def page_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how often the text of each revisited page changed, to judge how soon a fetched page goes stale."""
+    return audits.page_changes(_fetches(spark, data_dir))
+
+
 def resolve_dump_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the redirect chains of the abstract dump to the article that each ends at."""
-    return dump.resolve_redirects(materialize(dump.dump_entries(_documents(spark, data_dir))))
+    return dump.resolve_redirects(materialize(_entries(spark, data_dir)))
 
 
 def fuzzy_title_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,5 +134,5 @@ def fuzzy_title_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_movies_to_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the right article for each movie from pages and the dump, weighing title, year, companies and plot."""
     movies = materialize(movies_with_plots(read_table(spark, data_dir, "movie_records")))
-    entries = materialize(dump.dump_entries(_documents(spark, data_dir)))
+    entries = materialize(_entries(spark, data_dir))
     return linking.link_articles(movies, linking.all_articles(_fetches(spark, data_dir), entries))

@@ -45,16 +45,18 @@ class Folder:
         finally:
             stream.close()
 
-    def write_new(self, name: str, text: str) -> None:
-        """Create a file that appears whole or not at all; the name must not be taken."""
+    def write_new(self, name: str, text: str) -> bool:
+        """Create a file that appears whole or not at all. Returns false if the name is taken."""
         draft, target = self._path(self._root, f".{uuid.uuid4().hex}.draft"), self._path(self._root, name)
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
-            raise FileExistsError(f"{target.toString()} was written by another job")
+        written = not self._fs.exists(target) and self._fs.rename(draft, target)
+        if not self._fs.exists(target):
+            raise OSError(f"{target.toString()} could not be written")
+        return written
 
 
 def task_filesystem(uri: str) -> tuple[arrow_fs.FileSystem, str]:

@@ -64,8 +64,9 @@ def _literals_as_json(cells: pa.Array) -> pa.Array:
 
 def _as_json(cell: str) -> Column:
     """The cell's members as JSON in either kind of quotes, or empty text unless the whole cell is one list literal."""
-    unusual = on_batches(_literals_as_json, StringType(), F.expr(f"CASE WHEN {cell} NOT RLIKE {_PLAIN_LIST} THEN {cell} END"))
-    return F.coalesce(unusual, F.expr(rf"replace({cell}, '\\x', '\\u00')"), F.lit(_NO_LIST))
+    unusual = F.expr(f"CASE WHEN {cell} NOT RLIKE {_PLAIN_LIST} THEN {cell} END")
+    converted = on_batches(_literals_as_json, StringType(), unusual)
+    return F.coalesce(converted, F.expr(rf"replace({cell}, '\\x', '\\u00')"), F.lit(_NO_LIST))
 
 
 def is_list(cell: str) -> Column:

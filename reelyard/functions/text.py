@@ -20,6 +20,11 @@ def article_url(name: str, site: str = SITE) -> Column:
     return F.expr(f"{quoted(site + ARTICLE_PATH)} || replace({name}, ' ', '_')")
 
 
+def needs_escaping(name: str) -> Column:
+    """Whether the plain and the escaped address of this name differ."""
+    return F.expr(f"{name} RLIKE '[^ A-Za-z0-9_.{_UNESCAPED_PUNCTUATION}-]'")
+
+
 def escaped_article_url(name: str, site: str = SITE) -> Column:
     """Like :func:`article_url`, with all but ASCII letters, digits and ``_-.~:,()!/`` percent-encoded."""
     path = f"replace(url_encode(replace({name}, ' ', '_')), '*', '{quote('*')}')"

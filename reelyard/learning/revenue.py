@@ -54,8 +54,9 @@ def estimate_revenue(records: DataFrame) -> DataFrame:
     def clipped(value: str) -> str:
         return f"least(greatest({value}, {median - _PLAUSIBLE_LOG_RANGE!r}D), {median + _PLAUSIBLE_LOG_RANGE!r}D)"
 
+    min_movies = min(_MIN_TAG_MOVIES, training_rows)
     stages = [
-        CountVectorizer(inputCol="tags", outputCol="has_tag", vocabSize=_COMMONEST_TAGS, minDF=min(_MIN_TAG_MOVIES, training_rows)),
+        CountVectorizer(inputCol="tags", outputCol="has_tag", vocabSize=_COMMONEST_TAGS, minDF=min_movies),
         VectorAssembler(inputCols=[*_MEASURES, "has_tag"], outputCol="features"),
         LinearRegression(solver="normal", regParam=0.02),
     ]

@@ -19,7 +19,8 @@ from reelyard.scratch import materialize
 def suggest_genres(records: DataFrame) -> DataFrame:
     """For every movie with an overview, its first listed genre and the genre that its overview suggests."""
     movies = movies_with_plots(records).where("plot IS NOT NULL")
-    labelled = movies.select("movie_id", "year", F.get(listed_ids(GENRES), 0).alias("genres_id"), words("plot").alias("terms"))
+    first_genre = F.get(listed_ids(GENRES), 0)
+    labelled = movies.select("movie_id", "year", first_genre.alias("genres_id"), words("plot").alias("terms"))
     examples = materialize(labelled.withColumn("split", split("genres_id IS NOT NULL")))
     genres = _training_classes(examples, "genres_id")
     predicted = F.get(F.lit(genres).cast("array<int>"), F.col("prediction").cast("int"))

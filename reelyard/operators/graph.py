@@ -61,7 +61,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     from_tree = lookup_join(stars, trees.toDF("node", "a"), ["node"])
     between_trees = lookup_join(from_tree, trees.toDF("centre", "b"), ["centre"], keys_from=stars).where("a <> b")
     merged = connected_components(between_trees).withColumnRenamed("node", "tree")
-    return materialize(lookup_join(trees, merged, ["tree"]).selectExpr("node", "coalesce(component, tree) AS component"))
+    labelled = lookup_join(trees, merged, ["tree"])
+    return materialize(labelled.selectExpr("node", "coalesce(component, tree) AS component"))
 
 
 def with_component_size(components: DataFrame) -> DataFrame:
@@ -93,37 +94,42 @@ def page_rank(
     The links are partitioned once and stay in place, so an iteration shuffles only scores. The
     links of a hub are split into shards, each of which gets a copy of the hub's score.
     """
-    spark = nodes.sparkSession
     links = materialize(edges).selectExpr("stack(2, a, b, b, a) AS (node, partner)", "weight")
     totals = links.unionByName(nodes, allowMissingColumns=True).groupBy("node")
     degrees = materialize(totals.agg(F.expr("count(partner) AS partners"), F.expr("sum(weight) AS strength")))
     degrees = degrees.withColumn("shards", F.expr(f"int(ceil(partners / {links_per_shard}))"))
-    count, isolated, link_count, most_shards = degrees.selectExpr(
-        "greatest(count(*), 1)", "count_if(partners = 0)", "coalesce(sum(partners), 0)", "coalesce(max(shards), 0)"
-    ).first()
-
-    # A link carries what its far end needs to pass a score on, which spares each iteration a join.
-    links = lookup_join(links, degrees.selectExpr("node AS partner", "strength", "shards"), ["partner"], "inner")
-    keys = ["node"]
-    if most_shards > 1:
-        keys.append("shard")
-        links = lookup_join(links, degrees.selectExpr("node", "shards AS own_shards"), ["node"], "inner")
-        links = links.withColumn("shard", F.expr("pmod(hash(partner), own_shards)"))
-    partitions = min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, link_count // links_per_shard))
-    links = links.repartition(partitions, *keys).persist()
-
-    # All nodes without partners have the same score, so one number stands for them.
-    isolated_score = 1 / count
-    scores = degrees.where("partners > 0").selectExpr("node", "strength", "shards", f"{isolated_score!r}D AS score")
+    count, isolated, hubs = degrees.selectExpr("count(*)", "count_if(shards = 0)", "count_if(shards > 1)").first()
+    routes = _routes(links, degrees, sharded=hubs > 0).persist()
+
+    # Every node gets the same base score, which is all that a node without partners gets.
+    base = even_share = 1 / max(count, 1)
+    scores = degrees.where("partners > 0").withColumn("score", F.lit(even_share))
     for iteration in range(1, iterations + 1):
-        isolated_score = (1 - damping + damping * isolated * isolated_score) / count
-        shard = ["explode(sequence(0, shards - 1)) AS shard"] if most_shards > 1 else []
-        offers = scores.selectExpr("node", "score / strength AS offer", *shard).hint("shuffle_hash")
-        received = links.join(offers, keys).groupBy("partner", "strength", "shards")
-        scores = received.agg(F.expr(f"{isolated_score!r}D + {damping!r}D * sum(offer * weight) AS score"))
-        scores = scores.withColumnRenamed("partner", "node")
+        base = even_share * (1 - damping + damping * isolated * base)
+        scores = _received(routes, scores).withColumn("score", F.expr(f"{base!r}D + {damping!r}D * received"))
         if iteration % _ITERATIONS_PER_PLAN == 0 or iteration == iterations:
             scores = materialize(scores)
-    links.unpersist()
+    routes.unpersist()
     ranked = degrees.join(scores.select("node", "score"), "node", "left")
-    return ranked.selectExpr("node", "partners", f"coalesce(score, {isolated_score!r}D) AS score")
+    return ranked.select("node", "partners", F.coalesce("score", F.lit(base)).alias("score"))
+
+
+def _routes(links: DataFrame, degrees: DataFrame, sharded: bool) -> DataFrame:
+    """The links, partitioned by their source. Each has the degrees of its far end, which spares iterations a join."""
+    partitions = shuffle_partitions(links.sparkSession)
+    routes = lookup_join(links, degrees.selectExpr("node AS partner", "strength", "shards"), ["partner"], "inner")
+    if not sharded:
+        return routes.repartition(partitions, "node")
+    routes = lookup_join(routes, degrees.selectExpr("node", "shards AS own_shards"), ["node"], "inner", keys_from=links)
+    routes = routes.withColumn("shard", F.expr("pmod(hash(partner), own_shards)"))
+    return routes.repartition(partitions, "node", "shard")
+
+
+def _received(routes: DataFrame, scores: DataFrame) -> DataFrame:
+    """What each node receives when all divide their scores among their partners by weight."""
+    offers, keys = scores.selectExpr("node", "shards", "score / strength AS offer"), ["node"]
+    if "shard" in routes.columns:
+        offers, keys = offers.withColumn("shard", F.expr("explode(sequence(0, shards - 1))")), ["node", "shard"]
+    carried = routes.join(offers.drop("shards").hint("shuffle_hash"), keys)
+    sums = carried.groupBy("partner", "strength", "shards").agg(F.expr("sum(offer * weight) AS received"))
+    return sums.withColumnRenamed("partner", "node")

@@ -32,7 +32,7 @@ _SIGHTINGS_OF_A_CROWD = 20
 def similar_texts(
     left: DataFrame, right: DataFrame, tokens: Tokenizer, threshold: float, crowded_above: int = 1000
 ) -> DataFrame:
-    """Pairs of ``left_text`` and ``right_text`` whose token sets have a Jaccard ``similarity`` of ``threshold`` or more.
+    """Pairs of ``left_text`` and ``right_text`` whose tokens' Jaccard ``similarity`` reaches the ``threshold``.
 
     Both sides have a column ``text``, and ``tokens`` gives its distinct tokens. Every pair is verified
     exactly. Equal sets are always found, and a pair right at the threshold 99 times in 100.
@@ -41,11 +41,7 @@ def similar_texts(
     signed = materialize(_signed(texts.where("text IS NOT NULL").distinct(), tokens, threshold))
     entries = signed.selectExpr("* EXCEPT (buckets)", "explode(buckets) AS bucket")
 
-    # Which buckets count as crowded changes the work but not the result, so an estimate will do.
-    seen = signed.sample(min(1.0, _SIGHTINGS_OF_A_CROWD / crowded_above), seed=0).selectExpr("explode(buckets) AS bucket")
-    sightings = seen.groupBy("bucket").count().where(f"count > {min(_SIGHTINGS_OF_A_CROWD, crowded_above)}")
-    crowded, any_crowded = materialize_counting(sightings.select("bucket"))
-
+    crowded, any_crowded = materialize_counting(_crowded_buckets(signed, crowded_above))
     roomy = lookup_join(entries, crowded, ["bucket"], "left_anti") if any_crowded else entries
     meetings = _side(roomy, "left").join(_side(roomy, "right"), "bucket")
     if any_crowded:
@@ -61,6 +57,13 @@ def _signed(texts: DataFrame, tokens: Tokenizer, threshold: float) -> DataFrame:
     return texts.withColumn("signature", signature).select(*texts.columns, "signature.*")
 
 
+def _crowded_buckets(signed: DataFrame, above: int) -> DataFrame:
+    """An estimate of the buckets with more than ``above`` texts. It steers the work and cannot change the result."""
+    sightings = min(_SIGHTINGS_OF_A_CROWD, above)
+    seen = signed.sample(sightings / above, seed=0).selectExpr("explode(buckets) AS bucket")
+    return seen.groupBy("bucket").count().where(f"count > {sightings}").select("bucket")
+
+
 def _side(entries: DataFrame, side: str) -> DataFrame:
     own = entries.where(f"side = '{side}'")
     return own.selectExpr("bucket", *(f"{column} AS {side}_{column}" for column in ("text", "size", "bitmap")))
@@ -80,10 +83,12 @@ def _split_by_rare_tokens(entries: DataFrame, tokens: Tokenizer, threshold: floa
 
 
 def _verified(meetings: DataFrame, tokens: Tokenizer, threshold: float) -> DataFrame:
-    unshared_at_least = "greatest(bit_count(left_bitmap ^ right_bitmap), abs(left_size - right_size))"
-    plausible = meetings.where(f"(1 + {threshold}) * {unshared_at_least} <= (1 - {threshold}) * (left_size + right_size)")
-    shared = F.size(F.array_intersect(tokens("left_text"), tokens("right_text")))
-    counted = plausible.groupBy("left_text", "right_text", "left_size", "right_size").agg(F.max(shared).alias("shared"))
+    unshared = "greatest(bit_count(left_bitmap ^ right_bitmap), abs(left_size - right_size))"
+    plausible = meetings.where(f"(1 + {threshold}) * {unshared} <= (1 - {threshold}) * (left_size + right_size)")
+    pairs = plausible.select("left_text", "right_text", "left_size", "right_size").distinct()
+    # Made by a generator, the count is computed once per pair and not again in the filter on it.
+    shared = F.explode(F.array(F.size(F.array_intersect(tokens("left_text"), tokens("right_text")))))
+    counted = pairs.withColumn("shared", shared)
     return counted.where(f"shared >= {threshold} * (left_size + right_size - shared)").selectExpr(
         "left_text", "right_text", "shared / (left_size + right_size - shared) AS similarity"
     )

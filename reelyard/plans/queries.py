@@ -15,7 +15,9 @@ from reelyard.plans.staging import STAGING_TABLES, combined_export, list_members
 from reelyard.schemas import LIST_COLUMNS, TOP_TABLE
 from reelyard.sinks.database import SqlDatabase, embedded_database
 from reelyard.sinks.warehouse import Namespace, Warehouse, new_warehouse
+from reelyard.sources.archives import notices
 from reelyard.sources.landing import manifest, read_landing
+from reelyard.sources.movie_csv import record_blocks
 from reelyard.sources.tables import read_table, table_path
 
 
@@ -50,6 +52,11 @@ def read_movie_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivered_records(_landing_files(spark, data_dir), new_warehouse(spark))
 
 
+def movie_file_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the landing files and members that give no movie records, and why, without loading anything."""
+    return notices(record_blocks(_landing_files(spark, data_dir)))
+
+
 def read_abstract_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the title, address and abstract of every document in the delivered XML dumps."""
     warehouse = new_warehouse(spark)

@@ -20,8 +20,10 @@ _NUMBERS_AND_YEAR = (*_NUMBERS, "release_date")
 
 
 def _judged(cells: DataFrame) -> DataFrame:
-    """Add ``is_missing``, ``is_zero`` and, for a bad cell, the ``reason`` to rows of ``column_name`` and ``raw_value``."""
-    signs = (F.when(F.expr(f"column_name = '{name}'"), F.sign(CELL_READERS[name]("raw_value"))) for name in _NUMBERS_AND_YEAR)
+    """Add ``is_missing``, ``is_zero`` and any ``reason`` for being bad to each ``column_name`` and ``raw_value``."""
+    signs = (
+        F.when(F.col("column_name") == name, F.sign(CELL_READERS[name]("raw_value"))) for name in _NUMBERS_AND_YEAR
+    )
     read = cells.withColumns(
         {
             "is_missing": present("raw_value").isNull(),
@@ -44,9 +46,10 @@ def quarantine(records: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store the records that have a bad cell, untouched, in ``audit.quarantined_records``, and list those cells."""
     unreadable = {name: CELL_READERS[name](name).isNull() for name in _NUMBERS_AND_YEAR}
     unreadable |= {name: ~is_list(name) for name in LIST_COLUMNS}
-    is_bad = reduce(or_, (flag & present(name).isNotNull() for name, flag in unreadable.items()), present("id").isNull())
-    warehouse.audit.replace({QUARANTINE_TABLE: spread(records).where(is_bad)})
-    cells = warehouse.audit.read(QUARANTINE_TABLE).unpivot("record_no", list(RECORD_COLUMNS), "column_name", "raw_value")
+    lost = (is_unreadable & present(name).isNotNull() for name, is_unreadable in unreadable.items())
+    warehouse.audit.replace({QUARANTINE_TABLE: spread(records).where(reduce(or_, lost, present("id").isNull()))})
+    affected = warehouse.audit.read(QUARANTINE_TABLE)
+    cells = affected.unpivot("record_no", list(RECORD_COLUMNS), "column_name", "raw_value")
     return _judged(cells).where("reason IS NOT NULL").select(*cells.columns, "reason")
 
 

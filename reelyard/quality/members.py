@@ -7,7 +7,7 @@ from reelyard.functions.cells import whole_number
 from reelyard.functions.lists import member_ids
 from reelyard.operators.joins import lookup_join
 from reelyard.plans.movies import distinct_movies, record_combinations
-from reelyard.plans.staging import distinct_members, explode_members, list_cells
+from reelyard.plans.staging import explode_members, list_cells
 from reelyard.scratch import materialize
 
 
@@ -19,10 +19,12 @@ def members_without_movies(records: DataFrame) -> DataFrame:
     )
     member_rows = materialize(explode_members(texts).where("member_id IS NOT NULL").drop("member_no"))
     usage = member_rows.drop("member_name").distinct().groupBy("list_name", "member_id").agg(
-        F.expr("sum(records) AS source_records"), F.expr("min(first_no) AS first_record_no"), F.expr("bool_or(used) AS used")
+        F.expr("sum(records) AS source_records"),
+        F.expr("min(first_no) AS first_record_no"),
+        F.expr("bool_or(used) AS used"),
     )
-    unused = usage.where("NOT used").drop("used")
-    return lookup_join(distinct_members(member_rows), unused, ["list_name", "member_id"], "inner", keys_from=member_rows)
+    unused = lookup_join(member_rows, usage.where("NOT used").drop("used"), ["list_name", "member_id"], "inner")
+    return unused.select("list_name", "member_id", "member_name", "source_records", "first_record_no").distinct()
 
 
 def canonical_combinations(records: DataFrame) -> DataFrame:

@@ -30,7 +30,8 @@ def with_member_names(movies: DataFrame, members: DataFrame) -> DataFrame:
         listed = movies.select(ids).distinct().selectExpr(ids, f"explode({ids}) AS member_id")
         found = lookup_join(listed, members.where(f"list_name = '{list_name}'"), ["member_id"], "inner")
         sets = found.groupBy(ids).agg(F.expr(f"sort_array(collect_set(member_name)) AS {names}"))
-        named = lookup_join(named, sets, [ids], keys_from=movies).withColumn(names, F.expr(f"coalesce({names}, array())"))
+        named = lookup_join(named, sets, [ids], keys_from=movies)
+        named = named.withColumn(names, F.expr(f"coalesce({names}, array())"))
     return named.select(*shown, "genre_names", "company_names")
 
 

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelyard.operators.sizing import spread
+from reelyard.plans.load import load_export
 from reelyard.plans.movies import distinct_movies, identified_movies, with_member_ids
 from reelyard.plans.staging import clean_records, distinct_members, list_members
 from reelyard.reports import catalog, companies, genres
+from reelyard.reports.published import read_model
+from reelyard.sinks.warehouse import new_warehouse
 from reelyard.sources.tables import read_table
 
 
@@ -22,6 +25,12 @@ def denormalized_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.with_member_names(_movies(spark, data_dir), distinct_members(list_members(_export(spark, data_dir))))
 
 
+def published_movie_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the export into a new warehouse, and read each movie's genre and company ids back through the bridges."""
+    movies, _ = read_model(load_export(_export(spark, data_dir), new_warehouse(spark)))
+    return movies.select("movie_id", "title", "genre_ids", "company_ids")
+
+
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct movies, titles and companies per decade and overall, to size a load."""
     return catalog.estimate_sizes(clean_records(spread(_export(spark, data_dir))))

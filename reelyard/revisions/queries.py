@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelyard.revisions import combinations, states
 from reelyard.schemas import STAGED_COLUMNS
+from reelyard.scratch import materialize
 from reelyard.sinks.warehouse import new_warehouse
 from reelyard.sources.tables import read_table
 
@@ -31,6 +32,11 @@ def movie_money_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return states.money_versions(*_export_and_revisions(spark, data_dir))
 
 
+def monthly_top_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reproduce the top 1000 by ratio as it stood at the end of each month that the revisions span."""
+    return states.month_end_rankings(materialize(movie_money_history(spark, data_dir)))
+
+
 def extend_combination_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number newly delivered combinations without changing published ids, and show how a rebuild would."""
     return combinations.extend_combinations(*_export_and_revisions(spark, data_dir))

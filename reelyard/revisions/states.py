@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from reelyard.functions.money import ratio
 from reelyard.operators.ordering import OrderedRows
-from reelyard.operators.ranking import latest
+from reelyard.operators.ranking import latest, top_k_per_group
+from reelyard.plans.movies import TOP_MOVIES, ratio_order
 from reelyard.plans.staging import clean_records
 from reelyard.schemas import STAGED_COLUMNS
 from reelyard.sinks.keyed import KeyedTable
@@ -51,7 +52,8 @@ def changes(records: DataFrame, revisions: DataFrame) -> DataFrame:
 def money_versions(records: DataFrame, revisions: DataFrame) -> DataFrame:
     """Each movie's budget and revenue as numbered versions, valid from one change of either to the next."""
     states = export_states(records).unionByName(revision_states(revisions))
-    amounts = latest(states.selectExpr("id", *STATE_ORDER, "struct(budget, revenue) AS money"), ["id", "revised_at"], STATE_ORDER)
+    all_amounts = states.selectExpr("id", *STATE_ORDER, "struct(budget, revenue) AS money")
+    amounts = latest(all_amounts, ["id", "revised_at"], STATE_ORDER)
     versions = (
         OrderedRows.of(amounts.select("id", "revised_at", "money"), ["revised_at"], ["id"])
         .with_previous("money_before", "money")
@@ -67,3 +69,27 @@ def money_versions(records: DataFrame, revisions: DataFrame) -> DataFrame:
         F.expr("revised_at AS valid_from"),
         "valid_to",
     )
+
+
+def month_end_rankings(versions: DataFrame, count: int = TOP_MOVIES) -> DataFrame:
+    """The top movies by ratio at the end of each month, from the first to the last dated of the stored ``versions``.
+
+    Versions that span the same months compete in all of them, so only the best of each span are copied per month.
+    """
+    spans = versions.selectExpr(
+        "movie_id",
+        "budget_revenue_ratio",
+        "last_day(date(valid_from)) AS first_end",
+        "last_day(add_months(date(valid_to), -1)) AS last_end",
+    )
+    bounded = spans.withColumns(
+        {
+            "first_end": F.coalesce("first_end", spans.selectExpr("min(first_end)").scalar()),
+            "last_end": F.coalesce("last_end", spans.selectExpr("max(first_end)").scalar()),
+        }
+    ).where("first_end <= last_end")
+    order = ratio_order("movie_id")
+    contenders = top_k_per_group(bounded, ["first_end", "last_end"], order, count)
+    months = contenders.withColumn("day", F.expr("explode(sequence(first_end, last_end, INTERVAL 1 MONTH))"))
+    ranked = top_k_per_group(months.withColumn("month_end", F.last_day("day")), ["month_end"], order, count)
+    return ranked.select("month_end", "place", "movie_id", "budget_revenue_ratio")

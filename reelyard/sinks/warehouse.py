@@ -12,6 +12,7 @@ deleted here; superseded versions stay until a retention policy removes them.
 """
 
 import json
+import threading
 import uuid
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
@@ -24,6 +25,8 @@ from reelyard.filesystem import Folder
 from reelyard.scratch import ROW_GROUP_BYTES, new_location
 from reelyard.session import concurrently
 
+_COMMIT_LOCK = threading.Lock()
+
 
 @dataclass(frozen=True)
 class TableVersion:
@@ -40,7 +43,11 @@ class TableVersion:
 
 
 class Namespace:
-    """A group of tables that change together. One job at a time may commit to it."""
+    """A group of tables that change together.
+
+    Jobs may commit different tables at the same time. If they run in different applications, this
+    needs a file system whose rename never overwrites, such as HDFS.
+    """
 
     def __init__(self, warehouse: "Warehouse", name: str):
         self.warehouse = warehouse
@@ -61,6 +68,10 @@ class Namespace:
             raise LookupError(f"There is no table {self.name}.{table} in {self.warehouse.root}")
         return self.warehouse.scan(tables[table])
 
+    def read_all(self) -> dict[str, DataFrame]:
+        """Every table, all as of one commit."""
+        return {table: self.warehouse.scan(version) for table, version in self.tables().items()}
+
     def is_from_this_run(self, table: str) -> bool:
         """Whether the table was already committed under the warehouse's run id."""
         version = self.tables().get(table)
@@ -76,9 +87,12 @@ class Namespace:
 
     def commit(self, versions: Mapping[str, TableVersion]) -> None:
         """Make these versions current in one step. Other tables keep theirs."""
-        number, tables = self._last_commit()
-        state = {table: asdict(version) for table, version in (tables | dict(versions)).items()}
-        self._commits.write_new(f"{number + 1:012d}.json", json.dumps(state))
+        with _COMMIT_LOCK:
+            while True:
+                number, tables = self._last_commit()
+                state = {table: asdict(version) for table, version in (tables | dict(versions)).items()}
+                if self._commits.write_new(f"{number + 1:012d}.json", json.dumps(state)):
+                    return
 
     def replace(self, frames: Mapping[str, DataFrame]) -> None:
         """Replace these tables in one step. A frame may read the table that it replaces."""

@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelyard.schemas import INPUT_TABLES
 
+# A stream takes in a backlog in steps of this size, and saves its progress after each.
+BYTES_PER_BATCH = 256 << 30
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -14,10 +17,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream, to which new files may be added."""
-    reader = spark.readStream.schema(INPUT_TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(INPUT_TABLES[name]).option("maxBytesPerTrigger", BYTES_PER_BATCH)
     # A file stream takes a folder or a glob. As a glob, the table may be a single file too.
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))

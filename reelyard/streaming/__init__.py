@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables current.
 
 Every job saves its progress in its warehouse and goes on from there when started again. None
-sets a watermark by default, because a late row must count like any other.
+sets a watermark, because a late row must count like any other.
 """

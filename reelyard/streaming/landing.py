@@ -12,7 +12,8 @@ from reelyard.sources.movie_csv import record_blocks, split_blocks
 from reelyard.streaming.runner import resumable
 
 _TABLE = "landed_movies"
-_SCHEMA = f"{', '.join(f'{name} string' for name in NOTICE_COLUMNS)}, arrived_at timestamp_ntz, {STAGED_SCHEMA}, kind string"
+_TEXT_COLUMNS = ", ".join(f"{name} string" for name in (*NOTICE_COLUMNS, "kind"))
+_SCHEMA = f"arrived_at timestamp_ntz, {STAGED_SCHEMA}, {_TEXT_COLUMNS}"
 
 
 def _location(warehouse: Warehouse) -> str:

@@ -70,6 +70,6 @@ class TopList:
 
     def _publish(self, leaders: TableVersion) -> None:
         top = top_k(self.warehouse.scan(leaders), [F.col("standing")], self.length)
-        in_order = top.selectExpr(f"posexplode(sort_array(collect_list(struct(standing, movie_id, {', '.join(_SHOWN)}))))")
-        placed = in_order.selectExpr("col.movie_id", "pos + 1 AS place", *(f"col.{column}" for column in _SHOWN))
+        in_order = top.selectExpr("posexplode(sort_array(collect_list(struct(*)))) AS (index, movie)")
+        placed = in_order.selectExpr("index + 1 AS place", "movie.*").select("movie_id", "place", *_SHOWN)
         self.warehouse.live.commit({_LEADERS: leaders, TOP_LIST: self.warehouse.live.draft(TOP_LIST, placed)})

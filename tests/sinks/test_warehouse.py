@@ -3,6 +3,7 @@ from pyspark.errors import PySparkException
 
 from reelyard.filesystem import Folder
 from reelyard.scratch import materialize
+from reelyard.session import concurrently
 from reelyard.sinks.keyed import KeyedTable
 from reelyard.sinks.warehouse import Warehouse
 from tests.support.frames import bag
@@ -29,6 +30,12 @@ def test_tables_are_replaced_together_or_not_at_all(spark, warehouse):
     assert ids(warehouse.live.read("a")) == ids(warehouse.live.read("b")) == [0]
 
 
+def test_jobs_that_commit_at_once_keep_each_others_tables(spark, warehouse):
+    version = warehouse.live.draft("a", spark.range(1))
+    concurrently(spark, lambda table: Warehouse(spark, warehouse.root).live.commit({table: version}), "abcdefgh")
+    assert set(warehouse.live.tables()) == set("abcdefgh")
+
+
 def test_a_draft_is_no_table(spark, warehouse):
     warehouse.live.draft("a", spark.range(1))
     with pytest.raises(LookupError, match="live.a"):
@@ -37,9 +44,7 @@ def test_a_draft_is_no_table(spark, warehouse):
 
 def test_a_commit_file_is_never_overwritten(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
-    folder.write_new("1.json", "first")
-    with pytest.raises(FileExistsError):
-        folder.write_new("1.json", "second")
+    assert folder.write_new("1.json", "first") and not folder.write_new("1.json", "second")
     assert folder.read_text("1.json") == "first"
 
 
