@@ -70,6 +70,7 @@ class TopList:
 
     def _publish(self, leaders: TableVersion) -> None:
         top = top_k(self.warehouse.scan(leaders), [F.col("standing")], self.length)
-        in_order = top.selectExpr("posexplode(sort_array(collect_list(struct(*)))) AS (index, movie)")
+        by_standing = F.sort_array(F.collect_list(F.struct("standing", "movie_id", *_SHOWN)))
+        in_order = top.select(F.posexplode(by_standing).alias("index", "movie"))
         placed = in_order.selectExpr("index + 1 AS place", "movie.*").select("movie_id", "place", *_SHOWN)
         self.warehouse.live.commit({_LEADERS: leaders, TOP_LIST: self.warehouse.live.draft(TOP_LIST, placed)})
