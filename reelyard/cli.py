@@ -1,4 +1,4 @@
-"""The command line: ``load`` runs the catalog load, ``run`` one named job, and ``list`` names the jobs."""
+"""The command line: ``load`` a delivery, ``run`` one job, ``list`` the jobs, or show a warehouse's ``tables``."""
 
 import argparse
 import importlib
@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelyard.functions.text import DUMP_TITLE_PREFIX, SITE
 from reelyard.plans.load import load_catalog, load_catalog_offline
-from reelyard.plans.publishing import VIOLATIONS_TABLE
+from reelyard.plans.publishing import MODEL_KEYS, VIOLATIONS_TABLE
 from reelyard.schemas import INPUT_TABLES
 from reelyard.session import build_session
 from reelyard.sinks.database import SqlDatabase
-from reelyard.sinks.warehouse import Warehouse
+from reelyard.sinks.warehouse import Namespace, Warehouse
 from reelyard.sources.web import HttpFetcher
 
 JOB_PACKAGES = ("plans", "enrichment", "quality", "revisions", "streaming", "reports", "learning")
@@ -49,7 +49,12 @@ def _list(_: argparse.Namespace) -> int:
 
 
 def _run(options: argparse.Namespace) -> int:
-    result = named_jobs()[options.job](build_session(f"reelyard {options.job}"), options.data)
+    job = named_jobs()[options.job]
+    if options.warehouse and "warehouse" not in inspect.signature(job).parameters:
+        raise SystemExit(f"The job {options.job} takes no warehouse")
+    spark = build_session(f"reelyard {options.job}")
+    target = {"warehouse": Warehouse(spark, options.warehouse)} if options.warehouse else {}
+    result = job(spark, options.data, **target)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -57,6 +62,22 @@ def _run(options: argparse.Namespace) -> int:
     return 0
 
 
+def _tables(options: argparse.Namespace) -> int:
+    warehouse = Warehouse(build_session("reelyard tables"), options.warehouse)
+    if options.unused:
+        for folder in warehouse.unused_folders():
+            print(folder)
+    else:
+        for namespace in warehouse.namespaces:
+            _print_sizes(namespace)
+    return 0
+
+
+def _print_sizes(namespace: Namespace) -> None:
+    for table, version in namespace.tables().items():
+        print(f"{namespace.name}.{table}: {version.rows} rows")
+
+
 def _load(options: argparse.Namespace) -> int:
     spark = build_session("reelyard load")
     warehouse = Warehouse(spark, options.warehouse, options.run_id)
@@ -75,10 +96,10 @@ def _load(options: argparse.Namespace) -> int:
         warehouse.register_views()
     if options.jdbc_url:
         credentials = {key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
-        for namespace in (warehouse.loading, warehouse.live):
-            SqlDatabase(spark, options.jdbc_url, credentials).copy_namespace(namespace)
-    for table, version in model.tables().items():
-        print(f"live.{table}: {version.rows} rows")
+        database = SqlDatabase(spark, options.jdbc_url, credentials)
+        database.copy_namespace(warehouse.loading)
+        database.copy_namespace(warehouse.live, MODEL_KEYS)
+    _print_sizes(model)
     return 0
 
 
@@ -91,8 +112,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=named_jobs(), metavar="job", help="one of the names that list prints")
     run.add_argument("data", help="the folder with the input tables")
     run.add_argument("--output", help="a new folder for the result as Parquet; without it the first rows are shown")
+    run.add_argument("--warehouse", help="where the job keeps its tables, and a stream its progress")
     run.set_defaults(command=_run)
 
+    tables = commands.add_parser("tables", help="show the current tables of a warehouse")
+    tables.add_argument("warehouse", help="the root folder of the stored tables")
+    tables.add_argument("--unused", action="store_true", help="show the folders of all other table versions instead")
+    tables.set_defaults(command=_tables)
+
     load = commands.add_parser("load", help="load a landing folder into a warehouse")
     load.add_argument("landing", help="the folder with the delivered archives")
     load.add_argument("warehouse", help="the root folder of the stored tables")

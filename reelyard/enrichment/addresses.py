@@ -10,13 +10,13 @@ from reelyard.functions.text import ARTICLE_PATH, SITE, article_url, escaped_art
 from reelyard.operators.joins import lookup_join
 from reelyard.operators.ranking import earliest
 from reelyard.operators.sizing import spread
-from reelyard.scratch import materialize
+from reelyard.scratch import materialize, materialize_if_large
 
 
 def recover_by_escaping(movies: DataFrame, fetches: DataFrame, site: str = SITE) -> DataFrame:
-    """Try the escaped address for the stored ``movies`` whose plain address differs from it and is not valid."""
+    """Try the escaped address for the ``movies`` whose plain address differs from it and is not valid."""
     plain_url, escaped_url = article_url("title", site), escaped_article_url("title", site)
-    affected = movies.where(needs_escaping("title")).select("movie_id", "title")
+    affected = materialize(movies.where(needs_escaping("title")).select("movie_id", "title"))
     wanted = affected.select("title", F.explode(F.array(plain_url, escaped_url)).alias("url"))
     # Both addresses have a character that needs escaping, if only the percent sign, so no other page is parsed.
     findings = look_up_pages(wanted, fetches.where(needs_escaping("url")))
@@ -62,6 +62,6 @@ def film_links(fetches: DataFrame, site: str = SITE) -> DataFrame:
     hrefs = latest_fetches(pages).where("html IS NOT NULL").select("url", F.explode(links("html")).alias("href"))
     paths = hrefs.selectExpr("url", "substring_index(href, '#', 1) AS path")
     films = paths.where(f"startswith(path, {quoted(ARTICLE_PATH)}) AND endswith(path, 'film)')")
-    targets = materialize(films.selectExpr("url", f"{quoted(site)} || path AS target_url").distinct())
+    targets = materialize_if_large(films.selectExpr("url", f"{quoted(site)} || path AS target_url").distinct())
     known = fetches.selectExpr("url AS target_url", "true AS fetched").distinct()
     return lookup_join(targets, known, ["target_url"]).selectExpr("url", "target_url", "fetched IS NOT NULL AS fetched")

@@ -13,9 +13,9 @@ from reelyard.operators.sizing import spread
 
 
 def coverage(movies: DataFrame, fetches: DataFrame, site: str = SITE) -> DataFrame:
-    """Count the stored ``movies`` by the outcome of their enrichment, for plain and for punctuated titles."""
+    """Count the ``movies`` by the outcome of their enrichment, for plain and for punctuated titles."""
     titles = movies.groupBy("title").agg(F.expr("count(*) AS movies"))
-    outcomes = titles.join(enrich_titles(movies, fetches, site), "title", "left").selectExpr(
+    outcomes = enrich_titles(titles, fetches, site).selectExpr(
         r"if(title RLIKE r'\p{Punct}', 'punctuated', 'plain') AS title_kind",
         """CASE WHEN title IS NULL THEN 'no_title'
                 WHEN fetch_id IS NULL THEN 'not_fetched'
@@ -44,7 +44,7 @@ def shared_urls(movies: DataFrame, site: str = SITE) -> DataFrame:
 
 def compare_sources(movies: DataFrame, fetches: DataFrame, entries: DataFrame, site: str = SITE) -> DataFrame:
     """For each of the stored ``movies``, how its abstracts from page and dump relate once both are tidied."""
-    from_pages = enrich_titles(movies, fetches, site).select(
+    from_pages = enrich_titles(movies.select("title").distinct(), fetches, site).select(
         "title", tidy_prose("CASE WHEN url_valid THEN abstract END").alias("page")
     )
     from_dump = entries.where(IS_ARTICLE).select(F.col("name").alias("title"), tidy_prose("abstract").alias("dump"))

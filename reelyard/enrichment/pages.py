@@ -1,7 +1,8 @@
 """Abstracts from a log of fetched pages.
 
 An address is judged by its latest fetch alone. A movie's abstract is the first paragraph of that
-page that contains its title.
+page that contains its title. Pages are reduced to their text where they are read, so markup is
+never shuffled by key.
 """
 
 from pyspark.sql import DataFrame
@@ -9,10 +10,10 @@ from pyspark.sql import functions as F
 
 from reelyard.functions.literals import quoted
 from reelyard.functions.markup import paragraphs
-from reelyard.functions.text import SITE, article_url
+from reelyard.functions.text import ARTICLE_PATH, SITE, article_url
 from reelyard.operators.joins import lookup_join
 from reelyard.operators.ranking import latest
-from reelyard.operators.sizing import fits_broadcast, spread
+from reelyard.operators.sizing import estimated_bytes, fits_broadcast, spread
 
 DISAMBIGUATION = quoted("may refer to:")
 FETCH_ORDER = ("fetched_at", "fetch_id")
@@ -20,6 +21,12 @@ FETCH_ORDER = ("fetched_at", "fetch_id")
 # The body of an error page is never read.
 BODY = "CASE WHEN status < 400 THEN html END"
 
+# An address is valid if the fetch succeeded and the abstract, if any, is no disambiguation notice.
+_URL_VALID = f"(status < 400) IS TRUE AND contains(abstract, {DISAMBIGUATION}) IS NOT TRUE"
+
+# Picking out the wanted pages first pays if the log is this many times larger than their addresses.
+_WORTH_PICKING = 20
+
 
 def latest_fetches(fetches: DataFrame) -> DataFrame:
     """The latest fetch of every address."""
@@ -27,8 +34,8 @@ def latest_fetches(fetches: DataFrame) -> DataFrame:
 
 
 def latest_pages(fetches: DataFrame) -> DataFrame:
-    """The latest fetch of every address, with ``paragraphs`` for its markup, which is thus never shuffled by key."""
-    return latest_fetches(spread(fetches).select("url", *FETCH_ORDER, "status", paragraphs(BODY).alias("paragraphs")))
+    """The latest fetch of every address, with ``paragraphs`` for its markup."""
+    return latest_fetches(_with_paragraphs(fetches))
 
 
 def numbered_paragraphs(fetches: DataFrame) -> DataFrame:
@@ -38,34 +45,61 @@ def numbered_paragraphs(fetches: DataFrame) -> DataFrame:
     return exploded.selectExpr("fetch_id", "position + 1 AS paragraph_no", "paragraph_text")
 
 
-def with_findings(titled_pages: DataFrame) -> DataFrame:
-    """Replace the ``paragraphs`` of each page by the ``abstract`` for its ``title``, and add ``url_valid``.
+def enrich_from_pages(movies: DataFrame, fetches: DataFrame, site: str = SITE) -> DataFrame:
+    """The stored ``movies`` with their plain address, its validity and their abstract."""
+    addressed = movies.select("movie_id", "title", article_url("title", site).alias("url"))
+    paired = lookup_join(addressed, _own_mentions(_fetches_of(addressed, fetches), site), ["url"])
+    return _with_findings(paired).select("movie_id", "title", "url", "url_valid", "abstract")
+
+
+def enrich_titles(titles: DataFrame, fetches: DataFrame, site: str = SITE, how: str = "left") -> DataFrame:
+    """Add to one row per ``title`` its plain ``url``, the latest fetch of that, ``abstract`` and ``url_valid``.
 
-    An address is valid if the fetch succeeded and the abstract, if any, is no disambiguation notice.
+    With ``how="inner"``, titles that were never fetched are left out.
     """
-    found = titled_pages.withColumn("abstract", F.expr("get(filter(paragraphs, text -> contains(text, title)), 0)"))
-    valid = f"(status < 400) IS TRUE AND contains(abstract, {DISAMBIGUATION}) IS NOT TRUE"
-    return found.drop("paragraphs").withColumn("url_valid", F.expr(valid))
+    addressed = titles.withColumn("url", article_url("title", site))
+    return _with_findings(addressed.join(_own_mentions(fetches, site), "url", how))
 
 
 def look_up_pages(wanted: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Each distinct pair of ``title`` and ``url`` with that address's latest fetch, if any, and its findings."""
-    urls = wanted.select("url")
-    if fits_broadcast(urls):
-        fetches = fetches.join(urls, "url", "left_semi")
+    """Like :func:`enrich_titles`, for each distinct pair of a ``title`` and any ``url`` in a stored table."""
     pairs = wanted.select("title", "url").where("url IS NOT NULL").distinct()
-    return with_findings(pairs.join(latest_pages(fetches), "url", "left"))
+    paired = pairs.join(latest_pages(_fetches_of(wanted, fetches)), "url", "left")
+    found = paired.withColumn("abstract", F.expr(_first_mention("paragraphs", "title"))).drop("paragraphs")
+    return found.withColumn("url_valid", F.expr(_URL_VALID))
 
 
-def enrich_titles(movies: DataFrame, fetches: DataFrame, site: str = SITE) -> DataFrame:
-    """The findings of :func:`look_up_pages` for each distinct title of the stored ``movies``, at its plain address."""
-    return look_up_pages(movies.select("title", article_url("title", site).alias("url")), fetches)
+def _fetches_of(wanted: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The log without the addresses that are not ``wanted``, if a broadcast can take them out."""
+    urls = wanted.select("url")
+    is_selective = fits_broadcast(urls) and _WORTH_PICKING * estimated_bytes(urls) < estimated_bytes(fetches)
+    return fetches.join(urls, "url", "left_semi") if is_selective else fetches
 
 
-def enrich_from_pages(movies: DataFrame, fetches: DataFrame, site: str = SITE) -> DataFrame:
-    """The stored ``movies`` with their address, its validity and their abstract.
+def _with_paragraphs(fetches: DataFrame) -> DataFrame:
+    return spread(fetches).select("url", *FETCH_ORDER, "status", paragraphs(BODY).alias("paragraphs"))
+
+
+def _first_mention(texts: str, title: str) -> str:
+    return f"get(filter({texts}, text -> contains(text, {title})), 0)"
+
+
+def _own_mentions(fetches: DataFrame, site: str) -> DataFrame:
+    """The latest fetch of every address, with only the paragraphs that a title with this plain address can need.
 
-    A page is searched once per title, however many movies share it.
+    The address tells the title, except for which of its underscores were spaces. The ``abstract`` is
+    that of the usual case, in which all were. Any other title is in an ``underscored`` paragraph or in none.
     """
-    enriched = lookup_join(movies.select("movie_id", "title"), enrich_titles(movies, fetches, site), ["title"])
-    return enriched.selectExpr("movie_id", "title", "url", "url_valid IS TRUE AS url_valid", "abstract")
+    usual_title = f"replace(substr(url, {len(site + ARTICLE_PATH) + 1}), '_', ' ')"
+    mentions = _with_paragraphs(fetches).selectExpr(
+        "* EXCEPT (paragraphs)",
+        f"{_first_mention('paragraphs', usual_title)} AS abstract",
+        "filter(paragraphs, text -> contains(text, '_')) AS underscored",
+    )
+    return latest_fetches(mentions)
+
+
+def _with_findings(titled_mentions: DataFrame) -> DataFrame:
+    abstract = F.expr(f"if(contains(title, '_'), {_first_mention('underscored', 'title')}, abstract)")
+    found = titled_mentions.withColumn("abstract", abstract).drop("underscored")
+    return found.withColumn("url_valid", F.expr(_URL_VALID))

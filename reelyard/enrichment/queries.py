@@ -1,4 +1,4 @@
-"""Enrichment as jobs on a data folder. Those that store tables use a new warehouse."""
+"""Enrichment as jobs on a data folder. Those that store tables use a new ``warehouse`` unless given one."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,14 +6,13 @@ from reelyard.enrichment import addresses, audits, crawl, dump, linking, pages,
 from reelyard.plans.model import publish_ranking
 from reelyard.plans.movies import distinct_movies, identified_movies, movies_with_plots
 from reelyard.schemas import TOP_TABLE
-from reelyard.scratch import materialize
-from reelyard.sinks.warehouse import Namespace, new_warehouse
+from reelyard.scratch import materialize, materialize_if_large
+from reelyard.sinks.warehouse import Namespace, Warehouse, new_warehouse
 from reelyard.sources.tables import read_table
 
 
-def _stored_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    movies = distinct_movies(read_table(spark, data_dir, "movie_records"))
-    return materialize(movies.select("movie_id", "title", "year"))
+def _movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distinct_movies(read_table(spark, data_dir, "movie_records")).select("movie_id", "title", "year")
 
 
 def _identified_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,8 +31,7 @@ def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return dump.dump_entries(_documents(spark, data_dir))
 
 
-def _enriched_ranking(spark: SparkSession, data_dir: str) -> Namespace:
-    warehouse = new_warehouse(spark)
+def _enriched_ranking(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> Namespace:
     publish_ranking(read_table(spark, data_dir, "movie_records"), warehouse)
     wiki.stage_wiki_from_pages(warehouse.live.read(TOP_TABLE), _fetches(spark, data_dir), warehouse)
     wiki.publish_wiki(warehouse.live)
@@ -45,36 +43,36 @@ def page_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.numbered_paragraphs(_fetches(spark, data_dir))
 
 
-def build_wiki_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_wiki_table(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Find the address and abstract of each of the top 1000 movies, and publish those that are valid."""
-    return _enriched_ranking(spark, data_dir).read("wiki")
+    return _enriched_ranking(spark, data_dir, warehouse or new_warehouse(spark)).read("wiki")
 
 
-def enrich_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_top_movies(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Fill the address and abstract from fetched pages into the stored top 1000."""
-    return _enriched_ranking(spark, data_dir).read(TOP_TABLE)
+    return _enriched_ranking(spark, data_dir, warehouse or new_warehouse(spark)).read(TOP_TABLE)
 
 
-def enrich_all_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_all_movies(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Enrich every movie from fetched pages, publish the valid rows, and return all of them."""
-    warehouse = new_warehouse(spark)
-    wiki.stage_wiki_from_pages(_stored_movies(spark, data_dir), _fetches(spark, data_dir), warehouse)
+    warehouse = warehouse or new_warehouse(spark)
+    wiki.stage_wiki_from_pages(materialize_if_large(_movies(spark, data_dir)), _fetches(spark, data_dir), warehouse)
     wiki.publish_wiki(warehouse.live)
     return warehouse.loading.read("wiki")
 
 
-def enrich_from_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_from_dump(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Enrich every movie from the abstract dump, publish the valid rows, and return all of them."""
-    warehouse = new_warehouse(spark)
-    wiki.stage_wiki_from_dump(_stored_movies(spark, data_dir), _documents(spark, data_dir), warehouse)
+    warehouse = warehouse or new_warehouse(spark)
+    wiki.stage_wiki_from_dump(materialize_if_large(_movies(spark, data_dir)), _documents(spark, data_dir), warehouse)
     wiki.publish_wiki(warehouse.live)
     return warehouse.loading.read("wiki")
 
 
-def overwrite_abstracts_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def overwrite_abstracts_from_pages(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the movies enriched from the dump, then overwrite those that have a valid fetched page."""
-    live = new_warehouse(spark).live
-    from_dump = dump.enrich_from_entries(_stored_movies(spark, data_dir), _entries(spark, data_dir))
+    live = (warehouse or new_warehouse(spark)).live
+    from_dump = dump.enrich_from_entries(materialize_if_large(_movies(spark, data_dir)), _entries(spark, data_dir))
     live.replace({"movie_abstracts": from_dump.drop("url_valid")})
     wiki.refresh_from_pages(live, "movie_abstracts", _fetches(spark, data_dir))
     return live.read("movie_abstracts")
@@ -82,7 +80,7 @@ def overwrite_abstracts_from_pages(spark: SparkSession, data_dir: str) -> DataFr
 
 def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many movies get an abstract and why the others fail, with and without punctuation."""
-    return audits.coverage(_stored_movies(spark, data_dir), _fetches(spark, data_dir))
+    return audits.coverage(_movies(spark, data_dir), _fetches(spark, data_dir))
 
 
 def shared_url_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,18 +90,18 @@ def shared_url_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_abstract_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each movie's abstract from its page with that from the dump, to judge which to trust."""
-    entries = _entries(spark, data_dir)
-    return audits.compare_sources(_stored_movies(spark, data_dir), _fetches(spark, data_dir), entries)
+    movies = materialize(_movies(spark, data_dir))
+    return audits.compare_sources(movies, _fetches(spark, data_dir), _entries(spark, data_dir))
 
 
 def recover_escaped_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover abstracts for movies whose punctuation broke the plain address, from the escaped address."""
-    return addresses.recover_by_escaping(_stored_movies(spark, data_dir), _fetches(spark, data_dir))
+    return addresses.recover_by_escaping(_movies(spark, data_dir), _fetches(spark, data_dir))
 
 
 def resolve_ambiguous_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Get past namesakes by preferring the article titled with the movie's year, or with ``film``."""
-    return addresses.resolve_namesakes(_stored_movies(spark, data_dir), _fetches(spark, data_dir))
+    return addresses.resolve_namesakes(materialize(_movies(spark, data_dir)), _fetches(spark, data_dir))
 
 
 def disambiguation_links(spark: SparkSession, data_dir: str) -> DataFrame:

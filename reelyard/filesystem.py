@@ -38,6 +38,11 @@ class Folder:
         matches = self._fs.globStatus(self._path(self._root, pattern))
         return matches[-1].getPath().getName() if matches else None
 
+    def find(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern, relative to this folder."""
+        matches, prefix = self._fs.globStatus(self._path(self._root, pattern)) or [], f"{self.uri}/"
+        return [match.getPath().toString().removeprefix(prefix) for match in matches]
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(self._root, name))
         try:

@@ -5,17 +5,23 @@ from pyspark.sql import functions as F
 
 from reelyard.schemas import MONEY_TOTAL, RATIO
 
+# Spark rounds the quotient of two amounts to 18 places. For a denominator below this, no quotient
+# lies so near to half a ten-thousandth that this could change how it rounds to four.
+_SAFE_DENOMINATOR = 10**11
+
 
 def ratio(numerator: str, denominator: str) -> Column:
-    """The quotient rounded once to four places, halves away from zero.
+    """The quotient of two amounts rounded once to four places, halves away from zero.
 
-    Null if the denominator is zero or the quotient does not fit. Decimal division would round
-    to its own scale first, so the ten-thousandths are found by integer division instead.
+    Null if the denominator is zero or the quotient does not fit. Where decimal division could round
+    twice, the ten-thousandths are found by integer division, which is exact but far slower.
     """
     top, bottom = f"abs({numerator})", f"abs({denominator})"
     ten_thousandths = f"(20000 * {top} + {bottom}) div (2 * {bottom})"
     unit = f"if(({numerator} < 0) = ({denominator} < 0), 0.0001, -0.0001)"
-    return F.expr(f"CASE WHEN {top} < {bottom} * 1e14BD THEN try_cast(({ten_thousandths}) * {unit} AS {RATIO}) END")
+    return F.expr(f"""CASE
+        WHEN {bottom} < {_SAFE_DENOMINATOR} THEN try_cast(try_divide({numerator}, {denominator}) AS {RATIO})
+        WHEN {top} < {bottom} * 1e14BD THEN try_cast(({ten_thousandths}) * {unit} AS {RATIO}) END""")
 
 
 def total(amount: str) -> Column:

@@ -6,7 +6,8 @@ from reelyard.enrichment.dump import IS_ARTICLE, dump_entries, named_documents
 from reelyard.learning import neighbours, revenue, segments, topics
 from reelyard.operators.joins import lookup_join
 from reelyard.plans.movies import distinct_movies, movies_with_plots, with_member_ids
-from reelyard.scratch import materialize
+from reelyard.schemas import COMPANIES, GENRES
+from reelyard.scratch import materialize_if_large
 from reelyard.sources.tables import read_table
 
 
@@ -35,12 +36,12 @@ def classify_film_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group production companies into eight segments by the mix of genres that they make."""
-    return segments.segment_companies(with_member_ids(distinct_movies(_export(spark, data_dir))))
+    return segments.segment_companies(distinct_movies(_export(spark, data_dir), GENRES, COMPANIES))
 
 
 def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend each movie's five most similar movies from its genres, companies, plot summary and abstract."""
-    movies = materialize(movies_with_plots(_export(spark, data_dir)))
+    movies = materialize_if_large(movies_with_plots(_export(spark, data_dir)))
     abstracts = _entries(spark, data_dir).where(IS_ARTICLE).selectExpr("name AS title", "abstract")
     described = with_member_ids(lookup_join(movies, abstracts, ["title"]))
     return neighbours.recommend(neighbours.weighted_features(described))

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,19 +38,27 @@ def violations(tables: Mapping[str, DataFrame], keys: Sequence[Key]) -> DataFram
     The rules are those of :func:`broken_keys` and :func:`orphans`. All are checked in one
     aggregation and without a join: a parent row takes part as a child row that counts zero.
     """
+    parts = [f"part_{index}" for index in range(max(len(key.columns) for key in keys))]
+    values, cases = [], []
+    for key_no, key in enumerate(keys):
+        columns = [f"{column} AS {part}" for column, part in zip_longest(key.columns, parts, fillvalue="NULL")]
+        values.append(tables[key.table].selectExpr(f"{key_no} AS key_no", *columns, "1 AS rows"))
+        if key.parent:
+            values.append(tables[key.parent].selectExpr(f"{key_no} AS key_no", *columns, "0 AS rows"))
+        cases.append(_finding_case(key_no, key, parts[: len(key.columns)]))
 
-    def values(key: Key, source: str, rows: int) -> DataFrame:
-        return tables[source].selectExpr(
-            f"'{key.table}' AS table_name",
-            f"'{'foreign_key' if key.parent else 'primary_key'}' AS rule",
-            f"array({', '.join(key.columns)}) AS key_value",
-            f"{rows} AS rows",
-        )
-
-    own_values = [values(key, key.table, 1) for key in keys]
-    parent_values = [values(key, key.parent, 0) for key in keys if key.parent]
-    grouped = union_all(own_values + parent_values).groupBy("table_name", "rule", "key_value")
+    grouped = union_all(values).groupBy("key_no", *parts)
     counts = grouped.agg(F.expr("sum(rows) AS row_count"), F.expr("min(rows) = 0 AS has_parent"))
-    has_null = "exists(key_value, part -> part IS NULL)"
-    is_broken = f"if(rule = 'primary_key', row_count > 1 OR {has_null}, NOT has_parent AND NOT {has_null})"
-    return counts.where(is_broken).drop("has_parent")
+    findings = counts.selectExpr(f"CASE {' '.join(cases)} END AS finding", "row_count")
+    return findings.where("finding IS NOT NULL").select("finding.*", "row_count")
+
+
+def _finding_case(key_no: int, key: Key, parts: Sequence[str]) -> str:
+    """A branch of SQL's CASE that describes a counted value if it breaks this key."""
+    has_null = " OR ".join(f"{part} IS NULL" for part in parts)
+    if key.parent:
+        rule, is_broken = "foreign_key", f"NOT (has_parent OR {has_null})"
+    else:
+        rule, is_broken = "primary_key", f"(row_count > 1 OR {has_null})"
+    finding = f"struct('{key.table}' AS table_name, '{rule}' AS rule, array({', '.join(parts)}) AS key_value)"
+    return f"WHEN key_no = {key_no} AND {is_broken} THEN {finding}"

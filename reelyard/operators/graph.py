@@ -103,33 +103,36 @@ def page_rank(
 
     # Every node gets the same base score, which is all that a node without partners gets.
     base = even_share = 1 / max(count, 1)
-    scores = degrees.where("partners > 0").withColumn("score", F.lit(even_share))
-    for iteration in range(1, iterations + 1):
-        base = even_share * (1 - damping + damping * isolated * base)
-        scores = _received(routes, scores).withColumn("score", F.expr(f"{base!r}D + {damping!r}D * received"))
-        if iteration % _ITERATIONS_PER_PLAN == 0 or iteration == iterations:
-            scores = materialize(scores)
-    routes.unpersist()
+    scores = degrees.where("partners > 0").select("node", "shards", F.lit(even_share).alias("score"))
+    try:
+        for iteration in range(1, iterations + 1):
+            base = even_share * (1 - damping + damping * isolated * base)
+            scores = _pass_on(scores, routes, base, damping)
+            if iteration % _ITERATIONS_PER_PLAN == 0 or iteration == iterations:
+                scores = materialize(scores)
+    finally:
+        routes.unpersist()
     ranked = degrees.join(scores.select("node", "score"), "node", "left")
     return ranked.select("node", "partners", F.coalesce("score", F.lit(base)).alias("score"))
 
 
 def _routes(links: DataFrame, degrees: DataFrame, sharded: bool) -> DataFrame:
-    """The links, partitioned by their source. Each has the degrees of its far end, which spares iterations a join."""
+    """The links, partitioned by their source, with the ``share`` of its score that each carries."""
     partitions = shuffle_partitions(links.sparkSession)
-    routes = lookup_join(links, degrees.selectExpr("node AS partner", "strength", "shards"), ["partner"], "inner")
+    routes = lookup_join(links, degrees, ["node"], "inner").selectExpr(
+        "node", "pmod(hash(partner), shards) AS shard", "partner", "weight / strength AS share"
+    )
     if not sharded:
-        return routes.repartition(partitions, "node")
-    routes = lookup_join(routes, degrees.selectExpr("node", "shards AS own_shards"), ["node"], "inner", keys_from=links)
-    routes = routes.withColumn("shard", F.expr("pmod(hash(partner), own_shards)"))
-    return routes.repartition(partitions, "node", "shard")
+        return routes.drop("shard").repartition(partitions, "node")
+    # Knowing how many shards its far end has spares every iteration a join.
+    far_ends = degrees.selectExpr("node AS partner", "shards AS partner_shards")
+    return lookup_join(routes, far_ends, ["partner"], "inner", keys_from=links).repartition(partitions, "node", "shard")
 
 
-def _received(routes: DataFrame, scores: DataFrame) -> DataFrame:
-    """What each node receives when all divide their scores among their partners by weight."""
-    offers, keys = scores.selectExpr("node", "shards", "score / strength AS offer"), ["node"]
+def _pass_on(scores: DataFrame, routes: DataFrame, base: float, damping: float) -> DataFrame:
+    """The scores after every node has divided its own among its partners."""
+    keys, results = ["node"], [F.expr(f"{base!r}D + {damping!r}D * sum(score * share) AS score")]
     if "shard" in routes.columns:
-        offers, keys = offers.withColumn("shard", F.expr("explode(sequence(0, shards - 1))")), ["node", "shard"]
-    carried = routes.join(offers.drop("shards").hint("shuffle_hash"), keys)
-    sums = carried.groupBy("partner", "strength", "shards").agg(F.expr("sum(offer * weight) AS received"))
-    return sums.withColumnRenamed("partner", "node")
+        scores = scores.withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
+        keys, results = ["node", "shard"], [*results, F.expr("max(partner_shards) AS shards")]
+    return routes.join(scores.hint("shuffle_hash"), keys).groupBy(F.expr("partner AS node")).agg(*results)

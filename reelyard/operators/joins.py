@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.operators.sizing import fits_broadcast, shuffle_partitions
+from reelyard.operators.sizing import fits_broadcast, is_small, shuffle_partitions
 
 _SALT = "_salt"
 
@@ -21,21 +21,23 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows``, in which one key may dominate, to a ``table`` that has few rows per key.
 
-    A table within the broadcast limit is left to Spark, which then shuffles nothing. Otherwise
-    one pass over the keys of ``rows`` finds those that would overfill a partition. Their rows are
-    salted over all partitions, and only their table rows are copied to match. If ``rows`` is costly
-    to compute, name a stored table with the same spread of keys as ``keys_from`` for that pass.
+    A table within the broadcast limit is left to Spark, which then shuffles nothing, and so are rows
+    too few for skew to matter. Otherwise one pass over the keys of ``rows`` finds those that would
+    overfill a partition. Their rows are salted over all partitions, and only their table rows are
+    copied to match. If ``rows`` is costly to compute, name a stored table with the same spread of
+    keys as ``keys_from`` for that pass.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
     if any(rows.schema[key].dataType.simpleString() != table.schema[key].dataType.simpleString() for key in keys):
         raise TypeError(f"The join keys {list(keys)} differ in type between the two sides")
-    if fits_broadcast(table):
+    key_source = rows if keys_from is None else keys_from
+    if is_small(key_source) or fits_broadcast(table):
         return rows.join(table, list(keys), how)
 
     partitions = shuffle_partitions(rows.sparkSession)
     salts, hot_share = max(partitions, MIN_SALTS), max(0.5 / partitions, 1 / MAX_HOT_KEYS)
-    is_hot = _hot_key_condition(rows if keys_from is None else keys_from, keys, hot_share)
+    is_hot = _hot_key_condition(key_source, keys, hot_share)
     # The salt does not depend on row order, so a retried task sends every row to the same place.
     row_hash = f"xxhash64(spark_partition_id(), {', '.join(f'`{column}`' for column in rows.columns)})"
     salted = rows.withColumn(_SALT, F.expr(f"if({is_hot}, int(pmod({row_hash}, {salts})), 0)"))

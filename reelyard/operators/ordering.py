@@ -22,25 +22,38 @@ _SLICE = "_slice"
 _WHOLE_TABLE = "_whole_table"
 
 
-def number_rows(df: DataFrame, order: Sequence[str], name: str, per: str | None = None) -> DataFrame:
+def number_rows(
+    df: DataFrame,
+    order: Sequence[str],
+    name: str,
+    per: str | None = None,
+    refine: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Add a bigint column that numbers the rows from 1, without gaps, in ascending ``order``.
 
+    The rows are shuffled once and stored, and only the size of each slice is collected.
+
     ``per`` names a text column with a handful of values, none null, each of which starts again at 1.
-    The rows are shuffled once, and only the size of each slice is collected.
+    ``refine`` runs between the shuffle and the numbering, and so only once for each row. It may add
+    columns, drop rows, or group them by ``per`` and ``order``, but must not need a shuffle of its own.
     """
     keys, label = ([per, *order], per) if per else (order, "''")
-    ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    sliced = materialize(ranged.withColumns({_SLICE: F.spark_partition_id(), "_row": F.monotonically_increasing_id()}))
-    runs = sliced.groupBy(F.expr(label), _SLICE).agg(F.count("*"), F.min("_row")).collect()
+    ranged = df.repartitionByRange(*keys)
+    rows = (refine(ranged) if refine else ranged).sortWithinPartitions(*keys)
+    sliced = materialize(rows.withColumns({_SLICE: F.spark_partition_id(), "_row": F.monotonically_increasing_id()}))
+    return sliced.selectExpr(*rows.columns, f"_row + {_shift_of_slice(sliced, label)} AS {name}")
 
-    # Within a slice the row ids are consecutive, so one shift per slice turns them into the numbers.
+
+def _shift_of_slice(sliced: DataFrame, label: str) -> str:
+    """SQL for what turns a row id into its number. The ids are consecutive, so it is one value per label and slice."""
+    runs = sliced.groupBy(F.expr(label), _SLICE).agg(F.count("*"), F.min("_row")).collect()
     shifts, next_number = defaultdict(list), defaultdict(lambda: 1)
     for value, index, size, first_row in sorted(runs):
-        shifts[value] += ["NULL"] * (index - len(shifts[value])) + [f"{next_number[value] - first_row}L"]
+        slices_without_label = ["NULL"] * (index - len(shifts[value]))
+        shifts[value] += [*slices_without_label, f"{next_number[value] - first_row}L"]
         next_number[value] += size
     cases = " ".join(f"WHEN {quoted(value)} THEN array({', '.join(each)})" for value, each in shifts.items())
-    shift = f"(CASE {label} {cases} END)[{_SLICE}]" if runs else "0"
-    return sliced.selectExpr(*df.columns, f"_row + {shift} AS {name}")
+    return f"(CASE {label} {cases} END)[{_SLICE}]" if runs else "0"
 
 
 @dataclass(frozen=True)

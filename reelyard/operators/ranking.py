@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelyard.operators.sizing import shuffle_partitions
-
 
 def latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One whole row per key: the one that is greatest by ``order``, nulls being least.
@@ -33,15 +31,21 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
-def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
-    """The first ``k`` rows of each group, numbered from 1 in the column ``place``.
+def among_highest(df: DataFrame, column: str, k: int) -> DataFrame:
+    """The rows that have one of the ``k`` highest values of a column; all rows if it has fewer values.
 
-    Each group is first cut into shards that keep ``k`` rows each, which bounds what any task sorts.
+    Only that column's distinct values are shuffled, so this thins out the input of a costlier top k cheaply.
     """
+    highest = top_k(df.select(column).distinct(), [F.desc_nulls_last(column)], k)
+    cutoff = highest.select(F.when(F.count(column) == k, F.min(column))).scalar()
+    return df.where(cutoff.isNull() | (F.col(column) >= cutoff))
 
-    def first_rows(rows: DataFrame, *partition: str) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
-        return rows.withColumn("place", place).where(f"place <= {k}")
 
-    sharded = df.withColumn("_shard", F.spark_partition_id() % shuffle_partitions(df.sparkSession))
-    return first_rows(first_rows(sharded, *group, "_shard").drop("_shard", "place"), *group)
+def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
+    """The first ``k`` rows of each group, numbered from 1 in the column ``place``.
+
+    Spark applies the limit in every task before the shuffle, so a hot group sends ``k`` rows per task.
+    For a ``k`` above 1000, raise ``spark.sql.optimizer.windowGroupLimitThreshold`` to keep it so.
+    """
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return df.withColumn("place", place).where(f"place <= {k}")

@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 _WORTH_SPREADING_BYTES = 1 << 20
 
+# Estimates go by compressed sizes, so "small" keeps well below the broadcast limit.
+_SMALL_SHARE_OF_LIMIT = 0.2
+
 
 def _settings(spark: SparkSession):
     return spark._jsparkSession.sessionState().conf()
@@ -19,6 +22,11 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= _settings(df.sparkSession).autoBroadcastJoinThreshold()
 
 
+def is_small(df: DataFrame) -> bool:
+    """Whether a task would be through all of ``df`` sooner than an extra job could look for skew in it."""
+    return estimated_bytes(df) <= _SMALL_SHARE_OF_LIMIT * _settings(df.sparkSession).autoBroadcastJoinThreshold()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     return _settings(spark).numShufflePartitions()

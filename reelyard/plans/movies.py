@@ -1,4 +1,4 @@
-"""What a movie is: the distinct rows of the model, their combination ids, and their ranking."""
+"""What a movie is: the distinct rows of the model, and their ranking."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,11 +7,11 @@ from reelyard.functions.cells import present
 from reelyard.functions.lists import has_members, member_ids
 from reelyard.functions.money import ratio
 from reelyard.operators.joins import lookup_join
-from reelyard.operators.ordering import number_rows
-from reelyard.operators.ranking import latest, top_k
+from reelyard.operators.ranking import among_highest, latest, top_k
 from reelyard.operators.sizing import spread
-from reelyard.plans.staging import clean_records, list_cells
-from reelyard.schemas import COMPANIES, GENRES, LIST_COLUMNS, MOVIE_COLUMNS, MOVIE_VALUES
+from reelyard.plans.combinations import ids_by_text
+from reelyard.plans.staging import clean_records
+from reelyard.schemas import ID_SETS, LIST_COLUMNS, MOVIE_COLUMNS, MOVIE_VALUES
 
 TOP_MOVIES = 1000
 
@@ -22,36 +22,22 @@ def movie_values(staged: DataFrame) -> DataFrame:
     return renamed.withColumn("budget_revenue_ratio", ratio("budget", "revenue"))
 
 
-def number_combinations(cells: DataFrame) -> DataFrame:
-    """Give the distinct texts of each list the ``combination_id`` 1 to n, in the order of their UTF-8 bytes.
-
-    ``cells`` has ``list_name`` and ``list_text``, and only texts with members.
-    """
-    return number_rows(cells.select("list_name", "list_text").distinct(), ["list_text"], "combination_id", "list_name")
-
-
-def record_combinations(records: DataFrame) -> DataFrame:
-    """The numbered combinations of both lists, straight from raw records."""
-    return number_combinations(list_cells(records).where(has_members("list_text")))
-
-
-def combinations_of(combinations: DataFrame, name: str) -> DataFrame:
-    """One list's combinations, under the column names of the model."""
-    own = combinations.where(f"list_name = '{name}'")
-    return own.selectExpr(f"list_text AS {name}", f"combination_id AS {name}_combinations_id")
-
-
 def keyed_movies(staged: DataFrame, combinations: DataFrame) -> DataFrame:
     """The model's movies table. Rows that share an id but differ all stay, for the key check to find."""
     movies = staged.where("id IS NOT NULL")
     for name in LIST_COLUMNS:
-        movies = lookup_join(movies, combinations_of(combinations, name), [name], keys_from=staged)
-    return movie_values(movies.drop(*LIST_COLUMNS).distinct()).select(*MOVIE_COLUMNS)
+        movies = lookup_join(movies, ids_by_text(combinations, name), [name], keys_from=staged).drop(name)
+    return movie_values(movies.distinct()).select(*MOVIE_COLUMNS)
+
 
+def combination_texts() -> dict[str, Column]:
+    """Both list columns, blanked where they have no members. They are equal exactly where combination ids are."""
+    return {name: F.when(has_members(name), F.col(name)) for name in LIST_COLUMNS}
 
-def with_combination_texts(staged: DataFrame) -> DataFrame:
-    """Blank the lists without members. The texts left are equal exactly where combination ids would be."""
-    return staged.withColumns({name: F.when(has_members(name), F.col(name)) for name in LIST_COLUMNS})
+
+def id_sets(*lists: str) -> dict[str, Column]:
+    """``genre_ids`` or ``company_ids`` for each of these list columns: sorted arrays without repeats or nulls."""
+    return {ID_SETS[name]: member_ids(name) for name in lists}
 
 
 def identified_movies(records: DataFrame) -> DataFrame:
@@ -59,13 +45,14 @@ def identified_movies(records: DataFrame) -> DataFrame:
     return movie_values(clean_records(records).where("id IS NOT NULL"))
 
 
-def distinct_movies(records: DataFrame) -> DataFrame:
-    """The rows of the model's movies table straight from raw records, with list texts for combination ids.
+def distinct_movies(records: DataFrame, *lists: str) -> DataFrame:
+    """The rows of the model's movies table straight from raw records, with the :func:`id_sets` of the ``lists``.
 
-    This takes one shuffle and no join, so it is what every job starts from that does not show the ids.
+    List texts stand in for the combination ids. This takes one shuffle and no join, so it is what
+    every job starts from that does not show those ids.
     """
     staged = clean_records(spread(records)).where("id IS NOT NULL")
-    return movie_values(with_combination_texts(staged).distinct()).select(*MOVIE_VALUES, *LIST_COLUMNS)
+    return movie_values(staged.withColumns(combination_texts() | id_sets(*lists)).distinct())
 
 
 def last_records(records: DataFrame, *keep: str | Column) -> DataFrame:
@@ -80,8 +67,8 @@ def movies_with_plots(records: DataFrame) -> DataFrame:
 
 
 def with_member_ids(movies: DataFrame) -> DataFrame:
-    """Add ``genre_ids`` and ``company_ids`` from the list texts, as sorted arrays without repeats or nulls."""
-    return movies.withColumns({"genre_ids": member_ids(GENRES), "company_ids": member_ids(COMPANIES)})
+    """Add the :func:`id_sets` of both lists."""
+    return movies.withColumns(id_sets(*LIST_COLUMNS))
 
 
 def ratio_order(*tie_breakers: str) -> list[Column]:
@@ -94,3 +81,13 @@ def top_movies(movies: DataFrame, count: int = TOP_MOVIES) -> DataFrame:
     """The movies with the highest ratio, with an empty ``url`` and ``abstract`` for enrichment to fill."""
     top = top_k(movies, ratio_order(*movies.columns), count)
     return top.selectExpr("*", "string(NULL) AS url", "string(NULL) AS abstract")
+
+
+def top_records(records: DataFrame, count: int = TOP_MOVIES) -> DataFrame:
+    """The :func:`top_movies` of raw records, with list texts, which sort as combination ids do.
+
+    Only the records that have one of the highest ratios are deduplicated.
+    """
+    contenders = among_highest(identified_movies(records), "budget_revenue_ratio", count)
+    movies = contenders.withColumns(combination_texts()).select(*MOVIE_VALUES, *LIST_COLUMNS).distinct()
+    return top_movies(movies, count)

@@ -1,4 +1,8 @@
-"""The load and its stages as jobs on a data folder. Those that store tables use a new warehouse."""
+"""The load and its stages as jobs on a data folder.
+
+Those that store tables use a new ``warehouse`` unless given one. The last three rehearse a rerun,
+a refusal and a crash, and always start from an empty one.
+"""
 
 import uuid
 
@@ -40,16 +44,17 @@ def landing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest(_landing_files(spark, data_dir))
 
 
-def extract_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_landing_files(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Unpack every zip and gzip file into folders by extension, and list the members with size and digest."""
-    warehouse = new_warehouse(spark)
+    warehouse = warehouse or new_warehouse(spark)
     extract_files(_landing_files(spark, data_dir), warehouse)
     return warehouse.loading.read("extracted_files").drop("stored_as")
 
 
-def read_movie_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_movie_csv(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Read the eight loaded columns of every movie CSV in the delivered archives, as text."""
-    return delivered_records(_landing_files(spark, data_dir), new_warehouse(spark))
+    warehouse = warehouse or new_warehouse(spark)
+    return delivered_records(_landing_files(spark, data_dir), warehouse)
 
 
 def movie_file_notices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,9 +62,9 @@ def movie_file_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return notices(record_blocks(_landing_files(spark, data_dir)))
 
 
-def read_abstract_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_abstract_dump(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stage the title, address and abstract of every document in the delivered XML dumps."""
-    warehouse = new_warehouse(spark)
+    warehouse = warehouse or new_warehouse(spark)
     stage_documents(_landing_files(spark, data_dir), warehouse)
     return warehouse.loading.read("abstract_docs")
 
@@ -69,16 +74,16 @@ def parse_member_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_members(read_table(spark, data_dir, "movie_records"))
 
 
-def stage_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_movies(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Clean the export into the five staging tables, and return the staged movies."""
-    warehouse = new_warehouse(spark)
+    warehouse = warehouse or new_warehouse(spark)
     stage_records(read_table(spark, data_dir, "movie_records"), warehouse)
     return warehouse.loading.read("movies")
 
 
-def load_staging_from_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_staging_from_archives(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load the five staging tables from the delivered archives, and return the staged movies."""
-    warehouse = new_warehouse(spark)
+    warehouse = warehouse or new_warehouse(spark)
     stage_records(delivered_records(_landing_files(spark, data_dir), warehouse), warehouse)
     return warehouse.loading.read("movies")
 
@@ -97,39 +102,44 @@ def load_sql_database(spark: SparkSession, data_dir: str, database: SqlDatabase
     return database.read_table("loading.movies", "id", bounds)
 
 
-def build_member_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_member_dimensions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Build the genre and company dimensions of the export, publish them if their keys hold, and return both."""
-    stored = publish_dimensions(read_table(spark, data_dir, "movie_records"), new_warehouse(spark))
+    warehouse = warehouse or new_warehouse(spark)
+    stored = publish_dimensions(read_table(spark, data_dir, "movie_records"), warehouse)
     return _both_lists(stored, "", "member_id", "member_name")
 
 
-def build_combination_bridges(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_combination_bridges(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Number the distinct lists, publish the bridges to their members if the keys hold, and return both."""
-    stored = publish_bridges(read_table(spark, data_dir, "movie_records"), new_warehouse(spark))
+    warehouse = warehouse or new_warehouse(spark)
+    stored = publish_bridges(read_table(spark, data_dir, "movie_records"), warehouse)
     return _both_lists(stored, "_combinations", "combination_id", "member_id")
 
 
-def build_live_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_live_movies(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stage the export, build the model, publish it if all keys hold, and return its movies."""
-    return load_export(read_table(spark, data_dir, "movie_records"), new_warehouse(spark)).read("movies")
+    warehouse = warehouse or new_warehouse(spark)
+    return load_export(read_table(spark, data_dir, "movie_records"), warehouse).read("movies")
 
 
-def top_movies_by_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_movies_by_ratio(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish the 1000 movies with the highest budget-to-revenue ratio, ready for enrichment."""
-    warehouse = new_warehouse(spark)
+    warehouse = warehouse or new_warehouse(spark)
     publish_ranking(read_table(spark, data_dir, "movie_records"), warehouse)
     return warehouse.live.read(TOP_TABLE)
 
 
-def run_catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_catalog_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Run the whole load from the delivered archives, and return the top 1000 enriched from fetched pages."""
+    warehouse = warehouse or new_warehouse(spark)
     fetches = read_table(spark, data_dir, "page_fetches")
-    return load_catalog(table_path(data_dir, "landing_files"), new_warehouse(spark), fetches).read(TOP_TABLE)
+    return load_catalog(table_path(data_dir, "landing_files"), warehouse, fetches).read(TOP_TABLE)
 
 
-def run_catalog_load_with_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_catalog_load_with_dump(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Run the whole load offline, enriching from the delivered dumps, and return the wiki table."""
-    return load_catalog_offline(table_path(data_dir, "landing_files"), new_warehouse(spark)).read("wiki")
+    warehouse = warehouse or new_warehouse(spark)
+    return load_catalog_offline(table_path(data_dir, "landing_files"), warehouse).read("wiki")
 
 
 def rerun_replaces_tables(spark: SparkSession, data_dir: str) -> DataFrame:

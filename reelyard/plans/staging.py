@@ -62,15 +62,23 @@ def distinct_members(member_rows: DataFrame) -> DataFrame:
     return member_rows.select("list_name", "member_id", "member_name").distinct()
 
 
-def dimension(member_rows: DataFrame, name: str) -> DataFrame:
-    """The distinct ids and names of one list's members."""
-    own = distinct_members(member_rows).where(f"list_name = '{name}'")
-    return own.selectExpr(f"member_id AS {name}_id", f"member_name AS {name}_name")
+def dimensions(member_rows: DataFrame) -> dict[str, DataFrame]:
+    """The distinct ids and names of each list's members, by table name."""
+    both = distinct_members(member_rows)
+    return {
+        name: both.where(f"list_name = '{name}'").selectExpr(f"member_id AS {name}_id", f"member_name AS {name}_name")
+        for name in LIST_COLUMNS
+    }
 
 
-def text_bridge(member_rows: DataFrame, name: str) -> DataFrame:
-    """One list's texts with the id of each member. A member listed twice gives two rows."""
-    return member_rows.where(f"list_name = '{name}'").selectExpr(f"list_text AS {name}", f"member_id AS {name}_id")
+def text_bridges(member_rows: DataFrame) -> dict[str, DataFrame]:
+    """Each list's texts with the id of each member, by table name. A member listed twice gives two rows."""
+    return {
+        f"{name}_combinations": member_rows.where(f"list_name = '{name}'").selectExpr(
+            f"list_text AS {name}", f"member_id AS {name}_id"
+        )
+        for name in LIST_COLUMNS
+    }
 
 
 def stage_records(records: DataFrame, warehouse: Warehouse) -> None:
@@ -79,7 +87,5 @@ def stage_records(records: DataFrame, warehouse: Warehouse) -> None:
     loading.create()
     warehouse.live.create()
     movies = loading.draft("movies", clean_records(spread(records)))
-    member_rows = materialize(list_members(warehouse.scan(movies)))
-    split_tables = {name: dimension(member_rows, name) for name in LIST_COLUMNS}
-    split_tables |= {f"{name}_combinations": text_bridge(member_rows, name) for name in LIST_COLUMNS}
-    loading.commit({"movies": movies} | loading.draft_all(split_tables))
+    member_rows = materialize(list_members(warehouse.scan(movies)).drop("member_no"))
+    loading.commit({"movies": movies} | loading.draft_all(dimensions(member_rows) | text_bridges(member_rows)))

@@ -10,26 +10,27 @@ from reelyard.operators.joins import lookup_join
 from reelyard.schemas import COMPANIES
 from reelyard.scratch import materialize
 
-_BLOCK = ["folded_title", "company_id", "year"]
+_BLOCK = ["folded_title", "company_id", "first_of_two_years"]
 
 
 def duplicate_clusters(movies: DataFrame) -> DataFrame:
     """Cluster the ids that are chained by an equal folded title, a shared company and years at most 1 apart.
 
-    Movies are never compared in pairs. Those with the same title, company and year are tied to the
-    lowest id among them, and that id to the lowest of the next year, which gives the same clusters.
+    Movies are never compared in pairs. All that share a title, a company and a span of two years
+    are tied to the lowest id among them. The spans overlap, so this gives the same clusters.
     """
-    listed = movies.where("year IS NOT NULL").select(
-        "movie_id",
-        folded("title").alias("folded_title"),
-        F.explode(member_ids(COMPANIES)).alias("company_id"),
-        F.expr("bigint(year) AS year"),
+    described = movies.where("year IS NOT NULL").select(
+        "movie_id", "year", folded("title").alias("folded_title"), member_ids(COMPANIES).alias("company_ids")
+    )
+    entries = (
+        materialize(described)
+        .where("folded_title <> ''")
+        .selectExpr("* EXCEPT (company_ids)", "explode(company_ids) AS company_id")
+        .selectExpr("* EXCEPT (year)", "explode(array(year - 1, year)) AS first_of_two_years")
     )
-    entries = materialize(listed.where("folded_title <> ''"))
     blocks = entries.groupBy(*_BLOCK).agg(F.expr("min(movie_id) AS a"), F.expr("max(movie_id) AS highest"))
-    same_year = lookup_join(entries, blocks.where("a < highest"), _BLOCK, "inner").selectExpr("a", "movie_id AS b")
-    next_year = blocks.selectExpr("folded_title", "company_id", "year - 1 AS year", "a AS b")
-    edges = same_year.union(blocks.join(next_year, _BLOCK).select("a", "b")).where("a <> b")
+    tied = lookup_join(entries, materialize(blocks.where("a < highest")), _BLOCK, "inner")
+    edges = tied.selectExpr("a", "movie_id AS b").where("a <> b")
     return with_component_size(connected_components(edges)).selectExpr(
         "node AS movie_id", "component AS cluster_id", "size AS cluster_size"
     )

@@ -2,29 +2,33 @@
 
 from pyspark.sql import DataFrame
 
+from reelyard.functions.lists import members
 from reelyard.operators.constraints import broken_keys, orphans
-from reelyard.plans.movies import distinct_movies, number_combinations
+from reelyard.plans.combinations import record_combinations
+from reelyard.plans.movies import distinct_movies
 from reelyard.plans.staging import distinct_members, list_members
-from reelyard.scratch import materialize
+from reelyard.scratch import materialize_if_large
 
 
 def primary_key_conflicts(records: DataFrame) -> DataFrame:
     """The ids that are null or held by several rows of the movies or of a dimension."""
-    movies = distinct_movies(records).selectExpr("'movies' AS table_name", "movie_id AS key_value")
-    members = distinct_members(list_members(records)).selectExpr("list_name", "bigint(member_id)")
-    return broken_keys(movies.union(members), ["table_name", "key_value"])
+    movie_keys = distinct_movies(records).selectExpr("'movies' AS table_name", "movie_id AS key_value")
+    member_keys = distinct_members(list_members(records)).selectExpr("list_name", "bigint(member_id)")
+    return broken_keys(movie_keys.union(member_keys), ["table_name", "key_value"])
 
 
 def bridge_key_conflicts(records: DataFrame) -> DataFrame:
-    """The combinations that list a member twice or one without an id, with their text."""
-    member_rows = materialize(list_members(records).select("list_name", "list_text", "member_id"))
-    broken = broken_keys(member_rows, member_rows.columns)
-    return broken.join(number_combinations(member_rows), ["list_name", "list_text"]).select(
-        "list_name", "combination_id", "member_id", "list_text", "row_count"
-    )
+    """The combinations that list a member twice or one without an id, with their text.
+
+    A list shows by itself whether it is one of them, so only those are expanded and counted.
+    """
+    combinations = record_combinations(records, ids=members("list_text")["id"])
+    faulty = combinations.where("size(array_distinct(array_compact(ids))) < size(ids)")
+    bridge = faulty.selectExpr("list_name", "combination_id", "explode(ids) AS member_id", "list_text")
+    return broken_keys(bridge, bridge.columns)
 
 
 def unknown_members(delivery: DataFrame, records: DataFrame) -> DataFrame:
     """The member ids in the lists of a ``delivery`` that the dimensions of ``records`` lack, with their list."""
-    listed = materialize(list_members(delivery).select("list_name", "list_text", "member_id").distinct())
-    return orphans(listed, list_members(records), ["list_name", "member_id"])
+    listed = materialize_if_large(list_members(delivery).select("list_name", "list_text", "member_id"))
+    return orphans(listed, list_members(records), ["list_name", "member_id"]).distinct()

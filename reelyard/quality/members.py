@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from reelyard.functions.cells import whole_number
 from reelyard.functions.lists import member_ids
 from reelyard.operators.joins import lookup_join
-from reelyard.plans.movies import distinct_movies, record_combinations
+from reelyard.plans.combinations import record_combinations
+from reelyard.plans.movies import distinct_movies
 from reelyard.plans.staging import explode_members, list_cells
 from reelyard.scratch import materialize
 
@@ -29,8 +30,7 @@ def members_without_movies(records: DataFrame) -> DataFrame:
 
 def canonical_combinations(records: DataFrame) -> DataFrame:
     """Every combination with the lowest one that has the same set of member ids, and the movies that use it."""
-    numbered = record_combinations(records)
-    combinations = materialize(numbered.withColumn("member_ids", F.array_join(member_ids("list_text"), ",")))
+    combinations = record_combinations(records, member_ids=F.array_join(member_ids("list_text"), ","))
     classes = combinations.groupBy("list_name", "member_ids").agg(
         F.expr("min(combination_id) AS canonical_id"), F.expr("count(*) AS variants")
     )

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelyard.operators.sizing import spread
 from reelyard.plans.movies import distinct_movies, identified_movies
 from reelyard.plans.staging import combined_export
 from reelyard.quality import amounts, cells, duplicates, keys, members, records
-from reelyard.sinks.warehouse import new_warehouse
+from reelyard.sinks.warehouse import Warehouse, new_warehouse
 from reelyard.sources.tables import read_table
 
 
@@ -32,9 +33,9 @@ def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.unknown_members(read_table(spark, data_dir, "movie_revisions"), _export(spark, data_dir))
 
 
-def quarantine_bad_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_bad_cells(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """List every cell whose content the load would lose, with the reason, and quarantine its record."""
-    return cells.quarantine(_export(spark, data_dir), new_warehouse(spark))
+    return cells.quarantine(_export(spark, data_dir), warehouse or new_warehouse(spark))
 
 
 def column_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,4 +80,4 @@ def ratio_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_movie_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the movies that were entered more than once under different ids, which no key check notices."""
-    return duplicates.duplicate_clusters(identified_movies(_export(spark, data_dir)))
+    return duplicates.duplicate_clusters(identified_movies(spread(_export(spark, data_dir))))

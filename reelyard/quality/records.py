@@ -7,7 +7,7 @@ from reelyard.functions.cells import leading_year, whole_number
 from reelyard.operators.joins import lookup_join
 from reelyard.operators.ordering import OrderedRows
 from reelyard.operators.sizing import spread
-from reelyard.plans.movies import with_combination_texts
+from reelyard.plans.movies import combination_texts
 from reelyard.plans.staging import clean_records
 from reelyard.schemas import STAGED_COLUMNS
 from reelyard.scratch import materialize
@@ -58,7 +58,7 @@ def reconcile(records: DataFrame) -> DataFrame:
 
     Records that give the same movie are recognized by a SHA-256 digest of it, so no text is shuffled.
     """
-    staged = with_combination_texts(clean_records(spread(records), "record_no"))
+    staged = clean_records(spread(records), "record_no").withColumns(combination_texts())
     digest = f"unhex(sha2(to_json(struct({', '.join(STAGED_COLUMNS)})), 256))"
     rows = materialize(staged.selectExpr("record_no", "id AS movie_id", f"{digest} AS movie"))
     identified = rows.where("movie_id IS NOT NULL")

@@ -19,23 +19,31 @@ INFLUENCE_ITERATIONS = 20
 
 def portfolios(movies: DataFrame, members: DataFrame) -> DataFrame:
     """Each company's name from the dimension rows ``members``, movies, years, money, losses and main genre."""
-    values = materialize(movies.select("company_ids", "genre_ids", "year", "budget", "revenue"))
-    credits = values.selectExpr("explode(company_ids) AS company_id", "* EXCEPT (company_ids)")
-    totals = credits.groupBy("company_id").agg(
-        F.expr("count(*) AS movies"),
+    credits = movies.selectExpr("explode(company_ids) AS company_id", "genre_ids", "year", "budget", "revenue")
+    # A movie counts towards each of its genres, but enters the totals through the first alone.
+    by_genre = credits.selectExpr("*", "posexplode_outer(genre_ids) AS (position, genre)")
+    once = "FILTER (WHERE coalesce(position, 0) = 0)"
+    sums = by_genre.groupBy("company_id", "genre").agg(
+        F.expr("count(genre) AS genre_movies"),
+        F.expr(f"count(*) {once} AS movies"),
         F.expr("min(year) AS first_year"),
         F.expr("max(year) AS last_year"),
+        F.expr(f"sum(budget) {once} AS budget"),
+        F.expr(f"sum(revenue) {once} AS revenue"),
+        F.expr(f"count_if(revenue > 0 AND revenue < budget) {once} AS loss_makers"),
+    )
+    totals = sums.groupBy("company_id").agg(
+        F.expr("sum(movies) AS movies"),
+        F.expr("min(first_year) AS first_year"),
+        F.expr("max(last_year) AS last_year"),
         total("budget").alias("total_budget"),
         total("revenue").alias("total_revenue"),
-        F.expr("count_if(revenue > 0 AND revenue < budget) AS loss_makers"),
-    )
-    by_genre = credits.selectExpr("company_id", "explode(genre_ids) AS genre").groupBy("company_id", "genre").count()
-    genres = by_genre.groupBy("company_id").agg(F.expr("min_by(genre, struct(-count, genre)) AS main_genres_id"))
-    names = members.where(f"list_name = '{COMPANIES}'").groupBy(F.expr("member_id AS company_id")).agg(
-        F.expr("min(member_name) AS company_name")
+        F.expr("sum(loss_makers) AS loss_makers"),
+        F.expr("min_by(genre, struct(-genre_movies, genre)) AS main_genres_id"),
     )
-    described = totals.join(names, "company_id", "left").join(genres, "company_id", "left")
-    return described.select("company_id", "company_name", *totals.columns[1:], "main_genres_id")
+    companies = members.where(f"list_name = '{COMPANIES}'").groupBy(F.expr("member_id AS company_id"))
+    names = companies.agg(F.expr("min(member_name) AS company_name"))
+    return totals.join(names, "company_id", "left").select("company_id", "company_name", *totals.columns[1:])
 
 
 def yearly_shares(movies: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from reelyard.plans.movies import distinct_movies, identified_movies, with_membe
 from reelyard.plans.staging import clean_records, distinct_members, list_members
 from reelyard.reports import catalog, companies, genres
 from reelyard.reports.published import read_model
-from reelyard.sinks.warehouse import new_warehouse
+from reelyard.schemas import COMPANIES, GENRES
+from reelyard.sinks.warehouse import Warehouse, new_warehouse
 from reelyard.sources.tables import read_table
 
 
@@ -16,18 +17,19 @@ def _export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "movie_records")
 
 
-def _movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_member_ids(distinct_movies(_export(spark, data_dir)))
+def _movies(spark: SparkSession, data_dir: str, *lists: str) -> DataFrame:
+    return distinct_movies(_export(spark, data_dir), *lists)
 
 
 def denormalized_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show one readable row per movie, with its genre and company names."""
-    return catalog.with_member_names(_movies(spark, data_dir), distinct_members(list_members(_export(spark, data_dir))))
+    members = distinct_members(list_members(_export(spark, data_dir)))
+    return catalog.with_member_names(_movies(spark, data_dir, GENRES, COMPANIES), members)
 
 
-def published_movie_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the export into a new warehouse, and read each movie's genre and company ids back through the bridges."""
-    movies, _ = read_model(load_export(_export(spark, data_dir), new_warehouse(spark)))
+def published_movie_members(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Load the export, and read each movie's genre and company ids back through the bridges."""
+    movies, _ = read_model(load_export(_export(spark, data_dir), warehouse or new_warehouse(spark)))
     return movies.select("movie_id", "title", "genre_ids", "company_ids")
 
 
@@ -38,37 +40,37 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_decade_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total movies, budgets and revenues by genre and decade, with subtotals that count each movie once."""
-    return genres.totals_by_genre_and_decade(_movies(spark, data_dir))
+    return genres.totals_by_genre_and_decade(_movies(spark, data_dir, GENRES))
 
 
 def top_ratio_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the 100 movies with the highest budget-to-revenue ratio within each genre."""
-    return genres.top_per_genre(_movies(spark, data_dir))
+    return genres.top_per_genre(_movies(spark, data_dir, GENRES))
 
 
 def genre_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure which genres occur together, and how much more often than by chance."""
-    return genres.pair_affinity(_movies(spark, data_dir))
+    return genres.pair_affinity(_movies(spark, data_dir, GENRES))
 
 
 def approx_ratio_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and upper quantiles of the budget-to-revenue ratio in each genre."""
-    return genres.ratio_quantiles(_movies(spark, data_dir))
+    return genres.ratio_quantiles(_movies(spark, data_dir, GENRES))
 
 
 def company_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize each production company: its movies, active years, money, losses and main genre."""
-    return companies.portfolios(_movies(spark, data_dir), list_members(_export(spark, data_dir)))
+    return companies.portfolios(_movies(spark, data_dir, GENRES, COMPANIES), list_members(_export(spark, data_dir)))
 
 
 def company_yearly_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank companies by revenue in each release year, with their share and their revenue of the year before."""
-    return companies.yearly_shares(_movies(spark, data_dir))
+    return companies.yearly_shares(_movies(spark, data_dir, COMPANIES))
 
 
 def company_collaborations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every pair of companies that produced movies together, with how often, when and for what revenue."""
-    return companies.collaborations(_movies(spark, data_dir))
+    return companies.collaborations(_movies(spark, data_dir, COMPANIES))
 
 
 def company_networks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,4 +80,4 @@ def company_networks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how central each production company is in the web of co-productions."""
-    return companies.influence(_movies(spark, data_dir))
+    return companies.influence(_movies(spark, data_dir, COMPANIES))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelyard.revisions import combinations, states
 from reelyard.schemas import STAGED_COLUMNS
 from reelyard.scratch import materialize
-from reelyard.sinks.warehouse import new_warehouse
+from reelyard.sinks.warehouse import Warehouse, new_warehouse
 from reelyard.sources.tables import read_table
 
 
@@ -13,11 +13,12 @@ def _export_and_revisions(spark: SparkSession, data_dir: str) -> tuple[DataFrame
     return read_table(spark, data_dir, "movie_records"), read_table(spark, data_dir, "movie_revisions")
 
 
-def upsert_movie_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the export's movies in a new warehouse, and merge the revisions into them."""
+def upsert_movie_revisions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Merge the revisions into the stored movies, which start as those of the export."""
     records, revisions = _export_and_revisions(spark, data_dir)
-    movies = states.current_movies(new_warehouse(spark))
-    movies.merge(states.export_states(records))
+    movies = states.current_movies(warehouse or new_warehouse(spark))
+    if not movies.exists():
+        movies.merge(states.export_states(records))
     movies.merge(states.revision_states(revisions))
     return movies.read().select(*STAGED_COLUMNS, "revision_id")
 

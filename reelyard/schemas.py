@@ -9,6 +9,9 @@ GENRES = "genres"
 COMPANIES = "production_companies"
 LIST_COLUMNS = (GENRES, COMPANIES)
 
+# The column in which a movie has the distinct member ids of each list.
+ID_SETS = {GENRES: "genre_ids", COMPANIES: "company_ids"}
+
 # The cells of a delivered record that the load uses.
 RECORD_COLUMNS = ("id", "title", "release_date", "revenue", "budget", COMPANIES, GENRES, "vote_average")
 

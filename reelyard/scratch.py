@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelyard.filesystem import Folder
+from reelyard.operators.sizing import is_small
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -49,6 +50,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(location)
 
 
+def materialize_if_large(df: DataFrame) -> DataFrame:
+    """Prepare the rows of a single ``lookup_join``, which reads them twice unless they are few."""
+    return df if is_small(df) else materialize(df)
+
+
 def materialize_counting(df: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
     """Like :func:`materialize`, and count the rows that meet a SQL condition in the same pass."""
     observation = Observation()

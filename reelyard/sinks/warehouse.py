@@ -8,7 +8,7 @@ numbered commit file then names the folders that are current::
     <root>/<namespace>/_commits/<number>.json
 
 A folder that no commit names, such as one left by a stopped job, is never read. Nothing is
-deleted here; superseded versions stay until a retention policy removes them.
+deleted here; :meth:`Warehouse.unused_folders` tells a retention job what it may remove.
 """
 
 import json
@@ -26,6 +26,7 @@ from reelyard.scratch import ROW_GROUP_BYTES, new_location
 from reelyard.session import concurrently
 
 _COMMIT_LOCK = threading.Lock()
+_VERSION_FOLDERS = "*/*/" + "[0-9a-f]" * 32
 
 
 @dataclass(frozen=True)
@@ -122,6 +123,7 @@ class Warehouse:
         self.live = Namespace(self, "live")
         self.refused = Namespace(self, "refused")
         self.audit = Namespace(self, "audit")
+        self.namespaces = (self.loading, self.live, self.refused, self.audit)
 
     def write(self, parent: str, df: DataFrame) -> TableVersion:
         """Store ``df`` in a new folder below ``parent``."""
@@ -135,9 +137,16 @@ class Warehouse:
         locations = [f"{self.root}/{folder}" for folder in version.folders]
         return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*locations)
 
+    def unused_folders(self) -> list[str]:
+        """The table versions that are not current: superseded, abandoned, or still being written by a running job."""
+        versions = [version for namespace in self.namespaces for version in namespace.tables().values()]
+        current = {folder for version in versions for folder in version.folders}
+        stored = Folder(self.spark, self.root).find(_VERSION_FOLDERS)
+        return [f"{self.root}/{folder}" for folder in stored if folder not in current]
+
     def register_views(self) -> None:
         """Point views such as ``live.movies`` in Spark's catalog at the current versions, for use from SQL."""
-        for namespace in (self.loading, self.live, self.refused, self.audit):
+        for namespace in self.namespaces:
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace.name}")
             for table, version in namespace.tables().items():
                 parts = [f"SELECT * FROM parquet.`{self.root}/{folder}`" for folder in version.folders]

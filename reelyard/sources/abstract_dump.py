@@ -1,18 +1,19 @@
 """The encyclopedia's XML abstract dumps inside delivered archives.
 
 Spark's XML source cannot look into a zip file, and it keeps the documents ahead of a syntax
-error. Here each dump is streamed through a parser that holds one document at a time.
+error. Here each dump is streamed through a parser that holds about a megabyte of it at a time.
 """
 
-from collections.abc import Iterator
-from xml.etree import ElementTree
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.functions.text import DUMP_TITLE_PREFIX, without_prefix
-from reelyard.sources.archives import Member, MemberFormat, UnreadableMember, scan_archives
+from reelyard.sources.archives import Member, MemberFormat, UnreadableMember, chunks, scan_archives
 
 DUMP_NAME_ENDING = "abstract.xml"
 DOCUMENT_COLUMNS = ("title", "url", "abstract")
@@ -24,7 +25,7 @@ def dump_documents(files: DataFrame, title_prefix: str = DUMP_TITLE_PREFIX) -> D
     Texts are trimmed, empty ones are null, and titles lose the encyclopedia's prefix.
     """
     fields = tuple((column, pa.string()) for column in DOCUMENT_COLUMNS)
-    scanned = scan_archives(files, MemberFormat(_is_dump, _documents, fields))
+    scanned = scan_archives(files, MemberFormat(_is_dump, _documents, fields, check=_check_syntax))
     trimmed = {column: F.expr(rf"nullif(btrim({column}, ' \t\r\n'), '')") for column in DOCUMENT_COLUMNS}
     return scanned.withColumns(trimmed).withColumn("title", without_prefix("title", title_prefix))
 
@@ -33,25 +34,43 @@ def _is_dump(name: str) -> bool:
     return name.endswith(DUMP_NAME_ENDING)
 
 
-def _child_text(document: ElementTree.Element, name: str) -> str | None:
-    child = document.find(name)
-    return None if child is None else "".join(child.itertext())
+@contextmanager
+def _parsing(target: object) -> Iterator[XMLParser]:
+    """A parser that must have been fed one whole, well-formed document by the end of the block."""
+    parser = XMLParser(target=target)
+    try:
+        yield parser
+        parser.close()
+    except (ParseError, LookupError, ValueError) as error:
+        raise UnreadableMember(f"The XML cannot be read: {error}") from None
+
+
+def _check_syntax(member: Member) -> None:
+    with _parsing(target=object()) as parser:
+        for chunk in chunks(member):
+            parser.feed(chunk)
 
 
 def _documents(member: Member) -> Iterator[tuple]:
-    ancestors, open_documents = [], 0
-    with member.open() as stream:
-        try:
-            for event, element in ElementTree.iterparse(stream, events=("start", "end")):
-                if event == "start":
-                    ancestors.append(element)
-                    open_documents += element.tag == "doc"
-                    continue
-                ancestors.pop()
-                if element.tag == "doc":
-                    open_documents -= 1
-                    yield tuple(_child_text(element, name) for name in DOCUMENT_COLUMNS)
-                if ancestors and not open_documents:
-                    ancestors[-1].remove(element)
-        except (ElementTree.ParseError, LookupError, ValueError) as error:
-            raise UnreadableMember(f"The XML cannot be read: {error}") from None
+    builder = TreeBuilder()
+    tree = builder.start("dump", {})
+    with _parsing(builder) as parser:
+        for chunk in chunks(member):
+            parser.feed(chunk)
+            yield from _document_values(_detach_finished(tree))
+    yield from _document_values([tree])
+
+
+def _detach_finished(element: Element) -> Iterator[Element]:
+    """Take out of a growing tree what the parser is done with: at each level above a document, all but the last."""
+    while len(element) and element.tag != "doc":
+        yield from element[:-1]
+        del element[:-1]
+        element = element[-1]
+
+
+def _document_values(parts: Iterable[Element]) -> Iterator[tuple]:
+    for part in parts:
+        for document in part.iter("doc"):
+            children = map(document.find, DOCUMENT_COLUMNS)
+            yield tuple(None if child is None else "".join(child.itertext()) for child in children)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelyard.enrichment.pages import FETCH_ORDER, latest_pages, with_findings
-from reelyard.functions.text import SITE, article_url
+from reelyard.enrichment.pages import FETCH_ORDER, enrich_titles
+from reelyard.functions.text import SITE
 from reelyard.operators.joins import lookup_join
 from reelyard.scratch import materialize
 from reelyard.sinks.keyed import KeyedTable
@@ -32,10 +32,10 @@ def track_pages(
 
     The table has one row per title, so a page that a million movies share costs one row. No page is kept as state.
     """
-    titles = materialize(movies.select("title").distinct().withColumn("url", article_url("title", site)))
+    titles = materialize(movies.select("title").distinct())
 
     def findings(batch: DataFrame) -> DataFrame:
-        return with_findings(titles.join(latest_pages(batch), "url"))
+        return enrich_titles(titles, batch, site, how="inner")
 
     table = _wiki_by_title(warehouse).create(findings(warehouse.spark.createDataFrame([], fetches.schema)).schema)
     return apply_updates(fetches, lambda batch: table.merge(findings(batch)), warehouse, table.name, every)
