@@ -1,56 +1,135 @@
-"""The command line: ``load`` a delivery, ``run`` one job, ``list`` the jobs, or show a warehouse's ``tables``."""
+"""The command line. ``python -m reelyard --help`` describes it."""
 
 import argparse
-import importlib
-import inspect
 import logging
 import os
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
 
+from reelyard.enrichment.crawl import as_fetches, crawl, movie_urls, worklist
+from reelyard.filesystem import Folder
 from reelyard.functions.text import DUMP_TITLE_PREFIX, SITE
+from reelyard.jobs import named_jobs, summary, takes_warehouse
 from reelyard.plans.load import load_catalog, load_catalog_offline
+from reelyard.plans.movies import identified_movies
 from reelyard.plans.publishing import MODEL_KEYS, VIOLATIONS_TABLE
 from reelyard.schemas import INPUT_TABLES
+from reelyard.scratch import materialize
 from reelyard.session import build_session
 from reelyard.sinks.database import SqlDatabase
 from reelyard.sinks.warehouse import Namespace, Warehouse
+from reelyard.sources.plain_files import READERS
+from reelyard.sources.tables import read_table, table_path
 from reelyard.sources.web import HttpFetcher
 
-JOB_PACKAGES = ("plans", "enrichment", "quality", "revisions", "streaming", "reports", "learning")
-
 # Credentials come from the environment, so that they show in no process list.
 CREDENTIAL_VARIABLES = {"user": "REELYARD_JDBC_USER", "password": "REELYARD_JDBC_PASSWORD"}
 
-
-def named_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every job that takes a session and a data folder, by name."""
-    modules = [importlib.import_module(f"reelyard.{package}.queries") for package in JOB_PACKAGES]
-    return {
-        name: job
-        for module in modules
-        for name, job in vars(module).items()
-        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-    }
+_DATA_HELP = "the folder with the input tables"
+_WAREHOUSE_HELP = "the root folder of the stored tables"
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command and return its exit status, which is 1 for a load that was refused."""
-    options = _parser().parse_args(arguments)
+    parser = argparse.ArgumentParser(prog="reelyard", description="Load, check and enrich a film catalog on Spark.")
+    commands = parser.add_subparsers(required=True)
+    for add_command in (_add_load, _add_import, _add_crawl, _add_run, _add_list, _add_tables):
+        add_command(commands)
+    options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     return options.command(options)
 
 
-def _list(_: argparse.Namespace) -> int:
-    for name, job in named_jobs().items():
-        print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+def _add_load(commands) -> None:
+    parser = commands.add_parser("load", help="load a landing folder into a warehouse")
+    parser.add_argument("landing", help="the folder with the delivered archives")
+    parser.add_argument("warehouse", help=_WAREHOUSE_HELP)
+    parser.add_argument("--run-id", help="names this delivery; a load started again under it skips finished stages")
+    parser.add_argument("--jdbc-url", help="also copy the staging and live tables to this SQL database")
+    parser.add_argument("--register-views", action="store_true", help="point views in Spark's catalog at the tables")
+    source = parser.add_mutually_exclusive_group()
+    source.add_argument("--fetches", help="enrich from this Parquet log of fetches, not from the delivered dumps")
+    source.add_argument("--crawl", type=float, metavar="RATE", help="enrich by crawling at RATE requests per second")
+    parser.add_argument("--site", default=SITE, help="the encyclopedia's address (default: %(default)s)")
+    parser.add_argument("--title-prefix", default=DUMP_TITLE_PREFIX, help="what the dumps put before each title")
+    parser.set_defaults(command=_load)
+
+
+def _load(options: argparse.Namespace) -> int:
+    spark = build_session("reelyard load")
+    warehouse = Warehouse(spark, options.warehouse, options.run_id)
+    if options.fetches:
+        fetches = spark.read.schema(INPUT_TABLES["page_fetches"]).parquet(options.fetches)
+        model = load_catalog(options.landing, warehouse, fetches, options.site)
+    elif options.crawl:
+        model = load_catalog(options.landing, warehouse, HttpFetcher(options.crawl), options.site)
+    else:
+        model = load_catalog_offline(options.landing, warehouse, options.title_prefix)
+
+    if model is warehouse.refused:
+        warehouse.audit.read(VIOLATIONS_TABLE).show(truncate=False)
+        return 1
+    if options.register_views:
+        warehouse.register_views()
+    if options.jdbc_url:
+        credentials = {key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
+        database = SqlDatabase(spark, options.jdbc_url, credentials)
+        database.copy_namespace(warehouse.loading)
+        database.copy_namespace(warehouse.live, MODEL_KEYS)
+    _print_sizes(model)
+    return 0
+
+
+def _add_import(commands) -> None:
+    parser = commands.add_parser("import", help="make an input table from plain CSV or XML files")
+    parser.add_argument("table", choices=READERS, help="the table to make, which must not exist yet")
+    parser.add_argument("files", help="a file, a folder or a glob")
+    parser.add_argument("data", help=_DATA_HELP)
+    parser.set_defaults(command=_import)
+
+
+def _import(options: argparse.Namespace) -> int:
+    rows = READERS[options.table](build_session("reelyard import"), options.files)
+    rows.write.parquet(table_path(options.data, options.table))
+    return 0
+
+
+def _add_crawl(commands) -> None:
+    parser = commands.add_parser("crawl", help="fetch the movies' new, failed and stale pages into page_fetches")
+    parser.add_argument("data", help=_DATA_HELP)
+    parser.add_argument("warehouse", help=_WAREHOUSE_HELP)
+    parser.add_argument("--rate", type=float, required=True, help="requests per second, for the whole cluster")
+    parser.add_argument("--site", default=SITE, help="the encyclopedia's address (default: %(default)s)")
+    parser.add_argument("--waves", type=int, default=1, help="store the answers this many times in each pass")
+    parser.add_argument("--run-id", help="names this crawl; one started again under it skips the stored waves")
+    parser.set_defaults(command=_crawl)
+
+
+def _crawl(options: argparse.Namespace) -> int:
+    spark = build_session("reelyard crawl")
+    movies = identified_movies(read_table(spark, options.data, "movie_records"))
+    log = table_path(options.data, "page_fetches")
+    if Folder(spark, log).exists():
+        urls = worklist(movies, read_table(spark, options.data, "page_fetches"), options.site)
+    else:
+        urls = movie_urls(movies, options.site)
+    warehouse = Warehouse(spark, options.warehouse, options.run_id)
+    answers = crawl(materialize(urls), HttpFetcher(options.rate), warehouse, waves=options.waves)
+    as_fetches(answers).write.parquet(log, mode="append")
     return 0
 
 
+def _add_run(commands) -> None:
+    parser = commands.add_parser("run", help="run one job on a folder of input tables")
+    parser.add_argument("job", choices=named_jobs(), metavar="job", help="one of the names that list prints")
+    parser.add_argument("data", help=_DATA_HELP)
+    parser.add_argument("--output", help="a new folder for the result as Parquet; without it the first rows are shown")
+    parser.add_argument("--warehouse", help="where the job keeps its tables, and a stream its progress")
+    parser.set_defaults(command=_run)
+
+
 def _run(options: argparse.Namespace) -> int:
     job = named_jobs()[options.job]
-    if options.warehouse and "warehouse" not in inspect.signature(job).parameters:
+    if options.warehouse and not takes_warehouse(job):
         raise SystemExit(f"The job {options.job} takes no warehouse")
     spark = build_session(f"reelyard {options.job}")
     target = {"warehouse": Warehouse(spark, options.warehouse)} if options.warehouse else {}
@@ -62,6 +141,23 @@ def _run(options: argparse.Namespace) -> int:
     return 0
 
 
+def _add_list(commands) -> None:
+    commands.add_parser("list", help="name the jobs that run accepts").set_defaults(command=_list)
+
+
+def _list(_: argparse.Namespace) -> int:
+    for name, job in named_jobs().items():
+        print(f"{name:32}{summary(job)}")
+    return 0
+
+
+def _add_tables(commands) -> None:
+    parser = commands.add_parser("tables", help="show the current tables of a warehouse")
+    parser.add_argument("warehouse", help=_WAREHOUSE_HELP)
+    parser.add_argument("--unused", action="store_true", help="show the folders of all other table versions instead")
+    parser.set_defaults(command=_tables)
+
+
 def _tables(options: argparse.Namespace) -> int:
     warehouse = Warehouse(build_session("reelyard tables"), options.warehouse)
     if options.unused:
@@ -76,60 +172,3 @@ def _tables(options: argparse.Namespace) -> int:
 def _print_sizes(namespace: Namespace) -> None:
     for table, version in namespace.tables().items():
         print(f"{namespace.name}.{table}: {version.rows} rows")
-
-
-def _load(options: argparse.Namespace) -> int:
-    spark = build_session("reelyard load")
-    warehouse = Warehouse(spark, options.warehouse, options.run_id)
-    if options.fetches:
-        fetches = spark.read.schema(INPUT_TABLES["page_fetches"]).parquet(options.fetches)
-        model = load_catalog(options.landing, warehouse, fetches, options.site)
-    elif options.crawl:
-        model = load_catalog(options.landing, warehouse, HttpFetcher(options.crawl), options.site)
-    else:
-        model = load_catalog_offline(options.landing, warehouse, options.title_prefix)
-
-    if model is warehouse.refused:
-        warehouse.audit.read(VIOLATIONS_TABLE).show(truncate=False)
-        return 1
-    if options.register_views:
-        warehouse.register_views()
-    if options.jdbc_url:
-        credentials = {key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
-        database = SqlDatabase(spark, options.jdbc_url, credentials)
-        database.copy_namespace(warehouse.loading)
-        database.copy_namespace(warehouse.live, MODEL_KEYS)
-    _print_sizes(model)
-    return 0
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="reelyard", description="Load, check and enrich a film catalog on Spark.")
-    commands = parser.add_subparsers(required=True)
-    commands.add_parser("list", help="name the jobs that run accepts").set_defaults(command=_list)
-
-    run = commands.add_parser("run", help="run one job on a folder of input tables")
-    run.add_argument("job", choices=named_jobs(), metavar="job", help="one of the names that list prints")
-    run.add_argument("data", help="the folder with the input tables")
-    run.add_argument("--output", help="a new folder for the result as Parquet; without it the first rows are shown")
-    run.add_argument("--warehouse", help="where the job keeps its tables, and a stream its progress")
-    run.set_defaults(command=_run)
-
-    tables = commands.add_parser("tables", help="show the current tables of a warehouse")
-    tables.add_argument("warehouse", help="the root folder of the stored tables")
-    tables.add_argument("--unused", action="store_true", help="show the folders of all other table versions instead")
-    tables.set_defaults(command=_tables)
-
-    load = commands.add_parser("load", help="load a landing folder into a warehouse")
-    load.add_argument("landing", help="the folder with the delivered archives")
-    load.add_argument("warehouse", help="the root folder of the stored tables")
-    load.add_argument("--run-id", help="names this delivery; a load started again under it skips finished stages")
-    load.add_argument("--jdbc-url", help="also copy the staging and live tables to this SQL database")
-    load.add_argument("--register-views", action="store_true", help="point views in Spark's catalog at the tables")
-    source = load.add_mutually_exclusive_group()
-    source.add_argument("--fetches", help="enrich from this Parquet log of fetches, not from the delivered dumps")
-    source.add_argument("--crawl", type=float, metavar="RATE", help="enrich by crawling at RATE requests per second")
-    load.add_argument("--site", default=SITE, help="the encyclopedia's address (default: %(default)s)")
-    load.add_argument("--title-prefix", default=DUMP_TITLE_PREFIX, help="what the dumps put before each title")
-    load.set_defaults(command=_load)
-    return parser

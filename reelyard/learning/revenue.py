@@ -26,10 +26,11 @@ _MEASURES = {
     "log_minutes": "ln(1 + greatest(minutes, 0))",
     "minutes_unknown": "(minutes > 0) IS NOT TRUE",
 }
+# The last tag, which every movie has, keeps the vocabulary from being empty.
 _TAGS = """concat(
     transform(genre_ids, genre -> 'genre ' || genre),
     transform(company_ids, company -> 'company ' || company),
-    array(concat_ws(' ', 'language', original_language)))"""
+    array(concat_ws(' ', 'language', original_language), 'movie'))"""
 
 
 def estimate_revenue(records: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelyard.operators.frames import union_all
 from reelyard.operators.joins import lookup_join
-from reelyard.operators.sizing import shuffle_partitions
+from reelyard.operators.sizing import fixed_partitions
 from reelyard.scratch import materialize, materialize_counting
 
 # With Spark's default batch size, a task holds two million edges at a time.
@@ -105,6 +105,8 @@ def page_rank(
     base = even_share = 1 / max(count, 1)
     scores = degrees.where("partners > 0").select("node", "shards", F.lit(even_share).alias("score"))
     try:
+        # The planner knows how a cached table is partitioned only once it is filled.
+        routes.count()
         for iteration in range(1, iterations + 1):
             base = even_share * (1 - damping + damping * isolated * base)
             scores = _pass_on(scores, routes, base, damping)
@@ -118,7 +120,7 @@ def page_rank(
 
 def _routes(links: DataFrame, degrees: DataFrame, sharded: bool) -> DataFrame:
     """The links, partitioned by their source, with the ``share`` of its score that each carries."""
-    partitions = shuffle_partitions(links.sparkSession)
+    partitions = fixed_partitions(links)
     routes = lookup_join(links, degrees, ["node"], "inner").selectExpr(
         "node", "pmod(hash(partner), shards) AS shard", "partner", "weight / strength AS share"
     )

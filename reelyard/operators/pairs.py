@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from reelyard.operators.sizing import shuffle_partitions
+from reelyard.operators.sizing import fixed_partitions
 
 
 def member_pairs(sets: DataFrame, members: str) -> DataFrame:
@@ -14,5 +14,5 @@ def member_pairs(sets: DataFrame, members: str) -> DataFrame:
     others = [column for column in sets.columns if column != members]
     lows = sets.where(f"size({members}) > 1").selectExpr("*", f"posexplode({members}) AS (_index, low)")
     tails = lows.selectExpr(*others, "low", f"slice({members}, _index + 2, size({members})) AS _highs")
-    balanced = tails.where("size(_highs) > 0").repartition(shuffle_partitions(sets.sparkSession), "low", "_highs")
+    balanced = tails.where("size(_highs) > 0").repartition(fixed_partitions(sets), "low", "_highs")
     return balanced.selectExpr(*others, "low", "explode(_highs) AS high")

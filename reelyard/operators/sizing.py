@@ -32,12 +32,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return _settings(spark).numShufflePartitions()
 
 
-def spread(df: DataFrame) -> DataFrame:
+def fixed_partitions(df: DataFrame) -> int:
+    """The partitions for a shuffle that adaptive execution must leave alone: the session's, or fewer for few rows."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return min(shuffle_partitions(df.sparkSession), max(cores, estimated_bytes(df) // _WORTH_SPREADING_BYTES))
+
+
+def spread(df: DataFrame, uneven_files: bool = False) -> DataFrame:
     """Share out the rows of an input whose scan would leave cores idle, ahead of costly work on each row.
 
-    An input with a file or a full split for every core is not shuffled.
+    An input with a full split for every core is not shuffled, nor is one with a file for every core,
+    unless those are ``uneven_files``.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     busy_bytes = cores * _settings(df.sparkSession).filesMaxPartitionBytes()
-    is_lumpy = _WORTH_SPREADING_BYTES < estimated_bytes(df) < busy_bytes and len(df.inputFiles()) < cores
+    if not _WORTH_SPREADING_BYTES < estimated_bytes(df) < busy_bytes:
+        return df
+    is_lumpy = len(df.inputFiles()) < cores or (uneven_files and not is_small(df))
     return df.repartition(cores) if is_lumpy else df

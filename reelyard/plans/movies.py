@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.functions.cells import present
+from reelyard.functions.digests import digest
 from reelyard.functions.lists import has_members, member_ids
 from reelyard.functions.money import ratio
 from reelyard.operators.joins import lookup_join
@@ -45,14 +46,20 @@ def identified_movies(records: DataFrame) -> DataFrame:
     return movie_values(clean_records(records).where("id IS NOT NULL"))
 
 
+def comparable_records(records: DataFrame, *keep: str) -> DataFrame:
+    """Staged rows that are equal, but for the ``keep`` columns, exactly if they give the same movie of the model."""
+    return clean_records(records.withColumns(combination_texts()), *keep)
+
+
 def distinct_movies(records: DataFrame, *lists: str) -> DataFrame:
-    """The rows of the model's movies table straight from raw records, with the :func:`id_sets` of the ``lists``.
+    """The model's movies straight from raw records, with the :func:`id_sets` of the ``lists`` for combination ids.
 
-    List texts stand in for the combination ids. This takes one shuffle and no join, so it is what
-    every job starts from that does not show those ids.
+    This takes one narrow shuffle and no join, so it is what every job starts from that does not show those ids.
     """
-    staged = clean_records(spread(records)).where("id IS NOT NULL")
-    return movie_values(staged.withColumns(combination_texts() | id_sets(*lists)).distinct())
+    sets = id_sets(*lists)
+    staged = clean_records(spread(records).withColumns(combination_texts() | sets), *sets).where("id IS NOT NULL")
+    narrow = staged.withColumn("lists", digest(*LIST_COLUMNS)).drop(*LIST_COLUMNS)
+    return movie_values(narrow.distinct().drop("lists"))
 
 
 def last_records(records: DataFrame, *keep: str | Column) -> DataFrame:

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.functions.cells import whole_number
-from reelyard.functions.lists import member_ids
+from reelyard.functions.lists import member_ids, members
 from reelyard.operators.joins import lookup_join
+from reelyard.operators.sizing import spread
 from reelyard.plans.combinations import record_combinations
-from reelyard.plans.movies import distinct_movies
-from reelyard.plans.staging import explode_members, list_cells
+from reelyard.plans.movies import comparable_records
+from reelyard.plans.staging import list_cells
 from reelyard.scratch import materialize
 
 
@@ -18,8 +19,19 @@ def members_without_movies(records: DataFrame) -> DataFrame:
     texts = cells.groupBy("list_name", "list_text").agg(
         F.expr("count(*) AS records"), F.expr("min(record_no) AS first_no"), F.expr("bool_or(has_id) AS used")
     )
-    member_rows = materialize(explode_members(texts).where("member_id IS NOT NULL").drop("member_no"))
-    usage = member_rows.drop("member_name").distinct().groupBy("list_name", "member_id").agg(
+    # A list that names an id twice counts its records once, at the first of them.
+    listed = texts.withColumn("members", members("list_text")).selectExpr("*", "posexplode(members) AS (index, member)")
+    member_rows = materialize(
+        listed.where("member.id IS NOT NULL").selectExpr(
+            "list_name",
+            "member.id AS member_id",
+            "member.name AS member_name",
+            "if(array_position(members.id, member.id) = index + 1, records, 0) AS records",
+            "first_no",
+            "used",
+        )
+    )
+    usage = member_rows.groupBy("list_name", "member_id").agg(
         F.expr("sum(records) AS source_records"),
         F.expr("min(first_no) AS first_record_no"),
         F.expr("bool_or(used) AS used"),
@@ -34,7 +46,8 @@ def canonical_combinations(records: DataFrame) -> DataFrame:
     classes = combinations.groupBy("list_name", "member_ids").agg(
         F.expr("min(combination_id) AS canonical_id"), F.expr("count(*) AS variants")
     )
-    usage = list_cells(distinct_movies(records)).groupBy("list_name", "list_text").agg(F.expr("count(*) AS movies"))
+    movies = comparable_records(spread(records)).where("id IS NOT NULL").distinct()
+    usage = list_cells(movies).groupBy("list_name", "list_text").agg(F.expr("count(*) AS movies"))
     classed = lookup_join(combinations, classes, ["list_name", "member_ids"], "inner")
     return classed.join(usage, ["list_name", "list_text"], "left").selectExpr(
         "list_name", "combination_id", "member_ids", "canonical_id", "variants", "coalesce(movies, 0) AS movies"

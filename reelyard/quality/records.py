@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.functions.cells import leading_year, whole_number
+from reelyard.functions.digests import digest
 from reelyard.operators.joins import lookup_join
 from reelyard.operators.ordering import OrderedRows
 from reelyard.operators.sizing import spread
-from reelyard.plans.movies import combination_texts
+from reelyard.plans.movies import comparable_records
 from reelyard.plans.staging import clean_records
 from reelyard.schemas import STAGED_COLUMNS
 from reelyard.scratch import materialize
@@ -56,11 +57,10 @@ def rejoin_split_records(records: DataFrame) -> DataFrame:
 def reconcile(records: DataFrame) -> DataFrame:
     """The ``fate`` of every record in a load: ``loaded``, ``no_id``, ``repeat`` or ``conflict``.
 
-    Records that give the same movie are recognized by a SHA-256 digest of it, so no text is shuffled.
+    Records that give the same movie are recognized by a digest of it, so no text is shuffled.
     """
-    staged = clean_records(spread(records), "record_no").withColumns(combination_texts())
-    digest = f"unhex(sha2(to_json(struct({', '.join(STAGED_COLUMNS)})), 256))"
-    rows = materialize(staged.selectExpr("record_no", "id AS movie_id", f"{digest} AS movie"))
+    staged = comparable_records(spread(records), "record_no")
+    rows = materialize(staged.select("record_no", F.expr("id AS movie_id"), digest(*STAGED_COLUMNS).alias("movie")))
     identified = rows.where("movie_id IS NOT NULL")
     groups = identified.groupBy("movie").agg(F.expr("min(record_no) AS first_no"), F.expr("count(*) AS records"))
     versions = identified.groupBy("movie_id").agg(F.expr("count(DISTINCT movie) AS versions"))

@@ -32,7 +32,8 @@ def test_only_whole_markers_in_exact_case_are_missing(spark):
 def test_numbers(spark, ansi):
     readable = {".5": "0.5", "5.": "5", " +1.005 ": "1.01", "-1.005": "-1.01", "1.5e+06": "1500000", "1e17": "1e17"}
     readable |= {"0e50": "0", "1e-400": "0", "1e-999999999": "0", "0" * 60 + "12": "12", "1." + "4" * 60: "1.44"}
-    unreadable = ["1e18", "999999999999999999.995", "1e2147483647", "inf", "1d", "0x1", "1_0", "\t1", "1\n", "١", ".", None]
+    unreadable = ["1e18", "999999999999999999.995", "1e2147483647"]
+    unreadable += ["inf", "1d", "0x1", "1_0", "\t1", "1\n", "١", ".", None]
     with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         expected = {text: Decimal(value) for text, value in readable.items()} | dict.fromkeys(unreadable)
         check(spark, number("value", "decimal(20,2)"), expected)
@@ -41,27 +42,31 @@ def test_numbers(spark, ansi):
 def test_whole_numbers(spark):
     whole = {"12.0": 12, "1e3": 1000, " 12 ": 12, "1.25e2": 125, "1200e-2": 12, "-0": 0, "0e-7": 0, "+7.": 7}
     limits = {str(2**63 - 1): 2**63 - 1, f"{-(2**63)}.0": -(2**63), str(2**63): None, f"{2**63}.0": None}
-    broken = dict.fromkeys(["12.5", "12." + "0" * 40 + "1", "125e-1", "1e-99999", "1e30", "m12", "1997-08-20", "", None])
-    check(spark, whole_number("value"), whole | limits | broken)
+    broken = ["12.5", "12." + "0" * 40 + "1", "125e-1", "1e-99999", "1e30", "m12", "1997-08-20", "", None]
+    check(spark, whole_number("value"), whole | limits | dict.fromkeys(broken))
 
 
 def test_years(spark):
     years = {"1995-10-30": 1995, "2010-13-45": 2010, " 2001 ": 2001, "0001-01-01": 1, "1999 -x": 1999, "0": 0}
-    check(spark, leading_year("value"), years | dict.fromkeys(["-5", "+5", "6.1", "12/03/1999", "2001\n", "2" * 11, "", None]))
+    unreadable = ["-5", "+5", "6.1", "12/03/1999", "2001\n", "2" * 11, "", None]
+    check(spark, leading_year("value"), years | dict.fromkeys(unreadable))
 
 
 @given(number_texts)
 def test_numbers_agree_with_exact_arithmetic(spark, texts):
     values = [Fraction(Decimal(text)) if re.fullmatch(NUMBER, text) else None for text in texts]
-    assert evaluate(spark, number("value", "decimal(10,4)"), texts) == [value and rounded(value, 4, 10) for value in values]
-    wholes = [value if value is not None and value.denominator == 1 and abs(value) < 2**63 else None for value in values]
+    ratings = [value and rounded(value, 4, 10) for value in values]
+    assert evaluate(spark, number("value", "decimal(10,4)"), texts) == ratings
+    wholes = [value if value is not None and value.is_integer() and abs(value) < 2**63 else None for value in values]
     assert evaluate(spark, whole_number("value"), texts) == wholes
 
 
 @given(st.lists(st.tuples(amounts, amounts), min_size=40))
 def test_ratio_is_rounded_once(spark, cents):
     just_below_half = (10**15 - 1, 2 * 10**19 - 19_999)
-    cents = [*cents, (29, 20_000), (-29, 20_000), (1496, 10**7), just_below_half, (5, 0), (10**14, 1), (10**19 - 1, 10**5)]
+    nearest_to_half = [(10**digits - 1, 20_000 * (10**digits - 1) + 1) for digits in range(6, 16)]
+    cents = [*cents, (29, 20_000), (-29, 20_000), (1496, 10**7), just_below_half, *nearest_to_half]
+    cents += [(5, 0), (10**14, 1), (10**19 - 1, 10**5)]
     pairs = [(Decimal(a).scaleb(-2), Decimal(b).scaleb(-2)) for a, b in cents]
     expected = [rounded(Fraction(a, b), 4, 18) if b else None for a, b in cents]
     assert evaluate(spark, ratio("a", "b"), pairs, "a decimal(20,2), b decimal(20,2)") == expected

@@ -44,7 +44,8 @@ def expected_ways(found):
 
 
 def test_odd_cells(spark):
-    assert dict(zip(CELLS, read_all_ways(spark, CELLS))) == {cell: expected_ways(found) for cell, found in CELLS.items()}
+    expected = {cell: expected_ways(found) for cell, found in CELLS.items()}
+    assert dict(zip(CELLS, read_all_ways(spark, CELLS))) == expected
 
 
 names = st.text("ab'\"\\x:{},\xa0") | st.text()

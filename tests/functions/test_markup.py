@@ -12,7 +12,9 @@ PAGES = {
     "<p>a<br>b<b>c<div>outside<p>d</td>outside": ["abc", "d"],
     "<p title='a > b' id=\"<p>\">x <a title=it's>y</a>": ["x y"],
     '<div title="<p>hidden">x</div>': [],
-    "<script>'<p>no</p>'</SCRIPT ><style>p > b {}</style><!-- <p>no --><p>a<!-- </p> -->b<script></p></script>c": ["abc"],
+    "<script>'<p>no</p>'</SCRIPT ><style>p > b {}</style><!-- <p>no --><p>a<!-- </p> -->b<script></p></script>c": [
+        "abc"
+    ],
     "<p>&amp;lt; &lt;b&gt; &#39;&#x27;&nbsp;&Aopf; &unknown; R&D": ["&lt; <b> ''\xa0𝔸 &unknown; R&D"],
     "<p>1 < 2 <3 <pre>x</pre><param><picture>y": ["1 < 2 <3 "],
     "<p>a<!-->b<!-- never closed <p>c": ["ab"],
@@ -23,8 +25,9 @@ PAGES = {
 }
 PIECES = [
     "<p>", "</p>", "<P class='x>y'>", "<div>", "</LI>", "<hr/>", "<b>", "</i>", "<br>", "<pre>", "<param>", " ", "\n",
-    "text", "é🎬", "1 < 2", ">", '"', "&amp;", "&#65;", "<!-- <p><a href=no> -->", "<script>a<p>b</script>", "<!DOCTYPE x>",
-    "<style></p></style>", '<a href="/a&amp;b#c">', "<A title='href=no >' HREF = '/d'>", "<a data-href=no href=/e/f>", "<a>",
+    "text", "é🎬", "1 < 2", ">", '"', "&amp;", "&#65;", "<!-- <p><a href=no> -->", "<script>a<p>b</script>",
+    "<!DOCTYPE x>", "<style></p></style>", '<a href="/a&amp;b#c">', "<A title='href=no >' HREF = '/d'>",
+    "<a data-href=no href=/e/f>", "<a>",
 ]
 
 

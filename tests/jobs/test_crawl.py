@@ -1,14 +1,20 @@
+from functools import partial
+
 import pytest
 
+from reelyard import cli
 from reelyard.enrichment.crawl import ANSWERS_TABLE, crawl, final_answers
 from reelyard.sinks.warehouse import Warehouse
-from tests.support.frames import bag
+from reelyard.sources.tables import read_table
+from reelyard.sources.web import HttpFetcher, Response
+from tests.support.frames import add_rows, bag
 
 # The statuses that a made-up site gives to the first, second and third request for each address.
 SCRIPTS = {"good": [200], "gone": [404], "slow": [None, 200], "busy": [429, 503, 200], "down": [500, 500, None]}
 
 
-def test_retries_are_bounded_and_a_stopped_crawl_repeats_no_stored_request(spark, tmp_path):
+@pytest.mark.parametrize("waves", [1, 2])
+def test_retries_are_bounded_and_a_stopped_crawl_repeats_no_stored_request(spark, tmp_path, waves):
     warehouse, requested = Warehouse(spark, str(tmp_path), run_id="crawl-1"), []
     urls = spark.createDataFrame(zip(SCRIPTS), "url string")
 
@@ -24,8 +30,8 @@ def test_retries_are_bounded_and_a_stopped_crawl_repeats_no_stored_request(spark
         return fetcher(requests)
 
     with pytest.raises(KeyboardInterrupt):
-        crawl(urls, fetcher_that_stops, warehouse)
-    crawl(urls, fetcher, warehouse)
+        crawl(urls, fetcher_that_stops, warehouse, waves=waves)
+    crawl(urls, fetcher, warehouse, waves=waves)
 
     log = warehouse.loading.read(ANSWERS_TABLE)
     expected = bag((url, attempt + 1) for url, script in SCRIPTS.items() for attempt in range(len(script)))
@@ -33,3 +39,13 @@ def test_retries_are_bounded_and_a_stopped_crawl_repeats_no_stored_request(spark
     assert bag(final_answers(log)) == bag(
         (url, len(script), script[-1], script[-1] == 200, f"body {len(script)}") for url, script in SCRIPTS.items()
     )
+
+
+def test_the_command_line_requests_only_what_the_log_lacks(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "HttpFetcher", partial(HttpFetcher, get=lambda url, timeout: Response(200, url)))
+    for number, title in enumerate(["Tin Tale", "Half Up"]):
+        add_rows(tmp_path, "movie_records", [{"record_no": number, "id": str(number), "title": title}])
+        assert cli.main(["crawl", str(tmp_path), warehouse.root, "--rate", "1000", "--site", ""]) == 0
+    logged = read_table(spark, str(tmp_path), "page_fetches")
+    assert bag(logged.select("html", "status")) == bag([("/wiki/Tin_Tale", 200), ("/wiki/Half_Up", 200)])
+    assert logged.select("fetch_id").distinct().count() == 2

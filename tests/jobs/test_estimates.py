@@ -32,7 +32,8 @@ def test_distinct_counts_are_exact_on_small_data(spark, dataset):
 
 
 def test_large_distinct_counts_are_close_and_ignore_repeats(spark):
-    staged = spark.range(300_000).selectExpr("id", "string(id) AS title", "1999 AS year", "'[]' AS production_companies")
+    columns = ("id", "string(id) AS title", "1999 AS year", "'[]' AS production_companies")
+    staged = spark.range(300_000).selectExpr(*columns)
     once, twice = (estimate_sizes(df).where("period = 'all'").first() for df in (staged, staged.union(staged)))
     assert (once.movie_ids, once.titles) == pytest.approx((300_000, 300_000), rel=0.02)
     assert twice == ("all", 600_000, once.movie_ids, once.titles, 0)

@@ -12,9 +12,11 @@ from reelyard.schemas import TOP_TABLE
 from reelyard.sinks.database import embedded_database
 from reelyard.sinks.warehouse import Warehouse
 from reelyard.sources.web import HttpFetcher, Response
-from tests.support.frames import bag, gzipped, zipped
+from tests.support.frames import bag, gzipped, read_rows, stated_rows, zipped
 
-ANIMATION, COMEDY, DRAMA = "{'id': 16, 'name': 'Animation'}", "{'id': 35, 'name': 'Comedy'}", "{'id': 9, 'name': 'Drama'}"
+ANIMATION = "{'id': 16, 'name': 'Animation'}"
+COMEDY = "{'id': 35, 'name': 'Comedy'}"
+DRAMA = "{'id': 9, 'name': 'Drama'}"
 HEADER = "budget,genres,id,overview,production_companies,release_date,revenue,title,vote_average"
 MOVIES = rf'''{HEADER}
 300,"[{ANIMATION}, {COMEDY}]",1,"two
@@ -76,7 +78,8 @@ def test_the_seven_live_tables(live):
     )
     assert bag(live.read("genres")) == bag([(9, "Drama"), (16, "Animation"), (35, "Comedy"), (77, "Shifted")])
     assert bag(live.read("genres_combinations")) == bag([(1, 16), (1, 35), (2, 16), (2, 35), (3, 77), (4, 9)])
-    assert bag(live.read("production_companies")) == bag([(3, "Lamp Works"), (4, "O'Neil Films"), (5, "Studio\xa0Five")])
+    companies = [(3, "Lamp Works"), (4, "O'Neil Films"), (5, "Studio\xa0Five")]
+    assert bag(live.read("production_companies")) == bag(companies)
     assert bag(live.read("production_companies_combinations")) == bag([(1, 3), (2, 5), (3, 4)])
     wiki = [(1, "/wiki/Tin_Tale", "Tin Tale & more."), (3, "/wiki/Undated", None)]
     assert bag(live.read("wiki")) == bag(wiki)
@@ -140,3 +143,10 @@ def test_the_command_line_replaces_an_earlier_load_and_fills_a_database(spark, l
 def test_the_command_line_runs_a_named_job(spark, awkward_dir, tmp_path):
     assert main(["run", "column_quality_profile", awkward_dir, "--output", str(tmp_path / "profile")]) == 0
     assert spark.read.parquet(str(tmp_path / "profile")).count() == 8
+
+
+def test_a_named_job_quarantines_untouched_records_in_the_given_warehouse(spark, awkward_dir, warehouse):
+    assert main(["run", "quarantine_bad_cells", awkward_dir, "--warehouse", warehouse.root]) == 0
+    affected = {row[0] for row in stated_rows(awkward_dir, "quarantine_bad_cells")}
+    records = [tuple(row.values()) for row in read_rows(awkward_dir, "movie_records") if row["record_no"] in affected]
+    assert bag(warehouse.audit.read("quarantined_records")) == bag(records)

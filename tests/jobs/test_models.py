@@ -12,13 +12,15 @@ from reelyard.learning import queries
 from tests.support.frames import bag, stated_rows, write_tables
 
 BUDGETED = """-- uses: last_export_records
-SELECT id, CASE WHEN coalesce(revenue, 0) <= 0 THEN 'unknown' WHEN year >= 2015 THEN 'test' ELSE 'train' END, budget, revenue
+SELECT id, CASE WHEN coalesce(revenue, 0) <= 0 THEN 'unknown' WHEN year >= 2015 THEN 'test' ELSE 'train' END,
+    budget, revenue
 FROM last_export_records WHERE budget > 0
 """
 DESCRIBED = """-- uses: last_export_records, text_members, missing_markers
 SELECT id, CASE WHEN genre IS NULL THEN 'unknown' WHEN year >= 2015 THEN 'test' ELSE 'train' END, genre
 FROM last_export_records
-LEFT JOIN (SELECT list_text AS genres, arg_min(member_id, member_no) AS genre FROM text_members GROUP BY ALL) USING (genres)
+LEFT JOIN (SELECT list_text AS genres, arg_min(member_id, member_no) AS genre FROM text_members GROUP BY ALL)
+    USING (genres)
 WHERE record_no IN (SELECT record_no FROM movie_records WHERE overview NOT IN (FROM missing_markers))
 """
 COMPANY_GENRES = """-- uses: movie_companies, movie_genres
@@ -94,12 +96,13 @@ def test_every_established_company_gets_a_segment(spark, dataset):
 
 @pytest.mark.parametrize("training_rows", [0, 1, 2])
 def test_hardly_anything_to_learn_from(spark, tmp_path, training_rows):
-    cells = {"budget": "10", "revenue": "30", "overview": "?"}
+    cells, first_year = {"budget": "10", "revenue": "30", "overview": "?"}, 2015 - training_rows
     records = [
-        cells | {"record_no": n, "id": str(n), "genres": f"[{{'id': {n}}}]", "release_date": str(2015 + n - training_rows)}
+        cells | {"record_no": n, "id": str(n), "genres": f"[{{'id': {n}}}]", "release_date": str(first_year + n)}
         for n in range(3)
     ]
-    documents = [{"title": name, "abstract": "?"} for name in ("Other", "Abc (film)", "Abc (play)")[: training_rows + 1]]
+    names = ("Other", "Abc (film)", "Abc (play)")
+    documents = [{"title": name, "abstract": "?"} for name in names[: training_rows + 1]]
     folder = write_tables(tmp_path, movie_records=records, abstract_docs=documents)
 
     revenues = [row.predicted_revenue for row in queries.predict_revenue(spark, folder).collect()]

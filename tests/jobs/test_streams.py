@@ -41,16 +41,17 @@ def test_late_repeated_and_replayed_batches(spark, warehouse, tmp_path, monkeypa
 
 
 def test_movies_from_outside_replace_those_that_fall(spark, warehouse, tmp_path):
-    records = [{"record_no": number, "id": str(number), "budget": str(number), "revenue": "1"} for number in range(1, 11)]
+    records = [{"record_no": n, "id": str(n), "budget": str(n), "revenue": "1"} for n in range(1, 11)]
     folder = write_tables(tmp_path / "data", movie_records=records)
     early, late = sorted({revision["revised_at"] for revision in awkward_tables()["movie_revisions"]})[:2]
     top = TopList(warehouse, length=2, reserve=2)
 
     def revise(revised_at, budgets):
         times = {"revised_at": revised_at, "received_at": late, "revenue": "1"}
-        revisions = [{"revision_id": 1, "id": str(movie), "budget": budget} | times for movie, budget in budgets.items()]
+        revisions = [{"revision_id": 1, "id": str(n), "budget": budget} | times for n, budget in budgets.items()]
         add_rows(folder, "movie_revisions", revisions)
-        top.track(read_table(spark, folder, "movie_records"), stream_table(spark, folder, "movie_revisions")).awaitTermination()
+        export, stream = read_table(spark, folder, "movie_records"), stream_table(spark, folder, "movie_revisions")
+        top.track(export, stream).awaitTermination()
         return [row.movie_id for row in top.read().orderBy("place").collect()]
 
     assert revise(late, {10: "0.5"}) == [9, 8]
@@ -59,7 +60,7 @@ def test_movies_from_outside_replace_those_that_fall(spark, warehouse, tmp_path)
 
 
 def test_files_in_a_landing_tree_are_staged_once(spark, warehouse, tmp_path):
-    records = [revision | {"id": str(number)} for number, revision in enumerate(awkward_tables()["movie_revisions"][:2])]
+    records = [revision | {"id": str(n)} for n, revision in enumerate(awkward_tables()["movie_revisions"][:2])]
     (tmp_path / "landing").mkdir()
 
     def catch_up():

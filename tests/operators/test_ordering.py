@@ -76,6 +76,7 @@ def test_top_k_per_group(rows):
 
 
 def test_the_latest_and_earliest_rows_are_kept_whole(spark):
-    rows = spark.createDataFrame([(1, None, "first"), (1, 5, "middle"), (1, 9, None), (1, 9, None)], "k int, at int, v string")
+    versions = [(1, None, "first"), (1, 5, "middle"), (1, 9, None), (1, 9, None)]
+    rows = spark.createDataFrame(versions, "k int, at int, v string")
     assert bag(latest(rows, ["k"], ["at"])) == bag([(1, 9, None)])
     assert bag(earliest(rows, ["k"], ["at"])) == bag([(1, None, "first")])

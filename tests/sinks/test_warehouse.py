@@ -1,6 +1,7 @@
 import pytest
 from pyspark.errors import PySparkException
 
+from reelyard.cli import main
 from reelyard.filesystem import Folder
 from reelyard.scratch import materialize
 from reelyard.session import concurrently
@@ -42,6 +43,18 @@ def test_a_draft_is_no_table(spark, warehouse):
         warehouse.live.read("a")
 
 
+def test_the_command_line_tells_current_tables_from_unused_folders(spark, warehouse, capsys):
+    old, new, abandoned = (warehouse.live.draft("a", spark.range(size)) for size in (1, 2, 3))
+    warehouse.live.commit({"a": old})
+    warehouse.live.commit({"a": new})
+
+    main(["tables", warehouse.root])
+    assert capsys.readouterr().out == "live.a: 2 rows\n"
+    main(["tables", warehouse.root, "--unused"])
+    unused = {f"{warehouse.root}/{folder}" for folder in old.folders + abandoned.folders}
+    assert set(capsys.readouterr().out.splitlines()) == unused
+
+
 def test_a_commit_file_is_never_overwritten(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     assert folder.write_new("1.json", "first") and not folder.write_new("1.json", "second")

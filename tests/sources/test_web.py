@@ -51,7 +51,10 @@ def test_redirects_are_followed_within_the_site_and_failures_are_logged(spark):
 
 
 def test_all_tasks_together_keep_to_the_rate(spark):
-    fetcher = HttpFetcher(requests_per_second=40, connections=4, get=lambda url, timeout: Response(200, str(time.time())))
+    def tell_the_time(url, timeout):
+        return Response(200, str(time.time()))
+
+    fetcher = HttpFetcher(requests_per_second=40, connections=4, get=tell_the_time)
     times = sorted(float(row.html) for row in answers(spark, fetcher, [f"/{n}" for n in range(80)]).values())
     assert all(later - earlier > 0.99 for earlier, later in zip(times, times[40:]))
 

@@ -27,7 +27,9 @@ DATES = [
     "12/03/1999", "-5-5", "99999999999", "NULL", None,
 ]
 RATINGS = ["7.7", "0", "0.0", "6.66665", "65", "7,5", "1e7", "N/A", None]
-NO_LISTS = ["[]", "[ ]", "[None]", "[1, 'a']", "{'id': 9, 'name': 'Drama'}", "False", "[{'id': 9", "list([])", "NaN", None]
+NO_LISTS = [
+    "[]", "[ ]", "[None]", "[1, 'a']", "{'id': 9, 'name': 'Drama'}", "False", "[{'id': 9", "list([])", "NaN", None,
+]
 NAMES = ["Drama", "O'Neil", 'The "A" Team', "Studio\xa0Five", "Part: 'id': 3", "back\\xslash", "", "Éclair", "eclair"]
 STATUSES = [200, 200, 200, 200, 200, 304, 404, 429, 503, None]
 
@@ -47,8 +49,9 @@ def _member_list(pick, ids):
 def _cells(pick):
     number = pick.choice([7, pick.randint(1, 90), pick.randint(1, 90)])
     firms = pick.choice([[1000, 1000, 1001, 1002], [2000 + 2 * number, 2002 + 2 * number], [5000 + number] * 2])
+    odd_ids = [f"{number}.0", f" {number}", f"{number}.5", "m1", None, str(2**63 - 1)]
     return {
-        "id": pick.choice([str(number)] * 12 + [f"{number}.0", f" {number}", f"{number}.5", "m1", None, str(2**63 - 1)]),
+        "id": pick.choice([str(number)] * 12 + odd_ids),
         "title": pick.choice(TITLES),
         "budget": pick.choice(AMOUNTS),
         "revenue": pick.choice(AMOUNTS),
@@ -63,11 +66,13 @@ def _records(pick):
     records = []
     for index in range(220):
         plot = " ".join(pick.choices(["ghost", "harbor", "wedding", "robot", "the", "inheritance"], k=5))
-        record = _cells(pick) | {"overview": pick.choice([plot, plot, "?", "NA", None]), "runtime": "90", "vote_count": "3"}
+        record = _cells(pick) | {"runtime": "90", "vote_count": "3"}
+        record["overview"] = pick.choice([plot, plot, "?", "NA", None])
         records += [record, record | {"vote_count": "4"}, record | {"genres": "[]"}][: pick.choice([1, 1, 2, 3])]
         if index % 30 == 0:
             head = {column: record[column] for column in ("id", "budget", "genres")}
-            tail = {"id": "1997-08-20", "genres": f"[{{'id': {70 + index % 60}, 'name': 'Shifted'}}]", "release_date": "6.1"}
+            shifted = f"[{{'id': {70 + index % 60}, 'name': 'Shifted'}}]"
+            tail = {"id": "1997-08-20", "genres": shifted, "release_date": "6.1"}
             records += [head, head, tail | {"production_companies": "Lost Title", "original_language": "44"}]
     numbered = [record | {"record_no": 3 * index + pick.randint(0, 2)} for index, record in enumerate(records)]
     return pick.sample(numbered, len(numbered))
@@ -123,7 +128,8 @@ def _documents(pick):
     targets = {f"Step {step}": f"Step {step + 1}" for step in range(11)}
     targets |= {"Self": "Self", "Ping": "Pong", "Pong": "Ping", "Into": "Ping", "Lost": "Nowhere", "To lost": "Lost"}
     documents += [(name, None, f"#REDIRECT [[{target}]] [[Other]]") for name, target in targets.items()]
-    documents += [("Step 11", "end", "The end."), ("Cut", None, "#REDIRECT [[Step 1"), ("To cut", None, "#REDIRECT [[Cut]]")]
+    documents += [("Step 11", "end", "The end.")]
+    documents += [("Cut", None, "#REDIRECT [[Step 1"), ("To cut", None, "#REDIRECT [[Cut]]")]
     return [dict(zip(("title", "url", "abstract"), document)) for document in documents]
 
 
@@ -146,12 +152,17 @@ def as_xml(documents):
 def _landing_files(pick):
     def movies(line_end="\n"):
         order = pick.sample(list(_cells(pick)), 8)
-        return as_csv([{column: cells[column] for column in order} for cells in (_cells(pick) for _ in range(25))], line_end)
+        records = [_cells(pick) for _ in range(25)]
+        return as_csv([{column: cells[column] for column in order} for cells in records], line_end)
 
     name = "movies_metadata.csv"
     files = {
-        "a/catalog.zip": zipped(("x/", ""), (f"x/{name}", movies()), (name, "old"), (name, movies("\r\n")), ("NOTES", "")),
-        "b b/catalog.v2.zip": zipped(("../up/.hidden", "1"), ("inner.zip", zipped((name, movies()))), (name, "id\n1\n")),
+        "a/catalog.zip": zipped(
+            ("x/", ""), (f"x/{name}", movies()), (name, "old"), (name, movies("\r\n")), ("NOTES", "")
+        ),
+        "b b/catalog.v2.zip": zipped(
+            ("../up/.hidden", "1"), ("inner.zip", zipped((name, movies()))), (name, "id\n1\n")
+        ),
         f"c/{name}.gz": gzipped("\ufeff" + movies()),
         f"d/{name}.gz": gzipped(movies()) + gzipped("7,short\n"),
         f"e/{name}.gz": gzipped(movies())[:-9],
@@ -165,7 +176,8 @@ def _landing_files(pick):
         "j/.zip": b"",
         "READY": b"",
     }
-    return [{"file_path": path, "arrived_at": _START + timedelta(hours=1), "content": data} for path, data in files.items()]
+    arrived_at = _START + timedelta(hours=1)
+    return [{"file_path": path, "arrived_at": arrived_at, "content": data} for path, data in files.items()]
 
 
 def awkward_tables(seed=1):

@@ -73,7 +73,8 @@ def dump_documents(files):
         except ElementTree.ParseError:
             continue
         for doc in documents:
-            title, url, abstract = (doc.findtext(child, "").strip(" \t\r\n") or None for child in ("title", "url", "abstract"))
+            texts = (doc.findtext(child, "") for child in ("title", "url", "abstract"))
+            title, url, abstract = (text.strip(" \t\r\n") or None for text in texts)
             yield file["file_path"], title and title.removeprefix("Encyclopedia: "), url, abstract
 
 

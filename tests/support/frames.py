@@ -6,7 +6,7 @@ import uuid
 import warnings
 import zipfile
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -85,6 +85,13 @@ def evaluate(spark, column, values, schema="value string"):
     return [result for _, result in sorted(results.collect())]
 
 
+def plan_of(df):
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def zipped(*members, compression=zipfile.ZIP_DEFLATED):
     """A zip file of (name, content) pairs, in which a name may come twice."""
     packed = io.BytesIO()
