@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from reelyard.functions.literals import quoted
 from reelyard.functions.markup import paragraphs
 from reelyard.functions.text import ARTICLE_PATH, SITE, article_url
-from reelyard.operators.joins import lookup_join
+from reelyard.operators.joins import lookup_join, thinned_to
 from reelyard.operators.ranking import latest
-from reelyard.operators.sizing import estimated_bytes, fits_broadcast, spread
+from reelyard.operators.sizing import spread
 
 DISAMBIGUATION = quoted("may refer to:")
 FETCH_ORDER = ("fetched_at", "fetch_id")
@@ -24,9 +24,6 @@ BODY = "CASE WHEN status < 400 THEN html END"
 # An address is valid if the fetch succeeded and the abstract, if any, is no disambiguation notice.
 _URL_VALID = f"(status < 400) IS TRUE AND contains(abstract, {DISAMBIGUATION}) IS NOT TRUE"
 
-# Picking out the wanted pages first pays if the log is this many times larger than their addresses.
-_WORTH_PICKING = 20
-
 
 def latest_fetches(fetches: DataFrame) -> DataFrame:
     """The latest fetch of every address."""
@@ -48,7 +45,7 @@ def numbered_paragraphs(fetches: DataFrame) -> DataFrame:
 def enrich_from_pages(movies: DataFrame, fetches: DataFrame, site: str = SITE) -> DataFrame:
     """The stored ``movies`` with their plain address, its validity and their abstract."""
     addressed = movies.select("movie_id", "title", article_url("title", site).alias("url"))
-    paired = lookup_join(addressed, _own_mentions(_fetches_of(addressed, fetches), site), ["url"])
+    paired = lookup_join(addressed, _own_mentions(thinned_to(fetches, addressed, ["url"]), site), ["url"])
     return _with_findings(paired).select("movie_id", "title", "url", "url_valid", "abstract")
 
 
@@ -64,18 +61,11 @@ def enrich_titles(titles: DataFrame, fetches: DataFrame, site: str = SITE, how:
 def look_up_pages(wanted: DataFrame, fetches: DataFrame) -> DataFrame:
     """Like :func:`enrich_titles`, for each distinct pair of a ``title`` and any ``url`` in a stored table."""
     pairs = wanted.select("title", "url").where("url IS NOT NULL").distinct()
-    paired = pairs.join(latest_pages(_fetches_of(wanted, fetches)), "url", "left")
+    paired = pairs.join(latest_pages(thinned_to(fetches, wanted, ["url"])), "url", "left")
     found = paired.withColumn("abstract", F.expr(_first_mention("paragraphs", "title"))).drop("paragraphs")
     return found.withColumn("url_valid", F.expr(_URL_VALID))
 
 
-def _fetches_of(wanted: DataFrame, fetches: DataFrame) -> DataFrame:
-    """The log without the addresses that are not ``wanted``, if a broadcast can take them out."""
-    urls = wanted.select("url")
-    is_selective = fits_broadcast(urls) and _WORTH_PICKING * estimated_bytes(urls) < estimated_bytes(fetches)
-    return fetches.join(urls, "url", "left_semi") if is_selective else fetches
-
-
 def _with_paragraphs(fetches: DataFrame) -> DataFrame:
     return spread(fetches).select("url", *FETCH_ORDER, "status", paragraphs(BODY).alias("paragraphs"))
 

@@ -1,4 +1,4 @@
-"""Stacking DataFrames."""
+"""Small building blocks for composing DataFrames."""
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
@@ -15,3 +15,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def labelled_union(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of all frames, led by a column ``label`` that holds the key of the frame they came from."""
     return union_all(df.select(F.lit(key).alias(label), "*") for key, df in frames.items())
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """The same rows, with each column computed once however many filters on it follow.
+
+    The optimizer copies a column's whole expression into every filter that it pushes down. For parsed
+    cells that repeats the work, and soon makes the generated code too large for the JVM to compile.
+    Filters stop at a generator. So does column pruning, so select what is needed first.
+    """
+    return df.selectExpr("inline(array(struct(*)))")

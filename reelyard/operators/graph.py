@@ -72,11 +72,14 @@ def with_component_size(components: DataFrame) -> DataFrame:
 
 
 def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For a bounded run of edges at a time, each node with the lowest node that those edges connect it to."""
     for held in batched(batches, _BATCHES_HELD):
         edges = pa.Table.from_batches(held)
         nodes, ends = np.unique(np.concatenate([edges["a"], edges["b"]]), return_inverse=True)
-        (a, b), centre = np.split(ends, 2), np.arange(len(nodes))
+        a, b = np.split(ends, 2)
+        centre = np.arange(len(nodes))
         while (centre[a] != centre[b]).any():
+            # Hook the higher centre of every edge onto the lower, then flatten the trees that this makes.
             np.minimum.at(centre, np.maximum(centre[a], centre[b]), np.minimum(centre[a], centre[b]))
             while (centre != centre[centre]).any():
                 centre = centre[centre]

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.operators.sizing import fits_broadcast, is_small, shuffle_partitions
+from reelyard.operators.sizing import estimated_bytes, fits_broadcast, is_small, shuffle_partitions
 
 _SALT = "_salt"
 
@@ -15,6 +15,9 @@ MAX_HOT_KEYS = 1000
 # Salts are hashed to partitions, and few salts would land unevenly.
 MIN_SALTS = 256
 
+# Picking out the wanted rows first pays if a table is this many times larger than the wanted keys.
+_WORTH_PICKING = 20
+
 
 def lookup_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", keys_from: DataFrame | None = None
@@ -52,6 +55,17 @@ def _hot_key_condition(rows: DataFrame, keys: Sequence[str], share: float) -> st
     return f"{key_hash} IN ({', '.join(f'{value}L' for value in hashes)})" if hashes else "false"
 
 
+def thinned_to(df: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Ahead of a shuffle, leave out the rows whose key is not ``wanted``, if a broadcast can do so cheaply.
+
+    Otherwise all rows stay, so a join with the wanted rows must still follow.
+    """
+    wanted_keys = wanted.select(*keys)
+    if fits_broadcast(wanted_keys) and _WORTH_PICKING * estimated_bytes(wanted_keys) < estimated_bytes(df):
+        return df.join(wanted_keys, list(keys), "left_semi")
+    return df
+
+
 def update_from(target: DataFrame, updates: DataFrame, keys: Sequence[str], flag: str = "updated") -> DataFrame:
     """Overwrite the columns that ``updates`` has, nulls included, in the target rows that share its keys.
 

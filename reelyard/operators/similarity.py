@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
 from reelyard.functions.python import on_batches
-from reelyard.operators.frames import labelled_union
+from reelyard.operators.frames import computed_once, labelled_union
 from reelyard.operators.joins import lookup_join
 from reelyard.scratch import materialize, materialize_counting
 
@@ -51,6 +51,7 @@ def similar_texts(
 
 
 def _signed(texts: DataFrame, tokens: Tokenizer, threshold: float) -> DataFrame:
+    """Add each text's signature, with as many bands as it takes to keep to :data:`MISS_RATE`."""
     bands = math.ceil(math.log(MISS_RATE, max(1 - threshold**HASHES_PER_BAND, MISS_RATE)))
     hashes = F.transform(tokens("text"), lambda token: F.xxhash64(token))
     signature = on_batches(lambda batch: _signatures(batch, bands), _SIGNATURE, hashes)
@@ -83,12 +84,12 @@ def _split_by_rare_tokens(entries: DataFrame, tokens: Tokenizer, threshold: floa
 
 
 def _verified(meetings: DataFrame, tokens: Tokenizer, threshold: float) -> DataFrame:
+    """The meetings whose exact similarity is enough. Bitmaps and sizes first bound the unshared tokens from below."""
     unshared = "greatest(bit_count(left_bitmap ^ right_bitmap), abs(left_size - right_size))"
     plausible = meetings.where(f"(1 + {threshold}) * {unshared} <= (1 - {threshold}) * (left_size + right_size)")
     pairs = plausible.select("left_text", "right_text", "left_size", "right_size").distinct()
-    # Made by a generator, the count is computed once per pair and not again in the filter on it.
-    shared = F.explode(F.array(F.size(F.array_intersect(tokens("left_text"), tokens("right_text")))))
-    counted = pairs.withColumn("shared", shared)
+    shared = F.size(F.array_intersect(tokens("left_text"), tokens("right_text")))
+    counted = computed_once(pairs.withColumn("shared", shared))
     return counted.where(f"shared >= {threshold} * (left_size + right_size - shared)").selectExpr(
         "left_text", "right_text", "shared / (left_size + right_size - shared) AS similarity"
     )

@@ -7,6 +7,7 @@ from reelyard.functions.cells import present
 from reelyard.functions.digests import digest
 from reelyard.functions.lists import has_members, member_ids
 from reelyard.functions.money import ratio
+from reelyard.operators.frames import computed_once
 from reelyard.operators.joins import lookup_join
 from reelyard.operators.ranking import among_highest, latest, top_k
 from reelyard.operators.sizing import spread
@@ -57,9 +58,9 @@ def distinct_movies(records: DataFrame, *lists: str) -> DataFrame:
     This takes one narrow shuffle and no join, so it is what every job starts from that does not show those ids.
     """
     sets = id_sets(*lists)
-    staged = clean_records(spread(records).withColumns(combination_texts() | sets), *sets).where("id IS NOT NULL")
-    narrow = staged.withColumn("lists", digest(*LIST_COLUMNS)).drop(*LIST_COLUMNS)
-    return movie_values(narrow.distinct().drop("lists"))
+    staged = clean_records(spread(records).withColumns(combination_texts() | sets), *sets)
+    narrow = computed_once(staged.withColumn("lists", digest(*LIST_COLUMNS)).drop(*LIST_COLUMNS))
+    return movie_values(narrow.where("id IS NOT NULL").distinct().drop("lists"))
 
 
 def last_records(records: DataFrame, *keep: str | Column) -> DataFrame:

@@ -60,7 +60,8 @@ def profile(records: DataFrame) -> DataFrame:
     """
     # A blank record that counts for nothing gives every column its row, even if there are no others.
     blank = records.sparkSession.sql("SELECT 0 AS weight")
-    weighted = records.selectExpr(*RECORD_COLUMNS, "1 AS weight").unionByName(blank, allowMissingColumns=True)
+    counted = spread(records).selectExpr(*RECORD_COLUMNS, "1 AS weight")
+    weighted = counted.unionByName(blank, allowMissingColumns=True)
     cells = weighted.unpivot("weight", list(RECORD_COLUMNS), "column_name", "raw_value")
     texts = cells.groupBy("column_name", "raw_value").agg(F.expr("sum(weight) AS cells"))
     return _judged(texts).groupBy("column_name").agg(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelyard.functions.cells import whole_number
 from reelyard.functions.lists import member_ids, members
+from reelyard.operators.frames import computed_once
 from reelyard.operators.joins import lookup_join
 from reelyard.operators.sizing import spread
 from reelyard.plans.combinations import record_combinations
@@ -19,8 +20,9 @@ def members_without_movies(records: DataFrame) -> DataFrame:
     texts = cells.groupBy("list_name", "list_text").agg(
         F.expr("count(*) AS records"), F.expr("min(record_no) AS first_no"), F.expr("bool_or(has_id) AS used")
     )
+    parsed = computed_once(texts.withColumn("members", members("list_text")).drop("list_text"))
+    listed = parsed.selectExpr("*", "posexplode(members) AS (index, member)")
     # A list that names an id twice counts its records once, at the first of them.
-    listed = texts.withColumn("members", members("list_text")).selectExpr("*", "posexplode(members) AS (index, member)")
     member_rows = materialize(
         listed.where("member.id IS NOT NULL").selectExpr(
             "list_name",

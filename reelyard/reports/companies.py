@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.functions.money import total
+from reelyard.operators.frames import computed_once
 from reelyard.operators.graph import connected_components, page_rank, with_component_size
 from reelyard.operators.joins import lookup_join
 from reelyard.operators.ordering import OrderedRows
@@ -93,7 +94,8 @@ def networks(movies: DataFrame) -> DataFrame:
 
     Tying the companies of a movie to the first of them connects the same companies as all their pairs would.
     """
-    edges = movies.selectExpr("get(company_ids, 0) AS a", "explode(company_ids) AS b")
+    teams = computed_once(movies.select("company_ids"))
+    edges = teams.selectExpr("get(company_ids, 0) AS a", "explode(company_ids) AS b")
     return with_component_size(connected_components(edges)).selectExpr(
         "int(node) AS company_id", "int(component) AS network_id", "size AS network_size"
     )

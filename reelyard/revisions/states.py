@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.functions.money import ratio
+from reelyard.operators.joins import thinned_to
 from reelyard.operators.ordering import OrderedRows
 from reelyard.operators.ranking import latest, top_k_per_group
+from reelyard.operators.sizing import spread
 from reelyard.plans.movies import TOP_MOVIES, ratio_order
 from reelyard.plans.staging import clean_records
 from reelyard.schemas import STAGED_COLUMNS
@@ -19,7 +21,7 @@ STATE_ORDER = ("revised_at", "revision_id", "record_no")
 def export_states(records: DataFrame) -> DataFrame:
     """The export's records that have an id, as staged movies with their place in :data:`STATE_ORDER`."""
     undated = records.selectExpr("*", "cast(NULL AS timestamp_ntz) AS revised_at", "bigint(NULL) AS revision_id")
-    return clean_records(undated, *STATE_ORDER).where("id IS NOT NULL")
+    return clean_records(spread(undated), *STATE_ORDER).where("id IS NOT NULL")
 
 
 def revision_states(revisions: DataFrame) -> DataFrame:
@@ -38,7 +40,9 @@ def changes(records: DataFrame, revisions: DataFrame) -> DataFrame:
     def last_state(states: DataFrame, name: str) -> DataFrame:
         return latest(states, ["id"], STATE_ORDER).select("id", F.struct(*STAGED_COLUMNS).alias(name))
 
-    both = last_state(revision_states(revisions), "new").join(last_state(export_states(records), "old"), "id", "left")
+    revised = revision_states(revisions)
+    exported = thinned_to(export_states(records), revised, ["id"])
+    both = last_state(revised, "new").join(last_state(exported, "old"), "id", "left")
     differing = ", ".join(f"if(old.{column} <=> new.{column}, NULL, '{column}')" for column in STAGED_COLUMNS)
     return both.where("NOT old <=> new").select(
         F.expr("id AS movie_id"),

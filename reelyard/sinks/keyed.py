@@ -5,9 +5,11 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelyard.operators.ranking import latest
+from reelyard.operators.sizing import fits_broadcast, is_small
 from reelyard.sinks.warehouse import Namespace, TableVersion
 
 
@@ -40,10 +42,17 @@ class KeyedTable:
         return self
 
     def read(self) -> DataFrame:
-        """The current row of every key."""
+        """The current row of every key. If the changed keys can be broadcast, no other row is shuffled."""
         tables, scan = self.namespace.tables(), self.namespace.warehouse.scan
-        base, changes = tables[self._base], tables[self._changes]
-        return self._winners(scan(base.extended_by(changes))) if changes.rows else scan(base)
+        base = scan(tables[self._base])
+        if not tables[self._changes].rows:
+            return base
+        changes, key = scan(tables[self._changes]), F.struct(*self.keys)
+        changed = changes.select(key.alias("_changed"))
+        if is_small(base) or not fits_broadcast(changed):
+            return self._winners(base.unionByName(changes))
+        touched, untouched = (base.join(changed, key == F.col("_changed"), how) for how in ("left_semi", "left_anti"))
+        return untouched.unionByName(self._winners(touched.unionByName(changes)))
 
     def merge(self, rows: DataFrame) -> None:
         """Update known keys and insert new ones. The first merge creates the table."""

@@ -1,7 +1,7 @@
 """The encyclopedia's XML abstract dumps inside delivered archives.
 
 Spark's XML source cannot look into a zip file, and it keeps the documents ahead of a syntax
-error. Here each dump is streamed through a parser that holds about a megabyte of it at a time.
+error. Here each dump is streamed through a parser that holds only a few documents at a time.
 """
 
 from collections.abc import Iterable, Iterator
