@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from reelyard.enrichment import addresses, audits, crawl, dump, linking, pages, wiki
 from reelyard.plans.model import publish_ranking
 from reelyard.plans.movies import distinct_movies, identified_movies, movies_with_plots
-from reelyard.schemas import TOP_TABLE
+from reelyard.schemas import COMPANIES, TOP_TABLE
 from reelyard.scratch import materialize, materialize_if_large
+from reelyard.session import side_by_side
 from reelyard.sinks.warehouse import Namespace, Warehouse, new_warehouse
 from reelyard.sources.tables import read_table
 
@@ -131,6 +132,10 @@ def fuzzy_title_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_movies_to_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the right article for each movie from pages and the dump, weighing title, year, companies and plot."""
-    movies = materialize(movies_with_plots(read_table(spark, data_dir, "movie_records")))
-    entries = materialize(_entries(spark, data_dir))
-    return linking.link_articles(movies, linking.all_articles(_fetches(spark, data_dir), entries))
+    described = movies_with_plots(read_table(spark, data_dir, "movie_records"))
+    movies, articles = side_by_side(
+        spark,
+        lambda: materialize(described.select("movie_id", "title", "year", "plot", COMPANIES)),
+        lambda: linking.all_articles(_fetches(spark, data_dir), materialize(_entries(spark, data_dir))),
+    )
+    return linking.link_articles(movies, articles)

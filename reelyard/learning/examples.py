@@ -1,12 +1,23 @@
-"""Dividing examples into those to learn from, those to judge by, and those to fill in."""
+"""Preparing examples: which to learn from, judge by or fill in, and which classes they have."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Models learn from older movies and are judged on newer ones, which is how they are used.
 FIRST_TEST_YEAR = 2015
 
+# A model grows with its classes, and has to fit in the memory of every executor.
+MAX_CLASSES = 10_000
+
 
 def split(labelled: str, held_out: str = f"year >= {FIRST_TEST_YEAR}") -> Column:
     """``unknown`` unless the SQL condition ``labelled`` holds, else ``test`` if ``held_out`` does, else ``train``."""
     return F.expr(f"CASE WHEN ({labelled}) IS NOT TRUE THEN 'unknown' WHEN {held_out} THEN 'test' ELSE 'train' END")
+
+
+def classes_of(examples: DataFrame, label: str) -> list:
+    """The distinct values of a column in ascending order. Fails rather than collect more than :data:`MAX_CLASSES`."""
+    found = examples.select(label).distinct().orderBy(label).take(MAX_CLASSES + 1)
+    if len(found) > MAX_CLASSES:
+        raise ValueError(f"{label} has more than {MAX_CLASSES} values, which is too many for a model")
+    return [row[label] for row in found]

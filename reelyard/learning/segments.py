@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelyard.learning.examples import classes_of
 from reelyard.scratch import materialize
 
 SEGMENTS = 8
@@ -25,7 +26,7 @@ def segment_companies(movies: DataFrame, segments: int = SEGMENTS, min_movies: i
         F.expr("map_from_entries(collect_list(struct(genre, count)) FILTER (WHERE genre IS NOT NULL)) AS by_genre"),
     )
     companies = materialize(counts.where(f"movies >= {min_movies}"))
-    genres = sorted(row[0] for row in companies.selectExpr("explode(map_keys(by_genre))").distinct().collect())
+    genres = classes_of(companies.selectExpr("explode(map_keys(by_genre)) AS genre"), "genre")
     if not genres:
         return companies.selectExpr("company_id", "movies", "0 AS segment")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelyard.enrichment.dump import IS_ARTICLE, NAMESAKE_KINDS
 from reelyard.functions.lists import listed_ids
 from reelyard.functions.text import words
-from reelyard.learning.examples import split
+from reelyard.learning.examples import classes_of, split
 from reelyard.plans.movies import movies_with_plots
 from reelyard.schemas import GENRES
 from reelyard.scratch import materialize
@@ -22,7 +22,7 @@ def suggest_genres(records: DataFrame) -> DataFrame:
     first_genre = F.get(listed_ids(GENRES), 0)
     labelled = movies.select("movie_id", "year", first_genre.alias("genres_id"), words("plot").alias("terms"))
     examples = materialize(labelled.withColumn("split", split("genres_id IS NOT NULL")))
-    genres = _training_classes(examples, "genres_id")
+    genres = classes_of(examples.where("split = 'train'"), "genres_id")
     predicted = F.get(F.lit(genres).cast("array<int>"), F.col("prediction").cast("int"))
     return _classify(examples, "genres_id", genres).select(
         "movie_id", "split", "genres_id", predicted.alias("predicted_genres_id")
@@ -46,15 +46,11 @@ def score_film_articles(entries: DataFrame) -> DataFrame:
         phrased.selectExpr("name", "is_film", "concat(words, pairs) AS terms")
         .withColumn("split", split("is_film IS NOT NULL", held_out="length(name) % 4 = 0"))
     )
-    classes = _training_classes(examples, "is_film")
+    classes = classes_of(examples.where("split = 'train'"), "is_film")
     score = vector_to_array("probability")[1] if len(classes) == 2 else F.lit(float(classes[0]) if classes else 0.5)
     return _classify(examples, "is_film", classes).select("name", "split", "is_film", score.alias("film_score"))
 
 
-def _training_classes(examples: DataFrame, label: str) -> list:
-    return sorted(row[0] for row in examples.where("split = 'train'").select(label).distinct().collect())
-
-
 def _classify(examples: DataFrame, label: str, classes: list) -> DataFrame:
     """Add the ``prediction``, an index into ``classes``, of a naive Bayes model on the ``terms`` of the training rows.
 

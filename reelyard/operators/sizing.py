@@ -1,35 +1,44 @@
 """Choices that depend on how large a DataFrame is. They affect speed only, never results."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
+_BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+_SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+_UNITS = ("", "k", "m", "g", "t", "p")
+
 _WORTH_SPREADING_BYTES = 1 << 20
 
 # Estimates go by compressed sizes, so "small" keeps well below the broadcast limit.
 _SMALL_SHARE_OF_LIMIT = 0.2
 
 
-def _settings(spark: SparkSession):
-    return spark._jsparkSession.sessionState().conf()
+def setting_in_bytes(spark: SparkSession, name: str) -> int:
+    """The value of a size setting, which may be written with a unit, as in ``10MB``."""
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
+    return int(amount) * 1024 ** _UNITS.index(unit)
 
 
 def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's estimate, which for a stored table is based on its file sizes."""
+    """The size that ``df.explain("cost")`` shows, which for a stored table is based on its files."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether ``df`` is within the session's limit for broadcast joins."""
-    return estimated_bytes(df) <= _settings(df.sparkSession).autoBroadcastJoinThreshold()
+    return estimated_bytes(df) <= setting_in_bytes(df.sparkSession, _BROADCAST_LIMIT)
 
 
 def is_small(df: DataFrame) -> bool:
     """Whether a task would be through all of ``df`` sooner than an extra job could look for skew in it."""
-    return estimated_bytes(df) <= _SMALL_SHARE_OF_LIMIT * _settings(df.sparkSession).autoBroadcastJoinThreshold()
+    return estimated_bytes(df) <= _SMALL_SHARE_OF_LIMIT * setting_in_bytes(df.sparkSession, _BROADCAST_LIMIT)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
-    return _settings(spark).numShufflePartitions()
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def fixed_partitions(df: DataFrame) -> int:
@@ -45,7 +54,7 @@ def spread(df: DataFrame, uneven_files: bool = False) -> DataFrame:
     unless those are ``uneven_files``.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    busy_bytes = cores * _settings(df.sparkSession).filesMaxPartitionBytes()
+    busy_bytes = cores * setting_in_bytes(df.sparkSession, _SPLIT_SIZE)
     if not _WORTH_SPREADING_BYTES < estimated_bytes(df) < busy_bytes:
         return df
     is_lumpy = len(df.inputFiles()) < cores or (uneven_files and not is_small(df))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelyard.functions.cells import present
 from reelyard.functions.lists import is_list
+from reelyard.operators.frames import computed_once
 from reelyard.operators.sizing import spread
 from reelyard.plans.staging import CELL_READERS
 from reelyard.schemas import LIST_COLUMNS, RECORD_COLUMNS
@@ -31,7 +32,7 @@ def _judged(cells: DataFrame) -> DataFrame:
             "is_list": is_list(f"if(column_name IN {LIST_COLUMNS}, raw_value, NULL)"),
         }
     )
-    return read.selectExpr(
+    return computed_once(read).selectExpr(
         *cells.columns,
         "is_missing",
         f"column_name IN {_NUMBERS} AND sign = 0 AS is_zero",

@@ -14,10 +14,14 @@ def extend_combinations(records: DataFrame, revisions: DataFrame) -> DataFrame:
     The export's texts have no time of arrival and so sort first, which keeps their published ids.
     """
     cells = list_cells(records).unionByName(list_cells(revisions, "received_at"), allowMissingColumns=True)
-    texts = cells.where(has_members("list_text")).groupBy("list_name", "list_text").agg(
+    texts = cells.groupBy("list_name", "list_text").agg(
         F.expr("CASE WHEN bool_and(received_at IS NOT NULL) THEN min(received_at) END AS arrived_at")
     )
-    extended = number_rows(texts, ["arrived_at", "list_text"], "combination_id", "list_name")
-    return number_rows(extended, ["list_text"], "rebuilt_id", "list_name").selectExpr(
+    extended = number_rows(texts, ["arrived_at", "list_text"], "combination_id", per="list_name", refine=_with_members)
+    return number_rows(extended, ["list_text"], "rebuilt_id", per="list_name").selectExpr(
         "list_name", "list_text", "combination_id", "arrived_at IS NOT NULL AS is_new", "rebuilt_id"
     )
+
+
+def _with_members(texts: DataFrame) -> DataFrame:
+    return texts.where(has_members("list_text"))

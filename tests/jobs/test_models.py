@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from reelyard.definitions import with_dependencies
-from reelyard.learning import queries
+from reelyard.learning import examples, queries
 from tests.support.frames import bag, stated_rows, write_tables
 
 BUDGETED = """-- uses: last_export_records
@@ -94,6 +94,12 @@ def test_every_established_company_gets_a_segment(spark, dataset):
     assert {row.segment for row in rows} <= set(range(8))
 
 
+def test_too_many_classes_fail_instead_of_being_cut_off(spark):
+    assert examples.classes_of(spark.range(9).selectExpr("-id % 3 AS label"), "label") == [-2, -1, 0]
+    with pytest.raises(ValueError, match="too many"):
+        examples.classes_of(spark.range(examples.MAX_CLASSES + 1), "id")
+
+
 @pytest.mark.parametrize("training_rows", [0, 1, 2])
 def test_hardly_anything_to_learn_from(spark, tmp_path, training_rows):
     cells, first_year = {"budget": "10", "revenue": "30", "overview": "?"}, 2015 - training_rows
