@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelyard.enrichment.dump import IS_ARTICLE
 from reelyard.enrichment.pages import FETCH_ORDER, enrich_titles
+from reelyard.functions.digests import digest
 from reelyard.functions.markup import paragraphs
 from reelyard.functions.text import SITE, article_url, tidy_prose
 from reelyard.operators.joins import lookup_join
@@ -66,8 +67,8 @@ def compare_sources(movies: DataFrame, fetches: DataFrame, entries: DataFrame, s
 
 def page_changes(fetches: DataFrame) -> DataFrame:
     """For each address with several successful fetches, how often and when last its paragraphs changed."""
-    digest = F.sha2(F.to_json(paragraphs("html")), 256).alias("digest")
-    visits = spread(fetches.where("status < 400")).select("url", *FETCH_ORDER, digest).distinct()
+    pages = spread(fetches.where("status < 400")).withColumn("texts", paragraphs("html"))
+    visits = pages.select("url", *FETCH_ORDER, digest("texts").alias("digest")).distinct()
     compared = OrderedRows.of(visits, FETCH_ORDER, ["url"]).with_previous("digest_before", "digest").to_frame()
     return compared.groupBy("url").agg(
         F.expr("count(*) AS visits"),

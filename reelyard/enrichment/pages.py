@@ -15,7 +15,9 @@ from reelyard.operators.joins import lookup_join, thinned_to
 from reelyard.operators.ranking import latest
 from reelyard.operators.sizing import spread
 
+# The phrase that marks a disambiguation page.
 DISAMBIGUATION = quoted("may refer to:")
+
 FETCH_ORDER = ("fetched_at", "fetch_id")
 
 # The body of an error page is never read.

@@ -16,6 +16,7 @@ from pyspark.sql.types import StringType
 from reelyard.functions.literals import quoted
 from reelyard.functions.python import on_batches
 
+# The plain form: dicts of just an id and a name, in either order, with no escapes but quotes and two hex digits.
 _ESCAPE = r"""\\(?:['"]|x\p{XDigit}{2})"""
 _ID = r"'id': ?(?:0|[1-9]\d{0,8})"
 # A plain name has no colon, so nothing in it can be mistaken for an id.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelyard.functions.literals import quoted
 
+# Where the encyclopedia keeps its articles, and what its dump puts before each title.
 SITE = "https://encyclopedia.example"
 ARTICLE_PATH = "/wiki/"
 DUMP_TITLE_PREFIX = "Encyclopedia: "

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reelyard.functions.literals import quoted
+from reelyard.operators.sizing import fixed_partitions
 from reelyard.scratch import materialize
 
 _SLICE = "_slice"
@@ -75,8 +76,13 @@ class OrderedRows:
         sliced = df.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id())
         if not group:
             sliced, group = sliced.withColumn(_WHOLE_TABLE, F.lit(True)), [_WHOLE_TABLE]
+        return cls._storing(sliced, order, group)
+
+    @classmethod
+    def _storing(cls, sliced: DataFrame, order: Sequence[str], group: Sequence[str]) -> Self:
         stored = materialize(sliced)
-        return cls(stored, stored, order, group)
+        # Left to itself, a window would hash the slices to tasks, and give some tasks several and others none.
+        return cls(stored, stored.repartitionById(fixed_partitions(stored), _SLICE), order, group)
 
     def with_previous(self, name: str, value: str) -> Self:
         """Add the nearest earlier ``value`` that is not null."""
@@ -96,8 +102,7 @@ class OrderedRows:
 
     def narrowed(self, condition: str) -> Self:
         """Store only the rows that meet a condition, in their present slices."""
-        stored = materialize(self.rows.where(condition))
-        return replace(self, stored=stored, rows=stored)
+        return self._storing(self.rows.where(condition), self.order, self.group)
 
     def to_frame(self) -> DataFrame:
         return self.rows.drop(_SLICE, _WHOLE_TABLE)

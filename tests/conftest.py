@@ -37,6 +37,7 @@ def spark(tmp_path_factory):
             # A failed task is tried once more, as it would be on a cluster.
             "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
+            "spark.default.parallelism": "8",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # A zone with daylight saving time shows any conversion of the zoneless timestamps.

@@ -42,6 +42,12 @@ def test_a_hot_group_is_cut_into_slices(rows):
     assert max(sizes.values()) < 1.3 * 600 / 8
 
 
+def test_the_slices_are_shared_evenly_between_tasks(rows):
+    filled = OrderedRows.of(rows, ["turn"], ["team"]).with_previous("before", "value").to_frame()
+    sizes = bag(row[:1] for row in filled.select(F.spark_partition_id(), "before").collect())
+    assert max(sizes.values()) < 1.3 * 600 / 8
+
+
 def test_rows_are_numbered_without_gaps_in_byte_order(spark):
     texts = [f"{letter}{number}" for letter in ("a", "B", "é", "\uff21", "🎬") for number in range(40)]
     numbered = number_rows(spark.createDataFrame(zip(texts), "text string"), ["text"], "number")
