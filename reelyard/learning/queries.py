@@ -7,7 +7,7 @@ from reelyard.learning import neighbours, revenue, segments, topics
 from reelyard.operators.joins import lookup_join
 from reelyard.plans.movies import distinct_movies, movies_with_plots, with_member_ids
 from reelyard.schemas import COMPANIES, GENRES
-from reelyard.scratch import materialize_if_large
+from reelyard.scratch import materialize
 from reelyard.sources.tables import read_table
 
 
@@ -41,7 +41,7 @@ def company_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend each movie's five most similar movies from its genres, companies, plot summary and abstract."""
-    movies = materialize_if_large(movies_with_plots(_export(spark, data_dir)))
+    movies = with_member_ids(movies_with_plots(_export(spark, data_dir)))
+    stored = materialize(movies.select("movie_id", "title", "rating", "plot", "genre_ids", "company_ids"))
     abstracts = _entries(spark, data_dir).where(IS_ARTICLE).selectExpr("name AS title", "abstract")
-    described = with_member_ids(lookup_join(movies, abstracts, ["title"]))
-    return neighbours.recommend(neighbours.weighted_features(described))
+    return neighbours.recommend(neighbours.weighted_features(lookup_join(stored, abstracts, ["title"])))

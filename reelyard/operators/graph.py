@@ -1,4 +1,4 @@
-"""Graph algorithms on DataFrames. Every pass is stored, so a lost executor repeats part of one pass only."""
+"""Graph algorithms on DataFrames. Results are stored as they go, so a lost executor repeats a few passes at most."""
 
 from collections.abc import Iterator
 from itertools import batched

@@ -1 +1 @@
-"""Readers: input tables, landing folders, the archives in them, and the web."""
+"""Readers: input tables, landing folders, the archives in them, plain files and the web."""

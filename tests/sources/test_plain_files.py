@@ -23,6 +23,13 @@ def test_an_export_survives_the_round_trip_in_order(spark, tmp_path):
     assert bag(stored) == bag((number, None, *record.values()) for number, record in enumerate(records, 1))
 
 
+def test_a_byte_order_mark_windows_line_ends_and_short_records(spark, tmp_path):
+    text = f'\ufeff{",".join(RECORD_COLUMNS)}\r\n1,"One, Two",,,,,,7.5\r\n2,Short\r\n'
+    (tmp_path / "export.csv").write_bytes(text.encode())
+    records = read_export(spark, str(tmp_path / "export.csv")).select("id", "title", "vote_average")
+    assert bag(records) == bag([("1", "One, Two", "7.5"), ("2", "Short", None)])
+
+
 def test_an_export_without_a_loaded_column_is_refused(spark, tmp_path):
     (tmp_path / "export.csv").write_text("id,title\n1,One\n")
     with pytest.raises(ValueError, match="lacks release_date"):
