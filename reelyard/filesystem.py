@@ -1,6 +1,8 @@
 """Access to single files on whatever storage Spark reads: local disk, HDFS or an object store."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import quote
 
 from pyarrow import fs as arrow_fs
@@ -33,6 +35,16 @@ class Folder:
         self._fs.deleteOnExit(child)
         return child.toString()
 
+    @contextmanager
+    def passing_child(self) -> Iterator[str]:
+        """The location of a new subfolder that is removed when the block ends."""
+        child = self._fs.makeQualified(self._path(self._root, uuid.uuid4().hex))
+        self._fs.mkdirs(child)
+        try:
+            yield child.toString()
+        finally:
+            self._fs.delete(child, True)
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest file name that matches a glob pattern, if any does."""
         matches = self._fs.globStatus(self._path(self._root, pattern))

@@ -3,6 +3,8 @@
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -45,9 +47,23 @@ def materialize(df: DataFrame) -> DataFrame:
     columns they need and the optimizer sees the true size. The table lasts until the application ends.
     """
     spark = df.sparkSession
-    location = f"{_intermediates(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+    return _store(df, f"{_intermediates(spark, shared_folder(spark))}/{uuid.uuid4().hex}")
+
+
+@contextmanager
+def passing_table(df: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for a large table whose space is given back when the block ends.
+
+    Whatever is derived from it must be stored inside the block.
+    """
+    spark = df.sparkSession
+    with Folder(spark, _intermediates(spark, shared_folder(spark))).passing_child() as location:
+        yield _store(df, f"{location}/rows")
+
+
+def _store(df: DataFrame, location: str) -> DataFrame:
     df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(location)
-    return spark.read.schema(df.schema).parquet(location)
+    return df.sparkSession.read.schema(df.schema).parquet(location)
 
 
 def materialize_if_large(df: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from reelyard.scratch import SHARED_FOLDER_SETTING, shared_folder
+from reelyard.filesystem import Folder
+from reelyard.scratch import SHARED_FOLDER_SETTING, materialize, passing_table, shared_folder
 from reelyard.sinks.database import embedded_database
 
 
@@ -20,3 +21,10 @@ def test_a_cluster_never_falls_back_on_what_only_one_machine_sees():
         shared_folder(cluster_session({}))
     with pytest.raises(RuntimeError, match="embedded"):
         embedded_database(cluster_session({}), "films")
+
+
+def test_a_passing_table_gives_back_its_own_space_only(spark):
+    with passing_table(spark.range(5)) as table:
+        files, derived = table.inputFiles(), materialize(table.where("id > 2"))
+    assert files and not any(Folder(spark, file).exists() for file in files)
+    assert derived.count() == 2
