@@ -1,7 +1,8 @@
 """Graph algorithms on DataFrames. Results are stored as they go, so a lost executor repeats a few passes at most."""
 
 from collections.abc import Iterator
-from itertools import batched
+from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +14,6 @@ from reelyard.operators.joins import lookup_join
 from reelyard.operators.sizing import fixed_partitions
 from reelyard.scratch import materialize, materialize_counting
 
-# With Spark's default batch size, a task holds two million edges at a time.
-_BATCHES_HELD = 200
 _ITERATIONS_PER_PLAN = 5
 
 
@@ -43,14 +42,18 @@ def follow_chains(links: DataFrame) -> DataFrame:
         pending_before = pending_now
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = 2_000_000) -> DataFrame:
     """For edges between integer nodes ``a`` and ``b``, each ``node`` with the lowest node of its ``component``.
 
     Every task first reduces its own edges to stars. Nodes then hook onto their lowest centre, the
     resulting trees shrink to single nodes, and the same is done to the far smaller graph of trees.
     """
-    pairs = edges.selectExpr("bigint(a) AS a", "bigint(b) AS b").distinct()
-    stars = materialize(pairs.mapInArrow(_local_stars, "node bigint, centre bigint"))
+    pairs, count = materialize_counting(edges.selectExpr("bigint(a) AS a", "bigint(b) AS b").distinct())
+    filled = pairs.coalesce(max(ceil(count / edges_per_task), 1))
+    stars = materialize(filled.mapInArrow(partial(_local_stars, edges_per_task), "node bigint, centre bigint"))
+    if count <= edges_per_task:
+        return stars.toDF("node", "component")
+
     centres = stars.groupBy("node").agg(F.expr("min(centre) AS next"), F.expr("max(centre) AS highest"))
     hooks, in_several_stars = materialize_counting(centres, "next < highest")
     if not in_several_stars:
@@ -60,7 +63,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     trees = materialize(branches.unionByName(hooks.where("next = node").selectExpr("node", "node AS tree")))
     from_tree = lookup_join(stars, trees.toDF("node", "a"), ["node"])
     between_trees = lookup_join(from_tree, trees.toDF("centre", "b"), ["centre"], keys_from=stars).where("a <> b")
-    merged = connected_components(between_trees).withColumnRenamed("node", "tree")
+    merged = connected_components(between_trees, edges_per_task).withColumnRenamed("node", "tree")
     labelled = lookup_join(trees, merged, ["tree"])
     return materialize(labelled.selectExpr("node", "coalesce(component, tree) AS component"))
 
@@ -71,10 +74,22 @@ def with_component_size(components: DataFrame) -> DataFrame:
     return lookup_join(components, sizes, ["component"], "inner")
 
 
-def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _runs(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """The batches, gathered until each run has ``rows`` rows."""
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        count += len(batch)
+        if count >= rows:
+            yield pa.Table.from_batches(held)
+            held, count = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _local_stars(edges_held: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For a bounded run of edges at a time, each node with the lowest node that those edges connect it to."""
-    for held in batched(batches, _BATCHES_HELD):
-        edges = pa.Table.from_batches(held)
+    for edges in _runs(batches, edges_held):
         nodes, ends = np.unique(np.concatenate([edges["a"], edges["b"]]), return_inverse=True)
         a, b = np.split(ends, 2)
         centre = np.arange(len(nodes))

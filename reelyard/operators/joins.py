@@ -25,10 +25,10 @@ def lookup_join(
     """Join ``rows``, in which one key may dominate, to a ``table`` that has few rows per key.
 
     A table within the broadcast limit is left to Spark, which then shuffles nothing, and so are rows
-    too few for skew to matter. Otherwise one pass over the keys of ``rows`` finds those that would
+    too few for skew to matter. Otherwise two passes over the keys of ``rows`` find those that would
     overfill a partition. Their rows are salted over all partitions, and only their table rows are
     copied to match. If ``rows`` is costly to compute, name a stored table with the same spread of
-    keys as ``keys_from`` for that pass.
+    keys as ``keys_from`` for those passes.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
@@ -41,6 +41,8 @@ def lookup_join(
     partitions = shuffle_partitions(rows.sparkSession)
     salts, hot_share = max(partitions, MIN_SALTS), max(0.5 / partitions, 1 / MAX_HOT_KEYS)
     is_hot = _hot_key_condition(key_source, keys, hot_share)
+    if not is_hot:
+        return rows.join(table, list(keys), how)
     # The salt does not depend on row order, so a retried task sends every row to the same place.
     row_hash = f"xxhash64(spark_partition_id(), {', '.join(f'`{column}`' for column in rows.columns)})"
     salted = rows.withColumn(_SALT, F.expr(f"if({is_hot}, int(pmod({row_hash}, {salts})), 0)"))
@@ -48,11 +50,20 @@ def lookup_join(
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
-def _hot_key_condition(rows: DataFrame, keys: Sequence[str], share: float) -> str:
-    """SQL that is true for every key with more than ``share`` of the rows, and for at most ``1 / share`` keys."""
+def _hot_key_condition(rows: DataFrame, keys: Sequence[str], share: float) -> str | None:
+    """SQL that is true for the keys with more than ``share`` of the rows, if there are any."""
     key_hash = f"xxhash64({', '.join(keys)})"
-    hashes = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], share).first()[0]
-    return f"{key_hash} IN ({', '.join(f'{value}L' for value in hashes)})" if hashes else "false"
+
+    def among(hashes: Sequence[int]) -> str | None:
+        return f"{key_hash} IN ({', '.join(f'{value}L' for value in hashes)})" if hashes else None
+
+    # The sketch misses no hot key, but fills its spare places with any others, so its candidates are counted.
+    is_candidate = among(rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], share).first()[0])
+    if not is_candidate:
+        return None
+    counts = dict(rows.groupBy(F.expr(f"if({is_candidate}, {key_hash}, NULL)")).count().coalesce(1).collect())
+    least = max(share * sum(counts.values()), 1)
+    return among([value for value, count in counts.items() if value is not None and count > least])
 
 
 def thinned_to(df: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

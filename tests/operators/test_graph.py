@@ -19,13 +19,14 @@ def test_chains_of_any_length_and_loops(spark):
     assert bag(found) == bag(expected + [(node, 130, 3) for node in fan])
 
 
-def test_components_that_span_many_tasks(spark, cluster_like):
+@pytest.mark.parametrize("edges_per_task", [50, 1000])
+def test_components_that_span_many_tasks(spark, cluster_like, edges_per_task):
     pick = random.Random(0)
     path = list(pairwise(pick.sample(range(-100, 100), 200)))
     star = [(2**62, leaf) for leaf in range(1000, 1200)]
     scattered = [(pick.randint(5000, 5300), pick.randint(5000, 5300)) for _ in range(140)]
     edges = [*path, *star, *scattered, (777, 777)]
-    found = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"))
+    found = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"), edges_per_task)
     assert bag(found) == bag(brute_force.components(edges).items())
 
 
