@@ -7,15 +7,16 @@ from typing import Self
 import numpy as np
 
 from reelyard.llm.network import sigmoid
-from reelyard.llm.ragged import Ragged
+from reelyard.llm.ragged import Ragged, offsets_of
 
-_STEPS = 150
-_LEARNING_RATE = 1.0
+_MAX_SWEEPS = 30
+_SETTLED = 0.02
+_LONGEST_STEP = 2.0
 
-# A feature gets a weight only if it explains this many examples that the others leave unexplained.
+# A feature gets a weight only if it explains this much of the examples that the others leave unexplained.
 _LASSO = 0.5
 _RIDGE = 0.01
-_RIDGE_ON_LINKS = 0.1
+_RIDGE_ON_LINKS = 1.0
 
 
 @dataclass(frozen=True)
@@ -28,25 +29,39 @@ class Link:
 
     @classmethod
     def fit(cls, examples: Ragged, width: int, earlier: np.ndarray, labels: np.ndarray, used: np.ndarray) -> Self:
-        """Fit to the examples that are ``used``, by projected AdaGrad.
+        """Fit to the examples that are ``used``, by Newton steps on one weight at a time.
 
         Feature weights are never negative, so no amount of harmless text can outweigh what a text does contain.
+        A sweep visits only the features that have a weight or would gain one, the most promising first.
         """
         ones = labels[used].sum()
         link = cls(np.zeros(width), np.zeros(earlier.shape[1]), np.log([(ones + 0.5) / (used.sum() - ones + 1)]))
-        parameters, owners = (link.weights, link.earlier_weights, link.bias), examples.owners
-        squares = [np.ones_like(parameter) for parameter in parameters]
-        for _ in range(_STEPS):
-            errors = (link.probabilities(examples, earlier) - labels) * used
-            gradients = (
-                np.bincount(examples.values, errors[owners], width) + _LASSO + _RIDGE * link.weights,
-                errors @ earlier + _RIDGE_ON_LINKS * link.earlier_weights,
-                errors.sum(),
-            )
-            for parameter, gradient, square in zip(parameters, gradients, squares):
-                square += gradient**2 - 0.05 * (square - 1)
-                parameter -= _LEARNING_RATE * gradient / np.sqrt(square)
-            link.weights.clip(min=0, out=link.weights)
+        known = examples.where(used[examples.owners])
+        by_feature = np.argsort(known.values, kind="stable")
+        holders = Ragged(known.owners[by_feature], offsets_of(np.bincount(known.values, minlength=width)))
+        dense = np.column_stack([earlier, np.ones(len(labels))])
+        ridge, logits = np.append(np.full(earlier.shape[1], _RIDGE_ON_LINKS), _RIDGE), np.repeat(link.bias, len(labels))
+        for _ in range(_MAX_SWEEPS if ones else 0):
+            before = sigmoid(logits)
+            gains = holders.reduce(np.add, (labels - before)[holders.values])
+            active = np.flatnonzero((gains > _LASSO) | (link.weights > 0))
+            for feature in active[np.argsort(-gains[active] / np.sqrt(holders.sizes[active]), kind="stable")]:
+                rows, weight = holders[feature], link.weights[feature]
+                chances = sigmoid(logits[rows])
+                gain = (labels[rows] - chances).sum() - _LASSO - _RIDGE * weight
+                step = max(min(gain / (chances @ (1 - chances) + _RIDGE), _LONGEST_STEP), -_LONGEST_STEP, -weight)
+                link.weights[feature] += step
+                logits[rows] += step
+
+            chances = sigmoid(logits)
+            gains = ((labels - chances) * used) @ dense - ridge * np.append(link.earlier_weights, link.bias)
+            steps = np.linalg.solve(dense.T * (chances * (1 - chances) * used) @ dense + np.diag(ridge), gains)
+            steps /= max(np.abs(steps).max() / _LONGEST_STEP, 1)
+            link.earlier_weights[:] += steps[:-1]
+            link.bias[:] += steps[-1]
+            logits += dense @ steps
+            if np.abs(sigmoid(logits) - before)[used].max() < _SETTLED:
+                break
         return link
 
     def probabilities(self, examples: Ragged, earlier: np.ndarray) -> np.ndarray:

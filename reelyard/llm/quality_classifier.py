@@ -52,10 +52,11 @@ class QualityClassifier:
         Nothing but the text affects a score. A null text scores as the empty one, whose pooled vector is zero.
         Repeated rows stay, columns named like the added ones are replaced, and an empty table stays empty.
         """
+        vectors, network = self.vectors, self.network
 
         def chances(texts: pa.Array) -> pa.Array:
-            pooled = map(self.vectors.pool, text_slices(texts))
-            return pa.array(np.concatenate(list(map(self.network.probabilities, pooled))), pa.float64())
+            pooled = map(vectors.pool, text_slices(texts))
+            return pa.array(np.concatenate(list(map(network.probabilities, pooled))), pa.float64())
 
         rows = spread(documents.select(whole_row(documents, ["score", "predicted"])))
         scored = rows.withColumn("score", on_batches(chances, "double", "row.text"))

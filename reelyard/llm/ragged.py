@@ -69,12 +69,17 @@ class Ragged:
         kept = np.flatnonzero(keep)
         return Ragged(self.values[kept], np.searchsorted(kept, self.offsets))
 
-    def distinct(self) -> Self:
-        """Each list sorted and without repeats."""
+    def sorted_with_repeats(self) -> tuple[Self, np.ndarray]:
+        """Each list sorted, and for each value whether it repeats the one before it in its list."""
         ordered = Ragged(self.values.copy(), self.offsets)
         for values in ordered:
             values.sort()
-        is_new = np.ones(len(self.values) + 1, bool)
-        is_new[1:-1] = ordered.values[1:] != ordered.values[:-1]
-        is_new[self.offsets] = True
-        return ordered.where(is_new[:-1])
+        is_repeat = np.zeros(len(self.values) + 1, bool)
+        is_repeat[1:-1] = ordered.values[1:] == ordered.values[:-1]
+        is_repeat[self.offsets] = False
+        return ordered, is_repeat[:-1]
+
+    def distinct(self) -> Self:
+        """Each list sorted and without repeats."""
+        ordered, is_repeat = self.sorted_with_repeats()
+        return ordered.where(~is_repeat)

@@ -20,11 +20,11 @@ from reelyard.llm.words import WHITE_SPACE, Words, alphabet, text_slices
 from reelyard.operators.sizing import spread
 
 _LETTERS_AND_DIGITS = alphabet(WHITE_SPACE + string.punctuation.encode())
-_STEM_BYTES = 6
+_STEM_BYTES = (4, 6)
 _SIEVE_BITS = 20
 
 # The likelihood ratio statistic that a term needs, which chance reaches about once in a thousand terms.
-_MIN_ASSOCIATION = 8.0
+_MIN_ASSOCIATION = 9.5
 
 
 @dataclass(frozen=True)
@@ -47,8 +47,8 @@ class ToxicityChain:
         """Train on at most ``max_examples`` documents, whose ``labels`` have a ``doc_id`` and 0 or 1 per category.
 
         Later categories lean on earlier ones, so the most general goes last. The terms of a text are its
-        lower-cased words and their stems. All are counted, and those that are significantly commoner within
-        some category become features.
+        lower-cased words and their stems; having one of them more than once is a term of its own. All are counted,
+        and those that are significantly commoner within some category become features.
 
         Labels with a null are ignored, repeated ones are averaged, and copies of a text count once. A category
         without positive examples is never predicted.
@@ -71,10 +71,11 @@ class ToxicityChain:
         Null and empty texts get the probabilities of a text without telling terms. Repeated rows stay, columns
         named like the added ones are replaced, and an empty table stays empty.
         """
+        terms, links = self.terms, self.links
 
         def chances(texts: pa.Array) -> pa.Array:
-            rows = np.concatenate([run_chain(self.links, _features(part, self.terms)) for part in text_slices(texts)])
-            return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * len(self.links), rows.ravel())
+            rows = np.concatenate([run_chain(links, _features(part, terms)) for part in text_slices(texts)])
+            return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * len(links), rows.ravel())
 
         names = [f"p_{category.lower()}" for category in self.categories]
         rows = spread(documents.select(whole_row(documents, [*names, "flagged"])))
@@ -83,26 +84,34 @@ class ToxicityChain:
         return scored.select("row.*", *each, (F.array_max("chances") >= threshold).alias("flagged"))
 
 
-def _terms(texts: pa.Array) -> Ragged:
+def _occurrences(texts: pa.Array) -> Ragged:
+    """An even hash for every word of each text, and for every stem that is shorter than its word."""
     words = Words.of(pc.utf8_lower(texts), _LETTERS_AND_DIGITS)
-    whole, stems = words.hashes(), words.hashes(_STEM_BYTES)
-    return Ragged(np.column_stack([whole.values, stems.values]).ravel().view(np.int64), 2 * whole.offsets)
+    hashes = np.column_stack([words.hashes(size).values for size in (None, *_STEM_BYTES)])
+    occurrences = Ragged(hashes.ravel().view(np.int64) & -2, hashes.shape[1] * words.starts.offsets)
+    return occurrences.where(words.lengths[:, None] > np.array([0, *_STEM_BYTES]))
+
+
+def _terms(occurrences: Ragged) -> Ragged:
+    """The distinct hashes, and the next odd number for each that is repeated."""
+    ordered, is_repeat = occurrences.sorted_with_repeats()
+    return Ragged(ordered.values + is_repeat, ordered.offsets).where(~(is_repeat & np.roll(is_repeat, 1)))
 
 
 def _features(texts: pa.Array, known: np.ndarray) -> Ragged:
     """For each text, the places in ``known`` of the terms that it has."""
-    # A look at their low bits rules out most terms, far sooner than a search would.
-    mask, sieve = (1 << _SIEVE_BITS) - 1, np.zeros(1 << _SIEVE_BITS, bool)
-    sieve[known & mask] = True
-    terms = _terms(texts)
-    terms = terms.where(sieve[terms.values & mask])
+    # A look at their high bits rules out most words, far sooner than sorting and searching them would.
+    sieve, shift = np.zeros(1 << _SIEVE_BITS, bool), 64 - _SIEVE_BITS
+    sieve[known >> shift] = True
+    occurrences = _occurrences(texts)
+    terms = _terms(occurrences.where(sieve[occurrences.values >> shift]))
     places = np.minimum(np.searchsorted(known, terms.values), len(known) - 1)
     return Ragged(places, terms.offsets).where(known[places] == terms.values).distinct()
 
 
 def _telling_terms(sample: DataFrame, categories: int) -> np.ndarray:
     def distinct_terms(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_terms(part).distinct().to_arrow() for part in text_slices(texts)])
+        return pa.concat_arrays([_terms(_occurrences(part)).to_arrow() for part in text_slices(texts)])
 
     sums = [F.expr("count(*) AS n"), *(F.expr(f"sum(labels[{index}]) AS ones_{index}") for index in range(categories))]
     total, *ones = sample.agg(*sums).first()
