@@ -33,7 +33,8 @@ def _literal_list(text: str) -> list | None:
     if not (text.startswith("[") and text.endswith("]")):
         return None
     try:
-        node = ast.parse(text, mode="eval").body
+        # A comment after the list would swallow the closing parenthesis.
+        node = ast.parse(f"({text})", mode="eval").body
         computed = any(isinstance(part, (ast.Call, ast.BinOp)) for part in ast.walk(node))
         return ast.literal_eval(node) if isinstance(node, ast.List) and not computed else None
     except (SyntaxError, ValueError, TypeError, MemoryError, RecursionError):

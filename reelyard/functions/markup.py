@@ -1,10 +1,11 @@
 """Paragraphs and links of untidy HTML.
 
 Tags are matched in the JVM by patterns that read a page once from left to right and never
-backtrack. Python only decodes the entities, for which it has the full HTML table.
+backtrack. Only pages with unusual entities go to Python, which has the full HTML table.
 """
 
 import html
+import re
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -48,24 +49,34 @@ _ANY_MARKUP = quoted(f"(?i)<{_MARKUP}")
 _OTHER_ATTRIBUTE = rf"(?!href(?![^\s/=]))[^\s/][^\s/=]*(?:\s*=\s*(?:{_QUOTED_VALUE}|\S*))?"
 _HREF = quoted(rf"""(?i)^(?:[\s/]+|{_OTHER_ATTRIBUTE})*+href\s*=\s*["']?((?<=")[^"]*|(?<=')[^']*|\S*)""")
 
+# The entities that most pages make do with. The ampersand goes last, so that nothing is decoded twice.
+_USUAL_ENTITIES = ("&lt;", "&gt;", "&quot;", "&#39;", "&#x27;", "&nbsp;", "&amp;")
+_UNUSUAL_ENTITY = quoted(f"&(?!{'|'.join(entity[1:] for entity in _USUAL_ENTITIES)})[#A-Za-z]")
 
-def _unescape(text: str) -> str:
-    try:
-        return html.unescape(text)
-    except ValueError:
-        # A numeric entity with thousands of digits is more than Python will convert.
-        return text
+# Eight digits are already beyond Unicode, and thousands are more than Python will convert.
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
+
+def unescape(text: str) -> str:
+    """The text with its character references decoded once."""
+    return html.unescape(_LONG_NUMBER.sub(r"&#\1", text) if "&#" in text else text)
 
 
 def _decode_entities(lists: pa.Array) -> pa.Array:
     texts = lists.values
     encoded = pc.match_substring(texts, "&")
-    decoded = pa.array(map(_unescape, texts.filter(encoded).to_pylist()), texts.type)
-    return pa.ListArray.from_arrays(lists.offsets, pc.replace_with_mask(texts, encoded, decoded))
+    decoded = pa.array(map(unescape, texts.filter(encoded).to_pylist()), texts.type)
+    return pa.ListArray.from_arrays(lists.offsets, pc.replace_with_mask(texts, encoded, decoded), mask=lists.is_null())
 
 
-def _decoded(texts: str) -> Column:
-    return on_batches(_decode_entities, ArrayType(StringType()), F.expr(f"coalesce({texts}, array())"))
+def _decoded(page: str, texts: str) -> Column:
+    """The array ``texts`` that was taken from a page, with its character references decoded."""
+    unusual = F.expr(f"CASE WHEN {page} RLIKE {_UNUSUAL_ENTITY} THEN {texts} END")
+    usual = "text"
+    for entity in _USUAL_ENTITIES:
+        usual = f"replace({usual}, '{entity}', {quoted(html.unescape(entity))})"
+    in_jvm = F.expr(f"transform({texts}, text -> if(contains(text, '&'), {usual}, text))")
+    return F.coalesce(on_batches(_decode_entities, ArrayType(StringType()), unusual), in_jvm, F.array())
 
 
 def paragraphs(page: str) -> Column:
@@ -75,9 +86,9 @@ def paragraphs(page: str) -> Column:
     Comments, scripts and styles hold neither paragraphs nor text.
     """
     text = f"if(contains(content, '<'), regexp_replace(content, {_ANY_MARKUP}, ''), content)"
-    return _decoded(f"transform(regexp_extract_all({page}, {_NEXT_PARAGRAPH}), content -> {text})")
+    return _decoded(page, f"transform(regexp_extract_all({page}, {_NEXT_PARAGRAPH}), content -> {text})")
 
 
 def links(page: str) -> Column:
     """The ``href`` of every ``a`` element outside comments, scripts and styles; ``''`` where it has none."""
-    return _decoded(f"transform(regexp_extract_all({page}, {_NEXT_ANCHOR}), a -> regexp_extract(a, {_HREF}))")
+    return _decoded(page, f"transform(regexp_extract_all({page}, {_NEXT_ANCHOR}), a -> regexp_extract(a, {_HREF}))")

@@ -20,6 +20,8 @@ CELLS = {
     "[{'id': 4, 'name': 'Drama'}] * 2": None,
     "[{'id': 4, 'name': 'Drama'}] + []": None,
     "[{'id': 4, 'name': 'Drama'}][0]": None,
+    "[{'id': 1}] # ]": None,
+    "[{'id': 1}]), ([]": None,
     "[{'id': 4, 'name': null}]": None,
     "[{'id': 4, 'name': 'a', 'x': set()}]": None,
     "[{'id': 4, 'name': 'Dra": None,

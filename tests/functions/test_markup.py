@@ -19,7 +19,8 @@ PAGES = {
     "<p>1 < 2 <3 <pre>x</pre><param><picture>y": ["1 < 2 <3 "],
     "<p>a<!-->b<!-- never closed <p>c": ["ab"],
     "<p>cut <b": ["cut "],
-    f"<p>&#{'9' * 5000};": [f"&#{'9' * 5000};"],
+    f"<p>&#{'9' * 5000}; &amp; &#{'0' * 5000}65;": ["\ufffd & A"],
+    "<p>&amp;lt; &amp;amp; &quot;&#39;&#x27;&gt;&nbsp;& &;": ["&lt; &amp; \"''>\xa0& &;"],
     "": [],
     None: [],
 }
