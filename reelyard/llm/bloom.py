@@ -1,8 +1,8 @@
 """Bloom filters and cascades of them, built and probed with SQL functions alone.
 
-Level 0 holds the listed keys. Each further level holds the keys that the levels before it judge wrongly:
-unlisted and listed ones in turn. A key is listed if it gets through an odd number of levels
-(Larisch et al., "CRLite", 2017). The bits reach the tasks as the value of a scalar subquery.
+The bits are stored as one row, and reach the tasks as the value of a scalar subquery. A lambda may not
+hold a subquery, so it is added as a column. That column is used exactly once, which makes the optimizer
+inline it, and so it is never copied into rows.
 """
 
 import math
@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from reelyard.scratch import materialize, materialize_counting
 
-# No level has more 64-bit words than this, which makes 16 MB.
+# No filter has more 64-bit words than this, which makes 16 MB.
 MAX_WORDS = 1 << 21
 
 _FALSE_RATE = 0.01
 _MAX_PROBES = 24
+_KEYS_PER_SIEVE_WORD = 3
 
 
 def bits_per_key(false_rate: float) -> float:
@@ -35,6 +36,13 @@ def _bit(key: str, level: str, probe: str, words: str) -> str:
     return f"pmod(xxhash64({key}, {level}, {probe}), 64L * {words})"
 
 
+def _packed(marks: DataFrame, words: int, *described: str) -> DataFrame:
+    """One stored row with the array of all ``words``, from rows that name a ``word`` and ``bits`` to set in it."""
+    blank = marks.sparkSession.range(words, numPartitions=1).selectExpr("id AS word", "0L AS bits")
+    merged = marks.union(blank).groupBy("word").agg(F.expr("bit_or(bits) AS bits")).coalesce(1)
+    return materialize(merged.selectExpr(*described, "sort_array(collect_list(struct(word, bits))).bits AS words"))
+
+
 def _level(keys: DataFrame, count: int, number: int, false_rate: float) -> DataFrame:
     """One stored row with the ``words`` of a filter that holds ``count`` values of the column ``key``."""
     count = max(count, 1)
@@ -44,10 +52,7 @@ def _level(keys: DataFrame, count: int, number: int, false_rate: float) -> DataF
         f"explode(array({', '.join(_bit('key', number, probe, words) for probe in range(1, probes + 1))})) AS bit"
     )
     marks = bits.selectExpr("bit div 64 AS word", "shiftleft(1L, int(bit % 64)) AS bits")
-    blank = keys.sparkSession.range(words, numPartitions=1).selectExpr("id AS word", "0L AS bits")
-    packed = marks.union(blank).groupBy("word").agg(F.expr("bit_or(bits) AS bits")).coalesce(1)
-    words_in_order = "sort_array(collect_list(struct(word, bits))).bits AS words"
-    return materialize(packed.selectExpr(f"{number} AS number", f"sequence(1, {probes}) AS probes", words_in_order))
+    return _packed(marks, words, f"{number} AS number", f"sequence(1, {probes}) AS probes")
 
 
 def _is_member(key: str) -> str:
@@ -58,17 +63,13 @@ def _is_member(key: str) -> str:
 
 @dataclass(frozen=True)
 class BloomCascade:
-    """A set of keys as ``levels`` of bits, one row each. A key must be probed in the type it was added in."""
-
-    levels: DataFrame
+    """An exact set of keys as ``levels`` of Bloom filters, one row each (Larisch et al., "CRLite", 2017).
 
-    @classmethod
-    def covering(cls, table: DataFrame, key: str) -> Self:
-        """A single level that holds every key of a stored table, and about 1% of all others.
+    Level 0 holds the listed keys. Each further level holds the keys that the levels before it judge wrongly:
+    unlisted and listed ones in turn. A key is listed if it gets through an odd number of levels.
+    """
 
-        Beyond 14 million keys the level keeps its size and lets more of the others through.
-        """
-        return cls(_level(table.selectExpr(f"{key} AS key"), table.count(), 0, _FALSE_RATE))
+    levels: DataFrame
 
     @classmethod
     def exact(cls, listed: DataFrame, universe: DataFrame, universe_size: int) -> Self:
@@ -98,15 +99,53 @@ class BloomCascade:
         return self._with_levels(df).withColumn(name, members).drop("_levels")
 
     def _with_levels(self, df: DataFrame) -> DataFrame:
-        """Add ``_levels``. It must be used exactly once, so that it is inlined and never copied into rows."""
         in_order = self.levels.coalesce(1).selectExpr("sort_array(collect_list(struct(*)))")
         return df.withColumn("_levels", in_order.scalar())
 
 
+def _sieve_marks(hashed: str, words: int) -> tuple[str, str]:
+    """SQL for the word that a 64-bit hash belongs to, and for its three bits there."""
+    bits = " | ".join(f"shiftleft(1L, int({hashed} >> {shift}))" for shift in (58, 52, 46))
+    return f"pmod({hashed}, {words}L)", f"({bits})"
+
+
+@dataclass(frozen=True)
+class Sieve:
+    """A quick Bloom filter over 64-bit hashes, in which all bits of a key lie in one of the ``size`` words.
+
+    It lets every key of its table through, and about 1% of all others. Beyond six million keys it keeps its
+    size and lets more of the others through.
+    """
+
+    words: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, table: DataFrame, hashed: str) -> Self:
+        """From a stored table, and SQL for the hash of its key."""
+        size = min(table.count() // _KEYS_PER_SIEVE_WORD + 1, MAX_WORDS)
+        return cls(_packed(table.selectExpr(*_sieve_marks(hashed, size)).toDF("word", "bits"), size), size)
+
+    def where(self, df: DataFrame, hashed: str, passing: bool = True) -> DataFrame:
+        """The rows whose hash gets through, or else those whose hash does not."""
+        wanted = f"({self._passes(hashed)}) = {passing}"
+        return df.withColumn("_words", self.words.scalar()).where(wanted).drop("_words")
+
+    def sift(self, df: DataFrame, hashes: str) -> DataFrame:
+        """Reduce a column of arrays to the hashes that get through."""
+        passing = F.expr(f"filter({hashes}, _hash -> {self._passes('_hash')})")
+        return df.withColumn("_words", self.words.scalar()).withColumn(hashes, passing).drop("_words")
+
+    def _passes(self, hashed: str) -> str:
+        word, bits = _sieve_marks(hashed, self.size)
+        return f"~_words[int({word})] & {bits} = 0"
+
+
 def sparse_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> tuple[DataFrame, DataFrame]:
     """Join wide ``rows`` to a stored ``table`` that matches few of them, and shuffle little more than those few.
 
     Gives the join of the rows whose first key may be in the table, and apart from it all other rows.
     """
-    sieve = BloomCascade.covering(table, keys[0])
-    return sieve.where(rows, keys[0]).join(table, list(keys), how), sieve.where(rows, keys[0], member="false")
+    hashed = f"xxhash64({keys[0]})"
+    sieve = Sieve.of(table, hashed)
+    return sieve.where(rows, hashed).join(table, list(keys), how), sieve.where(rows, hashed, passing=False)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.llm.bloom import BloomCascade, sparse_join
+from reelyard.llm.bloom import Sieve, sparse_join
 from reelyard.llm.collisions import Resemblance, merge_linked, signatures
 from reelyard.llm.rows import TEXT_KEY, keyed_texts, whole_row
 from reelyard.llm.words import by_text_size, scramble, shingles
@@ -78,7 +78,7 @@ def _sizes_and_components(documents: DataFrame, resemblance: Resemblance, load:
         posted = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
         lengths = posted.select(F.explode("lists").alias("list")).groupBy("list").agg(F.expr("count(*) AS length"))
         shared = materialize(lengths.where("length > 1"))
-        sieved = BloomCascade.covering(shared, "list").with_members(posted, "lists", "lists")
+        sieved = Sieve.of(shared, "list").sift(posted, "lists")
         hopeful = materialize(computed_once(sieved).where(F.size("lists") >= needed))
 
     first = F.expr("min_by(struct(doc_id, version, n_shingles, lists), struct(doc_id, version)) AS first")

@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.functions.python import on_batches
-from reelyard.llm.bloom import BloomCascade, sparse_join
+from reelyard.llm.bloom import Sieve, sparse_join
 from reelyard.llm.ragged import Ragged, list_of_structs, offsets_of
 from reelyard.llm.rows import TEXT_KEY, keyed_texts, whole_row
 from reelyard.llm.windows import Passages, SourceText, compact_windows, join_intervals, stretch_sums
-from reelyard.llm.words import WHITE_SPACE, Words, by_text_size, multipliers, shingles
+from reelyard.llm.words import WHITE_SPACE, Words, by_text_size, multipliers, scramble, shingles
 from reelyard.operators.joins import lookup_join
 from reelyard.operators.sizing import spread
 from reelyard.scratch import materialize, passing_table
@@ -89,7 +89,7 @@ def _suspects(texts: DataFrame, passages: Passages) -> DataFrame:
         holders = stored.selectExpr("doc_id", "explode(windows.min_hash) AS min_hash")
         sources = materialize(_first_holders(holders, "min_hash"))
         windows = stored.selectExpr(*TEXT_KEY, "inline(windows)")
-        sieved = materialize(BloomCascade.covering(sources, "min_hash").where(windows, "min_hash"))
+        sieved = materialize(Sieve.of(sources, "min_hash").where(windows, "min_hash"))
     shared = lookup_join(sieved, sources, ["min_hash"], "inner").groupBy(*TEXT_KEY)
     gathered = shared.agg(F.expr("sort_array(collect_set(struct(function, first, last, source_id))) AS windows"))
     hopeful = gathered.where(f"size(windows) >= {passages.min_hashes} AND array_min(windows.source_id) < doc_id")
@@ -101,7 +101,7 @@ def _verified(texts: DataFrame, suspects: DataFrame, passages: Passages) -> Data
     suspected, _ = sparse_join(texts, suspects, TEXT_KEY, "inner")
     parcels = suspected.dropDuplicates(TEXT_KEY).mapInArrow(partial(_parcels, passages), _PARCELS)
     named = suspects.selectExpr("explode(array_distinct(suspects.source_id)) AS source_id")
-    wanted = BloomCascade.covering(named, "source_id").where(texts, "doc_id").dropDuplicates(TEXT_KEY)
+    wanted = Sieve.of(named, "xxhash64(source_id)").where(texts, "xxhash64(doc_id)").dropDuplicates(TEXT_KEY)
     sources = wanted.selectExpr("doc_id AS source_id", "text")
     delivered = lookup_join(parcels, sources, ["source_id"], "inner", keys_from=named)
     return delivered.mapInArrow(partial(_findings, passages), _FINDINGS)
@@ -113,7 +113,7 @@ def _windows(passages: Passages, batches: Iterator[pa.RecordBatch]) -> Iterator[
         for function, factor in enumerate(multipliers(passages.hashes)):
             hashed = tokens.values * factor
             roots, first, last = compact_windows(Ragged(hashed, tokens.offsets), passages.stretch)
-            parts.append([hashed[roots].view(np.int64), np.full_like(roots, function), first, last])
+            parts.append([scramble(hashed[roots]).view(np.int64), np.full_like(roots, function), first, last])
         min_hash, function, first, last = np.concatenate(parts, axis=1)
         text = np.searchsorted(tokens.offsets, first, side="right") - 1
         order, origin = np.argsort(text, kind="stable"), tokens.offsets[text]
