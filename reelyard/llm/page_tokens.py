@@ -1,6 +1,5 @@
 """A web page as a sequence of tags and runs of words, each of a kind that can be given a weight."""
 
-import html
 import re
 from collections import Counter
 from dataclasses import dataclass
@@ -8,6 +7,8 @@ from enum import IntEnum
 
 import numpy as np
 
+from reelyard.functions.markup import unescape
+
 
 class Kind(IntEnum):
     WORD = 0
@@ -96,7 +97,6 @@ class _Element:
     purpose: int
     start: int
     end: int = 0
-    has_end_tag: bool = False
     holds_blocks: bool = False
 
 
@@ -108,7 +108,10 @@ def read_page(markup: str, use_hints: bool = True) -> Page:
         reader.add_text(markup[position : match.start()])
         position = match.end()
         if name := match[3]:
-            (reader.close if match[2] else reader.open)(name.lower(), match[4])
+            if match[2]:
+                reader.close(name.lower())
+            else:
+                reader.open(name.lower(), match[4])
     reader.add_text(markup[position:])
     return reader.finish()
 
@@ -146,7 +149,7 @@ class _Reader:
 
     def add_text(self, text: str) -> None:
         if text:
-            text = _decoded(text)
+            text = unescape(text)
             kind = Kind.TITLE_WORD if self._depths["h1"] else Kind.LINK_WORD if self._depths["a"] else Kind.WORD
             self._tokens.append((text, kind, len(text.split())))
 
@@ -166,11 +169,11 @@ class _Reader:
             self._depths[name] += 1
         self._add_tag(name)
 
-    def close(self, name: str, attributes: str) -> None:
+    def close(self, name: str) -> None:
         if self._depths[name]:
-            element = self._end(name)
-            element.end, element.has_end_tag = element.end + 1, True
-        self._add_tag(name)
+            self._end(name)
+        else:
+            self._add_tag(name)
 
     def _add_tag(self, name: str) -> None:
         if name in _BLOCKS:
@@ -179,9 +182,10 @@ class _Reader:
             self._tokens.append(("", Kind.LINK_TAG if name == "a" else Kind.INLINE_TAG, 1))
 
     def _end(self, name: str) -> _Element:
-        """End the innermost open element of that name, and all that were left open inside it."""
+        """End the innermost open element of that name, and all that were left open inside it, each with a tag."""
         while True:
             element = self._open.pop()
+            self._add_tag(element.name)
             element.end = len(self._tokens)
             self._depths[element.name] -= 1
             self._closed.append(element)
@@ -204,13 +208,6 @@ class _Reader:
         return Page(texts, zones * len(Kind) + kinds, counts)
 
 
-def _decoded(text: str) -> str:
-    """Character references decoded once. A number too long for ``int`` is out of range in any case."""
-    if "&#" in text:
-        text = re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", text)
-    return html.unescape(text)
-
-
 def _running(kinds: np.ndarray, counts: np.ndarray, kind: Kind) -> list[int]:
     """How many of a kind there are before each token."""
     return [0, *np.cumsum(counts * (kinds == kind.value)).tolist()]
@@ -220,12 +217,10 @@ def _mark_containers(elements: list[_Element], kinds: np.ndarray) -> None:
     last_box = None
     for element in elements:
         if element.name in _CONTAINERS or (element.name == "td" and element.holds_blocks):
-            kinds[element.start] = Kind.WRAPPER_TAG if element.holds_blocks else Kind.BOX_TAG
-            if element.has_end_tag:
-                kinds[element.end - 1] = kinds[element.start]
+            kinds[element.start] = kinds[element.end - 1] = Kind.WRAPPER_TAG if element.holds_blocks else Kind.BOX_TAG
             if not element.holds_blocks:
                 is_alike = last_box and (last_box.name, last_box.attributes) == (element.name, element.attributes)
-                if is_alike and last_box.has_end_tag and element.start - last_box.end <= 1:
+                if is_alike and element.start - last_box.end <= 1:
                     kinds[[last_box.end - 1, element.start]] = Kind.TAG_BETWEEN_LIKE_BOXES
                 last_box = element
 
