@@ -3,8 +3,9 @@
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Small row groups let many tasks read back what a single task wrote.
 ROW_GROUP_BYTES = 8 << 20
 
+_passing_folder: ContextVar[str | None] = ContextVar("passing_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -46,8 +49,7 @@ def materialize(df: DataFrame) -> DataFrame:
     This cuts the lineage as a checkpoint does. Unlike a checkpoint, later steps read only the
     columns they need and the optimizer sees the true size. The table lasts until the application ends.
     """
-    spark = df.sparkSession
-    return _store(df, f"{_intermediates(spark, shared_folder(spark))}/{uuid.uuid4().hex}")
+    return _store(df, _passing_folder.get())
 
 
 @contextmanager
@@ -56,14 +58,34 @@ def passing_table(df: DataFrame) -> Iterator[DataFrame]:
 
     Whatever is derived from it must be stored inside the block.
     """
-    spark = df.sparkSession
-    with Folder(spark, _intermediates(spark, shared_folder(spark))).passing_child() as location:
-        yield _store(df, f"{location}/rows")
+    with _new_passing_folder(df.sparkSession) as folder:
+        yield _store(df, folder)
 
 
-def _store(df: DataFrame, location: str) -> DataFrame:
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give back the space of all scratch tables that this thread makes within the block, when that ends.
+
+    Yields a :func:`materialize` for the results that are to outlast the block.
+    """
+    keep = functools.partial(_store, folder=_passing_folder.get())
+    with _new_passing_folder(spark) as folder:
+        token = _passing_folder.set(folder)
+        try:
+            yield keep
+        finally:
+            _passing_folder.reset(token)
+
+
+def _new_passing_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    return Folder(spark, _intermediates(spark, shared_folder(spark))).passing_child()
+
+
+def _store(df: DataFrame, folder: str | None) -> DataFrame:
+    spark = df.sparkSession
+    location = f"{folder or _intermediates(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
     df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(location)
-    return df.sparkSession.read.schema(df.schema).parquet(location)
+    return spark.read.schema(df.schema).parquet(location)
 
 
 def materialize_if_large(df: DataFrame) -> DataFrame:

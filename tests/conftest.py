@@ -2,16 +2,22 @@ import os
 from pathlib import Path
 
 import pytest
-from hypothesis import HealthCheck, settings
+from hypothesis import HealthCheck, Phase, settings
 
 from reelyard.session import build_session
 from reelyard.sinks.warehouse import Warehouse
 from tests.support.awkward import awkward_tables
 from tests.support.frames import CLUSTER_LIKE, session_settings, write_tables
 
-# Every example is a Spark job over a batch of values, so a few are enough.
+# Every example is a Spark job over a batch of values, so a few are enough, and shrinking one takes minutes.
 settings.register_profile(
-    "spark", max_examples=8, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
+    "spark",
+    max_examples=8,
+    deadline=None,
+    derandomize=True,
+    database=None,
+    phases=[Phase.explicit, Phase.generate],
+    suppress_health_check=list(HealthCheck),
 )
 settings.load_profile("spark")
 

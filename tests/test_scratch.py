@@ -3,7 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from reelyard.filesystem import Folder
-from reelyard.scratch import SHARED_FOLDER_SETTING, materialize, passing_table, shared_folder
+from reelyard.scratch import SHARED_FOLDER_SETTING, materialize, passing_table, passing_tables, shared_folder
 from reelyard.sinks.database import embedded_database
 
 
@@ -28,3 +28,10 @@ def test_a_passing_table_gives_back_its_own_space_only(spark):
         files, derived = table.inputFiles(), materialize(table.where("id > 2"))
     assert files and not any(Folder(spark, file).exists() for file in files)
     assert derived.count() == 2
+
+
+def test_of_a_block_of_passing_tables_only_the_kept_ones_last(spark):
+    with passing_tables(spark) as keep:
+        step = materialize(spark.range(5))
+        files, result = step.inputFiles(), keep(step.where("id > 2"))
+    assert not any(Folder(spark, file).exists() for file in files) and result.count() == 2
