@@ -27,7 +27,7 @@ from reelyard.operators.graph import connected_components
 from reelyard.operators.joins import lookup_join
 from reelyard.operators.ranking import earliest
 from reelyard.operators.sizing import spread
-from reelyard.scratch import materialize, materialize_counting, passing_table
+from reelyard.scratch import materialize, materialize_counting, passing_table, passing_tables
 
 SHINGLES_PER_TASK = 1 << 19
 
@@ -72,23 +72,33 @@ def drop_near_duplicates(documents: DataFrame, resemblance: Resemblance = Resemb
 
 def _sizes_and_components(documents: DataFrame, resemblance: Resemblance, load: int) -> tuple[DataFrame, DataFrame]:
     """The ``n_shingles`` of every row, and the ``component`` of each ``doc_id`` that has a link."""
-    texts, needed = keyed_texts(documents), resemblance.min_collisions()
-    with passing_table(spread(texts).mapInArrow(partial(_sketch, resemblance), _SKETCH)) as sketches:
-        sizes = materialize(sketches.select("doc_id", "n_shingles"))
-        posted = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-        lengths = posted.select(F.explode("lists").alias("list")).groupBy("list").agg(F.expr("count(*) AS length"))
-        shared = materialize(lengths.where("length > 1"))
-        sieved = Sieve.of(shared, "list").sift(posted, "lists")
-        hopeful = materialize(computed_once(sieved).where(F.size("lists") >= needed))
+    texts = keyed_texts(documents)
+    with passing_tables(documents.sparkSession) as keep:
+        with passing_table(spread(texts).mapInArrow(partial(_sketch, resemblance), _SKETCH)) as sketches:
+            sizes = keep(sketches.select("doc_id", "n_shingles"))
+            hopeful, shared = _shared_lists(sketches, resemblance.min_collisions())
+        labels = keep(_labels(hopeful, shared, texts, resemblance, load))
+    return sizes, connected_components(labels.toDF("a", "b")).toDF("doc_id", "component")
+
+
+def _shared_lists(sketches: DataFrame, needed: int) -> tuple[DataFrame, DataFrame]:
+    """The sketches that may share ``needed`` lists, with only those, and the ``length`` of every shared ``list``."""
+    posted = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
+    lengths = posted.select(F.explode("lists").alias("list")).groupBy("list").agg(F.expr("count(*) AS length"))
+    shared = materialize(lengths.where("length > 1"))
+    sieved = Sieve.of(shared, "list").sift(posted, "lists")
+    return materialize(computed_once(sieved).where(F.size("lists") >= needed)), shared
 
+
+def _labels(hopeful: DataFrame, shared: DataFrame, texts: DataFrame, resemblance: Resemblance, load: int) -> DataFrame:
+    """Rows of ``doc_id`` and ``label`` that connect the same documents as all links do."""
     first = F.expr("min_by(struct(doc_id, version, n_shingles, lists), struct(doc_id, version)) AS first")
     sets = materialize(hopeful.groupBy(*_SET_KEY).agg(first, F.expr("count(*) AS copies")))
     originals = sets.where("copies > 1").selectExpr(*_SET_KEY, "first.doc_id AS label")
     copies = lookup_join(hopeful.select(*_SET_KEY, "doc_id"), originals, _SET_KEY, "inner")
 
-    members = materialize(_neighbourhoods(sets.select("first.*"), shared, resemblance.coordinates, needed))
-    labels = _label_neighbourhoods(members, texts, resemblance, load).union(copies.select("doc_id", "label"))
-    return sizes, connected_components(labels.toDF("a", "b")).toDF("doc_id", "component")
+    members = _neighbourhoods(sets.select("first.*"), shared, resemblance.coordinates, resemblance.min_collisions())
+    return _label_neighbourhoods(materialize(members), texts, resemblance, load).union(copies.select("doc_id", "label"))
 
 
 def _sketch(resemblance: Resemblance, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -24,7 +24,7 @@ from reelyard.llm.windows import Passages, SourceText, compact_windows, join_int
 from reelyard.llm.words import WHITE_SPACE, Words, by_text_size, multipliers, scramble, shingles
 from reelyard.operators.joins import lookup_join
 from reelyard.operators.sizing import spread
-from reelyard.scratch import materialize, passing_table
+from reelyard.scratch import materialize, passing_table, passing_tables
 
 RESULT_COLUMNS = ("removed_spans", "n_removed_words")
 
@@ -49,7 +49,8 @@ def remove_repeated_passages(documents: DataFrame, passages: Passages = Passages
     count against each other, and rows without an id take no part. Columns named like the added ones are
     replaced, and an empty table stays empty.
     """
-    spans = _repeated_spans(keyed_texts(documents).where("doc_id IS NOT NULL"), passages)
+    with passing_tables(documents.sparkSession) as keep:
+        spans = keep(_repeated_spans(keyed_texts(documents).where("doc_id IS NOT NULL"), passages))
     rows = keyed_texts(documents, whole_row(documents, RESULT_COLUMNS)).drop("text")
     marked, others = sparse_join(rows, spans, TEXT_KEY, "left")
 
@@ -74,7 +75,7 @@ def _repeated_spans(texts: DataFrame, passages: Passages) -> DataFrame:
     span = "struct(start, end, source_id) AS span"
     confirmed = findings.where("verified").withColumnRenamed("evidence", "source_id").selectExpr(*TEXT_KEY, span)
     spans = confirmed.union(twins.where("source_id < doc_id").selectExpr(*TEXT_KEY, span))
-    return materialize(spans.groupBy(*TEXT_KEY).agg(F.expr("sort_array(collect_set(span)) AS spans")))
+    return spans.groupBy(*TEXT_KEY).agg(F.expr("sort_array(collect_set(span)) AS spans"))
 
 
 def _first_holders(rows: DataFrame, key: str) -> DataFrame:
