@@ -13,6 +13,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelyard.operators.frames import computed_once
 from reelyard.scratch import materialize, materialize_counting
 
 # No filter has more 64-bit words than this, which makes 16 MB.
@@ -96,7 +97,8 @@ class BloomCascade:
     def with_members(self, df: DataFrame, name: str, keys: str) -> DataFrame:
         """Add those elements of the array ``keys`` that are members."""
         members = F.expr(f"filter({keys}, _key -> {_is_member('_key')})")
-        return self._with_levels(df).withColumn(name, members).drop("_levels")
+        # Merged with a projection below it that cannot be inlined, the subquery would not be inlined either.
+        return self._with_levels(computed_once(df)).withColumn(name, members).drop("_levels")
 
     def _with_levels(self, df: DataFrame) -> DataFrame:
         in_order = self.levels.coalesce(1).selectExpr("sort_array(collect_list(struct(*)))")
@@ -132,7 +134,7 @@ class Sieve:
         return df.withColumn("_words", self.words.scalar()).where(wanted).drop("_words")
 
     def sift(self, df: DataFrame, hashes: str) -> DataFrame:
-        """Reduce a column of arrays to the hashes that get through."""
+        """Reduce an array column of a stored table to the hashes that get through."""
         passing = F.expr(f"filter({hashes}, _hash -> {self._passes('_hash')})")
         return df.withColumn("_words", self.words.scalar()).withColumn(hashes, passing).drop("_words")
 
