@@ -45,10 +45,16 @@ class Folder:
         finally:
             self._fs.delete(child, True)
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest file name that matches a glob pattern, if any does."""
-        matches = self._fs.globStatus(self._path(self._root, pattern))
-        return matches[-1].getPath().getName() if matches else None
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._path(self._root, name))
+
+    def move_below(self, parent: str, name: str) -> None:
+        """Move ``name``, if it exists, to ``parent/name``. Nothing is overwritten."""
+        source, target = self._path(self._root, name), self._path(self._root, f"{parent}/{name}")
+        if self._fs.exists(source):
+            self._fs.mkdirs(target.getParent())
+            if self._fs.exists(target) or not self._fs.rename(source, target):
+                raise OSError(f"{source.toString()} could not be moved")
 
     def find(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern, relative to this folder."""

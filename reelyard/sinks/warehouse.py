@@ -14,8 +14,9 @@ deleted here; :meth:`Warehouse.unused_folders` tells a retention job what it may
 import json
 import threading
 import uuid
+from bisect import bisect_left
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -26,23 +27,38 @@ from reelyard.scratch import ROW_GROUP_BYTES, new_location
 from reelyard.session import concurrently
 
 _COMMIT_LOCK = threading.Lock()
-_VERSION_FOLDERS = "*/*/" + "[0-9a-f]" * 32
+_VERSION_FOLDERS = "{*,*/*}/" + "[0-9a-f]" * 32
 
 
 @dataclass(frozen=True)
 class TableVersion:
-    """The stored files of a table, the rows in them, and the run that wrote them."""
+    """The stored files of a table, the rows in them, and the run that wrote them.
+
+    ``companions`` are other stored data that belong to this version, and are superseded with it.
+    """
 
     folders: list[str]
     schema: dict
     rows: int
     run_id: str | None = None
+    companions: Mapping[str, "TableVersion"] = field(default_factory=dict)
 
     def extended_by(self, later: "TableVersion") -> "TableVersion":
         """A version with the rows of both, for which nothing is rewritten."""
         return TableVersion(self.folders + later.folders, later.schema, self.rows + later.rows, later.run_id)
 
 
+def _versions(state: Mapping[str, dict]) -> dict[str, TableVersion]:
+    return {
+        name: TableVersion(**version | {"companions": _versions(version.get("companions", {}))})
+        for name, version in state.items()
+    }
+
+
+def _commit_name(number: int) -> str:
+    return f"{number:012d}.json"
+
+
 class Namespace:
     """A group of tables that change together.
 
@@ -54,6 +70,7 @@ class Namespace:
         self.warehouse = warehouse
         self.name = name
         self._commits = Folder(warehouse.spark, f"{warehouse.root}/{name}/_commits")
+        self._last_seen = 0
 
     def create(self) -> None:
         """Create the namespace if it is missing."""
@@ -63,11 +80,15 @@ class Namespace:
         """The current version of every table, all as of one commit."""
         return self._last_commit()[1]
 
-    def read(self, table: str) -> DataFrame:
+    def require(self, *names: str) -> dict[str, TableVersion]:
+        """The current versions of these tables, all as of one commit. Fails if one is missing."""
         tables = self.tables()
-        if table not in tables:
-            raise LookupError(f"There is no table {self.name}.{table} in {self.warehouse.root}")
-        return self.warehouse.scan(tables[table])
+        if missing := [f"{self.name}.{table}" for table in names if table not in tables]:
+            raise LookupError(f"There is no table {' or '.join(missing)} in {self.warehouse.root}")
+        return {table: tables[table] for table in names}
+
+    def read(self, table: str) -> DataFrame:
+        return self.warehouse.scan(self.require(table)[table])
 
     def read_all(self) -> dict[str, DataFrame]:
         """Every table, all as of one commit."""
@@ -92,7 +113,7 @@ class Namespace:
             while True:
                 number, tables = self._last_commit()
                 state = {table: asdict(version) for table, version in (tables | dict(versions)).items()}
-                if self._commits.write_new(f"{number + 1:012d}.json", json.dumps(state)):
+                if self._commits.write_new(_commit_name(number + 1), json.dumps(state)):
                     return
 
     def replace(self, frames: Mapping[str, DataFrame]) -> None:
@@ -100,11 +121,17 @@ class Namespace:
         self.commit(self.draft_all(frames))
 
     def _last_commit(self) -> tuple[int, dict[str, TableVersion]]:
-        name = self._commits.last_name("*.json")
-        if name is None:
-            return 0, {}
-        state = json.loads(self._commits.read_text(name))
-        return int(name.removesuffix(".json")), {table: TableVersion(**version) for table, version in state.items()}
+        """Commits are numbered without gaps, so the last is found by doubling and halving, with no listing."""
+
+        def is_missing(number: int) -> bool:
+            return not self._commits.has(_commit_name(number))
+
+        number, step = self._last_seen, 1
+        while not is_missing(number + step):
+            number, step = number + step, 2 * step
+        number += bisect_left(range(number + 1, number + step), True, key=is_missing)
+        self._last_seen = number
+        return number, _versions(json.loads(self._commits.read_text(_commit_name(number)))) if number else {}
 
 
 class Warehouse:
@@ -140,6 +167,7 @@ class Warehouse:
     def unused_folders(self) -> list[str]:
         """The table versions that are not current: superseded, abandoned, or still being written by a running job."""
         versions = [version for namespace in self.namespaces for version in namespace.tables().values()]
+        versions += [companion for version in versions for companion in version.companions.values()]
         current = {folder for version in versions for folder in version.folders}
         stored = Folder(self.spark, self.root).find(_VERSION_FOLDERS)
         return [f"{self.root}/{folder}" for folder in stored if folder not in current]

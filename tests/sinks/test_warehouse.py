@@ -6,7 +6,7 @@ from reelyard.filesystem import Folder
 from reelyard.scratch import materialize
 from reelyard.session import concurrently
 from reelyard.sinks.keyed import KeyedTable
-from reelyard.sinks.warehouse import Warehouse
+from reelyard.sinks.warehouse import TableVersion, Warehouse
 from tests.support.frames import bag
 
 
@@ -55,6 +55,15 @@ def test_the_command_line_tells_current_tables_from_unused_folders(spark, wareho
     assert set(capsys.readouterr().out.splitlines()) == unused
 
 
+def test_the_last_of_many_commits_is_found_in_few_looks(spark, warehouse, monkeypatch):
+    for rows in range(70):
+        warehouse.live.commit({"a": TableVersion([], {}, rows)})
+        assert Warehouse(spark, warehouse.root).live.tables()["a"].rows == rows
+    looks = []
+    monkeypatch.setattr(Folder, "has", lambda folder, name, has=Folder.has: looks.append(name) or has(folder, name))
+    assert Warehouse(spark, warehouse.root).live.tables()["a"].rows == 69 and len(looks) <= 14
+
+
 def test_a_commit_file_is_never_overwritten(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     assert folder.write_new("1.json", "first") and not folder.write_new("1.json", "second")
