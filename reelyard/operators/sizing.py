@@ -47,6 +47,11 @@ def fixed_partitions(df: DataFrame) -> int:
     return min(shuffle_partitions(df.sparkSession), max(cores, estimated_bytes(df) // _WORTH_SPREADING_BYTES))
 
 
+def tasks_for(spark: SparkSession, size_bytes: int) -> int:
+    """How many tasks should share that many bytes of files: one for each split, and at least one for each core."""
+    return max(spark.sparkContext.defaultParallelism, size_bytes // setting_in_bytes(spark, _SPLIT_SIZE))
+
+
 def spread(df: DataFrame, uneven_files: bool = False) -> DataFrame:
     """Share out the rows of an input whose scan would leave cores idle, ahead of costly work on each row.
 

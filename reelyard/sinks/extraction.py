@@ -10,19 +10,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from reelyard.filesystem import task_filesystem
-from reelyard.sources.archives import Member, MemberFormat, chunks, scan_archives
+from reelyard.sources.archives import Member, MemberFormat, chunks, scan_archives, storage_access
 
 _MAX_NAME_CHARACTERS = 100
 
 
 def extract_members(files: DataFrame, output_uri: str) -> DataFrame:
-    """Write every member of the landing ``files`` below ``output_uri`` when the result is computed.
+    """Write every member of the landing ``files`` below ``output_uri``.
 
     Gives each member's ``stored_as``, ``size_bytes`` and ``sha256``, with the notices of the scan.
     A task that runs twice writes the same files again.
     """
     fields = (("stored_as", pa.string()), ("size_bytes", pa.int64()), ("sha256", pa.string()))
-    return scan_archives(files, MemberFormat(lambda name: True, partial(_write_member, output_uri), fields))
+    write = partial(_write_member, output_uri)
+    return scan_archives(files, MemberFormat(lambda name: True, write, fields, has_effects=True))
 
 
 def stored_name(file_path: str, member_name: str) -> str:
@@ -38,13 +39,14 @@ def stored_name(file_path: str, member_name: str) -> str:
 
 def _write_member(output_uri: str, member: Member) -> Iterator[tuple[str, int, str]]:
     name = stored_name(member.file_path, member.name)
-    filesystem, root = task_filesystem(output_uri)
-    folder = f"{root}/{name.partition('/')[0]}"
-    filesystem.create_dir(folder)
-    draft, size, digest = f"{folder}/.{uuid.uuid4().hex}", 0, hashlib.sha256()
-    with filesystem.open_output_stream(draft, compression=None) as stream:
-        for chunk in chunks(member):
-            size += stream.write(chunk)
-            digest.update(chunk)
-    filesystem.move(draft, f"{root}/{name}")
+    with storage_access():
+        filesystem, root = task_filesystem(output_uri)
+        folder = f"{root}/{name.partition('/')[0]}"
+        draft, size, digest = f"{folder}/.{uuid.uuid4().hex}", 0, hashlib.sha256()
+        filesystem.create_dir(folder)
+        with filesystem.open_output_stream(draft, compression=None) as stream:
+            for chunk in chunks(member):
+                size += stream.write(chunk)
+                digest.update(chunk)
+        filesystem.move(draft, f"{root}/{name}")
     yield f"{output_uri}/{name}", size, digest.hexdigest()

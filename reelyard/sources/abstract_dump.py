@@ -1,76 +1,150 @@
 """The encyclopedia's XML abstract dumps inside delivered archives.
 
-Spark's XML source cannot look into a zip file, and it keeps the documents ahead of a syntax
-error. Here each dump is streamed through a parser that holds only a few documents at a time.
+Spark's XML source cannot look into a zip file, and it keeps the documents ahead of a syntax error.
+Here the task that unpacks a dump only cuts it into parts, between ``doc`` elements. It closes the open
+elements at each cut and reopens them after the prolog, so the dump is well-formed exactly if all its
+parts are. The stored parts are then parsed by as many tasks as the cluster has.
 """
 
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
-from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser
+import codecs
+import re
+from collections.abc import Iterator
+from itertools import chain
+from xml.etree.ElementTree import ParseError, fromstring
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelyard.functions.text import DUMP_TITLE_PREFIX, without_prefix
-from reelyard.sources.archives import Member, MemberFormat, UnreadableMember, chunks, scan_archives
+from reelyard.operators.sizing import spread
+from reelyard.sources.archives import (
+    NOTICE_COLUMNS,
+    Member,
+    MemberFormat,
+    UnreadableMember,
+    chunks,
+    scan_archives,
+    without_retracted,
+)
 
 DUMP_NAME_ENDING = "abstract.xml"
 DOCUMENT_COLUMNS = ("title", "url", "abstract")
 
+PART_BYTES = 256 << 10
 
-def dump_documents(files: DataFrame, title_prefix: str = DUMP_TITLE_PREFIX) -> DataFrame:
-    """One row per ``doc`` element of every dump among the landing ``files``, with the notices of the scan.
+_PARSED = pa.schema(dict.fromkeys(NOTICE_COLUMNS + DOCUMENT_COLUMNS, pa.string()) | {"retracts": pa.list_(pa.string())})
 
-    Texts are trimmed, empty ones are null, and titles lose the encyclopedia's prefix.
-    """
-    fields = tuple((column, pa.string()) for column in DOCUMENT_COLUMNS)
-    scanned = scan_archives(files, MemberFormat(_is_dump, _documents, fields, check=_check_syntax))
-    trimmed = {column: F.expr(rf"nullif(btrim({column}, ' \t\r\n'), '')") for column in DOCUMENT_COLUMNS}
-    return scanned.withColumns(trimmed).withColumn("title", without_prefix("title", title_prefix))
+_QUOTED = rb"""\"[^"]*+"|'[^']*+'"""
+_COMMENT_OR_INSTRUCTION = rb"<!--.*?-->|<\?.*?\?>"
+_DOCTYPE = rb"""<!DOCTYPE(?:[^>"'[]|%b|\[(?:%b|%b|(?!<!--|<\?)[^]"'])*+\])*+>""" % (
+    _QUOTED,
+    _COMMENT_OR_INSTRUCTION,
+    _QUOTED,
+)
+# A whole run of documents that hold nothing but tags and text is one token, which keeps the cutting fast.
+_TOKEN = re.compile(
+    rb"(?:<doc>[^<]*+(?:<(?![!?]|/?doc[\s/>])[^<]*+)*+</doc>\s*+)++|[^<]++|<!\[CDATA\[.*?\]\]>|%b|%b"
+    rb"""|<(?P<end>/?)(?P<name>[^\s/<>!?]++)(?:[^<>"']++|%b)*+>""" % (_COMMENT_OR_INSTRUCTION, _DOCTYPE, _QUOTED),
+    re.DOTALL,
+)
+_UNFINISHED_TOKEN = re.compile(rb"<(?:!--|!\[CDATA\[|!DOCTYPE|\?|[^<]*+\Z)")
 
+# How a document in UTF-16 starts.
+_WIDE_ENCODINGS = {b"\xff\xfe": "utf-16", b"\xfe\xff": "utf-16", b"<\0": "utf-16-le", b"\0<": "utf-16-be"}
+_DECLARED_ENCODING = re.compile(rb"\A(<\?xml[^>]*?)\sencoding\s*=\s*(?:%b)" % _QUOTED)
 
-def _is_dump(name: str) -> bool:
-    return name.endswith(DUMP_NAME_ENDING)
 
+def dump_files() -> MemberFormat:
+    """Reads a dump as parts that are XML documents of their own."""
+    return MemberFormat(_is_dump, _parts, (("xml", pa.binary()),))
 
-@contextmanager
-def _parsing(target: object) -> Iterator[XMLParser]:
-    """A parser that must have been fed one whole, well-formed document by the end of the block."""
-    parser = XMLParser(target=target)
-    try:
-        yield parser
-        parser.close()
-    except (ParseError, LookupError, ValueError) as error:
-        raise UnreadableMember(f"The XML cannot be read: {error}") from None
 
+def dump_documents(files: DataFrame, title_prefix: str = DUMP_TITLE_PREFIX) -> DataFrame:
+    """One row per ``doc`` element of every dump among the landing ``files``, with the notices of the scan."""
+    return parse_parts(scan_archives(files, dump_files()), title_prefix)
 
-def _check_syntax(member: Member) -> None:
-    with _parsing(target=object()) as parser:
-        for chunk in chunks(member):
-            parser.feed(chunk)
 
+def parse_parts(scanned: DataFrame, title_prefix: str = DUMP_TITLE_PREFIX) -> DataFrame:
+    """Replace the parts of a scan by their documents, or all parts of a malformed dump by one notice.
+
+    Texts are trimmed, empty ones are null, and titles lose the encyclopedia's prefix.
+    """
+    parts = scanned.where("xml IS NOT NULL OR notice IS NOT NULL").select(*NOTICE_COLUMNS, "xml")
+    parsed = without_retracted(spread(parts, uneven_files=True).mapInArrow(_parse, from_arrow_schema(_PARSED)))
+    trimmed = {column: F.expr(rf"nullif(btrim({column}, ' \t\r\n'), '')") for column in DOCUMENT_COLUMNS}
+    return parsed.withColumns(trimmed).withColumn("title", without_prefix("title", title_prefix))
 
-def _documents(member: Member) -> Iterator[tuple]:
-    builder = TreeBuilder()
-    tree = builder.start("dump", {})
-    with _parsing(builder) as parser:
-        for chunk in chunks(member):
-            parser.feed(chunk)
-            yield from _document_values(_detach_finished(tree))
-    yield from _document_values([tree])
 
+def _is_dump(name: str) -> bool:
+    return name.endswith(DUMP_NAME_ENDING)
 
-def _detach_finished(element: Element) -> Iterator[Element]:
-    """Take out of a growing tree what the parser is done with: at each level above a document, all but the last."""
-    while len(element) and element.tag != "doc":
-        yield from element[:-1]
-        del element[:-1]
-        element = element[-1]
 
+def _narrow_chunks(member: Member) -> Iterator[bytes]:
+    """The member in an encoding whose markup is ASCII: its own, or UTF-8 in place of UTF-16."""
+    rest = chunks(member)
+    first = next(rest, b"")
+    if encoding := _WIDE_ENCODINGS.get(first[:2]):
+        rest = map(str.encode, codecs.iterdecode(chain([first], rest), encoding))
+        first = _DECLARED_ENCODING.sub(rb"\1", next(rest, b""))
+    return chain([first], rest)
 
-def _document_values(parts: Iterable[Element]) -> Iterator[tuple]:
-    for part in parts:
-        for document in part.iter("doc"):
-            children = map(document.find, DOCUMENT_COLUMNS)
-            yield tuple(None if child is None else "".join(child.itertext()) for child in children)
+
+def _tokens(member: Member) -> Iterator[re.Match]:
+    pending, held, size = b"", [], 0
+    try:
+        for chunk in chain(_narrow_chunks(member), [b""]):
+            held.append(chunk)
+            size += len(chunk)
+            # Waiting for as much again keeps the rescans of one very long token linear.
+            if chunk and size < len(pending):
+                continue
+            text, position = b"".join([pending, *held]), 0
+            while token := _TOKEN.match(text, position):
+                position = token.end()
+                yield token
+            pending, held, size = text[position:], [], 0
+            if pending and not (chunk and _UNFINISHED_TOKEN.match(pending)):
+                raise UnreadableMember(f"The XML cannot be read at {pending[:40]!r}")
+    except UnicodeError:
+        raise UnreadableMember("The XML is not the UTF-16 that it starts as") from None
+
+
+def _parts(member: Member) -> Iterator[tuple[bytes]]:
+    prolog, open_tags, open_names, held, size = None, [], [], [], 0
+    for token in _tokens(member):
+        text, name = token[0], token["name"]
+        if name and prolog is None:
+            prolog = b"".join(held)
+        held.append(text)
+        size += len(text)
+        if token["end"]:
+            if open_names[-1:] != [name]:
+                raise UnreadableMember(f"The XML ends an element that is not open: {text[:40]!r}")
+            del open_tags[-1], open_names[-1]
+        elif name and not text.endswith(b"/>"):
+            open_tags.append(text)
+            open_names.append(name)
+        if size >= PART_BYTES and open_names and b"doc" not in open_names:
+            yield (b"".join([*held, *(b"</%b>" % name for name in reversed(open_names))]),)
+            held, size = [prolog, *open_tags], 0
+    yield (b"".join(held),)
+
+
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_pylist(batch.filter(batch["xml"].is_null()).to_pylist(), _PARSED)
+        for part in batch.filter(batch["xml"].is_valid()).to_pylist():
+            yield pa.RecordBatch.from_pylist([part | row for row in _documents(part)], _PARSED)
+
+
+def _documents(part: dict) -> Iterator[dict]:
+    try:
+        tree = fromstring(part["xml"])
+    except (ParseError, LookupError, ValueError) as error:
+        yield {"notice": "unreadable", "detail": f"The XML cannot be read: {error}", "retracts": [part["member_name"]]}
+        return
+    for document in tree.iter("doc"):
+        children = zip(DOCUMENT_COLUMNS, map(document.find, DOCUMENT_COLUMNS))
+        yield {column: "".join(child.itertext()) for column, child in children if child is not None}
