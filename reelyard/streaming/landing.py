@@ -1,45 +1,69 @@
 """Staging movie records as their archives arrive."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from reelyard.operators.sizing import spread
 from reelyard.plans.staging import clean_records
-from reelyard.schemas import STAGED_COLUMNS, STAGED_SCHEMA
-from reelyard.sinks.warehouse import Warehouse
-from reelyard.sources.archives import NOTICE_COLUMNS
+from reelyard.schemas import STAGED_SCHEMA
+from reelyard.sinks.warehouse import Namespace, TableVersion, Warehouse
+from reelyard.sources.archives import NOTICE_COLUMNS, notices
 from reelyard.sources.movie_csv import record_blocks, split_blocks
-from reelyard.streaming.runner import resumable
-
-_TABLE = "landed_movies"
-_TEXT_COLUMNS = ", ".join(f"{name} string" for name in (*NOTICE_COLUMNS, "kind"))
-_SCHEMA = f"arrived_at timestamp_ntz, {STAGED_SCHEMA}, {_TEXT_COLUMNS}"
+from reelyard.streaming.runner import apply_batches
 
+RECORDS_TABLE, NOTICES_TABLE = "landed_movies", "landing_notices"
 
-def _location(warehouse: Warehouse) -> str:
-    return f"{warehouse.root}/{warehouse.loading.name}/{_TABLE}"
+_SCHEMAS = {
+    RECORDS_TABLE: f"file_path string, arrived_at timestamp_ntz, {STAGED_SCHEMA}",
+    NOTICES_TABLE: ", ".join(f"{name} string" for name in NOTICE_COLUMNS),
+}
 
 
-def ingest_landing(files: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def ingest_landing(
+    files: DataFrame, warehouse: Warehouse, every: str | None = None, merge_every: int = 32
+) -> StreamingQuery:
     """Append the cleaned records of a stream of landing files to ``loading.landed_movies``, each file exactly once.
 
-    Records and notices are two partitions of one file sink, so they are committed together.
+    A batch's records and its ``loading.landing_notices`` are committed together under the batch's number, by which
+    a repeated batch is recognized. Each ``merge_every`` folders of one generation are merged into one of the next.
     """
-    blocks = record_blocks(files).repartition("file_path", "block")
-    staged = clean_records(split_blocks(blocks), *NOTICE_COLUMNS, "arrived_at")
-    kinds = staged.withColumn("kind", F.expr("if(notice IS NULL, 'record', 'notice')"))
-    return resumable(kinds, warehouse, _TABLE, every).partitionBy("kind").start(_location(warehouse), "parquet")
+    loading = warehouse.loading
+    if RECORDS_TABLE not in loading.tables():
+        schemas = {table: StructType.fromDDL(columns).jsonValue() for table, columns in _SCHEMAS.items()}
+        loading.commit({table: TableVersion([], schema, 0) for table, schema in schemas.items()})
+
+    def append(batch: DataFrame, number: int) -> None:
+        stored, mark = loading.require(*_SCHEMAS), f"batch-{number}"
+        if stored[RECORDS_TABLE].run_id == mark:
+            return
+        scanned = record_blocks(batch)
+        records = split_blocks(spread(scanned.where("notice IS NULL"), uneven_files=True))
+        added = {RECORDS_TABLE: clean_records(records, "file_path", "arrived_at"), NOTICES_TABLE: notices(scanned)}
+        for table, version in loading.draft_all(added).items():
+            merged = _merged(loading, table, stored[table].extended_by(version), number + 1, merge_every)
+            stored[table] = replace(merged, run_id=mark)
+        loading.commit(stored)
+
+    return apply_batches(files, append, warehouse, RECORDS_TABLE, every)
 
 
-def _landed(warehouse: Warehouse, kind: str) -> DataFrame:
-    return warehouse.spark.read.schema(_SCHEMA).parquet(_location(warehouse)).where(f"kind = '{kind}'")
+def _merged(namespace: Namespace, table: str, version: TableVersion, batches: int, merge_every: int) -> TableVersion:
+    """Merge the newest folders as a counter carries, so that their number grows with the logarithm of the batches."""
+    while batches % merge_every == 0:
+        older, newest = version.folders[:-merge_every], version.folders[-merge_every:]
+        together = namespace.draft(table, namespace.warehouse.scan(replace(version, folders=newest)))
+        version, batches = replace(version, folders=older + together.folders), batches // merge_every
+    return version
 
 
 def landed_movies(warehouse: Warehouse) -> DataFrame:
     """The records staged so far, with the file that each came in."""
-    return _landed(warehouse, "record").select("file_path", "arrived_at", *STAGED_COLUMNS)
+    return warehouse.loading.read(RECORDS_TABLE)
 
 
 def landing_notices(warehouse: Warehouse) -> DataFrame:
     """The files and members that gave no records so far, and why."""
-    return _landed(warehouse, "notice").select(*NOTICE_COLUMNS)
+    return warehouse.loading.read(NOTICES_TABLE)

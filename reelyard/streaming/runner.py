@@ -1,36 +1,58 @@
 """Starting streams whose progress is kept beside the tables that they write."""
 
+import threading
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
+from reelyard.scratch import passing_tables
 from reelyard.sinks.warehouse import Warehouse
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 
-def resumable(stream: DataFrame, warehouse: Warehouse, name: str, every: str | None) -> DataStreamWriter:
-    """A writer that runs ``every`` interval, such as ``'1 minute'``, or else until it has caught up."""
-    writer = stream.writeStream.option("checkpointLocation", f"{warehouse.root}/progress/{name}")
-    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_START_LOCK = threading.Lock()
 
 
-def without_repeats(stream: DataFrame, key: str) -> DataFrame:
-    """Pass on each value of the integer ``key`` once, for rows that are copies if they share it.
+def apply_batches(
+    stream: DataFrame, apply: Callable[[DataFrame, int], None], warehouse: Warehouse, name: str, every: str | None
+) -> StreamingQuery:
+    """Pass the new or changed rows of each batch to ``apply``, with the batch's number. The last may come twice.
 
-    Streaming deduplication shuffles every row, so tasks first thin out their own copies.
+    The stream runs ``every`` interval, such as ``'1 minute'``, or else until it has caught up.
     """
 
-    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (batch.take(np.unique(batch[key], return_index=True)[1]) for batch in batches)
+    def apply_and_tidy(batch: DataFrame, number: int) -> None:
+        with passing_tables(warehouse.spark):
+            apply(batch, number)
 
-    return stream.mapInArrow(first_copies, stream.schema).dropDuplicates([key])
+    writer = stream.writeStream.option("checkpointLocation", f"{warehouse.root}/progress/{name}")
+    timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    with _state_off_the_heap(stream.sparkSession):
+        return timed.outputMode("update").foreachBatch(apply_and_tidy).start()
 
 
 def apply_updates(
     stream: DataFrame, apply: Callable[[DataFrame], None], warehouse: Warehouse, name: str, every: str | None
 ) -> StreamingQuery:
-    """Pass the new or changed rows of each batch to ``apply``, which must tolerate getting a batch twice."""
-    writer = resumable(stream, warehouse, name, every).outputMode("update")
-    return writer.foreachBatch(lambda batch, _: apply(batch)).start()
+    """Like :func:`apply_batches`, for an ``apply`` to which getting a batch twice makes no difference."""
+    return apply_batches(stream, lambda batch, _: apply(batch), warehouse, name, every)
+
+
+@contextmanager
+def _state_off_the_heap(spark: SparkSession) -> Iterator[None]:
+    """Choose RocksDB while a stream starts and copies the settings, unless the session names a state store itself.
+
+    The streams remember every id they have seen, which must not have to fit the heap.
+    """
+    with _START_LOCK:
+        if spark.conf.get(STATE_STORE_SETTING, None):
+            yield
+            return
+        spark.conf.set(STATE_STORE_SETTING, _ROCKS_DB)
+        try:
+            yield
+        finally:
+            spark.conf.unset(STATE_STORE_SETTING)

@@ -4,11 +4,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelyard.sinks.keyed import KeyedTable
+from reelyard.sinks.warehouse import Namespace
 from reelyard.sources.landing import stream_landing
 from reelyard.sources.tables import read_table, stream_table
 from reelyard.streaming import queries
+from reelyard.streaming.fetches import track_fetch_health
 from reelyard.streaming.landing import ingest_landing, landed_movies, landing_notices
 from reelyard.streaming.ranking import TopList
+from reelyard.streaming.runner import STATE_STORE_SETTING
 from tests.support.awkward import as_csv, awkward_tables
 from tests.support.frames import add_rows, bag, gzipped, stated_rows, write_tables
 
@@ -64,7 +67,8 @@ def test_files_in_a_landing_tree_are_staged_once(spark, warehouse, tmp_path):
     (tmp_path / "landing").mkdir()
 
     def catch_up():
-        ingest_landing(stream_landing(spark, str(tmp_path / "landing")), warehouse).awaitTermination()
+        files = stream_landing(spark, str(tmp_path / "landing"), inline_bytes=2)
+        ingest_landing(files, warehouse, merge_every=2).awaitTermination()
         return bag(landed_movies(warehouse).select("file_path", "id"))
 
     assert not catch_up()
@@ -76,3 +80,24 @@ def test_files_in_a_landing_tree_are_staged_once(spark, warehouse, tmp_path):
     assert staged == bag([("a/movies_metadata.csv.gz", 0), ("b/movies_metadata.csv.gz", 1)])
     notices = landing_notices(warehouse).select("file_path", "notice")
     assert bag(notices) == bag([("a/cut.zip", "unreadable"), ("b/cut.zip", "unreadable")])
+    listed = warehouse.loading.tables()["landed_movies"]
+    assert (listed.rows, len(listed.folders)) == (2, 1)
+
+
+def test_a_replayed_batch_of_landing_files_is_not_staged_again(spark, warehouse, awkward_dir, monkeypatch):
+    def commit_and_crash(namespace, versions, commit=Namespace.commit):
+        commit(namespace, versions)
+        if versions["landed_movies"].rows:
+            raise OSError("stopped before the progress was saved")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Namespace, "commit", commit_and_crash)
+        queries.stream_landing_ingest(spark, awkward_dir, warehouse)
+    staged = bag(landed_movies(warehouse))
+    assert staged and bag(queries.stream_landing_ingest(spark, awkward_dir, warehouse)) == staged
+
+
+def test_state_is_kept_off_the_heap_without_changing_the_session(spark, warehouse, awkward_dir):
+    query = track_fetch_health(stream_table(spark, awkward_dir, "page_fetches"), warehouse)
+    query.awaitTermination()
+    assert "rocksdb" in query.lastProgress.json and spark.conf.get(STATE_STORE_SETTING, None) is None
