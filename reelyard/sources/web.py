@@ -8,15 +8,15 @@ import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from email.utils import mktime_tz, parsedate_tz
 from itertools import batched
 from typing import NamedTuple
-from urllib.parse import quote, urljoin, urlsplit
+from urllib.parse import quote, urldefrag, urljoin, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-REDIRECT_STATUSES = (301, 302, 303, 307, 308)
 USER_AGENT = "reelyard-crawler"
 
 _ANSWERS_PER_BATCH = 256
@@ -24,11 +24,15 @@ _ANSWER_SCHEMA = pa.schema(
     {
         "url": pa.string(),
         "attempt": pa.int32(),
+        "hop": pa.int32(),
+        "requested_url": pa.string(),
         "fetched_at": pa.timestamp("us"),
         "status": pa.int32(),
+        "location": pa.string(),
+        "retry_after": pa.float64(),
         "html": pa.string(),
-        "redirects": pa.list_(pa.string()),
         "error": pa.string(),
+        "is_outcome": pa.bool_(),
     }
 )
 
@@ -54,20 +58,26 @@ def http_get(url: str, timeout: float) -> Response:
         reply = error
     with reply:
         body = reply.read().decode(reply.headers.get_content_charset("utf-8"), errors="replace")
-        pause = reply.headers.get("Retry-After", "")
-        return Response(reply.status, body, reply.headers.get("Location"), int(pause) if pause.isdecimal() else 0)
+        return Response(reply.status, body, reply.headers.get("Location"), _pause(reply.headers.get("Retry-After", "")))
+
+
+def _pause(retry_after: str) -> float:
+    """The seconds that a ``Retry-After`` header asks for, as a number or as a date."""
+    if retry_after.isdecimal():
+        return float(retry_after)
+    return max(mktime_tz(date) - time.time(), 0) if (date := parsedate_tz(retry_after)) else 0
 
 
 class _Pace:
     """Keeps the requests of one task at least ``interval`` seconds apart."""
 
-    def __init__(self, interval: float):
-        self._interval, self._free_at = interval, time.monotonic() + interval
+    def __init__(self, interval: float, sleep: Callable[[float], None]):
+        self._interval, self._sleep, self._free_at = interval, sleep, time.monotonic() + interval
 
     def wait(self) -> None:
         if (delay := self._free_at - time.monotonic()) > 0:
-            time.sleep(delay)
-        self.hold(self._interval)
+            self._sleep(delay)
+        self._free_at = time.monotonic() + self._interval
 
     def hold(self, seconds: float) -> None:
         self._free_at = max(self._free_at, time.monotonic() + seconds)
@@ -75,48 +85,67 @@ class _Pace:
 
 @dataclass(frozen=True)
 class HttpFetcher:
-    """Turns requests (``url``, ``attempt``) into answers, over ``connections`` tasks that share the rate.
+    """Turns wanted pages (``url``, ``attempt``) into a log, over ``connections`` tasks that share the rate.
+
+    Every request is a row, numbered by ``hop``. The last row for a page ``is_outcome``. If no answer came, its
+    ``status`` is null and ``error`` tells why. So it is where redirects loop, leave the site, lack a target or
+    exceed ``max_redirects``: that outcome is a row of its own, without a ``requested_url``.
 
-    An answer has the last ``status`` and ``html``, and the ``redirects`` that led there. Redirects
-    are followed within the site only. If no answer came, ``status`` is null and ``error`` tells why.
+    A connection keeps every ``Retry-After`` in full, also after its last request, so that no later pass comes early.
     """
 
     requests_per_second: float = 10
     connections: int = 8
     timeout: float = 30
-    max_redirects: int = 5
-    max_pause: float = 60
+    max_redirects: int = 30
     get: Callable[[str, float], Response] = http_get
+    sleep: Callable[[float], None] = time.sleep
 
     def __call__(self, requests: DataFrame) -> DataFrame:
         shares = requests.select("url", "attempt").repartition(self.connections, "url")
         return shares.mapInArrow(self._answer_all, from_arrow_schema(_ANSWER_SCHEMA, prefer_timestamp_ntz=True))
 
     def _answer_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pace = _Pace(self.connections / self.requests_per_second)
-        answers = (request | self._answer(request["url"], pace) for batch in batches for request in batch.to_pylist())
-        for held in batched(answers, _ANSWERS_PER_BATCH):
+        pace = _Pace(self.connections / self.requests_per_second, self.sleep)
+        rows = (
+            wanted | row | {"hop": hop, "fetched_at": datetime.now(UTC).replace(tzinfo=None)}
+            for batch in batches
+            for wanted in batch.to_pylist()
+            for hop, row in enumerate(self._follow(wanted["url"], pace))
+        )
+        for held in batched(rows, _ANSWERS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(held), _ANSWER_SCHEMA)
+        pace.wait()
 
-    def _answer(self, url: str, pace: _Pace) -> dict:
+    def _follow(self, url: str, pace: _Pace) -> Iterator[dict]:
         visited = [url]
+        while (answer := self._request(visited[-1], pace)).get("status") in range(300, 400):
+            yield answer | {"is_outcome": False}
+            try:
+                visited.append(self._next_address(visited, answer["location"]))
+            except ValueError as error:
+                answer = {"error": str(error)}
+                break
+        yield answer | {"is_outcome": True}
+
+    def _request(self, url: str, pace: _Pace) -> dict:
+        pace.wait()
         try:
-            while True:
-                pace.wait()
-                response = self.get(visited[-1], self.timeout)
-                pace.hold(min(response.retry_after, self.max_pause))
-                target = _redirect_target(visited[-1], response)
-                if target is None or target in visited or len(visited) > self.max_redirects:
-                    break
-                visited.append(target)
-            outcome = {"status": response.status, "html": response.body}
+            status, html, location, retry_after = self.get(url, self.timeout)
         except (OSError, http.client.HTTPException, ValueError, LookupError) as error:
-            outcome = {"error": ascii(error)}
-        return outcome | {"fetched_at": datetime.now(UTC).replace(tzinfo=None), "redirects": visited[1:]}
-
-
-def _redirect_target(url: str, response: Response) -> str | None:
-    if response.status not in REDIRECT_STATUSES or not response.location:
-        return None
-    target = urlsplit(urljoin(url, response.location))
-    return target.geturl() if target.scheme in ("http", "https") and target.netloc == urlsplit(url).netloc else None
+            return {"requested_url": url, "error": ascii(error)}
+        pace.hold(retry_after)
+        return {"requested_url": url, "status": status, "location": location, "retry_after": retry_after, "html": html}
+
+    def _next_address(self, visited: list[str], location: str | None) -> str:
+        if not location:
+            raise ValueError("The redirect names no target")
+        target = urldefrag(urljoin(visited[-1], location)).url
+        site, parts = (urlsplit(visited[0]).hostname or "").removeprefix("www."), urlsplit(target)
+        if parts.scheme not in ("http", "https") or not f".{parts.hostname}".endswith(f".{site}"):
+            raise ValueError("The redirect leaves the site")
+        if target in visited:
+            raise ValueError("The redirects form a loop")
+        if len(visited) > self.max_redirects:
+            raise ValueError(f"There are more than {self.max_redirects} redirects")
+        return target

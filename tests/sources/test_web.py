@@ -16,13 +16,21 @@ RESPONSES = {
     "/circle": Response(302, location="circle"),
     "/away": Response(302, location="https://elsewhere.example/page"),
     "/file": Response(302, location="file:///page"),
+    "/lost": Response(301, "no target"),
+    "/to-www": Response(308, "moved", "//www.site.example/page#top"),
+    "https://www.site.example/page": Response(200, "hello there", location="/ignored"),
+    "/swamped": Response(503, retry_after=600),
     "/busy": Response(429, retry_after=0.5),
 }
 
 
-def answers(spark, fetcher, paths):
+def log(spark, fetcher, paths):
     requests = spark.createDataFrame([(SITE + path, 1) for path in paths], "url string, attempt int")
-    return {row.url.removeprefix(SITE): row for row in fetcher(requests.coalesce(1)).collect()}
+    return fetcher(requests.coalesce(1)).collect()
+
+
+def answers(spark, fetcher, paths):
+    return {row.url.removeprefix(SITE): row for row in log(spark, fetcher, paths) if row.is_outcome}
 
 
 def scripted_site():
@@ -39,15 +47,30 @@ def scripted_site():
 
 def test_redirects_are_followed_within_the_site_and_failures_are_logged(spark):
     fetcher = HttpFetcher(requests_per_second=1000, max_redirects=2, get=scripted_site())
-    found = answers(spark, fetcher, ["/moved", "/circle", "/away", "/file", "/deeper", "/silent"])
-    assert {path: (row.status, row.html, len(row.redirects), row.error) for path, row in found.items()} == {
-        "/moved": (200, "hello", 2, None),
-        "/circle": (302, None, 0, None),
-        "/away": (302, None, 0, None),
-        "/file": (302, None, 0, None),
-        "/deeper": (307, None, 2, None),
-        "/silent": (None, None, 0, "TimeoutError('no answer')"),
+    expected = {
+        "/moved": (200, "hello", None),
+        "/to-www": (200, "hello there", None),
+        "/circle": (None, None, "The redirects form a loop"),
+        "/away": (None, None, "The redirect leaves the site"),
+        "/file": (None, None, "The redirect leaves the site"),
+        "/lost": (None, None, "The redirect names no target"),
+        "/deeper": (None, None, "There are more than 2 redirects"),
+        "/silent": (None, None, "TimeoutError('no answer')"),
     }
+    found = answers(spark, fetcher, expected)
+    assert {path: (row.status, row.html, row.error) for path, row in found.items()} == expected
+
+
+def test_every_request_has_a_row_of_its_own(spark):
+    rows = log(spark, HttpFetcher(1000, connections=1, get=scripted_site()), ["/moved", "/circle"])
+    assert [(row.hop, row.requested_url, row.status, row.is_outcome) for row in rows] == [
+        (0, f"{SITE}/moved", 301, False),
+        (1, f"{SITE}/moved-again", 302, False),
+        (2, f"{SITE}/page", 200, True),
+        (0, f"{SITE}/circle", 302, False),
+        (1, None, None, True),
+    ]
+    assert [row.fetched_at for row in rows] == sorted({row.fetched_at for row in rows})
 
 
 def test_all_tasks_together_keep_to_the_rate(spark):
@@ -64,6 +87,12 @@ def test_a_requested_pause_is_kept(spark):
     assert (found["/page"].fetched_at - found["/busy"].fetched_at).total_seconds() > 0.49
 
 
+def test_a_long_pause_is_kept_in_full_even_after_the_last_request(spark, tmp_path):
+    fetcher = HttpFetcher(1000, 1, get=scripted_site(), sleep=lambda seconds: (tmp_path / f"{seconds:.0f}").touch())
+    answers(spark, fetcher, ["/swamped"])
+    assert (tmp_path / "600").exists()
+
+
 def test_one_request_returns_a_redirect_unfollowed(monkeypatch):
     requested = []
 
