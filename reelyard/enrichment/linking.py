@@ -12,7 +12,7 @@ from reelyard.enrichment.dump import IS_ARTICLE, NAMESAKE_KINDS, resolve_redirec
 from reelyard.enrichment.pages import DISAMBIGUATION, latest_pages
 from reelyard.functions.lists import members
 from reelyard.functions.literals import quoted
-from reelyard.functions.text import ARTICLE_PATH, SITE, folded
+from reelyard.functions.text import ARTICLE_PATH, SITE, folded, words
 from reelyard.operators.frames import labelled_union
 from reelyard.operators.joins import lookup_join
 from reelyard.operators.ranking import latest
@@ -25,9 +25,6 @@ _NO_YEAR = -1
 _FILM_QUALIFIER = quoted(r"(?i) \((?:(\d{1,4}) )?film\)\z")
 _YEAR = quoted(r"\b(?:18|19|20)\d\d\b")
 
-# Leaving out the short words leaves out most that carry no meaning.
-_PLOT_WORDS = r"array_distinct(regexp_extract_all(plot, r'\p{L}{5,}', 0))"
-
 # What an article is about is the first of these nouns after its opening "is a".
 _FILM_NOUNS = ("film", "movie", "picture", "feature")
 _OTHER_NOUNS = (*NAMESAKE_KINDS, "book", "soundtrack", "stage", "town")
@@ -40,7 +37,7 @@ EVIDENCE = {
     "about_a_film": (1, f"subject IN {_FILM_NOUNS}"),
     "same_year": (3, "name_year = year OR array_contains(years, year)"),
     "same_company": (3, "exists(company_names, company -> company <> '' AND contains(text, company))"),
-    "same_plot": (3, "size(filter(plot_words, word -> contains(text, word))) >= 3"),
+    "same_plot": (3, "shared_rarity >= 1.5"),
     "other_year": (-5, "size(years) > 0 AND NOT exists(years, mentioned -> abs(mentioned - year) <= 1)"),
     "about_a_namesake": (-10, f"subject IN {_OTHER_NOUNS}"),
 }
@@ -81,7 +78,8 @@ def link_articles(movies: DataFrame, articles: DataFrame, min_score: int = MIN_S
         F.expr(f"explode(array_compact(array(year, {_NO_YEAR}))) AS name_year"),
     )
     pairs = lookup_join(probes, materialize(_described(articles)), ["folded_title", "name_year"], "inner")
-    best = latest(_scored(pairs), ["movie_id"], ["score", "source", "article", "url"]).where(f"score >= {min_score}")
+    scored = _scored(pairs, _word_rarity(movies))
+    best = latest(scored, ["movie_id"], ["score", "source", "article", "url"]).where(f"score >= {min_score}")
     return movies.select("movie_id", "title", "year").join(best, "movie_id", "left")
 
 
@@ -99,9 +97,20 @@ def _described(articles: DataFrame) -> DataFrame:
     ).where("folded_title <> ''")
 
 
-def _scored(pairs: DataFrame) -> DataFrame:
-    described = pairs.withColumns({"company_names": members(COMPANIES)["name"], "plot_words": F.expr(_PLOT_WORDS)})
-    weighed = described.withColumns({name: F.expr(condition) for name, (_, condition) in EVIDENCE.items()})
+def _word_rarity(movies: DataFrame) -> DataFrame:
+    """Every ``word`` of the plots with its ``rarity``: 1 if one movie has it, and near 0 if all do."""
+    counts = movies.select(F.explode(F.array_distinct(words("plot"))).alias("word")).groupBy("word").count()
+    return materialize(counts.selectExpr("word", f"1 - log({movies.count() + 1}, count) AS rarity"))
+
+
+def _scored(pairs: DataFrame, rarity: DataFrame) -> DataFrame:
+    direct = {name: F.expr(condition) for name, (_, condition) in EVIDENCE.items() if name != "same_plot"}
+    described = pairs.withColumn("company_names", members(COMPANIES)["name"]).withColumns(direct)
+    pair = ["movie_id", "source", "name", "url", *direct]
+    narrow = materialize(described.select(*pair, F.array_intersect(words("plot"), words("text")).alias("words")))
+    shared = lookup_join(narrow.select(*pair, F.explode_outer("words").alias("word")), rarity, ["word"])
+    summed = shared.groupBy(*pair).agg(F.expr("sum(rarity) AS shared_rarity"))
+    weighed = summed.withColumn("same_plot", F.expr(EVIDENCE["same_plot"][1]))
     score = " + ".join(f"if({name}, {points}, 0)" for name, (points, _) in EVIDENCE.items())
     found = ", ".join(f"if({name}, '{name}', NULL)" for name in EVIDENCE)
     return weighed.selectExpr(

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 # Models learn from older movies and are judged on newer ones, which is how they are used.
 FIRST_TEST_YEAR = 2015
 
-# A model grows with its classes, and has to fit in the memory of every executor.
-MAX_CLASSES = 10_000
+# A model has a weight for each class and feature, and has to fit in the memory of every executor.
+MAX_WEIGHTS = 1 << 23
+_MOST_FEATURES, _FEWEST_FEATURES = 1 << 20, 1 << 7
+MAX_CLASSES = MAX_WEIGHTS // _FEWEST_FEATURES
 
 
 def split(labelled: str, held_out: str = f"year >= {FIRST_TEST_YEAR}") -> Column:
@@ -21,3 +23,8 @@ def classes_of(examples: DataFrame, label: str) -> list:
     if len(found) > MAX_CLASSES:
         raise ValueError(f"{label} has more than {MAX_CLASSES} values, which is too many for a model")
     return [row[label] for row in found]
+
+
+def hashed_features(classes: int) -> int:
+    """How many features to hash terms into, so that a model of that many classes keeps to :data:`MAX_WEIGHTS`."""
+    return min(MAX_WEIGHTS // classes, _MOST_FEATURES)

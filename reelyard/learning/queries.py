@@ -42,6 +42,6 @@ def company_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend each movie's five most similar movies from its genres, companies, plot summary and abstract."""
     movies = with_member_ids(movies_with_plots(_export(spark, data_dir)))
-    stored = materialize(movies.select("movie_id", "title", "rating", "plot", "genre_ids", "company_ids"))
+    stored = materialize(movies.select("movie_id", "title", "plot", "genre_ids", "company_ids"))
     abstracts = _entries(spark, data_dir).where(IS_ARTICLE).selectExpr("name AS title", "abstract")
     return neighbours.recommend(neighbours.weighted_features(lookup_join(stored, abstracts, ["title"])))

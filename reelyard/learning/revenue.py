@@ -1,20 +1,23 @@
 """Estimating revenue from a movie's other cells."""
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.functions.cells import number
 from reelyard.learning.examples import split
+from reelyard.operators.joins import lookup_join
 from reelyard.plans.movies import last_records, with_member_ids
-from reelyard.scratch import materialize_counting
+from reelyard.scratch import materialize, materialize_counting
 
 # A return further than this from the median, in natural logarithms, is taken for a unit error and clipped.
 _PLAUSIBLE_LOG_RANGE = 3
-_COMMONEST_TAGS = 200
-_MIN_TAG_MOVIES = 30
+_HASHED_TAGS = 512
+
+# A company's record is drawn towards the mean of all movies as if it had this many average ones besides.
+_PRIOR_MOVIES = 10
 
 _IS_RATED = "rating > 0 AND rating <= 10"
 _MEASURES = {
@@ -26,40 +29,50 @@ _MEASURES = {
     "log_minutes": "ln(1 + greatest(minutes, 0))",
     "minutes_unknown": "(minutes > 0) IS NOT TRUE",
 }
-# The last tag, which every movie has, keeps the vocabulary from being empty.
-_TAGS = """concat(
-    transform(genre_ids, genre -> 'genre ' || genre),
-    transform(company_ids, company -> 'company ' || company),
-    array(concat_ws(' ', 'language', original_language), 'movie'))"""
+_TAGS = "array_append(transform(genre_ids, genre -> 'genre ' || genre), concat_ws(' ', 'language', original_language))"
 
 
 def estimate_revenue(records: DataFrame) -> DataFrame:
     """A ``predicted_revenue`` for every movie with a budget; null if there is nothing to learn from.
 
-    A ridge regression learns the logarithm of revenue over budget from the budget, rating, votes,
-    runtime and the commonest genres, companies and languages. Its normal equations take one pass.
+    A ridge regression learns the logarithm of revenue over budget from the budget, rating, votes, runtime,
+    hashed genres and language, and the track record of all its companies. Its normal equations take one pass.
     """
     counts = (number("vote_count", "decimal(18,0)").alias("votes"), number("runtime", "decimal(18,0)").alias("minutes"))
     movies = with_member_ids(last_records(records, "original_language", *counts).where("budget > 0"))
     shown = ("movie_id", "split", "budget", "revenue")
     described = movies.withColumn("split", split("revenue > 0")).selectExpr(
-        *shown, f"{_TAGS} AS tags", *(f"double({rule}) AS {name}" for name, rule in _MEASURES.items())
+        *shown, "company_ids", f"{_TAGS} AS tags", *(f"double({rule}) AS {name}" for name, rule in _MEASURES.items())
     )
     examples, training_rows = materialize_counting(described, "split = 'train'")
     if not training_rows:
         return examples.selectExpr(*shown, "double(NULL) AS predicted_revenue")
 
-    training = examples.where("split = 'train'").withColumn("log_return", F.expr("ln(revenue) - ln(budget)"))
-    median = training.selectExpr("percentile_approx(log_return, 0.5)").first()[0]
+    log_return = "ln(revenue) - ln(budget)"
+    median = examples.where("split = 'train'").selectExpr(f"percentile_approx({log_return}, 0.5)").first()[0]
 
     def clipped(value: str) -> str:
         return f"least(greatest({value}, {median - _PLAUSIBLE_LOG_RANGE!r}D), {median + _PLAUSIBLE_LOG_RANGE!r}D)"
 
-    min_movies = min(_MIN_TAG_MOVIES, training_rows)
+    labelled = examples.withColumn("label", F.expr(f"if(split = 'train', {clipped(log_return)}, NULL)"))
+    inputs = materialize(labelled.join(_track_records(labelled), "movie_id", "left").fillna(0, "track_record"))
     stages = [
-        CountVectorizer(inputCol="tags", outputCol="has_tag", vocabSize=_COMMONEST_TAGS, minDF=min_movies),
-        VectorAssembler(inputCols=[*_MEASURES, "has_tag"], outputCol="features"),
+        HashingTF(inputCol="tags", outputCol="has_tag", numFeatures=_HASHED_TAGS),
+        VectorAssembler(inputCols=[*_MEASURES, "track_record", "has_tag"], outputCol="features"),
         LinearRegression(solver="normal", regParam=0.02),
     ]
-    model = Pipeline(stages=stages).fit(training.withColumn("label", F.expr(clipped("log_return"))))
-    return model.transform(examples).selectExpr(*shown, f"budget * exp({clipped('prediction')}) AS predicted_revenue")
+    model = Pipeline(stages=stages).fit(inputs.where("split = 'train'"))
+    return model.transform(inputs).selectExpr(*shown, f"budget * exp({clipped('prediction')}) AS predicted_revenue")
+
+
+def _track_records(movies: DataFrame) -> DataFrame:
+    """By how much the other labelled movies of each movie's companies beat the mean ``label``.
+
+    A movie's own label is left out, so that the feature means the same in training as in use.
+    """
+    excess = (F.col("label") - movies.select(F.avg("label")).scalar()).alias("excess")
+    credits = movies.select("movie_id", excess, F.explode("company_ids").alias("company_id"))
+    totals = credits.groupBy("company_id").agg(F.expr("sum(excess) AS total"), F.expr("count(excess) AS labelled"))
+    others = f"(total - coalesce(excess, 0)) / (labelled - int(excess IS NOT NULL) + {_PRIOR_MOVIES})"
+    rated = lookup_join(credits, totals, ["company_id"], "inner")
+    return rated.groupBy("movie_id").agg(F.expr(f"avg(coalesce({others}, 0)) AS track_record"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelyard.enrichment.dump import IS_ARTICLE, NAMESAKE_KINDS
 from reelyard.functions.lists import listed_ids
 from reelyard.functions.text import words
-from reelyard.learning.examples import classes_of, split
+from reelyard.learning.examples import classes_of, hashed_features, split
 from reelyard.plans.movies import movies_with_plots
 from reelyard.schemas import GENRES
 from reelyard.scratch import materialize
@@ -55,11 +55,16 @@ def _classify(examples: DataFrame, label: str, classes: list) -> DataFrame:
     """Add the ``prediction``, an index into ``classes``, of a naive Bayes model on the ``terms`` of the training rows.
 
     Naive Bayes only counts, so it trains in one pass at any size. With two or more classes it adds ``probability`` too.
+    Terms are hashed to a fixed number of buckets, so none is dropped. The model then has a place for each bucket in
+    use and no others, as smoothing over empty ones would favour the large classes.
     """
     if len(classes) < 2:
         return examples.withColumn("prediction", F.lit(0.0))
-    # A term that every text has keeps the vocabulary from being empty.
-    examples = examples.withColumn("terms", F.array_append("terms", ""))
+    buckets = hashed_features(len(classes))
+    # A term that every text has keeps one bucket in use.
+    hashed = f"transform(array_append(terms, ''), term -> string(pmod(xxhash64(term), {buckets})))"
+    examples = examples.withColumn("buckets", F.expr(hashed))
     index = F.array_position(F.lit(classes), F.col(label)) - 1.0
-    stages = [CountVectorizer(inputCol="terms", outputCol="features", binary=True), NaiveBayes(smoothing=0.1)]
+    in_use = CountVectorizer(inputCol="buckets", outputCol="features", binary=True, vocabSize=buckets)
+    stages = [in_use, NaiveBayes(smoothing=0.1)]
     return Pipeline(stages=stages).fit(examples.where("split = 'train'").withColumn("label", index)).transform(examples)

@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 
 from reelyard.definitions import with_dependencies
-from reelyard.learning import examples, queries
+from reelyard.learning import examples, queries, topics
+from reelyard.schemas import COMPANIES
 from tests.support.frames import bag, stated_rows, write_tables
 
 BUDGETED = """-- uses: last_export_records
@@ -94,6 +95,27 @@ def test_every_established_company_gets_a_segment(spark, dataset):
     assert {row.segment for row in rows} <= set(range(8))
 
 
+def test_a_rare_word_counts_however_large_the_vocabulary_is(spark):
+    filler = " ".join(f"w{number}" for number in range(150_000))
+    names = [("Abcd (film)", "reel"), ("Abcd (novel)", "page"), ("Odds (film)", filler), ("Odd (novel)", filler)]
+    entries = spark.createDataFrame([*names, ("Ab (novel)", "page"), ("Open", "reel")], "name string, abstract string")
+    assert topics.score_film_articles(entries.coalesce(1)).where("name = 'Open'").first().film_score > 0.6
+
+
+def test_every_small_company_can_shift_an_estimate(spark, tmp_path):
+    def record(number, revenue):
+        company = f"[{{'id': {number % 300}}}]"
+        return {"record_no": number, "id": str(number), "budget": "9", "revenue": revenue, COMPANIES: company}
+
+    records = [record(n, "90" if n % 2 else "9") for n in range(1200)] + [record(n, "0") for n in range(1200, 1500)]
+    found = queries.predict_revenue(spark, write_tables(tmp_path, movie_records=records)).where("split = 'unknown'")
+    assert all((row.predicted_revenue > 30) == row.movie_id % 2 for row in found.collect())
+
+
+def test_a_model_keeps_to_its_size_whatever_its_classes():
+    assert all(n * examples.hashed_features(n) <= examples.MAX_WEIGHTS for n in (2, 100, examples.MAX_CLASSES))
+
+
 def test_too_many_classes_fail_instead_of_being_cut_off(spark):
     assert examples.classes_of(spark.range(9).selectExpr("-id % 3 AS label"), "label") == [-2, -1, 0]
     with pytest.raises(ValueError, match="too many"):
