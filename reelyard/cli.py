@@ -5,18 +5,26 @@ import logging
 import os
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame, SparkSession
+
 from reelyard.enrichment.crawl import as_fetches, crawl, movie_urls, worklist
+from reelyard.enrichment.wiki import enrich_stored_top
 from reelyard.filesystem import Folder
 from reelyard.functions.text import DUMP_TITLE_PREFIX, SITE
 from reelyard.jobs import named_jobs, summary, takes_warehouse
+from reelyard.plans.ingest import delivered_records
 from reelyard.plans.load import load_catalog, load_catalog_offline
+from reelyard.plans.model import publish_model
 from reelyard.plans.movies import identified_movies
 from reelyard.plans.publishing import MODEL_KEYS, VIOLATIONS_TABLE
+from reelyard.plans.staging import stage_records
+from reelyard.revisions.refresh import apply_delivery
 from reelyard.schemas import INPUT_TABLES
 from reelyard.scratch import materialize
 from reelyard.session import build_session
 from reelyard.sinks.database import SqlDatabase
 from reelyard.sinks.warehouse import Namespace, Warehouse
+from reelyard.sources.landing import read_landing
 from reelyard.sources.plain_files import READERS
 from reelyard.sources.tables import read_table, table_path
 from reelyard.sources.web import HttpFetcher
@@ -32,7 +40,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command and return its exit status, which is 1 for a load that was refused."""
     parser = argparse.ArgumentParser(prog="reelyard", description="Load, check and enrich a film catalog on Spark.")
     commands = parser.add_subparsers(required=True)
-    for add_command in (_add_load, _add_import, _add_crawl, _add_run, _add_list, _add_tables):
+    for add_command in (_add_load, _add_stages, _add_import, _add_crawl, _add_run, _add_list, _add_tables):
         add_command(commands)
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -58,7 +66,7 @@ def _load(options: argparse.Namespace) -> int:
     spark = build_session("reelyard load")
     warehouse = Warehouse(spark, options.warehouse, options.run_id)
     if options.fetches:
-        fetches = spark.read.schema(INPUT_TABLES["page_fetches"]).parquet(options.fetches)
+        fetches = _read_as(spark, "page_fetches", options.fetches)
         model = load_catalog(options.landing, warehouse, fetches, options.site)
     elif options.crawl:
         model = load_catalog(options.landing, warehouse, HttpFetcher(options.crawl), options.site)
@@ -66,8 +74,7 @@ def _load(options: argparse.Namespace) -> int:
         model = load_catalog_offline(options.landing, warehouse, options.title_prefix)
 
     if model is warehouse.refused:
-        warehouse.audit.read(VIOLATIONS_TABLE).show(truncate=False)
-        return 1
+        return _show_outcome(model)
     if options.register_views:
         warehouse.register_views()
     if options.jdbc_url:
@@ -75,10 +82,59 @@ def _load(options: argparse.Namespace) -> int:
         database = SqlDatabase(spark, options.jdbc_url, credentials)
         database.copy_namespace(warehouse.loading)
         database.copy_namespace(warehouse.live, MODEL_KEYS)
+    return _show_outcome(model)
+
+
+def _show_outcome(model: Namespace) -> int:
+    if model is model.warehouse.refused:
+        model.warehouse.audit.read(VIOLATIONS_TABLE).show(truncate=False)
+        return 1
     _print_sizes(model)
     return 0
 
 
+def _add_stages(commands) -> None:
+    stage = commands.add_parser("stage", help="only replace the staging tables from a landing folder")
+    stage.add_argument("landing", help="the folder with the delivered archives")
+    build = commands.add_parser("build", help="only build and publish the model from the staging tables")
+    enrich = commands.add_parser("enrich", help="only enrich the stored top 1000")
+    refresh = commands.add_parser("refresh", help="apply a delivery of revisions to the published model")
+    refresh.add_argument("revisions", help="the delivery as a Parquet table")
+    for parser, command in ((stage, _stage), (build, _build), (enrich, _enrich), (refresh, _refresh)):
+        parser.add_argument("warehouse", help=_WAREHOUSE_HELP)
+        parser.set_defaults(command=command)
+    for parser in (enrich, refresh):
+        parser.add_argument("--fetches", required=True, help="the Parquet log of fetches to enrich from")
+        parser.add_argument("--site", default=SITE, help="the encyclopedia's address (default: %(default)s)")
+
+
+def _stage(options: argparse.Namespace) -> int:
+    warehouse = Warehouse(build_session("reelyard stage"), options.warehouse)
+    stage_records(delivered_records(read_landing(warehouse.spark, options.landing), warehouse), warehouse)
+    return _show_outcome(warehouse.loading)
+
+
+def _build(options: argparse.Namespace) -> int:
+    return _show_outcome(publish_model(Warehouse(build_session("reelyard build"), options.warehouse)))
+
+
+def _enrich(options: argparse.Namespace) -> int:
+    warehouse = Warehouse(build_session("reelyard enrich"), options.warehouse)
+    enrich_stored_top(warehouse, _read_as(warehouse.spark, "page_fetches", options.fetches), options.site)
+    return _show_outcome(warehouse.live)
+
+
+def _refresh(options: argparse.Namespace) -> int:
+    spark = build_session("reelyard refresh")
+    revisions = _read_as(spark, "movie_revisions", options.revisions)
+    fetches = _read_as(spark, "page_fetches", options.fetches)
+    return _show_outcome(apply_delivery(revisions, Warehouse(spark, options.warehouse), fetches, options.site))
+
+
+def _read_as(spark: SparkSession, table: str, location: str) -> DataFrame:
+    return spark.read.schema(INPUT_TABLES[table]).parquet(location)
+
+
 def _add_import(commands) -> None:
     parser = commands.add_parser("import", help="make an input table from plain CSV or XML files")
     parser.add_argument("table", choices=READERS, help="the table to make, which must not exist yet")

@@ -33,9 +33,9 @@ def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _enriched_ranking(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> Namespace:
-    publish_ranking(read_table(spark, data_dir, "movie_records"), warehouse)
-    wiki.stage_wiki_from_pages(warehouse.live.read(TOP_TABLE), _fetches(spark, data_dir), warehouse)
-    wiki.publish_wiki(warehouse.live)
+    if TOP_TABLE not in warehouse.live.tables():
+        publish_ranking(read_table(spark, data_dir, "movie_records"), warehouse)
+    wiki.enrich_stored_top(warehouse, _fetches(spark, data_dir))
     return warehouse.live
 
 

@@ -12,7 +12,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def labelled_union(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+def labelled_union(label: str, frames: Mapping[str | int, DataFrame]) -> DataFrame:
     """The rows of all frames, led by a column ``label`` that holds the key of the frame they came from."""
     return union_all(df.select(F.lit(key).alias(label), "*") for key, df in frames.items())
 

@@ -1,22 +1,28 @@
 """The load and its stages as jobs on a data folder.
 
-Those that store tables use a new ``warehouse`` unless given one. The last three rehearse a rerun,
-a refusal and a crash, and always start from an empty one.
+Those that store tables use a new ``warehouse`` unless given one. The last five rehearse reruns,
+refusals and crashes, and always start from an empty one.
 """
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelyard.enrichment.wiki import enrich_stored_top
 from reelyard.operators.frames import labelled_union, union_all
 from reelyard.operators.quantiles import even_bounds
-from reelyard.plans.drills import load_with_stops
+from reelyard.plans.drills import copy_with_stop, load_with_stops
 from reelyard.plans.ingest import delivered_records, extract_files, stage_documents
 from reelyard.plans.load import load_catalog, load_catalog_offline, load_export
-from reelyard.plans.model import publish_bridges, publish_dimensions, publish_ranking
+from reelyard.plans.model import publish_bridges, publish_dimensions, publish_model, publish_ranking
+from reelyard.plans.publishing import MODEL_KEYS
 from reelyard.plans.staging import STAGING_TABLES, combined_export, list_members, stage_records
+from reelyard.reports.published import movie_summaries
 from reelyard.schemas import LIST_COLUMNS, TOP_TABLE
+from reelyard.scratch import materialize
+from reelyard.session import concurrently, side_by_side
 from reelyard.sinks.database import SqlDatabase, embedded_database
 from reelyard.sinks.warehouse import Namespace, Warehouse, new_warehouse
 from reelyard.sources.archives import notices
@@ -24,6 +30,8 @@ from reelyard.sources.landing import manifest, read_landing
 from reelyard.sources.movie_csv import record_blocks
 from reelyard.sources.tables import read_table, table_path
 
+logger = logging.getLogger(__name__)
+
 
 def _landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_landing(spark, table_path(data_dir, "landing_files"))
@@ -175,3 +183,63 @@ def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     records, fetches = read_table(spark, data_dir, "movie_records"), read_table(spark, data_dir, "page_fetches")
     load_with_stops(records, warehouse, fetches, stops=[f"live/{TOP_TABLE}", "live/wiki"])
     return _served(warehouse, TOP_TABLE)
+
+
+def run_stored_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run staging, model building and enrichment one at a time on stored tables, and show the top list after each.
+
+    The export is staged and built, and the archives are staged over it. Calls 4 to 6 then enrich the export's
+    list, build the archives' model, and enrich that.
+    """
+    warehouse, fetches = new_warehouse(spark), read_table(spark, data_dir, "page_fetches")
+
+    def enrich() -> None:
+        try:
+            enrich_stored_top(warehouse, fetches)
+        except LookupError as error:
+            logger.error("Nothing was enriched: %s", error)
+
+    stage_records(read_table(spark, data_dir, "movie_records"), warehouse)
+    publish_model(warehouse)
+    stage_records(delivered_records(_landing_files(spark, data_dir), warehouse), warehouse)
+    lists = {}
+    for number, call in enumerate((enrich, lambda: publish_model(warehouse), enrich), start=4):
+        call()
+        lists[number] = _served(warehouse, TOP_TABLE)
+    return labelled_union("after_call", lists)
+
+
+def publish_sql_model(spark: SparkSession, data_dir: str, database: SqlDatabase | None = None) -> DataFrame:
+    """Publish the export's model to an SQL database, fail to publish the archives' model, and then publish that.
+
+    Returns the movies that the database shows after each run. Without a ``database``, an embedded one is used.
+    """
+    database = database or embedded_database(spark, uuid.uuid4().hex)
+    landed = new_warehouse(spark)
+    first, second = side_by_side(
+        spark,
+        lambda: load_export(read_table(spark, data_dir, "movie_records"), new_warehouse(spark)),
+        lambda: load_export(delivered_records(_landing_files(spark, data_dir), landed), landed),
+    )
+    shown = {}
+    for run, model in enumerate((first, second, second), start=1):
+        if model is model.warehouse.refused:
+            logger.error("Run %d breaks a key; the database keeps its earlier model", run)
+        elif run == 2:
+            copy_with_stop(model, database)
+        else:
+            database.copy_namespace(model, MODEL_KEYS)
+        shown[run] = movie_summaries(_read_back(database, like=model))
+    return labelled_union("after_run", shown)
+
+
+def _read_back(database: SqlDatabase, like: Namespace) -> dict[str, DataFrame]:
+    """Stored copies of the database's live tables, which have the columns of a model; empty if it has none yet."""
+    shapes, stored = like.read_all(), database.table_names("live")
+
+    def copy(table: str) -> DataFrame:
+        if table not in stored:
+            return shapes[table].limit(0)
+        return materialize(database.read_table(f"live.{table}", shapes[table].columns[0]))
+
+    return concurrently(database.spark, copy, shapes)

@@ -28,8 +28,11 @@ def denormalized_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def published_movie_members(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Load the export, and read each movie's genre and company ids back through the bridges."""
-    movies, _ = read_model(load_export(_export(spark, data_dir), warehouse or new_warehouse(spark)))
+    """Load the export, and read each live movie's genre and company ids back through the published bridges."""
+    warehouse = warehouse or new_warehouse(spark)
+    loaded = load_export(_export(spark, data_dir), warehouse)
+    # If every load so far was refused, readers get no rows.
+    movies = read_model(warehouse.live)[0] if "movies" in warehouse.live.tables() else read_model(loaded)[0].limit(0)
     return movies.select("movie_id", "title", "genre_ids", "company_ids")
 
 

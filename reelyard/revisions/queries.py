@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelyard.revisions import combinations, states
-from reelyard.schemas import STAGED_COLUMNS
+from reelyard.plans.load import load_export
+from reelyard.reports.published import with_top_entry
+from reelyard.revisions import combinations, refresh, states
+from reelyard.schemas import STAGED_COLUMNS, TOP_TABLE
 from reelyard.scratch import materialize
 from reelyard.sinks.warehouse import Warehouse, new_warehouse
 from reelyard.sources.tables import read_table
@@ -35,9 +37,21 @@ def movie_money_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_top_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reproduce the top 1000 by ratio as it stood at the end of each month that the revisions span."""
-    return states.month_end_rankings(materialize(movie_money_history(spark, data_dir)))
+    records, revisions = _export_and_revisions(spark, data_dir)
+    return states.month_end_rankings(materialize(states.money_versions(records, revisions)), revisions)
 
 
 def extend_combination_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number newly delivered combinations without changing published ids, and show how a rebuild would."""
     return combinations.extend_combinations(*_export_and_revisions(spark, data_dir))
+
+
+def refresh_live_model(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Carry the revisions into the published model, which starts as that of the export, and return its movies."""
+    records, revisions = _export_and_revisions(spark, data_dir)
+    warehouse, fetches = warehouse or new_warehouse(spark), read_table(spark, data_dir, "page_fetches")
+    model = warehouse.live if "movies" in warehouse.live.tables() else load_export(records, warehouse, fetches)
+    if model is warehouse.refused:
+        return with_top_entry(model.read("movies"), model.read(TOP_TABLE)).limit(0)
+    refresh.apply_delivery(revisions, warehouse, fetches)
+    return with_top_entry(model.read("movies"), model.read(TOP_TABLE))

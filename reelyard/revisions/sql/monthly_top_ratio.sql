@@ -1,8 +1,8 @@
 -- uses: movie_money_history
 WITH months AS (
-    SELECT last_day(unnest(generate_series(date_trunc('month', min(valid_from)), max(valid_from), INTERVAL 1 MONTH)))
+    SELECT last_day(unnest(generate_series(date_trunc('month', min(revised_at)), max(revised_at), INTERVAL 1 MONTH)))
         AS month_end
-    FROM movie_money_history
+    FROM movie_revisions
 )
 SELECT month_end,
     row_number() OVER (PARTITION BY month_end ORDER BY budget_revenue_ratio DESC NULLS LAST, movie_id)::INT AS place,

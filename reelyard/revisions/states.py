@@ -75,8 +75,8 @@ def money_versions(records: DataFrame, revisions: DataFrame) -> DataFrame:
     )
 
 
-def month_end_rankings(versions: DataFrame, count: int = TOP_MOVIES) -> DataFrame:
-    """The top movies by ratio at the end of each month, from the first to the last dated of the stored ``versions``.
+def month_end_rankings(versions: DataFrame, revisions: DataFrame, count: int = TOP_MOVIES) -> DataFrame:
+    """The top movies by ratio among stored ``versions``, at the end of each month that the ``revisions`` span.
 
     Versions that span the same months compete in all of them, so only the best of each span are copied per month.
     """
@@ -88,8 +88,8 @@ def month_end_rankings(versions: DataFrame, count: int = TOP_MOVIES) -> DataFram
     )
     bounded = spans.withColumns(
         {
-            "first_end": F.coalesce("first_end", spans.selectExpr("min(first_end)").scalar()),
-            "last_end": F.coalesce("last_end", spans.selectExpr("max(first_end)").scalar()),
+            "first_end": F.coalesce("first_end", revisions.selectExpr("last_day(date(min(revised_at)))").scalar()),
+            "last_end": F.coalesce("last_end", revisions.selectExpr("last_day(date(max(revised_at)))").scalar()),
         }
     ).where("first_end <= last_end")
     order = ratio_order("movie_id")

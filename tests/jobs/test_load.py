@@ -6,13 +6,15 @@ from decimal import Decimal
 import pytest
 
 from reelyard.cli import main
+from reelyard.enrichment.queries import enrich_top_movies
 from reelyard.plans.drills import PlannedStop, StoppingWarehouse
 from reelyard.plans.load import load_catalog
+from reelyard.plans.model import publish_model
 from reelyard.schemas import TOP_TABLE
 from reelyard.sinks.database import embedded_database
 from reelyard.sinks.warehouse import Warehouse
 from reelyard.sources.web import HttpFetcher, Response
-from tests.support.frames import bag, gzipped, read_rows, stated_rows, zipped
+from tests.support.frames import bag, gzipped, read_rows, stated_rows, write_tables, zipped
 
 ANIMATION = "{'id': 16, 'name': 'Animation'}"
 COMEDY = "{'id': 35, 'name': 'Comedy'}"
@@ -112,6 +114,22 @@ def test_a_delivery_that_breaks_keys_is_refused_with_reasons(live, tmp_path):
     )
 
 
+def test_a_failed_enrichment_leaves_the_stored_list_and_its_wiki(spark, live, awkward_dir):
+    before = live.tables()
+    with pytest.raises(PlannedStop):
+        enrich_top_movies(spark, awkward_dir, StoppingWarehouse(live.warehouse, "live/wiki"))
+    assert live.tables() == before
+
+
+def test_each_stage_can_be_started_alone(live, landing, warehouse, tmp_path):
+    with pytest.raises(LookupError, match="loading.movies"):
+        publish_model(warehouse)
+    no_fetches = f"{write_tables(tmp_path / 'data')}/page_fetches.parquet"
+    for command in (["stage", landing], ["build"], ["enrich", "--fetches", no_fetches]):
+        assert main([*command, warehouse.root]) == 0
+    assert bag(warehouse.live.read("movies")) == bag(live.read("movies")) and len(warehouse.live.tables()) == 7
+
+
 def test_a_stopped_load_ends_like_an_uninterrupted_one(spark, live, landing, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), run_id="delivery-1")
     with pytest.raises(PlannedStop):
