@@ -67,13 +67,14 @@ class SumOfSquaresPacker:
         level += len(piece.ids)
         if level == self.capacity:
             return window
-        self._windows[level].append(window)
-        self._counts[level] += 1
-        self.open_windows += 1
+        self._put(window, level)
         return None
 
     def close(self, max_padding: int) -> Iterator[Window]:
-        """Give up all open windows. Gaps over ``max_padding`` are filled by cutting up the emptiest ones."""
+        """Give up the open windows, with gaps over ``max_padding`` filled by cutting up the emptiest ones.
+
+        The last stays open if there is nothing left to fill it with.
+        """
         levels = np.repeat(np.arange(self.capacity + 1), self._counts).tolist()
         waiting = deque(map(self._take, levels))
         while waiting:
@@ -87,7 +88,15 @@ class SumOfSquaresPacker:
                     waiting[0].append(rest)
                 elif not waiting[0]:
                     waiting.popleft()
-            yield window
+            if gap > max_padding:
+                self._put(window, self.capacity - gap)
+            else:
+                yield window
+
+    def _put(self, window: Window, level: int) -> None:
+        self._counts[level] += 1
+        self.open_windows += 1
+        self._windows[level].append(window)
 
     def _take(self, level: int) -> Window:
         self._counts[level] -= 1
@@ -167,6 +176,7 @@ def _fill(documents: Iterable[Piece], capacity: int, max_padding: int, max_open:
         if packer.open_windows >= max_open:
             yield from packer.close(max_padding)
     yield from packer.close(max_padding)
+    yield from packer.close(max_padding=capacity)
 
 
 def _piece_rows(sequences: Iterable[tuple[int, Window]], with_ids: bool) -> pa.RecordBatch:
