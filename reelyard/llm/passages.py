@@ -4,7 +4,7 @@
 2. A min-hash that several documents have is credited to the earliest, so no list of holders is ever paired up.
 3. An interval join across the hash functions names one source for each stretch with enough such min-hashes.
 4. The suspect passages travel to their source, and are verified against its text.
-5. Equal stretches name the same source. If it does not bear them out, they are matched with each other by a
+5. Equal stretches name the same source. If it does not cover them, they are matched with each other by a
    hash of the whole stretch. So no verbatim repeat is lost to documents that hold only parts of it.
 """
 
@@ -70,8 +70,8 @@ def remove_repeated_passages(documents: DataFrame, passages: Passages = Passages
 def _repeated_spans(texts: DataFrame, passages: Passages) -> DataFrame:
     """The sorted ``spans`` of each text that has any. They may overlap."""
     findings = materialize(_verified(texts, _suspects(texts, passages), passages))
-    refuted = findings.where("NOT verified")
-    twins = lookup_join(refuted, _first_holders(refuted, "evidence"), ["evidence"], "inner")
+    unsettled = findings.where("NOT verified")
+    twins = lookup_join(unsettled, _first_holders(unsettled, "evidence"), ["evidence"], "inner")
     span = "struct(start, end, source_id) AS span"
     confirmed = findings.where("verified").withColumnRenamed("evidence", "source_id").selectExpr(*TEXT_KEY, span)
     spans = confirmed.union(twins.where("source_id < doc_id").selectExpr(*TEXT_KEY, span))
@@ -98,7 +98,7 @@ def _suspects(texts: DataFrame, passages: Passages) -> DataFrame:
 
 
 def _verified(texts: DataFrame, suspects: DataFrame, passages: Passages) -> DataFrame:
-    """Spans that are ``verified``, with their source as ``evidence``, and refuted stretches with their hash."""
+    """Spans that are ``verified``, with their source as ``evidence``, and unsettled stretches with their hash."""
     suspected, _ = sparse_join(texts, suspects, TEXT_KEY, "inner")
     parcels = suspected.dropDuplicates(TEXT_KEY).mapInArrow(partial(_parcels, passages), _PARCELS)
     named = suspects.selectExpr("explode(array_distinct(suspects.source_id)) AS source_id")
@@ -161,12 +161,12 @@ def _findings(passages: Passages, batches: Iterator[pa.RecordBatch]) -> Iterator
             source = SourceText(tokens, passages)
             for doc_id, version, first, packed in map(dict.values, parcel.as_py()):
                 passage = np.frombuffer(packed, np.uint64)
-                matches, shared = source.verify(passage)
+                settled, shared = source.verify(passage)
                 for start, last in shared:
                     end = last + passages.shingle_words
                     rows.append((doc_id, version, first + start, first + end, True, source_id))
-                hashes = stretch_sums(passage, passages.stretch).view(np.int64)[~matches]
-                for start, evidence in zip((first + np.flatnonzero(~matches)).tolist(), hashes.tolist()):
+                hashes = stretch_sums(passage, passages.stretch).view(np.int64)[~settled]
+                for start, evidence in zip((first + np.flatnonzero(~settled)).tolist(), hashes.tolist()):
                     rows.append((doc_id, version, start, start + passages.min_words, False, evidence))
         yield pa.record_batch(list(map(pa.array, zip(*rows))), [*TEXT_KEY, "start", "end", "verified", "evidence"])
 

@@ -100,7 +100,10 @@ class SourceText:
         self._sorted_stretches = np.sort(stretch_sums(tokens, self._stretch))
 
     def verify(self, passage: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int]]]:
-        """Which stretches of a passage match one here, and the first and last shared token of each run of them."""
+        """Which stretches of a passage are settled, and the first and last shared token of each run of matching ones.
+
+        A stretch is settled if it matches one here and both its ends are shared, so that a run covers all of it.
+        """
         _, matches = _look_up(self._sorted_stretches, stretch_sums(passage, self._stretch))
         found, is_shared = _look_up(self._sorted_tokens, passage)
         shares_enough = stretch_sums(is_shared, self._stretch) >= self._similarity * self._stretch
@@ -112,7 +115,8 @@ class SourceText:
                 matches[some] = self._aligned_similarity(passage, places, some) >= self._similarity
         shared, (starts, ends) = np.flatnonzero(is_shared), runs(matches).T
         firsts, lasts = np.searchsorted(shared, starts), np.searchsorted(shared, ends + self._stretch - 1) - 1
-        return matches, list(zip(shared[firsts].tolist(), shared[lasts].tolist()))
+        settled = matches & is_shared[: len(matches)] & is_shared[self._stretch - 1 :]
+        return settled, list(zip(shared[firsts].tolist(), shared[lasts].tolist()))
 
     def _aligned_similarity(self, passage: np.ndarray, places: np.ndarray, stretches: np.ndarray) -> np.ndarray:
         """The Jaccard similarity of each stretch to the one here at which the median of its tokens points."""
