@@ -20,7 +20,7 @@ _STARTING_WEIGHTS = {
     Kind.WORD: (1, 1, 1e-6),
     Kind.LINK_WORD: (0.1, 1, 1e-6),
     Kind.TITLE_WORD: (4, 4, 1),
-    Kind.WORD_BEFORE_TITLE: (0.2, 1, 1e-6),
+    Kind.WORD_APART_FROM_TITLE: (0.15, 1, 1e-6),
     Kind.INLINE_TAG: (-0.01, -0.01, -0.01),
     Kind.LINK_TAG: (-0.3, -0.01, -0.3),
     Kind.TEXT_BLOCK_TAG: (-0.1, -0.01, -0.1),
@@ -31,8 +31,11 @@ _STARTING_WEIGHTS = {
 }
 STARTING_WEIGHTS = np.array([_STARTING_WEIGHTS[kind][zone] for zone in Zone for kind in Kind], float)
 
+# The features and counts of a page's tokens, and the range of them that is its main text.
+_Example = tuple[np.ndarray, np.ndarray, slice]
 _EXAMPLE = "features array<tinyint>, counts array<int>, start bigint, end bigint"
 _LEARNING_RATE = 0.05
+_GREATEST_CHANGE = 3
 _ANCHOR_CHARACTERS = 40
 
 
@@ -78,15 +81,14 @@ def self_labelled(pages: DataFrame, max_pages: int = 1000) -> DataFrame:
     return sample.select("html", on_batches(marked_text, "string", "html").alias("main_text"))
 
 
-def fit_weights(
-    labelled: DataFrame, max_pages: int = 1000, max_tokens: int = 20_000, epochs: int = 5
-) -> np.ndarray:
+def fit_weights(labelled: DataFrame, max_pages: int = 1000, max_tokens: int = 20_000, epochs: int = 5) -> np.ndarray:
     """Learn a weight for each kind of token from pages with their ``html`` and true ``main_text``.
 
     It fits on a sample of at most ``max_pages``, less those with over ``max_tokens``, with a null, or whose text is
     not on the page. Each page is also shown without the hints in its markup, to teach the weights for pages
     that have none. Where the best region is wrong, the weights of the kinds that it has too few or too many of
-    are scaled, as in a structured perceptron; scaling keeps words positive and tags negative.
+    are scaled, as in a structured perceptron; scaling keeps words positive and tags negative. No weight
+    moves by more than a factor of three, and the epoch whose regions overlap the true ones best is kept.
     """
     sample = bounded_sample(labelled.select("html", "main_text").dropna(), max_pages)
     rows = sample.mapInArrow(partial(_examples, max_tokens), _EXAMPLE).toArrow()
@@ -95,14 +97,33 @@ def fit_weights(
         for features, counts, start, end in zip(*rows.columns)
     ]
     examples.sort(key=lambda example: (example[1].tobytes(), example[0].tobytes()))
-    weights = STARTING_WEIGHTS.copy()
+    return max(_epochs(examples, epochs), key=partial(_overlap, examples))
+
+
+def _epochs(examples: list[_Example], epochs: int) -> Iterator[np.ndarray]:
+    """The starting weights, and those after each pass."""
+    weights, change = STARTING_WEIGHTS, np.ones(len(STARTING_WEIGHTS))
+    yield weights
     for epoch in range(epochs):
         for features, counts, truth in examples:
             found = slice(*best_region(weights[features] * counts))
             wanted, got = (np.bincount(features[part], counts[part], len(weights)) for part in (truth, found))
             if (wanted != got)[weights > 0].any():
-                weights *= np.exp(_LEARNING_RATE / (1 + epoch) * np.sign(weights * (wanted - got)))
-    return weights
+                step = np.exp(_LEARNING_RATE / (1 + epoch) * np.sign(weights * (wanted - got)))
+                change = (change * step).clip(1 / _GREATEST_CHANGE, _GREATEST_CHANGE)
+                weights = STARTING_WEIGHTS * change
+        yield weights
+
+
+def _overlap(examples: list[_Example], weights: np.ndarray) -> float:
+    """The sum over the pages of the words in both the found and the true region, over the words in either."""
+    total = 0.0
+    for features, counts, truth in examples:
+        votes, words = np.zeros(len(counts), int), counts * (weights[features] > 0)
+        votes[truth] += 1
+        votes[slice(*best_region(weights[features] * counts))] += 1
+        total += words[votes == 2].sum() / max(words[votes > 0].sum(), 1)
+    return total
 
 
 def _examples(max_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,8 @@ class Kind(IntEnum):
     WORD = 0
     LINK_WORD = 1
     TITLE_WORD = 2
-    WORD_BEFORE_TITLE = 3
+    # Before the title, or outside the block of text that the title heads.
+    WORD_APART_FROM_TITLE = 3
     INLINE_TAG = 4
     LINK_TAG = 5
     TEXT_BLOCK_TAG = 6
@@ -203,8 +204,7 @@ class _Reader:
             texts[start + 1 : end] = [""] * (end - start - 1)
             kinds[start:end], counts[start + 1 : end] = Kind.FURNITURE, 0
         zones = _zones(self._closed, kinds, counts)
-        before_title = kinds[: np.argmax((kinds == Kind.TITLE_WORD) & (counts > 0))]
-        before_title[before_title == Kind.WORD] = Kind.WORD_BEFORE_TITLE
+        _mark_apart_from_title(self._closed, kinds, counts)
         return Page(texts, zones * len(Kind) + kinds, counts)
 
 
@@ -250,6 +250,18 @@ def _furniture(elements: list[_Element], kinds: np.ndarray, counts: np.ndarray)
     return found
 
 
+def _mark_apart_from_title(elements: list[_Element], kinds: np.ndarray, counts: np.ndarray) -> None:
+    """A title heads the smallest element around it that has a fifth of the page's words."""
+    titles = np.flatnonzero((kinds == Kind.TITLE_WORD) & (counts > 0))
+    if not len(titles):
+        return
+    words, first, last = _running(kinds, counts, Kind.WORD), titles[0], titles[-1]
+    around = (each for each in elements if each.start < first and last < each.end)
+    end = next((each.end for each in around if 5 * (words[each.end] - words[first]) >= words[-1]), len(kinds))
+    for apart in (kinds[:first], kinds[end:]):
+        apart[apart == Kind.WORD] = Kind.WORD_APART_FROM_TITLE
+
+
 def _zones(elements: list[_Element], kinds: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The largest element of each purpose counts as a mark, unless it is small enough to be a teaser."""
     words, titles = _running(kinds, counts, Kind.WORD), _running(kinds, counts, Kind.TITLE_WORD)
