@@ -26,6 +26,7 @@ _PLAIN_LIST = quoted(rf"^\[(?:{_MEMBER}(?:, ?{_MEMBER})*+)?\]\z")
 _JSON_ID = quoted(r"""id['"]: ?(-?\d+)""")
 
 _NO_LIST = ""
+_WITH_MEMBERS = "[{"
 
 
 def _literal_list(text: str) -> list | None:
@@ -78,7 +79,7 @@ def is_list(cell: str) -> Column:
 
 def has_members(cell: str) -> Column:
     """Whether the cell is a list with at least one member."""
-    return _as_json(cell).startswith("[{")
+    return _as_json(cell).startswith(_WITH_MEMBERS)
 
 
 def members(cell: str) -> Column:
@@ -96,4 +97,18 @@ def listed_ids(cell: str) -> Column:
 
 def member_ids(cell: str) -> Column:
     """The distinct member ids in ascending order; empty if the cell has none."""
-    return F.sort_array(F.array_distinct(listed_ids(cell)))
+    return _as_set(listed_ids(cell))
+
+
+def member_summary(cell: str) -> Column:
+    """A struct of :func:`has_members` and the :func:`member_ids`, for which the cell is read only once."""
+
+    def summary(text: Column) -> Column:
+        ids = F.regexp_extract_all(text, F.expr(_JSON_ID)).cast("array<int>")
+        return F.struct(text.startswith(_WITH_MEMBERS).alias("has_members"), _as_set(ids).alias("ids"))
+
+    return F.transform(F.array(_as_json(cell)), summary)[0]
+
+
+def _as_set(ids: Column) -> Column:
+    return F.sort_array(F.array_distinct(ids))

@@ -126,7 +126,7 @@ class OrderedRows:
             return window.rowsBetween(Window.unboundedPreceding, -1)
 
         part = [_SLICE, *self.group]
-        summaries = self.stored.groupBy(*part).agg(F.expr(f"{summary} AS _summary"))
+        summaries = self._at_the_cuts().groupBy(*part).agg(F.expr(f"{summary} AS _summary"))
         carried = summaries.select(
             F.struct(*part).alias("_part"),
             aggregate(F.col("_summary")).over(preceding(self.group, [_SLICE])).alias("_carried"),
@@ -135,5 +135,14 @@ class OrderedRows:
         # Only the group that straddles a cut carries anything over: at most one row per slice is broadcast.
         return within.join(F.broadcast(carried), F.struct(*part) == F.col("_part"), "left")
 
+    def _at_the_cuts(self) -> DataFrame:
+        """The stored rows of each slice's first and last group. No other group can cross a cut."""
+        if _WHOLE_TABLE in self.group:
+            return self.stored
+        part = F.struct(_SLICE, *self.group)
+        outermost = self.stored.groupBy(_SLICE).agg(F.array(F.min(part), F.max(part)).alias("_parts"))
+        two_per_slice = F.broadcast(outermost.select(F.explode("_parts").alias("_outermost")))
+        return self.stored.join(two_per_slice, part == F.col("_outermost"), "left_semi")
+
     def _adding(self, parts: DataFrame, expression: str) -> Self:
         return replace(self, rows=parts.selectExpr(*self.rows.columns, expression))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelyard.functions.cells import present
 from reelyard.functions.digests import digest
-from reelyard.functions.lists import has_members, member_ids
+from reelyard.functions.lists import has_members, member_ids, member_summary
 from reelyard.functions.money import ratio
 from reelyard.operators.frames import computed_once
 from reelyard.operators.joins import lookup_join
@@ -57,8 +57,10 @@ def distinct_movies(records: DataFrame, *lists: str) -> DataFrame:
 
     This takes one narrow shuffle and no join, so it is what every job starts from that does not show those ids.
     """
-    sets = id_sets(*lists)
-    staged = clean_records(spread(records).withColumns(combination_texts() | sets), *sets)
+    summarized = spread(records).withColumns({f"{name}_summary": member_summary(name) for name in lists})
+    texts = {name: F.expr(f"CASE WHEN {name}_summary.has_members THEN {name} END") for name in lists}
+    sets = {ID_SETS[name]: F.col(f"{name}_summary.ids") for name in lists}
+    staged = clean_records(summarized.withColumns(combination_texts() | texts | sets), *sets)
     narrow = computed_once(staged.withColumn("lists", digest(*LIST_COLUMNS)).drop(*LIST_COLUMNS))
     return movie_values(narrow.where("id IS NOT NULL").distinct().drop("lists"))
 
