@@ -1,4 +1,8 @@
-"""From raw documents to packed training sequences, in five stages that each read what the last one stored."""
+"""From raw documents to packed training sequences, in five stages that each read what the last one stored.
+
+Every stage works on whole texts of any length, and turns an empty table into an empty table. All but the last
+return the columns that they were given, whatever those are called.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,17 +18,26 @@ from reelyard.scratch import materialize
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are null, too short, repetitive, or outliers of their language and source."""
+    """Drop the documents that are null, too short, repetitive, or outliers of their language and source.
+
+    Null is a language and a source like any other. Repeated rows share their verdict, and the id plays no part.
+    """
     return drop_rejected(docs)
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of documents that are 80% alike in five-word shingles, keep the one with the least id."""
+    """Of each group of documents that are 80% alike in five-word shingles, keep the one with the least id.
+
+    Of repeated rows one stays. Rows without words or without an id belong to no group, and all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages that an earlier document has and correct ``n_chars``. A document with nothing left goes."""
+    """Cut the passages that an earlier document has and correct ``n_chars``. A document with nothing left goes.
+
+    Null and empty texts and rows without an id pass unchanged. Rows that share an id do not count against each other.
+    """
     cut = remove_repeated_passages(docs.select("doc_id", "text", whole_row(docs, ["text"])))
     left = cut.where("n_removed_words = 0 OR text <> ''")
     columns = {name: F.col("row")[name] for name in docs.columns if name != "text"} | {"text": F.col("text")}
@@ -34,12 +47,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources at their tempered weights, and leave out the surplus of the large ones."""
+    """Interleave the sources at their tempered weights, and leave out the surplus of the large ones.
+
+    Null is a source like any other, and every row counts as one document. Equal deadlines go to the first source.
+    """
     return mix_sources(docs, tempered_shares(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 2048 tokens: one row per piece, with its token ids."""
+    """Pack the documents into sequences of 2048 tokens: one row per piece, with its token ids.
+
+    A null or empty text is the single end-of-document id, and every row is packed, repeated or not.
+    """
     return pack_documents(docs, tokenizer_file(), END_OF_DOCUMENT)
 
 
@@ -53,11 +72,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` of a data folder, with a table in the shared folder between any two.
-
-    An empty table passes through empty, and further columns reach the packing unchanged. Each operator states
-    what it does with nulls and repeated rows.
-    """
+    """Apply the stages to the ``documents`` of a data folder, with a table in the shared folder between any two."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES[:-1]:
         docs = materialize(stage(spark, docs, sf_dir))
