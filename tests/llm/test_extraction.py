@@ -99,6 +99,10 @@ def test_odd_pages(spark):
     assert bag(found.select("page_id", "row", "text", "n_chars")) == bag(expected * 2)
 
 
+def test_pages_need_no_other_column(spark):
+    assert extract_main_text(spark.sql("SELECT '<p>é' AS html"), STARTING_WEIGHTS).collect() == [("é", 1)]
+
+
 def test_an_empty_table_teaches_nothing_and_stays_empty(given_pages):
     weights = fit_weights(self_labelled(given_pages.limit(0)))
     assert (weights == STARTING_WEIGHTS).all() and extract_main_text(given_pages.limit(0), weights).count() == 0
