@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reelyard.operators.frames import union_all
 from reelyard.operators.joins import lookup_join
+from reelyard.operators.pairs import member_pairs
 from reelyard.operators.sizing import fixed_partitions
 from reelyard.scratch import materialize, materialize_counting
 
@@ -101,27 +102,25 @@ def _local_stars(edges_held: int, batches: Iterator[pa.RecordBatch]) -> Iterator
         yield pa.record_batch({"node": nodes, "centre": nodes[centre]})
 
 
-def page_rank(
-    nodes: DataFrame, edges: DataFrame, iterations: int, damping: float = 0.85, links_per_shard: int = 100_000
-) -> DataFrame:
-    """The ``partners`` and weighted PageRank ``score`` of each distinct ``node``, starting from equal scores.
+def page_rank(teams: DataFrame, iterations: int, damping: float = 0.85, teams_per_shard: int = 100_000) -> DataFrame:
+    """The ``partners`` and weighted PageRank ``score`` of each ``node`` of any team, starting from equal scores.
 
-    ``edges`` has one row of ``a``, ``b`` and ``weight`` per linked pair, which counts in both directions.
-    A node without partners gives its score to all nodes equally.
+    A team links all of its sorted, distinct ``members`` to each other with its positive ``weight``, so a plain
+    edge is a team of two. A node without partners gives its score to all nodes equally.
 
-    The links are partitioned once and stay in place, so an iteration shuffles only scores. The
-    links of a hub are split into shards, each of which gets a copy of the hub's score.
+    Scores pass through the teams, so an iteration costs one row per member and not one per pair. The members are
+    partitioned once and stay in place. The teams of a hub are split into shards, which each get a copy of its score.
     """
-    links = materialize(edges).selectExpr("stack(2, a, b, b, a) AS (node, partner)", "weight")
-    totals = links.unionByName(nodes, allowMissingColumns=True).groupBy("node")
-    degrees = materialize(totals.agg(F.expr("count(partner) AS partners"), F.expr("sum(weight) AS strength")))
-    degrees = degrees.withColumn("shards", F.expr(f"int(ceil(partners / {links_per_shard}))"))
-    count, isolated, hubs = degrees.selectExpr("count(*)", "count_if(shards = 0)", "count_if(shards > 1)").first()
-    routes = _routes(links, degrees, sharded=hubs > 0).persist()
+    teams = materialize(teams.select("members", "weight", F.monotonically_increasing_id().alias("team")))
+    seats = teams.selectExpr("team", "weight", "size(members) - 1 AS others", "explode(members) AS node")
+    shards = F.expr(f"int(ceil(count_if(others > 0) / {teams_per_shard})) AS shards")
+    nodes = materialize(seats.groupBy("node").agg(F.expr("sum(weight * others) AS strength"), shards))
+    count, isolated, hubs = nodes.selectExpr("count(*)", "count_if(shards = 0)", "count_if(shards > 1)").first()
+    routes = _routes(seats.where("others > 0"), nodes, sharded=hubs > 0).persist()
 
     # Every node gets the same base score, which is all that a node without partners gets.
     base = even_share = 1 / max(count, 1)
-    scores = degrees.where("partners > 0").select("node", "shards", F.lit(even_share).alias("score"))
+    scores = nodes.where("shards > 0").select("node", "shards", F.lit(even_share).alias("score"))
     try:
         # The planner knows how a cached table is partitioned only once it is filled.
         routes.count()
@@ -132,27 +131,37 @@ def page_rank(
                 scores = materialize(scores)
     finally:
         routes.unpersist()
-    ranked = degrees.join(scores.select("node", "score"), "node", "left")
-    return ranked.select("node", "partners", F.coalesce("score", F.lit(base)).alias("score"))
+    ranked = nodes.join(scores.select("node", "score"), "node", "left").join(_partner_counts(teams), "node", "left")
+    return ranked.select("node", "partners", "score").fillna({"partners": 0, "score": base})
 
 
-def _routes(links: DataFrame, degrees: DataFrame, sharded: bool) -> DataFrame:
-    """The links, partitioned by their source, with the ``share`` of its score that each carries."""
-    partitions = fixed_partitions(links)
-    routes = lookup_join(links, degrees, ["node"], "inner").selectExpr(
-        "node", "pmod(hash(partner), shards) AS shard", "partner", "weight / strength AS share"
+def _partner_counts(teams: DataFrame) -> DataFrame:
+    """How many distinct ``partners`` each ``node`` has. This alone needs the pairs, and expands them once."""
+    pairs = member_pairs(teams.select("members"), "members").distinct()
+    return pairs.selectExpr("stack(2, low, high) AS node").groupBy("node").agg(F.expr("count(*) AS partners"))
+
+
+def _routes(seats: DataFrame, nodes: DataFrame, sharded: bool) -> DataFrame:
+    """The teams of each node, partitioned by it, with the ``share`` of its score that each other member gets."""
+    partitions = fixed_partitions(seats)
+    routes = lookup_join(seats, nodes, ["node"], "inner").selectExpr(
+        "node", "shards", "pmod(hash(team), shards) AS shard", "team", "weight / strength AS share"
     )
-    if not sharded:
-        return routes.drop("shard").repartition(partitions, "node")
-    # Knowing how many shards its far end has spares every iteration a join.
-    far_ends = degrees.selectExpr("node AS partner", "shards AS partner_shards")
-    return lookup_join(routes, far_ends, ["partner"], "inner", keys_from=links).repartition(partitions, "node", "shard")
+    if sharded:
+        return routes.repartition(partitions, "node", "shard")
+    return routes.drop("shard").repartition(partitions, "node")
 
 
 def _pass_on(scores: DataFrame, routes: DataFrame, base: float, damping: float) -> DataFrame:
-    """The scores after every node has divided its own among its partners."""
-    keys, results = ["node"], [F.expr(f"{base!r}D + {damping!r}D * sum(score * share) AS score")]
+    """The scores after every node has got, from each of its teams, what the other members put in."""
+    keys = ["node"]
     if "shard" in routes.columns:
-        scores = scores.withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
-        keys, results = ["node", "shard"], [*results, F.expr("max(partner_shards) AS shards")]
-    return routes.join(scores.hint("shuffle_hash"), keys).groupBy(F.expr("partner AS node")).agg(*results)
+        scores, keys = scores.withColumn("shard", F.expr("explode(sequence(0, shards - 1))")), ["node", "shard"]
+    offers = routes.join(scores.drop("shards").hint("shuffle_hash"), keys)
+    pools = offers.groupBy("team").agg(
+        F.expr("sum(score * share) AS pool"),
+        F.expr("collect_list(struct(node, shards, score * share AS own)) AS seats"),
+    )
+    received = pools.selectExpr("pool", "inline(seats)").groupBy("node")
+    score = F.expr(f"{base!r}D + {damping!r}D * sum(pool - own) AS score")
+    return received.agg(F.expr("max(shards) AS shards"), score)

@@ -103,7 +103,5 @@ def networks(movies: DataFrame) -> DataFrame:
 
 def influence(movies: DataFrame, iterations: int = INFLUENCE_ITERATIONS) -> DataFrame:
     """Each company's partners, and its PageRank in the web of co-productions weighted by shared movies."""
-    teams = materialize(movies.groupBy("company_ids").agg(F.expr("count(*) AS movies")))
-    edges = member_pairs(teams, "company_ids").groupBy("low", "high").agg(F.sum("movies")).toDF("a", "b", "weight")
-    scores = page_rank(teams.selectExpr("explode(company_ids) AS node"), edges, iterations)
-    return scores.withColumnRenamed("node", "company_id")
+    teams = movies.groupBy(F.expr("company_ids AS members")).agg(F.expr("count(*) AS weight"))
+    return page_rank(teams, iterations).withColumnRenamed("node", "company_id")

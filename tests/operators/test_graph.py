@@ -1,5 +1,5 @@
 import random
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, permutations
 
 import numpy as np
 import pytest
@@ -30,19 +30,23 @@ def test_components_that_span_many_tasks(spark, cluster_like, edges_per_task):
     assert bag(found) == bag(brute_force.components(edges).items())
 
 
-def test_page_rank_with_a_sharded_hub(spark, cluster_like):
-    edges = [(0, leaf, leaf % 3 + 1) for leaf in range(1, 25)] + [(1, 2, 5), (30, 31, 1)]
+@pytest.mark.parametrize("teams_per_shard", [5, 1000])
+def test_page_rank_with_a_hub_and_overlapping_teams(spark, cluster_like, teams_per_shard):
+    edges = [([0, leaf], leaf % 3 + 1) for leaf in range(1, 25)] + [([1, 2], 5), ([30, 31], 1)]
+    larger = [(list(range(10, 28)), 2), ([0, 1, 2, 26], 3), ([0, 1, 2, 26], 1)]
+    teams = [*edges, *larger, *(([node], 4) for node in range(35)), ([], 1), (None, 1)]
     weights = np.zeros((35, 35))
-    for a, b, weight in edges:
-        weights[a, b] = weights[b, a] = weight
+    for members, weight in teams:
+        for a, b in permutations(members or [], 2):
+            weights[a, b] += weight
     partners = (weights > 0).sum(axis=1)
     weights[partners == 0] = 1
     scores = np.full(35, 1 / 35)
     for _ in range(6):
         scores = 0.15 / 35 + 0.85 * (scores / weights.sum(axis=1)) @ weights
 
-    links = spark.createDataFrame(edges, "a bigint, b bigint, weight bigint")
-    found = sorted(page_rank(spark.range(35).toDF("node"), links, iterations=6, links_per_shard=5).collect())
+    rows = spark.createDataFrame(teams, "members array<bigint>, weight bigint")
+    found = sorted(page_rank(rows, iterations=6, teams_per_shard=teams_per_shard).collect())
     assert [row.partners for row in found] == list(partners)
     assert [row.score for row in found] == pytest.approx(scores, rel=1e-12)
 
