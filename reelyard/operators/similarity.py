@@ -2,8 +2,9 @@
 
 Texts meet only if they agree on one band of their MinHash signature (Broder, 1997). Two more
 filters thin out the meetings and lose no similar pair. In a bucket that many texts fall into,
-they must also share one of their rarest tokens (Chaudhuri, Ganti and Kaushik, 2006). And their
-64-bit token bitmaps may differ in few places only (Sandes, Teodoro and Melo, 2020).
+they must also share one of the tokens that are rarest there (Chaudhuri, Ganti and Kaushik, 2006),
+and so again in each part that is still crowded. And their 64-bit token bitmaps may differ in few
+places only (Sandes, Teodoro and Melo, 2020).
 """
 
 import math
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
 from reelyard.functions.python import on_batches
-from reelyard.operators.frames import computed_once, labelled_union
+from reelyard.operators.frames import computed_once, labelled_union, union_all
 from reelyard.operators.joins import lookup_join
 from reelyard.scratch import materialize, materialize_counting
 
@@ -27,6 +28,7 @@ MISS_RATE = 0.01
 
 _SIGNATURE = StructType().add("size", IntegerType()).add("bitmap", LongType()).add("buckets", ArrayType(LongType()))
 _SIGHTINGS_OF_A_CROWD = 20
+_ENTRY = ("side", "text", "size", "bitmap")
 
 
 def similar_texts(
@@ -45,7 +47,7 @@ def similar_texts(
     roomy = lookup_join(entries, crowded, ["bucket"], "left_anti") if any_crowded else entries
     meetings = _side(roomy, "left").join(_side(roomy, "right"), "bucket")
     if any_crowded:
-        split = _split_by_rare_tokens(lookup_join(entries, crowded, ["bucket"], "left_semi"), tokens, threshold)
+        split = split_crowds(lookup_join(entries, crowded, ["bucket"], "left_semi"), tokens, threshold, crowded_above)
         meetings = meetings.unionByName(lookup_join(_side(split, "left"), _side(split, "right"), ["bucket"], "inner"))
     return _verified(meetings, tokens, threshold)
 
@@ -70,17 +72,48 @@ def _side(entries: DataFrame, side: str) -> DataFrame:
     return own.selectExpr("bucket", *(f"{column} AS {side}_{column}" for column in ("text", "size", "bitmap")))
 
 
-def _split_by_rare_tokens(entries: DataFrame, tokens: Tokenizer, threshold: float) -> DataFrame:
-    """Move each entry into one finer bucket for each token that could be the rarest it shares with a similar text."""
-    entries = materialize(entries)
-    postings = materialize(entries.select("text").distinct().select("text", F.explode(tokens("text")).alias("token")))
-    frequencies = postings.groupBy("token").agg(F.expr("count(*) AS frequency"))
-    by_rarity = lookup_join(postings, frequencies, ["token"], "inner").groupBy("text").agg(
-        F.expr("sort_array(collect_list(struct(frequency, token))).token AS by_rarity")
-    )
+def split_crowds(entries: DataFrame, tokens: Tokenizer, threshold: float, crowded_above: int) -> DataFrame:
+    """Move entries to finer buckets, in which the similar texts that shared a ``bucket`` still meet.
+
+    A part with more than ``crowded_above`` texts is split in its turn. A split is taken only if it halves the
+    meetings, so the passes are logarithmic in the largest crowd. A bucket in which even the rarest tokens are
+    widely shared therefore stays as it is.
+    """
+    crowds, settled = materialize(entries), []
+    while True:
+        finer = materialize(_by_rare_tokens(crowds, tokens, threshold))
+        parts = materialize(_loads(finer, "bucket", "part").where("meetings > 0"))
+        after = parts.groupBy("bucket").agg(F.expr("sum(meetings) AS after"))
+        compared = _loads(crowds, "bucket").join(after, "bucket")
+        dense = materialize(compared.where("2 * after > meetings").select("bucket"))
+        taken = lookup_join(parts, dense, ["bucket"], "left_anti")
+        moved = lookup_join(finer, taken, ["bucket", "part"], "inner").selectExpr(
+            *_ENTRY, "part AS bucket", f"texts > {crowded_above} AS crowded"
+        )
+        moved, still_crowded = materialize_counting(moved, "crowded")
+        settled += [lookup_join(crowds, dense, ["bucket"], "left_semi"), moved.where("NOT crowded")]
+        if not still_crowded:
+            return materialize(union_all(part.select(*_ENTRY, "bucket") for part in settled))
+        crowds = moved.where("crowded")
+
+
+def _loads(entries: DataFrame, *keys: str) -> DataFrame:
+    meetings = F.expr("double(count_if(side = 'left')) * count_if(side = 'right') AS meetings")
+    return entries.groupBy(*keys).agg(F.expr("count(*) AS texts"), meetings)
+
+
+def _by_rare_tokens(entries: DataFrame, tokens: Tokenizer, threshold: float) -> DataFrame:
+    """Each entry with a ``part`` for every token that could be the rarest it shares with a similar text.
+
+    Rarity is counted within the bucket, so the tokens that brought its texts together come last.
+    """
+    postings = entries.select(*_ENTRY, "bucket", F.explode(tokens("text")).alias("token"))
+    frequencies = materialize(postings.groupBy("bucket", "token").agg(F.expr("count(*) AS frequency")))
+    counted = lookup_join(postings, frequencies, ["bucket", "token"], "inner").groupBy(*_ENTRY, "bucket")
+    ordered = counted.agg(F.expr("sort_array(collect_list(struct(frequency, token))).token AS by_rarity"))
     rarest = f"slice(by_rarity, 1, int(size - ceil({threshold} * size) + 1))"
-    finer = f"explode(transform({rarest}, token -> xxhash64(bucket, token))) AS bucket"
-    return materialize(entries.join(by_rarity, "text").selectExpr("* EXCEPT (bucket, by_rarity)", finer))
+    parts = f"explode(transform({rarest}, token -> xxhash64(bucket, token))) AS part"
+    return ordered.selectExpr(*_ENTRY, "bucket", parts)
 
 
 def _verified(meetings: DataFrame, tokens: Tokenizer, threshold: float) -> DataFrame:

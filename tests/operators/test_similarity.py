@@ -1,7 +1,12 @@
 import random
+import string
+from collections import defaultdict
+from itertools import product
+
+from pyspark.sql import functions as F
 
 from reelyard.functions.text import trigrams
-from reelyard.operators.similarity import similar_texts
+from reelyard.operators.similarity import similar_texts, split_crowds
 from tests.support import brute_force
 
 
@@ -20,3 +25,20 @@ def test_splitting_crowded_buckets_loses_no_pair(spark, cluster_like):
     assert split == whole
     assert split.items() <= true_pairs.items() and ("abc", "abc") in split
     assert len(split) >= 0.97 * len(true_pairs) > 500
+
+
+def test_a_part_that_stays_crowded_is_split_again(spark):
+    pick = random.Random(0)
+    words = ["".join(pick.choices(string.ascii_lowercase, k=6)) for _ in range(60)]
+    texts = {side: {frozenset(pick.sample(words, 4)) for _ in range(1500)} for side in ("left", "right")}
+    texts["right"] |= {text | {words[0]} for text in sorted(texts["left"], key=sorted)[::30]}
+    rows = [(side, " ".join(sorted(text)), len(text), 0, 0) for side, own in texts.items() for text in own]
+    crowd = spark.createDataFrame(rows, "side string, text string, size int, bitmap bigint, bucket bigint")
+
+    buckets = defaultdict(lambda: {"left": [], "right": []})
+    for row in split_crowds(crowd, lambda column: F.split(column, " "), 0.75, crowded_above=50).collect():
+        buckets[row.bucket][row.side].append(frozenset(row.text.split()))
+    meetings = {pair for bucket in buckets.values() for pair in product(bucket["left"], bucket["right"])}
+    similar = {(a, b) for a, b in product(texts["left"], texts["right"]) if len(a & b) >= 0.75 * len(a | b)}
+    assert len(similar) >= 50 and similar <= meetings
+    assert max(len(bucket["left"]) + len(bucket["right"]) for bucket in buckets.values()) <= 50
