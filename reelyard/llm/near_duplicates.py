@@ -8,6 +8,8 @@
    label per document, never the pairs.
 4. A neighbourhood too large for a task is cut into parts that all hold the pivot. What links to the pivot is
    thereby connected across the parts. Only the strays that do not must still meet the other parts.
+5. A shingle that no other text of these crowds has cannot count towards a link. Texts with too many of them,
+   such as those that share a template and nothing else, are spared that second meeting.
 """
 
 from collections.abc import Iterator
@@ -18,10 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelyard.functions.python import on_batches
 from reelyard.llm.bloom import Sieve, sparse_join
 from reelyard.llm.collisions import Resemblance, merge_linked, signatures
 from reelyard.llm.rows import TEXT_KEY, keyed_texts, whole_row
-from reelyard.llm.words import by_text_size, scramble, shingles
+from reelyard.llm.words import by_text_size, scramble, shingles, text_slices
 from reelyard.operators.frames import computed_once, union_all
 from reelyard.operators.graph import connected_components
 from reelyard.operators.joins import lookup_join
@@ -151,16 +154,49 @@ def _label_neighbourhoods(members: DataFrame, texts: DataFrame, resemblance: Res
     )
     labelled, strays = materialize_counting(link(placed), "parts > 1 AND NOT with_pivot")
     if strays:
-        labelled = labelled.union(link(_second_meetings(labelled.where("parts > 1"), load)))
+        # Every part holds the pivot, which has therefore met all the others.
+        crowds = labelled.where("parts > 1 AND pivot <> struct(doc_id, version)")
+        unsettled = materialize(crowds.where("NOT with_pivot").select("pivot").distinct())
+        crowds = materialize(lookup_join(crowds, unsettled, ["pivot"], "left_semi"))
+        hopeful = materialize(_within_reach(crowds, member_texts, resemblance))
+        labelled = labelled.union(link(_second_meetings(hopeful, load)))
     return labelled.where("label <> doc_id").select("doc_id", "label")
 
 
+def _within_reach(crowds: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """The members with enough shingles that are not theirs alone to link to some text of their neighbourhood."""
+    lone = _lone_shingles(texts.join(crowds, TEXT_KEY, "semi"), resemblance.shingle_words)
+    counted = crowds.join(lone, TEXT_KEY, "left").withColumn("common", F.expr("size - coalesce(lone, 0)"))
+    counted = materialize(counted)
+    # One entry for each size of set: the lengths of the texts bound these, not their number.
+    by_size = counted.groupBy("pivot", "size").agg(F.expr("max(common) AS common"))
+    partners = materialize(by_size.groupBy("pivot").agg(F.expr("collect_list(struct(size, common)) AS partners")))
+    overlap = "least(common, partner.common)"
+    could_link = f"100 * {overlap} >= {resemblance.percent} * (size + partner.size - {overlap})"
+    paired = lookup_join(counted, partners, ["pivot"], "inner")
+    return paired.where(f"exists(partners, partner -> {could_link})").select(*crowds.columns)
+
+
+def _lone_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """For each text with shingles that none of the other ``texts`` has, how many are ``lone`` in that way."""
+
+    def sets(batch: pa.Array) -> pa.Array:
+        found = pa.concat_arrays([shingles(part, shingle_words).distinct().to_arrow() for part in text_slices(batch)])
+        return found.view(pa.list_(pa.int64()))
+
+    hashed = texts.select(*TEXT_KEY, on_batches(sets, "array<bigint>", "text").alias("shingles"))
+    postings = hashed.selectExpr(*TEXT_KEY, "explode(shingles) AS shingle").groupBy("shingle")
+    holders = postings.agg(F.expr("count(*) AS holders"), *(F.min(key).alias(key) for key in TEXT_KEY))
+    return holders.where("holders = 1").groupBy(*TEXT_KEY).agg(F.expr("count(*) AS lone"))
+
+
 def _second_meetings(labelled: DataFrame, load: int) -> DataFrame:
     """Regroup split neighbourhoods, strays apart from the rest, and pair each part of strays with every other part."""
-    members = labelled.withColumn("label", F.expr("if(with_pivot, pivot.doc_id, label)")).distinct()
+    members = labelled.withColumn("label", F.expr("if(with_pivot, pivot.doc_id, label)"))
+    # The strays of one part meet only beside another part, so there is one even if it is empty.
     totals = members.groupBy("pivot").agg(
         F.expr(f"ceil(sum(load) FILTER (WHERE NOT with_pivot) / {load}) AS stray"),
-        F.expr(f"ceil(sum(load) FILTER (WHERE with_pivot) / {load}) AS settled"),
+        F.expr(f"greatest(ceil(sum(load) FILTER (WHERE with_pivot) / {load}), 1) AS settled"),
     )
     sized = lookup_join(members, totals.where("stray > 0"), ["pivot"], "inner", keys_from=labelled)
     paired = sized.selectExpr(
@@ -173,15 +209,16 @@ def _second_meetings(labelled: DataFrame, load: int) -> DataFrame:
 
 
 def _link_in_tasks(placed: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """Merge the labels within each ``pivot`` and ``task``, and tell which documents end up ``with_pivot``."""
+    """Merge the labels within each ``pivot`` and ``task``. Adds each set's ``size`` and if it ends ``with_pivot``."""
     carried, needed = ["pivot", *TEXT_KEY, "load", "parts"], resemblance.min_collisions()
 
     def link(group: pa.Table) -> pa.Table:
         sets = shingles(group["text"].combine_chunks(), resemblance.shingle_words).distinct()
         labels = merge_linked(sets, group["label"].to_numpy(), resemblance, needed)
         with_pivot = np.isin(labels, labels[group["is_pivot"].to_numpy()])
-        return group.select(carried).append_column("label", [labels]).append_column("with_pivot", [with_pivot])
+        found = {"label": labels, "with_pivot": with_pivot, "size": sets.sizes}
+        return pa.table({name: group[name] for name in carried} | found)
 
     marked = placed.selectExpr(*carried, "task", "label", "pivot = struct(doc_id, version) AS is_pivot")
-    schema = marked.selectExpr(*carried, "label", "is_pivot AS with_pivot").schema
+    schema = marked.selectExpr(*carried, "label", "is_pivot AS with_pivot", "bigint(NULL) AS size").schema
     return marked.join(texts, TEXT_KEY).groupBy("pivot", "task").applyInArrow(link, schema)

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from reelyard.llm import near_duplicates
 from reelyard.llm.collisions import InvertedLists, Resemblance, signatures
 from reelyard.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from reelyard.llm.queries import near_duplicate_components
@@ -55,6 +56,25 @@ def test_groups_are_those_of_comparing_all_pairs_even_if_crowds_are_split(spark,
     assert bag(found) == bag(grouped_by_all_pairs(rows, 4))
 
 
+def test_texts_that_share_only_a_template_do_not_all_meet(spark, monkeypatch):
+    pick = random.Random(4)
+    template = made_up_words(pick, 170)
+    texts = [template + [f"own{number}-{place}" for place in range(30)] for number in range(300)]
+    texts += [[*text[:-1], "changed"] for text in texts[:5]]
+    rows = [(doc_id, " ".join(words)) for doc_id, words in enumerate(texts)]
+
+    met_again, second_meetings = set(), near_duplicates._second_meetings
+
+    def recorded(members, load):
+        met_again.update(row.doc_id for row in members.collect())
+        return second_meetings(members, load)
+
+    monkeypatch.setattr(near_duplicates, "_second_meetings", recorded)
+    found = near_duplicate_groups(spark.createDataFrame(rows, TEXTS).coalesce(2), shingles_per_task=20_000)
+    assert bag(found) == bag(grouped_by_all_pairs(rows, 5))
+    assert met_again and met_again <= {*range(5), *range(300, 305)}
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rows = awkward_rows()
     documents = with_clashing_columns(spark.createDataFrame(rows, TEXTS).coalesce(2), "component")
