@@ -5,21 +5,32 @@ weight ``w = share / period`` is released at slot ``floor(k / w)`` and due befor
 goes to the released block that is due first. That meets every deadline, so after any number of slots each
 source is less than one block away from its weight. The schedule repeats with the period, so one period is
 worked out, and every block finds its slot by arithmetic.
+
+The slots of a source are its lane. Sources with less than one share pool a lane and take turns in it, each from
+its own seat. A block's window in the lane lies within its own window, so the guarantee holds for these sources
+too, and the period stays short however many there are.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelyard.llm.rows import whole_row
+from reelyard.operators.ordering import OrderedRows
 from reelyard.operators.sizing import fixed_partitions, shuffle_partitions
 from reelyard.scratch import materialize
 
 RESULT_COLUMNS = ("weight", "block", "release", "deadline", "slot", "position", "selected")
 
+# Shares that add up to more are scaled down to this sum.
+MAX_SHARES = 10_000
+
+# The shares in a pool differ by less than a tenth.
+_POOLS_PER_OCTAVE = 8
+
 # As a struct, a null source is a key like any other.
 _ORIGIN = "struct(string(source) AS source) AS origin"
 
-# From the array `shares`, the slots that each source gets in one period. The first source wins a tie.
+# From the array `shares`, the slots that each lane gets in one period. The first lane wins a tie.
 _EARLIEST_DEADLINE_FIRST = """
     aggregate(
         sequence(0L, period - 1),
@@ -36,16 +47,16 @@ _EARLIEST_DEADLINE_FIRST = """
 
 
 def tempered_shares(documents: DataFrame, exponent: float = 0.5, resolution: int = 1000) -> DataFrame:
-    """A ``share`` for each ``source``, out of about ``resolution``, that holds back the large sources.
+    """A ``share`` for each ``source``, out of ``resolution``, that holds back the large sources.
 
     A source is allowed a part of the corpus in proportion to its count to the power ``exponent``, or all
-    that it has if that is less. Every source gets at least one share.
+    that it has if that is less. Shares are not rounded, so a very small source gets a fraction of one.
     """
     counts = documents.groupBy("source").agg(F.expr("count(*) AS n"))
     allowance = counts.selectExpr(f"sum(n) / sum(pow(n, {exponent}))").scalar()
     targets = counts.select("source", F.least("n", F.round(F.pow("n", exponent) * allowance)).alias("target"))
-    share = F.round(resolution * F.col("target") / targets.select(F.sum("target")).scalar())
-    return targets.select("source", F.greatest(share.cast("bigint"), F.lit(1)).alias("share"))
+    share = resolution * F.col("target") / targets.select(F.sum("target")).scalar()
+    return targets.select("source", share.alias("share"))
 
 
 def schedule_sources(
@@ -58,11 +69,14 @@ def schedule_sources(
     ``position``. A source that has run dry leaves its slots empty. The mix ends when such sources hold more
     than ``shortfall`` of the weight; ``selected`` tells the documents before that point from the surplus.
 
+    Shares are rounded down, to a whole number or to what their pool gives, so rounding never ends a mix early.
+    ``weight`` is the part of all slots that results; a pool leaves less than one slot of a period empty.
+
     Documents are ranked within narrow ranges of their hash, so no task sees a whole source. Working out the
-    period takes one task ``sources * period`` steps, whatever the size of the corpus.
+    period takes one task at most ``period ** 2`` steps, however many documents and sources there are.
 
-    Null is a source like any other. Repeated shares of a source add up. Documents of a source without a positive
-    share get nulls and are not selected. Repeated rows and rows without an id each get their own position.
+    Null is a source like any other. Repeated shares of a source add up. Documents of a source without a positive,
+    finite share get nulls and are not selected. Repeated rows and rows without an id each get their own position.
     Columns named like the added ones are replaced, and an empty table stays empty.
     """
     scheduled = _scheduled(documents, RESULT_COLUMNS, shares, block_size, seed, shortfall)
@@ -90,19 +104,21 @@ def _scheduled(
     earlier = Window.partitionBy("origin").orderBy("range").rowsBetween(Window.unboundedPreceding, 0)
     sizes = drawn.groupBy("origin", "range").agg(F.expr("count(*) AS n"))
     sizes = materialize(sizes.withColumn("before", F.sum("n").over(earlier) - F.col("n")))
-    period = materialize(_one_period(shares))
-    end_slot = _end_slot(sizes, period, block_size, shortfall)
+    seated = _seated(shares)
+    # A row for each lane and an entry for each slot, both of which the longest period bounds.
+    lanes = F.broadcast(materialize(_one_period(seated.select("lane", "share").distinct())))
+    end_slot = _end_slot(sizes, seated, lanes, block_size, shortfall)
 
     in_range = F.row_number().over(Window.partitionBy("origin", "range").orderBy("draw"))
-    ranges = sizes.join(period, "origin", "left")
-    ranked = drawn.withColumn("in_range", in_range).join(ranges, ["origin", "range"])
+    ranges = sizes.join(seated, "origin", "left")
+    ranked = drawn.withColumn("in_range", in_range).join(ranges, ["origin", "range"]).join(lanes, "lane", "left")
     blocks = ranked.selectExpr("*", "before + in_range - 1 AS rank", f"rank div {block_size} AS block")
     return blocks.selectExpr(
         "row",
-        "share / period AS weight",
+        "share / (seats * period) AS weight",
         "if(share IS NULL, NULL, block) AS block",
-        "block * period div share AS release",
-        "((block + 1) * period + share - 1) div share AS deadline",
+        "block * seats * period div share AS release",
+        "((block + 1) * seats * period + share - 1) div share AS deadline",
         f"{_slot_of('block')} AS slot",
         f"slot * {block_size} + rank % {block_size} AS position",
         f"{end_slot}L AS end_slot",
@@ -111,23 +127,56 @@ def _scheduled(
 
 
 def _slot_of(block: str) -> str:
-    return f"{block} div share * period + slots[int({block} % share)]"
+    turn = f"({block} * seats + seat)"
+    return f"{turn} div share * period + slots[int({turn} % share)]"
+
+
+def _seated(shares: DataFrame) -> DataFrame:
+    """For each ``origin`` with a positive share: its ``lane``, the lane's ``share`` and ``seats``, and its ``seat``."""
+    positive = shares.selectExpr(_ORIGIN, "double(share) AS share").where("share > 0 AND share < double('inf')")
+    summed = materialize(positive.groupBy("origin").agg(F.expr("sum(share) AS wanted")))
+    total, smallest = summed.selectExpr("coalesce(sum(wanted), 1)", "coalesce(min(wanted), 1)").first()
+    scale = min(MAX_SHARES / total, 1)
+    scaled = summed.withColumn("wanted", F.col("wanted") * scale)
+    own_lane = "struct(bigint(NULL) AS pool, origin.source AS source) AS lane"
+    alone = scaled.where("wanted >= 1").selectExpr(
+        "origin", own_lane, "floor(wanted) AS share", "1L AS seats", "0L AS seat"
+    )
+    return alone if smallest * scale >= 1 else alone.union(materialize(_pooled(scaled.where("wanted < 1"))))
+
+
+def _pooled(small: DataFrame) -> DataFrame:
+    """Seat the sources that want about the same part of a share in one lane, where none gets more than it wants."""
+    banded = small.selectExpr("*", f"floor(-{_POOLS_PER_OCTAVE} * log2(wanted)) AS pool", "xxhash64(origin) AS draw")
+    counted = banded.groupBy("pool").agg(F.expr("count(*) AS members"), F.expr("min(wanted) AS smallest"))
+    pools = counted.selectExpr(
+        "pool",
+        "greatest(ceil(round(members * smallest, 6)), 1) AS share",
+        "greatest(ceil(round(share / smallest, 6)), members) AS seats",
+    )
+    numbered = OrderedRows.of(banded, ["draw", "origin"], ["pool"]).with_total_before("seat", "1").to_frame()
+    # The range of a double bounds the number of pools.
+    return numbered.join(F.broadcast(pools), "pool").selectExpr(
+        "origin", "struct(pool, string(NULL) AS source) AS lane", "share", "seats", "seat"
+    )
 
 
-def _one_period(shares: DataFrame) -> DataFrame:
-    """For each ``origin`` with a positive ``share``, its ``slots`` within the ``period``."""
-    positive = shares.selectExpr(_ORIGIN, "bigint(share) AS share").where("share > 0")
-    summed = positive.groupBy("origin").agg(F.expr("sum(share) AS share"))
-    together = summed.selectExpr("sort_array(collect_list(struct(origin, share))) AS sources", "sum(share) AS period")
-    planned = together.where("period > 0").selectExpr("*", "sources.share AS shares")
-    paired = planned.selectExpr("period", f"inline(arrays_zip(sources, {_EARLIEST_DEADLINE_FIRST})) AS (source, slots)")
-    return paired.select("source.*", "period", "slots")
+def _one_period(lanes: DataFrame) -> DataFrame:
+    """For each ``lane`` with its whole ``share``, its ``slots`` within the ``period``."""
+    together = lanes.selectExpr("sort_array(collect_list(struct(lane, share))) AS lanes", "sum(share) AS period")
+    planned = together.where("period > 0").selectExpr("*", "lanes.share AS shares")
+    return planned.selectExpr("period", f"inline(arrays_zip(lanes.lane, {_EARLIEST_DEADLINE_FIRST})) AS (lane, slots)")
 
 
-def _end_slot(sizes: DataFrame, period: DataFrame, block_size: int, shortfall: float) -> int:
+def _end_slot(sizes: DataFrame, seated: DataFrame, lanes: DataFrame, block_size: int, shortfall: float) -> int:
     """The first empty slot at which sources with more than ``shortfall`` of the weight, or all, have run dry."""
     supply = sizes.groupBy("origin").agg(F.expr(f"(sum(n) + {block_size - 1}) div {block_size} AS blocks"))
-    dry = period.join(supply, "origin", "left").selectExpr("*", f"{_slot_of('coalesce(blocks, 0)')} AS slot")
-    # There is at most one row for each slot of the period.
-    lacking = dry.withColumn("lacking", F.sum("share").over(Window.partitionBy("period").orderBy("slot")))
-    return lacking.where(f"lacking > {shortfall} * period OR lacking = period").agg(F.min("slot")).first()[0] or 0
+    supplied = seated.join(supply, "origin", "left").join(lanes, "lane")
+    dry = supplied.selectExpr("*", f"{_slot_of('coalesce(blocks, 0)')} AS slot")
+    # Pooled sources that run dry within a thousandth of each other count as one, which bounds the window's rows.
+    moments = dry.groupBy("period", F.expr("if(seats = 1, slot, NULL)"), F.expr("floor(1000 * log1p(slot))"))
+    losses = moments.agg(F.expr("max(slot) AS slot"), F.expr("sum(share / seats) AS lost"))
+    whole = Window.partitionBy("period")
+    too_much = F.sum("lost").over(whole.orderBy("slot")) > shortfall * F.sum("lost").over(whole)
+    ends = losses.select("slot", too_much.alias("too_much"))
+    return ends.selectExpr("coalesce(min(slot) FILTER (WHERE too_much), max(slot), 0)").first()[0]

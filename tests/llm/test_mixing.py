@@ -68,6 +68,25 @@ def test_tempering_thins_the_hot_source_and_a_tiny_one_does_not_end_the_mix(spar
     assert kept["tiny"] == 1 and min(kept["a"], kept["b"]) >= 1599 and kept["hot"] == pytest.approx(4770, rel=0.01)
 
 
+def test_a_few_stray_sources_do_not_cut_the_mix_short(spark):
+    strays = {f"typo {number}": 1 for number in range(20)}
+    documents = corpus(spark, {"a": 10_000, "b": 10_000} | strays)
+    kept = Counter(row.source for row in mix_sources(documents, tempered_shares(documents)).collect())
+    assert min(kept["a"], kept["b"]) >= 9999 and all(kept[source] == 1 for source in strays)
+
+
+def test_a_long_tail_of_sources_takes_turns_within_one_block_of_the_weights(spark, cluster_like):
+    sizes = {"hot": 20_000} | {f"site {rank}": 1 + 2000 // rank for rank in range(1, 20_000)}
+    documents, total = corpus(spark, sizes), sum(sizes.values())
+    rows = schedule_sources(documents, documents.groupBy("source").count().toDF("source", "share")).collect()
+    assert len({row.position for row in rows}) == len({(row.source, row.block) for row in rows}) == total
+    for row in rows:
+        assert row.block < sizes[row.source] and row.release <= row.slot < row.deadline
+        assert row.weight * row.slot - row.block < 1 and row.block + 1 - row.weight * (row.slot + 1) < 1
+        assert 0.49 < row.weight * total / sizes[row.source] < 1.03
+    assert sum(row.selected for row in rows) > 0.97 * total
+
+
 def test_an_empty_table_stays_empty(spark):
     empty = literal_table(spark, [], "doc_id bigint, source string")
     assert mix_sources(empty, tempered_shares(empty)).count() == 0
