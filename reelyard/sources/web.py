@@ -5,20 +5,27 @@ import string
 import time
 import urllib.error
 import urllib.request
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from email.utils import mktime_tz, parsedate_tz
+from functools import partial
 from itertools import batched
 from typing import NamedTuple
 from urllib.parse import quote, urldefrag, urljoin, urlsplit
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from reelyard.filesystem import Folder, task_filesystem
+from reelyard.scratch import shared_folder
+
 USER_AGENT = "reelyard-crawler"
 
+_SECONDS_BETWEEN_LOOKS = 0.25
 _ANSWERS_PER_BATCH = 256
 _ANSWER_SCHEMA = pa.schema(
     {
@@ -68,19 +75,52 @@ def _pause(retry_after: str) -> float:
     return max(mktime_tz(date) - time.time(), 0) if (date := parsedate_tz(retry_after)) else 0
 
 
+class _PauseBoard:
+    """A shared folder in which each task keeps at most one empty file, named for the time when its pause ends."""
+
+    def __init__(self, uri: str):
+        self._files, self._folder = task_filesystem(uri)
+        self._own_note, self._known_end, self._next_look = None, 0.0, 0.0
+
+    def announce(self, seconds: float) -> None:
+        if (end := time.time() + seconds) > self._known_end:
+            note = f"{self._folder}/{end!r}_{uuid.uuid4().hex}"
+            self._files.open_output_stream(note).close()
+            if self._own_note:
+                self._files.delete_file(self._own_note)
+            self._own_note, self._known_end = note, end
+
+    def new_pause(self) -> float:
+        """The seconds that are left of a pause that this task has not heard of before, or 0."""
+        if time.monotonic() < self._next_look:
+            return 0
+        self._next_look = time.monotonic() + _SECONDS_BETWEEN_LOOKS
+        notes = self._files.get_file_info(FileSelector(self._folder))
+        end = max((float(note.base_name.partition("_")[0]) for note in notes), default=0)
+        if end <= self._known_end:
+            return 0
+        self._known_end = end
+        return max(end - time.time(), 0)
+
+
 class _Pace:
-    """Keeps the requests of one task at least ``interval`` seconds apart."""
+    """Keeps the requests of one task at least ``interval`` seconds apart, and out of the pauses on the ``board``."""
 
-    def __init__(self, interval: float, sleep: Callable[[float], None]):
-        self._interval, self._sleep, self._free_at = interval, sleep, time.monotonic() + interval
+    def __init__(self, interval: float, sleep: Callable[[float], None], board: _PauseBoard | None):
+        self._interval, self._sleep, self._board = interval, sleep, board
+        self._free_at = time.monotonic() + interval
 
     def wait(self) -> None:
         if (delay := self._free_at - time.monotonic()) > 0:
             self._sleep(delay)
+        while self._board and (delay := self._board.new_pause()):
+            self._sleep(delay)
         self._free_at = time.monotonic() + self._interval
 
     def hold(self, seconds: float) -> None:
         self._free_at = max(self._free_at, time.monotonic() + seconds)
+        if self._board and seconds:
+            self._board.announce(seconds)
 
 
 @dataclass(frozen=True)
@@ -92,6 +132,8 @@ class HttpFetcher:
     exceed ``max_redirects``: that outcome is a row of its own, without a ``requested_url``.
 
     A connection keeps every ``Retry-After`` in full, also after its last request, so that no later pass comes early.
+    With ``share_pauses`` the other connections learn of it within a quarter of a second, and wait as well. They tell
+    each other through the shared folder, which PyArrow must then be able to reach.
     """
 
     requests_per_second: float = 10
@@ -100,13 +142,18 @@ class HttpFetcher:
     max_redirects: int = 30
     get: Callable[[str, float], Response] = http_get
     sleep: Callable[[float], None] = time.sleep
+    share_pauses: bool = True
 
     def __call__(self, requests: DataFrame) -> DataFrame:
+        spark, board = requests.sparkSession, None
+        if self.share_pauses and self.connections > 1:
+            board = Folder(spark, shared_folder(spark)).create_temporary_child("reelyard-pauses")
         shares = requests.select("url", "attempt").repartition(self.connections, "url")
-        return shares.mapInArrow(self._answer_all, from_arrow_schema(_ANSWER_SCHEMA, prefer_timestamp_ntz=True))
+        schema = from_arrow_schema(_ANSWER_SCHEMA, prefer_timestamp_ntz=True)
+        return shares.mapInArrow(partial(self._answer_all, board), schema)
 
-    def _answer_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pace = _Pace(self.connections / self.requests_per_second, self.sleep)
+    def _answer_all(self, board: str | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pace = _Pace(self.connections / self.requests_per_second, self.sleep, _PauseBoard(board) if board else None)
         rows = (
             wanted | row | {"hop": hop, "fetched_at": datetime.now(UTC).replace(tzinfo=None)}
             for batch in batches

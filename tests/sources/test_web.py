@@ -6,6 +6,8 @@ import time
 import urllib.request
 import urllib.response
 
+from pyspark import TaskContext
+
 from reelyard.sources.web import HttpFetcher, Response, http_get
 
 SITE = "https://site.example"
@@ -87,6 +89,23 @@ def test_a_requested_pause_is_kept(spark):
     assert (found["/page"].fetched_at - found["/busy"].fetched_at).total_seconds() > 0.49
 
 
+def test_a_pause_asked_of_one_connection_stops_the_others_too(spark, tmp_path):
+    def busy_once_both_have_started(url, timeout):
+        connection = TaskContext.get().partitionId()
+        (tmp_path / str(connection)).touch()
+        if connection == 0 and not (tmp_path / "asked").exists():
+            give_up_at = time.monotonic() + 20
+            while not (tmp_path / "1").exists() and time.monotonic() < give_up_at:
+                time.sleep(0.01)
+            (tmp_path / "asked").touch()
+            return Response(429, retry_after=3)
+        return Response(200)
+
+    rows = log(spark, HttpFetcher(20, 2, get=busy_once_both_have_started), [f"/{n}" for n in range(50)])
+    (asked_at,) = (row.fetched_at for row in rows if row.status == 429)
+    assert len(rows) == 50 and not any(1 < (row.fetched_at - asked_at).total_seconds() < 2.5 for row in rows)
+
+
 def test_a_long_pause_is_kept_in_full_even_after_the_last_request(spark, tmp_path):
     fetcher = HttpFetcher(1000, 1, get=scripted_site(), sleep=lambda seconds: (tmp_path / f"{seconds:.0f}").touch())
     answers(spark, fetcher, ["/swamped"])
