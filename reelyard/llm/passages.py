@@ -2,10 +2,11 @@
 
 1. Each text is reduced to its compact windows, about two per stretch length and hash function.
 2. A min-hash that several documents have is credited to the earliest, so no list of holders is ever paired up.
-3. An interval join across the hash functions names one source for each stretch with enough such min-hashes.
+3. An interval join across the hash functions names a first source for each stretch with enough such min-hashes.
 4. The suspect passages travel to their source, and are verified against its text.
 5. Equal stretches name the same source. If it does not cover them, they are matched with each other by a
    hash of the whole stretch. So no verbatim repeat is lost to documents that hold only parts of it.
+6. Stretches that still have uncut words go on to their other holders, in :mod:`reelyard.llm.variants`.
 """
 
 from collections.abc import Iterator
@@ -20,7 +21,8 @@ from reelyard.functions.python import on_batches
 from reelyard.llm.bloom import Sieve, sparse_join
 from reelyard.llm.ragged import Ragged, list_of_structs, offsets_of
 from reelyard.llm.rows import TEXT_KEY, keyed_texts, whole_row
-from reelyard.llm.windows import Passages, SourceText, compact_windows, join_intervals, stretch_sums
+from reelyard.llm.variants import with_variant_spans
+from reelyard.llm.windows import Passages, SourceText, compact_windows, covered_ranges, join_intervals, stretch_sums
 from reelyard.llm.words import WHITE_SPACE, Words, by_text_size, multipliers, scramble, shingles
 from reelyard.operators.joins import lookup_join
 from reelyard.operators.sizing import spread
@@ -30,7 +32,8 @@ RESULT_COLUMNS = ("removed_spans", "n_removed_words")
 
 _KEY = "doc_id bigint, version bigint"
 _WINDOWS = f"{_KEY}, windows array<struct<min_hash bigint, function int, first int, last int>>"
-_SUSPECTS = f"{_KEY}, suspects array<struct<source_id bigint, first bigint, last bigint>>"
+_RANGES = "shared array<struct<start bigint, end bigint>>, borrowed array<struct<start bigint, end bigint>>"
+_SUSPECTS = f"{_KEY}, suspects array<struct<source_id bigint, first bigint, last bigint>>, {_RANGES}"
 _PARCELS = f"source_id bigint, parcel array<struct<{_KEY}, first bigint, tokens binary>>"
 _FINDINGS = f"{_KEY}, start bigint, end bigint, verified boolean, evidence bigint"
 _SPAN = pa.struct(dict.fromkeys(["start", "end", "source_id"], pa.int64()))
@@ -69,13 +72,16 @@ def remove_repeated_passages(documents: DataFrame, passages: Passages = Passages
 
 def _repeated_spans(texts: DataFrame, passages: Passages) -> DataFrame:
     """The sorted ``spans`` of each text that has any. They may overlap."""
-    findings = materialize(_verified(texts, _suspects(texts, passages), passages))
+    ranges = _suspects(texts, passages)
+    suspects = ranges.where("size(suspects) > 0").select(*TEXT_KEY, "suspects")
+    findings = materialize(_verified(texts, suspects, passages))
     unsettled = findings.where("NOT verified")
     twins = lookup_join(unsettled, _first_holders(unsettled, "evidence"), ["evidence"], "inner")
-    span = "struct(start, end, source_id) AS span"
-    confirmed = findings.where("verified").withColumnRenamed("evidence", "source_id").selectExpr(*TEXT_KEY, span)
-    spans = confirmed.union(twins.where("source_id < doc_id").selectExpr(*TEXT_KEY, span))
-    return spans.groupBy(*TEXT_KEY).agg(F.expr("sort_array(collect_set(span)) AS spans"))
+    span = [*TEXT_KEY, "start", "end", "source_id"]
+    confirmed = findings.where("verified").withColumnRenamed("evidence", "source_id").select(span)
+    first_found = materialize(confirmed.union(twins.where("source_id < doc_id").select(span)))
+    spans = with_variant_spans(texts, ranges.drop("suspects"), first_found, passages)
+    return spans.groupBy(*TEXT_KEY).agg(F.expr("sort_array(collect_set(struct(start, end, source_id))) AS spans"))
 
 
 def _first_holders(rows: DataFrame, key: str) -> DataFrame:
@@ -85,7 +91,7 @@ def _first_holders(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _suspects(texts: DataFrame, passages: Passages) -> DataFrame:
-    """For the texts that may repeat something: ranges of stretches, each with the document to check it against."""
+    """For the texts that may share a passage: the ranges that may, and ``suspects`` with the source to try first."""
     with passing_table(spread(texts).mapInArrow(partial(_windows, passages), _WINDOWS)) as stored:
         holders = stored.selectExpr("doc_id", "explode(windows.min_hash) AS min_hash")
         sources = materialize(_first_holders(holders, "min_hash"))
@@ -93,7 +99,7 @@ def _suspects(texts: DataFrame, passages: Passages) -> DataFrame:
         sieved = materialize(Sieve.of(sources, "min_hash").where(windows, "min_hash"))
     shared = lookup_join(sieved, sources, ["min_hash"], "inner").groupBy(*TEXT_KEY)
     gathered = shared.agg(F.expr("sort_array(collect_set(struct(function, first, last, source_id))) AS windows"))
-    hopeful = gathered.where(f"size(windows) >= {passages.min_hashes} AND array_min(windows.source_id) < doc_id")
+    hopeful = gathered.where(f"size(windows) >= {passages.min_hashes}")
     return materialize(hopeful.mapInArrow(partial(_joined_intervals, passages), _SUSPECTS))
 
 
@@ -130,11 +136,21 @@ def _windows(passages: Passages, batches: Iterator[pa.RecordBatch]) -> Iterator[
 
 def _joined_intervals(passages: Passages, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = zip(Ragged.of_records(batch["windows"]), batch["doc_id"].to_pylist())
-        found = [join_intervals(windows, doc_id, passages) for windows, doc_id in texts]
-        sizes, (source_id, first, last) = np.array(list(map(len, found))), np.concatenate(found).T
-        suspects = list_of_structs(offsets_of(sizes), source_id=source_id, first=first, last=last)
-        yield batch.select(TEXT_KEY).append_column("suspects", suspects).filter(sizes > 0)
+        shared = [covered_ranges(windows, passages) for windows in Ragged.of_records(batch["windows"])]
+        sharing = batch.filter(pa.array([len(ranges) > 0 for ranges in shared], pa.bool_()))
+        if texts := list(zip(Ragged.of_records(sharing["windows"]), sharing["doc_id"].to_pylist())):
+            suspects = [join_intervals(windows, doc_id, passages) for windows, doc_id in texts]
+            borrowed = [covered_ranges(windows[windows[:, 3] < doc_id], passages) for windows, doc_id in texts]
+            found = {
+                "suspects": _records(suspects, "source_id", "first", "last"),
+                "shared": _records(list(filter(len, shared)), "start", "end"),
+                "borrowed": _records(borrowed, "start", "end"),
+            }
+            yield pa.record_batch({name: sharing[name] for name in TEXT_KEY} | found)
+
+
+def _records(tables: list[np.ndarray], *fields: str) -> pa.ListArray:
+    return list_of_structs(offsets_of(list(map(len, tables))), **dict(zip(fields, np.concatenate(tables).T)))
 
 
 def _parcels(passages: Passages, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from reelyard.llm.ragged import Ragged, runs
+from reelyard.llm.ragged import Ragged, offsets_of, runs
 
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 _STRETCHES_AT_ONCE = 1 << 12
@@ -63,7 +63,7 @@ def compact_windows(hashed: Ragged, stretch: int) -> tuple[np.ndarray, np.ndarra
 
 
 def join_intervals(windows: np.ndarray, doc_id: int, passages: Passages) -> np.ndarray:
-    """Intersect a text's shared windows across the hash functions, and name a source for the stretches they cover.
+    """Intersect a text's shared windows across the hash functions, and name the first source to try for each stretch.
 
     ``windows`` has sorted rows of function, first stretch, last stretch, and the earliest document with that
     min-hash. A stretch goes to the document that most of its windows name, the earliest on a tie, if those are
@@ -84,6 +84,14 @@ def join_intervals(windows: np.ndarray, doc_id: int, passages: Passages) -> np.n
     return suspects[suspects[:, 0] != doc_id]
 
 
+def covered_ranges(windows: np.ndarray, passages: Passages) -> np.ndarray:
+    """Rows of start and exclusive end for the stretches that enough of these windows cover, whoever holds them."""
+    starts, ends = np.sort(windows[:, 1]), np.sort(windows[:, 2] + 1)
+    bounds = np.union1d(starts, ends)
+    covering = np.searchsorted(starts, bounds, side="right") - np.searchsorted(ends, bounds, side="right")
+    return bounds[runs(covering >= passages.min_hashes)]
+
+
 def stretch_sums(values: np.ndarray, stretch: int) -> np.ndarray:
     """The sum over each stretch. Over tokens, that is a hash of the stretch."""
     totals = np.cumsum(values)
@@ -91,6 +99,41 @@ def stretch_sums(values: np.ndarray, stretch: int) -> np.ndarray:
     return totals[stretch - 1 :]
 
 
+def nearby_repeats(tokens: np.ndarray, stretch: int) -> np.ndarray:
+    """For each token, an upper bound on the repeated tokens within any stretch that contains it."""
+    order, is_repeat = np.argsort(tokens, kind="stable"), np.zeros(len(tokens) + 2 * (stretch - 1), bool)
+    is_repeat[order[1:] + stretch - 1] = (np.diff(tokens[order]) == 0) & (np.diff(order) < stretch)
+    return stretch_sums(is_repeat, 2 * stretch - 1)
+
+
+def probe_places(
+    tokens: np.ndarray, holders: np.ndarray, repeats: np.ndarray, uncut: np.ndarray, passages: Passages
+) -> np.ndarray:
+    """The places of tokens of which a source must have one, if it is to match a stretch and cut an ``uncut`` word.
+
+    ``holders`` counts who has each token, and is 0 if no earlier text does. ``repeats`` is the greatest of their
+    :func:`nearby_repeats`. A match lacks few tokens, so it has one of the rarest. To cut a word it also needs a
+    token on either side of it. Each stretch takes whichever of these sets has the fewest holders.
+    """
+    stretch, is_old, chosen = passages.stretch, holders > 0, np.zeros(len(tokens), bool)
+    needed = passages.similarity * stretch
+    spanned = np.flatnonzero(stretch_sums(is_old, stretch) >= needed)[:, None] + np.arange(stretch)
+    old, uncut_before = is_old[spanned], offsets_of(uncut)
+    starts = spanned[:, 0] + old.argmax(axis=1)
+    ends = spanned[:, -1] - old[:, ::-1].argmax(axis=1) + passages.shingle_words
+    shared = _distinct_per_row(tokens[np.where(old, spanned, starts[:, None])])
+    unshared_there = np.maximum(stretch - repeats[spanned].max(axis=1) - shared, 0)
+    can_match = shared / (_distinct_per_row(tokens[spanned]) + unshared_there) >= passages.similarity
+    for row in np.flatnonzero(can_match & (uncut_before[ends] > uncut_before[starts])):
+        places, sides = spanned[row, old[row]], []
+        rarest = places[np.argsort(holders[places], kind="stable")[: int(len(places) - needed) + 1]]
+        for start, end in starts[row] + runs(uncut[starts[row] : ends[row]]):
+            left, right = places[places < end], places[places + passages.shingle_words > start]
+            sides.append(min(left, right, key=lambda side: holders[side].sum()))
+        chosen[min(rarest, np.concatenate(sides), key=lambda side: holders[side].sum())] = True
+    return np.flatnonzero(chosen)
+
+
 class SourceText:
     """The tokens of an earlier document, prepared for checking passages against them."""
 

@@ -7,10 +7,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelyard.llm.passages import remove_repeated_passages
-from reelyard.llm.ragged import Ragged, offsets_of
+from reelyard.llm.ragged import Ragged, offsets_of, runs
 from reelyard.llm.windows import Passages, SourceText, compact_windows, join_intervals
 from reelyard.llm.words import scramble
-from tests.llm.corpus import made_up_words, plain_words, with_clashing_columns
+from tests.llm.corpus import edited, made_up_words, plain_words, with_clashing_columns
 
 PICK = random.Random(2)
 
@@ -81,6 +81,52 @@ def test_no_verbatim_repeat_is_missed_and_nothing_else_is_cut(cleaned):
         seen.update(runs)
 
 
+def removed_words(spark, texts):
+    documents = spark.createDataFrame(enumerate(map(" ".join, texts)), "doc_id int, text string").coalesce(3)
+    rows = remove_repeated_passages(documents).collect()
+    return {(row.doc_id, place) for row in rows for start, end, _ in row.removed_spans for place in range(start, end)}
+
+
+def repeated_by_brute_force(texts):
+    """Document and place of the words in near repeats, from comparing every stretch with every earlier one."""
+    earlier, repeated = set(), set()
+    for doc_id, words in texts:
+        tokens, covered = list(zip(*(words[shift:] for shift in range(5)))), np.zeros(len(words), bool)
+        stretches = [frozenset(tokens[start : start + 46]) for start in range(len(tokens) - 45)]
+        for start, own in enumerate(stretches):
+            for other in (other for other in earlier if len(own & other) / len(own | other) >= 0.8):
+                shared = [place for place in range(start, start + 46) if tokens[place] in other]
+                covered[shared[0] : shared[-1] + 5] = True
+        earlier.update(stretches)
+        repeated |= {(doc_id, place) for low, high in runs(covered) if high - low >= 50 for place in range(low, high)}
+    return repeated
+
+
+def test_families_of_edited_passages_are_cut_as_by_brute_force(spark):
+    # The passages and the edits that corrupt them are made up for the test.
+    pick, texts, expected = random.Random(5), [], set()
+    originals = [[f"w{pick.randrange(10**9)}" for _ in range(size)] for size in [60] * 20 + [90] * 6 + [50]]
+    families = [[[*each[:20], "x", *each[21:]], each, [*each[:40], "y", *each[41:]]] for each in originals[:20]]
+    families += [[edited(pick, each, pick.randrange(4)) for _ in range(10)] for each in originals[20:-1]]
+    # Only the last of many holders is close enough.
+    crowded = originals[-1]
+    decoys = [[*crowded[:12], f"x{number}", *crowded[13:]] for number in range(100)]
+    for family in [*families, [*decoys, crowded, [*crowded[:35], "y", *crowded[36:]]]]:
+        expected |= repeated_by_brute_force(enumerate(family, len(texts)))
+        texts += family
+    removed = removed_words(spark, texts)
+    assert len(removed & expected) >= 0.98 * len(expected)
+    assert removed <= expected and (len(texts) - 1, 35) in removed
+
+
+def test_holders_are_tried_until_none_is_left(spark):
+    # Made up for the test: each half of a passage has a hundred holders, and only the last text has both.
+    words = [f"w{number}" for number in range(50)]
+    halves = [[*words[:place], f"x{number}", *words[place + 1 :]] for number in range(100) for place in (10, 38)]
+    removed = removed_words(spark, [*halves, words, [*words[:24], "y", *words[25:]]])
+    assert {(201, place) for place in range(50)} <= removed
+
+
 def test_odd_rows_and_other_columns_pass_unchanged(cleaned):
     assert len(cleaned) == len(TEXTS) + len(ODD_ROWS)
     assert set(ODD_ROWS) <= {(row.doc_id, row.text) for row in cleaned}
