@@ -1,14 +1,17 @@
 """Interleaving sources at target weights by proportionate-fair scheduling (Baruah et al., 1996), in SQL functions.
 
-A source has a whole number of shares, and the sum of all shares is the period. Block ``k`` of a source with the
-weight ``w = share / period`` is released at slot ``floor(k / w)`` and due before ``ceil((k + 1) / w)``. Each slot
+The sum of all shares is the period, and no share is rounded. Block ``k`` of a source with the weight
+``w = share / period`` is released at slot ``floor(k / w)`` and due before ``ceil((k + 1) / w)``. Each slot
 goes to the released block that is due first. That meets every deadline, so after any number of slots each
-source is less than one block away from its weight. The schedule repeats with the period, so one period is
-worked out, and every block finds its slot by arithmetic.
+source is less than one block away from its weight.
+
+The slots are worked out in independent segments. A block's slot depends on how many more urgent blocks wait, not on
+which. So a segment starts one longest window early, from any state with the right number of blocks served, and
+agrees with the schedule from slot 0 by the time its own slots begin.
 
 The slots of a source are its lane. Sources with less than one share pool a lane and take turns in it, each from
-its own seat. A block's window in the lane lies within its own window, so the guarantee holds for these sources
-too, and the period stays short however many there are.
+its own seat and at its own rate. A block's window in the lane lies within its own window, so the guarantee holds
+for these sources too, and the lanes stay few and their windows short however many there are.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -21,29 +24,23 @@ from reelyard.scratch import materialize
 
 RESULT_COLUMNS = ("weight", "block", "release", "deadline", "slot", "position", "selected")
 
-# Shares that add up to more are scaled down to this sum.
+# Shares that add up to less or more are scaled to these sums.
+MIN_SHARES = 1000
 MAX_SHARES = 10_000
 
+_MIN_SEGMENT_SLOTS = 1024
+
+# A quotient this close to a whole number, relatively, misses it only through floating-point error.
+_NOISE = 1e-14
+
 # The shares in a pool differ by less than a tenth.
 _POOLS_PER_OCTAVE = 8
 
 # As a struct, a null source is a key like any other.
 _ORIGIN = "struct(string(source) AS source) AS origin"
 
-# From the array `shares`, the slots that each lane gets in one period. The first lane wins a tie.
-_EARLIEST_DEADLINE_FIRST = """
-    aggregate(
-        sequence(0L, period - 1),
-        transform(shares, share -> cast(array() AS array<bigint>)),
-        (taken, slot) -> transform(
-            array(array_min(transform(shares, (share, at) -> if(
-                size(taken[at]) * period div share <= slot,
-                named_struct('deadline', ((size(taken[at]) + 1) * period + share - 1) div share, 'at', at),
-                NULL
-            )))),
-            due -> transform(taken, (slots, at) -> if(at = due.at, array_append(slots, slot), slots))
-        )[0]
-    )"""
+# Unlike a sum of doubles, this does not depend on the order of the rows.
+_PERIOD = "double(sum(cast(share AS decimal(28, 20))))"
 
 
 def tempered_shares(documents: DataFrame, exponent: float = 0.5, resolution: int = 1000) -> DataFrame:
@@ -69,11 +66,11 @@ def schedule_sources(
     ``position``. A source that has run dry leaves its slots empty. The mix ends when such sources hold more
     than ``shortfall`` of the weight; ``selected`` tells the documents before that point from the surplus.
 
-    Shares are rounded down, to a whole number or to what their pool gives, so rounding never ends a mix early.
-    ``weight`` is the part of all slots that results; a pool leaves less than one slot of a period empty.
+    ``weight`` is a source's part of all slots, and the weights are in the exact proportions of the shares. A pool
+    has some spare slots, which stay empty and lower all weights by the same factor.
 
-    Documents are ranked within narrow ranges of their hash, so no task sees a whole source. Working out the
-    period takes one task at most ``period ** 2`` steps, however many documents and sources there are.
+    Documents are ranked within narrow ranges of their hash, so no task sees a whole source. Each slot costs at most
+    two looks at every lane, and the segments are shared out among the tasks.
 
     Null is a source like any other. Repeated shares of a source add up. Documents of a source without a positive,
     finite share get nulls and are not selected. Repeated rows and rows without an id each get their own position.
@@ -104,75 +101,123 @@ def _scheduled(
     earlier = Window.partitionBy("origin").orderBy("range").rowsBetween(Window.unboundedPreceding, 0)
     sizes = drawn.groupBy("origin", "range").agg(F.expr("count(*) AS n"))
     sizes = materialize(sizes.withColumn("before", F.sum("n").over(earlier) - F.col("n")))
-    seated = _seated(shares)
-    # A row for each lane and an entry for each slot, both of which the longest period bounds.
-    lanes = F.broadcast(materialize(_one_period(seated.select("lane", "share").distinct())))
-    end_slot = _end_slot(sizes, seated, lanes, block_size, shortfall)
+    seated = materialize(_seated(shares))
+    lanes = seated.select("lane", "share").distinct()
+    period, smallest = lanes.selectExpr(f"coalesce({_PERIOD}, 1)", "coalesce(min(share), 1)").first()
+    seated = seated.withColumn("period", F.lit(period))
+    slots = materialize(_slots(lanes, _turns(sizes, seated, block_size), period, int(period / smallest) + 3))
+    end_slot = _end_slot(sizes, seated, slots, block_size, shortfall)
 
     in_range = F.row_number().over(Window.partitionBy("origin", "range").orderBy("draw"))
     ranges = sizes.join(seated, "origin", "left")
-    ranked = drawn.withColumn("in_range", in_range).join(ranges, ["origin", "range"]).join(lanes, "lane", "left")
+    ranked = drawn.withColumn("in_range", in_range).join(ranges, ["origin", "range"])
     blocks = ranked.selectExpr("*", "before + in_range - 1 AS rank", f"rank div {block_size} AS block")
-    return blocks.selectExpr(
+    # Blocks without a lane match no slot. Their own number keeps them from all going to one task.
+    turns = blocks.withColumn("turn", F.expr(f"coalesce({_turn_of('block')}, block)"))
+    return turns.join(slots, ["lane", "turn"], "left").selectExpr(
         "row",
-        "share / (seats * period) AS weight",
+        "wanted / period AS weight",
         "if(share IS NULL, NULL, block) AS block",
-        "block * seats * period div share AS release",
-        "((block + 1) * seats * period + share - 1) div share AS deadline",
-        f"{_slot_of('block')} AS slot",
+        f"{_release('block', 'wanted')} AS release",
+        f"{_deadline('block', 'wanted')} AS deadline",
+        "slot",
         f"slot * {block_size} + rank % {block_size} AS position",
         f"{end_slot}L AS end_slot",
         "coalesce(slot < end_slot, false) AS selected",
     )
 
 
-def _slot_of(block: str) -> str:
-    turn = f"({block} * seats + seat)"
-    return f"{turn} div share * period + slots[int({turn} % share)]"
+def _release(number: str, share: str) -> str:
+    return f"floor({number} * period / {share} * {1 + _NOISE}D)"
+
+
+def _deadline(number: str, share: str) -> str:
+    return f"ceil(({number} + 1) * period / {share} * {1 - _NOISE}D)"
+
+
+def _turn_of(block: str) -> str:
+    """The first turn of a source's seat that lies within the block's window. In a lane of its own, the block."""
+    earliest = f"ceil({block} * (share / wanted) * {1 - _NOISE}D)"
+    return f"{earliest} + pmod(seat - {earliest}, seats)"
 
 
 def _seated(shares: DataFrame) -> DataFrame:
-    """For each ``origin`` with a positive share: its ``lane``, the lane's ``share`` and ``seats``, and its ``seat``."""
+    """For each ``origin`` with a ``wanted`` share: its ``lane`` and ``seat``, the lane's ``share`` and ``seats``."""
     positive = shares.selectExpr(_ORIGIN, "double(share) AS share").where("share > 0 AND share < double('inf')")
     summed = materialize(positive.groupBy("origin").agg(F.expr("sum(share) AS wanted")))
     total, smallest = summed.selectExpr("coalesce(sum(wanted), 1)", "coalesce(min(wanted), 1)").first()
-    scale = min(MAX_SHARES / total, 1)
+    # The last digits of the total depend on the order of the rows, and a common factor need not be precise.
+    scale = float(f"{min(max(total, MIN_SHARES), MAX_SHARES) / total:.9g}")
     scaled = summed.withColumn("wanted", F.col("wanted") * scale)
     own_lane = "struct(bigint(NULL) AS pool, origin.source AS source) AS lane"
     alone = scaled.where("wanted >= 1").selectExpr(
-        "origin", own_lane, "floor(wanted) AS share", "1L AS seats", "0L AS seat"
+        "origin", "wanted", own_lane, "wanted AS share", "1L AS seats", "0L AS seat"
     )
-    return alone if smallest * scale >= 1 else alone.union(materialize(_pooled(scaled.where("wanted < 1"))))
+    return alone if smallest * scale >= 1 else alone.union(_pooled(scaled.where("wanted < 1")))
 
 
 def _pooled(small: DataFrame) -> DataFrame:
-    """Seat the sources that want about the same part of a share in one lane, where none gets more than it wants."""
+    """Seat the sources that want about the same part of a share in one lane, with a turn in each of their windows."""
     banded = small.selectExpr("*", f"floor(-{_POOLS_PER_OCTAVE} * log2(wanted)) AS pool", "xxhash64(origin) AS draw")
-    counted = banded.groupBy("pool").agg(F.expr("count(*) AS members"), F.expr("min(wanted) AS smallest"))
-    pools = counted.selectExpr(
-        "pool",
-        "greatest(ceil(round(members * smallest, 6)), 1) AS share",
-        "greatest(ceil(round(share / smallest, 6)), members) AS seats",
-    )
+    sums = ("count(*) AS seats", "min(wanted) AS smallest", "max(wanted) AS largest")
+    # Unless the windows keep in step with the turns, one of the turns that a window spans is lost at its edges.
+    share = "if(smallest = largest AND seats * largest >= 1, seats * largest, greatest((seats + 1) * largest, 1))"
+    pools = banded.groupBy("pool").agg(*map(F.expr, sums)).selectExpr("pool", f"{share} AS share", "seats")
     numbered = OrderedRows.of(banded, ["draw", "origin"], ["pool"]).with_total_before("seat", "1").to_frame()
     # The range of a double bounds the number of pools.
     return numbered.join(F.broadcast(pools), "pool").selectExpr(
-        "origin", "struct(pool, string(NULL) AS source) AS lane", "share", "seats", "seat"
+        "origin", "wanted", "struct(pool, string(NULL) AS source) AS lane", "share", "seats", "seat"
     )
 
 
-def _one_period(lanes: DataFrame) -> DataFrame:
-    """For each ``lane`` with its whole ``share``, its ``slots`` within the ``period``."""
-    together = lanes.selectExpr("sort_array(collect_list(struct(lane, share))) AS lanes", "sum(share) AS period")
-    planned = together.where("period > 0").selectExpr("*", "lanes.share AS shares")
-    return planned.selectExpr("period", f"inline(arrays_zip(lanes.lane, {_EARLIEST_DEADLINE_FIRST})) AS (lane, slots)")
-
-
-def _end_slot(sizes: DataFrame, seated: DataFrame, lanes: DataFrame, block_size: int, shortfall: float) -> int:
+def _turns(sizes: DataFrame, seated: DataFrame, block_size: int) -> DataFrame:
+    """The ``turn`` of each block of every source, and of the first block that it lacks."""
+    blocks = f"sequence(before div {block_size}, (before + n + {block_size - 1}) div {block_size})"
+    listed = seated.join(sizes, "origin", "left").selectExpr("*", f"explode(coalesce({blocks}, array(0L))) AS block")
+    return listed.selectExpr("share", "period", f"{_turn_of('block')} AS turn")
+
+
+def _slots(lanes: DataFrame, turns: DataFrame, period: float, longest_window: int) -> DataFrame:
+    """The ``lane`` and ``turn`` of each ``slot``, in the segments that ``turns`` reach. The first lane wins a tie."""
+    length = max(longest_window, _MIN_SEGMENT_SLOTS)
+    reached = f"sequence({_release('turn', 'share')} div {length}, ({_deadline('turn', 'share')} - 1) div {length})"
+    segments = turns.selectExpr(f"explode({reached}) AS segment").distinct()
+    # One row, with an entry for each lane, which the longest period bounds.
+    together = F.broadcast(lanes.selectExpr("sort_array(collect_list(struct(lane, share))) AS lanes"))
+    started = segments.crossJoin(together).selectExpr(
+        "lanes.lane AS lanes",
+        "lanes.share AS shares",
+        f"{period}D AS period",
+        f"segment * {length} AS start",
+        f"greatest(start - {longest_window}, 0) AS lead_in",
+        "transform(shares, share -> floor(lead_in * share / period)) AS served",
+    )
+    earliest_deadline_first = f"""
+        aggregate(
+            sequence(aggregate(served, 0L, (total, turn) -> total + turn), start + {length - 1}),
+            named_struct('next', served, 'taken', cast(array() AS array<struct<due bigint, at int, turn bigint>>)),
+            (state, slot) -> transform(
+                array(array_min(transform(state.next, (turn, at) -> if(
+                    {_release("turn", "shares[at]")} <= greatest(slot, lead_in),
+                    named_struct('due', {_deadline("turn", "shares[at]")}, 'at', at, 'turn', turn),
+                    NULL
+                )))),
+                pick -> named_struct(
+                    'next', transform(state.next, (turn, at) -> if(at = pick.at, turn + 1, turn)),
+                    'taken', if(slot < start, state.taken, array_append(state.taken, pick))
+                )
+            )[0]
+        ).taken"""
+    shared_out = started.repartition(shuffle_partitions(lanes.sparkSession), "start")
+    picks = shared_out.selectExpr("lanes", "start", f"posexplode({earliest_deadline_first}) AS (place, pick)")
+    return picks.selectExpr("lanes[pick.at] AS lane", "pick.turn", "start + place AS slot")
+
+
+def _end_slot(sizes: DataFrame, seated: DataFrame, slots: DataFrame, block_size: int, shortfall: float) -> int:
     """The first empty slot at which sources with more than ``shortfall`` of the weight, or all, have run dry."""
     supply = sizes.groupBy("origin").agg(F.expr(f"(sum(n) + {block_size - 1}) div {block_size} AS blocks"))
-    supplied = seated.join(supply, "origin", "left").join(lanes, "lane")
-    dry = supplied.selectExpr("*", f"{_slot_of('coalesce(blocks, 0)')} AS slot")
+    supplied = seated.join(supply, "origin", "left")
+    dry = supplied.withColumn("turn", F.expr(_turn_of("coalesce(blocks, 0)"))).join(slots, ["lane", "turn"])
     # Pooled sources that run dry within a thousandth of each other count as one, which bounds the window's rows.
     moments = dry.groupBy("period", F.expr("if(seats = 1, slot, NULL)"), F.expr("floor(1000 * log1p(slot))"))
     losses = moments.agg(F.expr("max(slot) AS slot"), F.expr("sum(share / seats) AS lost"))

@@ -87,6 +87,31 @@ def test_a_long_tail_of_sources_takes_turns_within_one_block_of_the_weights(spar
     assert sum(row.selected for row in rows) > 0.97 * total
 
 
+def test_hundreds_of_uneven_sources_keep_their_unrounded_targets(spark):
+    sizes = {f"small {number}": 50 for number in range(300)} | {f"large {number}": 55 for number in range(200)}
+    documents, allowance = corpus(spark, sizes), sum(sizes.values()) / sum(map(math.sqrt, sizes.values()))
+    targets = {source: min(size, round(math.sqrt(size) * allowance)) for source, size in sizes.items()}
+    kept = Counter(row.source for row in mix_sources(documents, tempered_shares(documents)).collect())
+    assert kept.total() >= sum(targets.values())
+    assert all(0 <= kept[source] - target <= 1 for source, target in targets.items())
+
+
+def test_fractional_shares_are_earliest_deadline_first_across_segments(spark):
+    sizes = {"a": 3001, "b": 1103, "c": 701, "d": 97, "e": 13, "f": 7}
+    shares = literal_table(spark, [(source, size / 7) for source, size in sizes.items()], "source string, share double")
+    mix = mix_sources(corpus(spark, sizes), shares).collect()
+    assert [row.source for row in mix] == list(earliest_deadline_first(sizes, sum(sizes.values())))
+
+
+def test_unequal_sources_in_a_pool_keep_their_own_weights(spark):
+    sizes = {"hot": 40_000} | {f"site {number}": 1 + number % 37 for number in range(200)}
+    documents = corpus(spark, sizes)
+    rows = schedule_sources(documents, tempered_shares(documents, exponent=1)).collect()
+    per_document = [row.weight / sizes[row.source] for row in rows]
+    assert min(per_document) == pytest.approx(max(per_document)) and len({row.slot for row in rows}) == len(rows)
+    assert all(row.selected and row.release <= row.slot < row.deadline for row in rows)
+
+
 def test_an_empty_table_stays_empty(spark):
     empty = literal_table(spark, [], "doc_id bigint, source string")
     assert mix_sources(empty, tempered_shares(empty)).count() == 0
