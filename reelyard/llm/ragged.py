@@ -35,6 +35,11 @@ class Ragged:
     values: np.ndarray
     offsets: np.ndarray
 
+    @classmethod
+    def of_lists(cls, lists: pa.ListArray) -> Self:
+        """From an Arrow column of lists of numbers or flags."""
+        return cls(lists.flatten().to_numpy(zero_copy_only=False), offsets_of(lists.value_lengths().to_numpy()))
+
     @classmethod
     def of_records(cls, lists: pa.ListArray) -> Self:
         """From an Arrow column of lists of integer records, each of which becomes a row of ``values``."""

@@ -99,11 +99,43 @@ def stretch_sums(values: np.ndarray, stretch: int) -> np.ndarray:
     return totals[stretch - 1 :]
 
 
+def _previous_places(tokens: np.ndarray) -> np.ndarray:
+    """For each token, where it last occurred before, or -1."""
+    order, previous = np.argsort(tokens, kind="stable"), np.full(len(tokens), -1)
+    previous[order[1:]] = np.where(np.diff(tokens[order]) == 0, order[:-1], -1)
+    return previous
+
+
 def nearby_repeats(tokens: np.ndarray, stretch: int) -> np.ndarray:
-    """For each token, an upper bound on the repeated tokens within any stretch that contains it."""
-    order, is_repeat = np.argsort(tokens, kind="stable"), np.zeros(len(tokens) + 2 * (stretch - 1), bool)
-    is_repeat[order[1:] + stretch - 1] = (np.diff(tokens[order]) == 0) & (np.diff(order) < stretch)
-    return stretch_sums(is_repeat, 2 * stretch - 1)
+    """At each token's first place, an upper bound on the repeated tokens within any stretch that contains it.
+
+    Its later places get -1. If no token occurs twice, the result is empty.
+    """
+    ordered = np.sort(tokens)
+    if (ordered[1:] != ordered[:-1]).all():
+        return np.empty(0, np.int64)
+    previous, numbers, most = _previous_places(tokens), np.searchsorted(ordered, tokens), np.zeros(len(tokens), int)
+    is_repeat = np.zeros(len(tokens) + 2 * (stretch - 1), bool)
+    is_repeat[stretch - 1 : 1 - stretch] = (previous >= 0) & (np.arange(len(tokens)) - previous < stretch)
+    np.maximum.at(most, numbers, stretch_sums(is_repeat, 2 * stretch - 1))
+    return np.where(previous < 0, most[numbers], -1)
+
+
+def may_gain(is_shared: Ragged, near_repeat: np.ndarray, uncut: Ragged, passages: Passages) -> np.ndarray:
+    """For each of several pieces, whether a source with just the shared tokens could match and cut an ``uncut`` word.
+
+    Stretches with repeated tokens match on fewer shared ones, and then all of those are flagged as ``near_repeat``.
+    """
+    stretch, owners, shared = passages.stretch, is_shared.owners, np.flatnonzero(is_shared.values)
+    counts = stretch_sums(is_shared.values, stretch)
+    enough = counts / (2 * stretch - counts) >= passages.similarity
+    enough |= stretch_sums(is_shared.values & near_repeat, stretch) >= passages.similarity * stretch
+    firsts = np.flatnonzero(enough & (owners[: len(enough)] == owners[stretch - 1 :]))
+    to_words, uncut_before = (uncut.offsets - is_shared.offsets)[owners[firsts]], offsets_of(uncut.values)
+    shared_before = offsets_of(is_shared.values)
+    starts = shared[shared_before[firsts]] + to_words
+    ends = shared[shared_before[firsts + stretch] - 1] + to_words + passages.shingle_words
+    return np.bincount(owners[firsts[uncut_before[ends] > uncut_before[starts]]], minlength=len(is_shared)) > 0
 
 
 def probe_places(
@@ -112,8 +144,8 @@ def probe_places(
     """The places of tokens of which a source must have one, if it is to match a stretch and cut an ``uncut`` word.
 
     ``holders`` counts who has each token, and is 0 if no earlier text does. ``repeats`` is the greatest of their
-    :func:`nearby_repeats`. A match lacks few tokens, so it has one of the rarest. To cut a word it also needs a
-    token on either side of it. Each stretch takes whichever of these sets has the fewest holders.
+    :func:`nearby_repeats`. A match lacks few distinct tokens, so it has one of the rarest. To cut a word it also
+    needs a token on either side of it. Each stretch takes whichever of these sets has the fewest holders.
     """
     stretch, is_old, chosen = passages.stretch, holders > 0, np.zeros(len(tokens), bool)
     needed = passages.similarity * stretch
@@ -121,12 +153,15 @@ def probe_places(
     old, uncut_before = is_old[spanned], offsets_of(uncut)
     starts = spanned[:, 0] + old.argmax(axis=1)
     ends = spanned[:, -1] - old[:, ::-1].argmax(axis=1) + passages.shingle_words
-    shared = _distinct_per_row(tokens[np.where(old, spanned, starts[:, None])])
-    unshared_there = np.maximum(stretch - repeats[spanned].max(axis=1) - shared, 0)
-    can_match = shared / (_distinct_per_row(tokens[spanned]) + unshared_there) >= passages.similarity
-    for row in np.flatnonzero(can_match & (uncut_before[ends] > uncut_before[starts])):
-        places, sides = spanned[row, old[row]], []
-        rarest = places[np.argsort(holders[places], kind="stable")[: int(len(places) - needed) + 1]]
+    distinct = _previous_places(tokens)[spanned] < spanned[:, :1]
+    offered, shared = distinct & old, np.arange(1, stretch + 1)
+    # Every shared token bounds the repeats there, so with n of them the nth greatest bound holds.
+    repeats_there = np.sort(np.where(offered, repeats[spanned], -1), axis=1)[:, ::-1]
+    union = distinct.sum(axis=1)[:, None] + np.maximum(stretch - repeats_there - shared, 0)
+    suffices = (shared / union >= passages.similarity) & (repeats_there >= 0)
+    for row in np.flatnonzero(suffices.any(axis=1) & (uncut_before[ends] > uncut_before[starts])):
+        places, firsts, sides = spanned[row, old[row]], spanned[row, offered[row]], []
+        rarest = firsts[np.argsort(holders[firsts], kind="stable")[: len(firsts) - suffices[row].argmax()]]
         for start, end in starts[row] + runs(uncut[starts[row] : ends[row]]):
             left, right = places[places < end], places[places + passages.shingle_words > start]
             sides.append(min(left, right, key=lambda side: holders[side].sum()))

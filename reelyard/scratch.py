@@ -77,6 +77,11 @@ def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
             _passing_folder.reset(token)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark drop the shuffle files of finished steps. It does so only after a garbage collection."""
+    spark._jvm.java.lang.System.gc()
+
+
 def _new_passing_folder(spark: SparkSession) -> AbstractContextManager[str]:
     return Folder(spark, _intermediates(spark, shared_folder(spark))).passing_child()
 

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from reelyard.llm.passages import remove_repeated_passages
 from reelyard.llm.ragged import Ragged, offsets_of, runs
-from reelyard.llm.windows import Passages, SourceText, compact_windows, join_intervals
+from reelyard.llm.windows import Passages, SourceText, compact_windows, join_intervals, nearby_repeats, probe_places
 from reelyard.llm.words import scramble
 from tests.llm.corpus import edited, made_up_words, plain_words, with_clashing_columns
 
@@ -161,3 +161,14 @@ def test_shared_tokens_must_also_stand_together_in_the_source():
     scattered = SourceText(np.concatenate([passage[:23], filler, passage[23:]]), Passages())
     together = SourceText(np.concatenate([filler, passage[:41], filler]), Passages())
     assert (scattered.verify(passage)[1], together.verify(passage)[1]) == ([], [(0, 40)])
+
+
+def test_common_tokens_are_no_probes_if_a_match_needs_a_rare_one():
+    tokens, holders = scramble(np.arange(1, 47, dtype=np.uint64)), np.full(46, 10**6)
+    holders[20:26] = 2
+    places = probe_places(tokens, holders, np.zeros(46, int), np.ones(50, bool), Passages())
+    assert places.tolist() == list(range(20, 26))
+
+
+def test_an_excerpt_holds_a_repeated_token_once():
+    assert nearby_repeats(np.array([7, 7, 7, 8, 9, 10, 11]), 3).tolist() == [2, -1, -1, 2, 1, 0, 0]
