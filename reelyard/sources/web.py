@@ -68,6 +68,11 @@ def http_get(url: str, timeout: float) -> Response:
         return Response(reply.status, body, reply.headers.get("Location"), _pause(reply.headers.get("Retry-After", "")))
 
 
+def redirect_target(url: str, location: str) -> str:
+    """The address that a ``Location`` header in the answer for ``url`` names."""
+    return urldefrag(urljoin(url, location)).url
+
+
 def _pause(retry_after: str) -> float:
     """The seconds that a ``Retry-After`` header asks for, as a number or as a date."""
     if retry_after.isdecimal():
@@ -134,21 +139,24 @@ class HttpFetcher:
     A connection keeps every ``Retry-After`` in full, also after its last request, so that no later pass comes early.
     With ``share_pauses`` the other connections learn of it within a quarter of a second, and wait as well. They tell
     each other through the shared folder, which PyArrow must then be able to reach.
+
+    The columns of a wanted page that ``passed_on`` names reach ``get`` as keyword arguments, on each of its hops.
     """
 
     requests_per_second: float = 10
     connections: int = 8
     timeout: float = 30
     max_redirects: int = 30
-    get: Callable[[str, float], Response] = http_get
+    get: Callable[..., Response] = http_get
     sleep: Callable[[float], None] = time.sleep
     share_pauses: bool = True
+    passed_on: tuple[str, ...] = ()
 
     def __call__(self, requests: DataFrame) -> DataFrame:
         spark, board = requests.sparkSession, None
         if self.share_pauses and self.connections > 1:
             board = Folder(spark, shared_folder(spark)).create_temporary_child("reelyard-pauses")
-        shares = requests.select("url", "attempt").repartition(self.connections, "url")
+        shares = requests.select("url", "attempt", *self.passed_on).repartition(self.connections, "url")
         schema = from_arrow_schema(_ANSWER_SCHEMA, prefer_timestamp_ntz=True)
         return shares.mapInArrow(partial(self._answer_all, board), schema)
 
@@ -158,15 +166,15 @@ class HttpFetcher:
             wanted | row | {"hop": hop, "fetched_at": datetime.now(UTC).replace(tzinfo=None)}
             for batch in batches
             for wanted in batch.to_pylist()
-            for hop, row in enumerate(self._follow(wanted["url"], pace))
+            for hop, row in enumerate(self._follow(wanted, pace))
         )
         for held in batched(rows, _ANSWERS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(held), _ANSWER_SCHEMA)
         pace.wait()
 
-    def _follow(self, url: str, pace: _Pace) -> Iterator[dict]:
-        visited = [url]
-        while (answer := self._request(visited[-1], pace)).get("status") in range(300, 400):
+    def _follow(self, wanted: dict, pace: _Pace) -> Iterator[dict]:
+        visited, arguments = [wanted["url"]], {name: wanted[name] for name in self.passed_on}
+        while (answer := self._request(visited[-1], arguments, pace)).get("status") in range(300, 400):
             yield answer | {"is_outcome": False}
             try:
                 visited.append(self._next_address(visited, answer["location"]))
@@ -175,10 +183,10 @@ class HttpFetcher:
                 break
         yield answer | {"is_outcome": True}
 
-    def _request(self, url: str, pace: _Pace) -> dict:
+    def _request(self, url: str, arguments: dict, pace: _Pace) -> dict:
         pace.wait()
         try:
-            status, html, location, retry_after = self.get(url, self.timeout)
+            status, html, location, retry_after = self.get(url, self.timeout, **arguments)
         except (OSError, http.client.HTTPException, ValueError, LookupError) as error:
             return {"requested_url": url, "error": ascii(error)}
         pace.hold(retry_after)
@@ -187,7 +195,7 @@ class HttpFetcher:
     def _next_address(self, visited: list[str], location: str | None) -> str:
         if not location:
             raise ValueError("The redirect names no target")
-        target = urldefrag(urljoin(visited[-1], location)).url
+        target = redirect_target(visited[-1], location)
         site, parts = (urlsplit(visited[0]).hostname or "").removeprefix("www."), urlsplit(target)
         if parts.scheme not in ("http", "https") or not f".{parts.hostname}".endswith(f".{site}"):
             raise ValueError("The redirect leaves the site")

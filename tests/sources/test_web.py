@@ -125,3 +125,14 @@ def test_one_request_returns_a_redirect_unfollowed(monkeypatch):
     monkeypatch.setattr(urllib.request.HTTPSHandler, "https_open", open_connection)
     assert http_get(f"{SITE}/wiki/Été_100%", 5) == Response(301, "é", "/next", 3)
     assert requested == [(f"{SITE}/wiki/%C3%89t%C3%A9_100%", 5)]
+
+
+def test_columns_of_a_wanted_page_reach_each_of_its_hops(spark):
+    def get(url, timeout, language):
+        return Response(200, language) if url.endswith("/page") else Response(301, language, "/page")
+
+    rows = [(f"{SITE}/{language}", 1, language) for language in ("de", "fr")]
+    requests = spark.createDataFrame(rows, "url string, attempt int, language string").coalesce(1)
+    found = HttpFetcher(requests_per_second=1000, get=get, passed_on=("language",))(requests).collect()
+    expected = [(url, hop, language) for url, _, language in rows for hop in (0, 1)]
+    assert sorted((row.url, row.hop, row.html) for row in found) == expected
