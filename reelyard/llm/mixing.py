@@ -110,11 +110,11 @@ def _scheduled(
 
     in_range = F.row_number().over(Window.partitionBy("origin", "range").orderBy("draw"))
     ranges = sizes.join(seated, "origin", "left")
+    # The slots come to the documents range by range, so that the documents move only once.
+    ranges = ranges.join(_slots_by_range(ranges, slots, block_size), ["origin", "range"], "left")
     ranked = drawn.withColumn("in_range", in_range).join(ranges, ["origin", "range"])
     blocks = ranked.selectExpr("*", "before + in_range - 1 AS rank", f"rank div {block_size} AS block")
-    # Blocks without a lane match no slot. Their own number keeps them from all going to one task.
-    turns = blocks.withColumn("turn", F.expr(f"coalesce({_turn_of('block')}, block)"))
-    return turns.join(slots, ["lane", "turn"], "left").selectExpr(
+    return blocks.withColumn("slot", F.expr(f"slots[int(block - before div {block_size})]")).selectExpr(
         "row",
         "wanted / period AS weight",
         "if(share IS NULL, NULL, block) AS block",
@@ -127,6 +127,14 @@ def _scheduled(
     )
 
 
+def _slots_by_range(ranges: DataFrame, slots: DataFrame, block_size: int) -> DataFrame:
+    """For each range of a source with a lane, the ``slots`` of the blocks that it reaches, in their order."""
+    reached = f"explode(sequence(before div {block_size}, (before + n - 1) div {block_size})) AS block"
+    turns = ranges.where("share IS NOT NULL").selectExpr("*", reached).withColumn("turn", F.expr(_turn_of("block")))
+    taken = turns.join(slots, ["lane", "turn"], "left").groupBy("origin", "range")
+    return taken.agg(F.expr("sort_array(collect_list(struct(block, slot))).slot AS slots"))
+
+
 def _release(number: str, share: str) -> str:
     return f"floor({number} * period / {share} * {1 + _NOISE}D)"
 

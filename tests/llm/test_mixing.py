@@ -121,3 +121,10 @@ def test_the_given_documents_are_scheduled_without_python_or_reading_their_text(
     schedule = mixing_schedule(spark, str(data_root / "sf0.001"))
     assert not re.search("Python|Arrow|Pandas|SinglePartition|text", plan_of(schedule))
     assert len({row.position for row in schedule.collect()}) == 200
+
+
+def test_scheduling_shuffles_the_texts_once(spark, cluster_like, capsys):
+    documents = spark.range(50).selectExpr("id AS doc_id", "string(id % 2) AS source", "string(id) AS text")
+    schedule_sources(documents, tempered_shares(documents)).explain("formatted")
+    steps = capsys.readouterr().out.split("\n\n")
+    assert sum(") Exchange\n" in step and "row#" in step for step in steps) == 1
